@@ -98,6 +98,11 @@ def row_cells(row: Column | str) -> Column:
     return find_all(row, Selector("td"))
 
 
+def text_elements(element: Column | str) -> Column:
+    """All elements of any tag that hold text and no other element, the searched one included."""
+    return F.regexp_extract_all(element, F.lit(r"<[a-z][^>]*+>[^<]++</\d[^>]*+>"), 0)
+
+
 def _unescape(markup: Column) -> Column:
     for character, entity in reversed(ESCAPES.items()):
         markup = F.replace(markup, F.lit(entity), F.lit(character))
@@ -125,6 +130,13 @@ def attribute(element: Column | str, name: str) -> Column:
     return _only_match(element, rf'\A[^>]*? {_literal(name.lower())}="([^"]*+)')
 
 
+def css_selector(element: Column | str) -> Column:
+    """A CSS selector for elements like this one, from its tag, classes and first ``data-`` attribute."""
+    classes = F.regexp_replace(F.rtrim(attribute(element, "class")), r"\s*(\S+)", ".$1")
+    data_attribute = F.concat(F.lit("["), _only_match(element, r'\A[^>]*? (data-[^=]*+="[^"]*+")'), F.lit("]"))
+    return F.concat_ws("", F.regexp_extract(element, r"\A<(\S++)", 1), classes, data_attribute)
+
+
 def source_markup(element: Column | str) -> Column:
     """The element as the page spelt it; null unless ``tidy_html`` was told to keep its source."""
     return _only_match(element, r"</\d++ ([^>]*+)>\z")
