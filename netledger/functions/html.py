@@ -12,11 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from netledger.functions.html_tidy import ESCAPES, escape
-from netledger.functions.text import collapse_white_space
+from netledger.functions.text import WHITE_SPACE_CLASS, collapse_white_space, empty_as_null
 
 # Tags that leave no gap between words in visible text.
 INLINE_TAGS = ("a", "b", "i", "span")
 
+_TAGS = "(?:<[^>]*>)++"
+_GAPLESS_TAG = rf"<(?:/\d+>|(?:=|(?:/\d+ |/)?(?:{'|'.join(INLINE_TAGS)})(?=[ >]))[^>]*>)"
+_BEFORE_BODY = r"(?s)\A(?:.*?(?=<body ))?+"
+
 
 def _literal(text: str) -> str:
     return re.escape(escape(text))
@@ -54,16 +58,20 @@ class Selector:
         """The element holds some text and no element, and a match of the pattern starts in that text."""
         return self._where(rf"[^>]*+>(?=[^<]++</\d)[^<]*?(?:{pattern})")
 
+    @property
+    def opening(self) -> str:
+        """Matches the head of every start tag of this name, up to its depth."""
+        return f"<{_literal(self.tag.lower())} "
+
     @property
     def start_pattern(self) -> str:
         """Matches at each selected start tag, except at the very start, where the searched element's own is."""
-        opening = f"<{_literal(self.tag.lower())} "
-        return rf"{opening}(?<!\A{opening}){self.conditions}"
+        return rf"{self.opening}(?<!\A{self.opening}){self.conditions}"
 
     @property
     def element_pattern(self) -> str:
         """Matches a selected element from its start tag through its end mark."""
-        return self.start_pattern + r"(?<depth>\d++)(?:[^<]++|<(?!/\k<depth>[ >]))*+[^>]*+>"
+        return self.start_pattern + r"(?<depth>\d++)(?:[^/]*/(?!(?<=</)\k<depth>[ >]))*+[^/]*/[^>]*>"
 
 
 DIV = Selector("div")
@@ -77,15 +85,15 @@ def has(element: Column | str, selector: Selector) -> Column:
 
 def find(element: Column | str, selector: Selector) -> Column:
     """The first selected descendant, null if there is none."""
-    return F.regexp_substr(element, F.lit(selector.element_pattern))
+    return empty_as_null(F.regexp_extract(element, selector.element_pattern, 0))
 
 
 def find_all(element: Column | str, selector: Selector) -> Column:
     """All selected descendants in page order, nested ones included."""
-    opening = f"<{_literal(selector.tag.lower())} "
     # Only the opening is consumed, so the search goes on inside each match. Looking back over it,
     # instead of starting with a lookahead, lets the matcher skip ahead to the next such opening.
-    return F.regexp_extract_all(element, F.lit(f"{opening}(?<=(?=({selector.element_pattern})){opening})"), 1)
+    pattern = f"{selector.opening}(?<=(?=({selector.element_pattern})){selector.opening})"
+    return F.regexp_extract_all(element, F.lit(pattern))
 
 
 def table_rows(element: Column | str) -> Column:
@@ -100,7 +108,7 @@ def row_cells(row: Column | str) -> Column:
 
 def text_elements(element: Column | str) -> Column:
     """All elements of any tag that hold text and no other element, the searched one included."""
-    return F.regexp_extract_all(element, F.lit(r"<[a-z][^>]*+>[^<]++</\d[^>]*+>"), 0)
+    return F.regexp_extract_all(element, F.lit(r"(?><[a-z][^>]*>[^<]+)</\d[^>]*>"), 0)
 
 
 def _unescape(markup: Column) -> Column:
@@ -110,14 +118,14 @@ def _unescape(markup: Column) -> Column:
 
 
 def _only_match(element: Column | str, pattern: str) -> Column:
-    return _unescape(F.get(F.regexp_extract_all(element, F.lit(pattern), 1), 0))
+    return F.get(F.regexp_extract_all(element, F.lit(pattern)), 0)
 
 
 def text(element: Column | str, line_break: str = "") -> Column:
     """All text inside the element run together, untrimmed, with ``line_break`` in place of each ``br``."""
     if line_break:
-        element = F.regexp_replace(element, "<br [^>]*+>", re.escape(escape(line_break)))
-    return _unescape(F.regexp_replace(element, "<[^>]*+>", ""))
+        element = F.replace(element, F.lit("<br "), F.lit(escape(line_break) + "<br "))
+    return _unescape(F.regexp_replace(element, _TAGS, ""))
 
 
 def texts(elements: Column, line_break: str = "") -> Column:
@@ -127,23 +135,43 @@ def texts(elements: Column, line_break: str = "") -> Column:
 
 def attribute(element: Column | str, name: str) -> Column:
     """The value of one of the element's own attributes, null if it has none of that name."""
-    return _only_match(element, rf'\A[^>]*? {_literal(name.lower())}="([^"]*+)')
+    return _unescape(_only_match(element, rf'\A[^>]*? {_literal(name.lower())}="([^"]*)'))
 
 
 def css_selector(element: Column | str) -> Column:
     """A CSS selector for elements like this one, from its tag, classes and first ``data-`` attribute."""
     classes = F.regexp_replace(F.rtrim(attribute(element, "class")), r"\s*(\S+)", ".$1")
-    data_attribute = F.concat(F.lit("["), _only_match(element, r'\A[^>]*? (data-[^=]*+="[^"]*+")'), F.lit("]"))
-    return F.concat_ws("", F.regexp_extract(element, r"\A<(\S++)", 1), classes, data_attribute)
+    data_attribute = _unescape(_only_match(element, r'\A[^>]*? (data-[^=]*="[^"]*")'))
+    tag = F.regexp_extract(element, r"\A<(\S+)", 1)
+    return F.concat_ws("", tag, classes, F.concat(F.lit("["), data_attribute, F.lit("]")))
 
 
 def source_markup(element: Column | str) -> Column:
     """The element as the page spelt it; null unless ``tidy_html`` was told to keep its source."""
-    return _only_match(element, r"</\d++ ([^>]*+)>\z")
+    spelling = F.regexp_replace(element, "<(?:=([^>]+)>[^<]*|[^>]*>)", "$1")
+    return F.when(F.contains(element, F.lit("<=>")), _unescape(spelling))
 
 
 def visible_text(page: Column | str) -> Column:
     """What a reader sees: the text from the opening body tag on, or of the whole page without one."""
-    body = F.regexp_replace(page, r"\A(?:[^<]++|<(?!body ))*+(?=<body )", "")
-    unbroken = F.regexp_replace(body, rf"<(?:/\d|/?(?:{'|'.join(INLINE_TAGS)})(?=[ >]))[^>]*+>", "")
-    return _unescape(collapse_white_space(F.regexp_replace(unbroken, "(?:<[^>]*+>)++", " ")))
+    unbroken = F.regexp_replace(F.regexp_replace(page, _BEFORE_BODY, ""), _GAPLESS_TAG, "")
+    return _unescape(collapse_white_space(unbroken, also="<[^>]*>"))
+
+
+def visible_digits_after(page: Column | str, label: str) -> Column:
+    """The ASCII digits directly after the first ``label`` in the :func:`visible_text`.
+
+    Gives '' if none follow and null without the label. The search steps over the markup in and
+    around the label and stops at the first match, so the text itself is never built.
+    """
+    no_gap = f"(?:{_GAPLESS_TAG})*+"
+
+    def shown(character: str) -> str:
+        if character == " ":
+            return f"(?:{WHITE_SPACE_CLASS}|<[^>]*>)++(?=.)"
+        return f"(?:{character}|{ESCAPES[character]})" if character in '>"' else _literal(character)
+
+    shown_label = no_gap.join(map(shown, label))
+    up_to_label = f"(?:[^<&{re.escape(label[0])}]+|<[^>]*>|(?!{shown_label})(?:&[a-z]+;|.))*+"
+    digits = _only_match(page, f"{_BEFORE_BODY}{up_to_label}{shown_label}((?:{no_gap}[0-9])*+)")
+    return F.regexp_replace(digits, _TAGS, "")

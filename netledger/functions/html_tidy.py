@@ -4,7 +4,7 @@ Deciding where an element ends takes a stack, which no built-in function has, so
 in Python over Arrow batches. It selects nothing: searching, projecting and cleaning are column
 expressions in :mod:`netledger.functions.html`.
 
-``<UL><li class=a>x &copy;<!-- y --></ul>`` becomes ``<ul 0><li 1 class="a">x ©</1></0></ul>``:
+``<UL><li class=a>x &copy;<!-- y --></ul>`` becomes ``<ul 0><li 1 class="a">x ©</1></0 ul>``:
 
 * a start tag carries its depth, and ``</depth>`` marks where its element ends, end tag or not;
 * names are lower case and attributes are in double quotes;
@@ -18,7 +18,6 @@ of tables or reopen misnested formatting tags.
 import re
 import sys
 from html import unescape
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,18 +31,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DOCUMENT_START = "<!>"
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_FLAGS = re.ASCII | re.DOTALL
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _UNPARSED = "|".join(
     rf"{tag}(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in ("script", "style", "title", "textarea")
 )
-_TOKEN = re.compile(
-    rf"(<(?:{_UNPARSED}|/?[a-z]{_ATTRIBUTES}>?|!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*+>?))", _FLAGS
-)
-_TAG = re.compile(rf"<(?!/?(?:script|style)[\s/>])(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*+>?"
+_TOKEN = re.compile(rf"(<(?:/[a-z]++>|(?i:{_UNPARSED})|/?[a-zA-Z]{_ATTRIBUTES}>?|{_COMMENT}|)|&#?\w*+;?)", _FLAGS)
+_TIDY_TAG = re.compile(r'<(?!script|style)([a-z]++)((?: ([a-z-]++)="[^"<>&]*+"(?![^>]* \3=))*)>')
+_TAG = re.compile(rf"(?i)<(?!/?(?:script|style)[\s/>])(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 # In an attribute, "&copy=1" is a query parameter and not a character reference.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))", re.ASCII)
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))", _FLAGS)
 
 # Element classes of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -70,13 +69,6 @@ _ENDS = {
 }
 
 
-class KeepSource(NamedTuple):
-    """The elements whose end mark also carries their markup as written: ``tag`` inside ``#within_id``."""
-
-    tag: str
-    within_id: str
-
-
 def escape(text: str) -> str:
     """Text as tidy markup spells it."""
     for character, entity in ESCAPES.items():
@@ -84,88 +76,98 @@ def escape(text: str) -> str:
     return text
 
 
-def _read_tag(token: str) -> tuple[str, str, list]:
-    """A token's tag name ("" if it is dropped), what follows the depth in its tidy form, and what it ends."""
-    match = _TAG.match(token)
-    if not match:
-        return "", "", []
-    tag = escape(match[1].lower())
-    values: dict[str, str] = {}
-    for name, *spellings in _ATTRIBUTE.findall(match[2]):
-        values.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings)))
-    attributes = "".join(f' {escape(name)}="{escape(value)}"' for name, value in values.items())
-    ends = _ENDS.get(tag, [({tag[1:]}, _BLOCKS)] if tag[0] == "/" else [])
-    return tag, f"{attributes}>{escape(unescape(match[3]))}", ends
-
-
-def _innermost(open_tags: list[str], wanted, limits=()) -> int | None:
-    depth = len(open_tags)
-    for tag in reversed(open_tags):
-        depth -= 1
-        if tag in wanted:
-            return depth
-        if tag in limits:
-            break
-    return None
-
-
-def _tidy(html: str, known_tags: dict, keep: KeepSource | None) -> str:
-    pieces = _TOKEN.split(DOCUMENT_START + html)
-    out = [DOCUMENT_START]
-    open_tags: list[str] = []
-    starts: list[tuple[int, bool]] = []  # per open element: its piece, and whether it is in the kept block
-    kept_block = keep and f' id="{escape(keep.within_id)}"'
-
-    def start(tag: str, rest: str, piece: int) -> None:
-        out.append(f"<{tag} {len(open_tags)}{rest}")
-        open_tags.append(tag)
-        starts.append((piece, kept_block and (starts and starts[-1][1] or kept_block in rest)))
-
-    def end_from(depth: int, piece: int, by_own_tag: bool = False) -> None:
-        while len(open_tags) > depth:
-            tag, (first_piece, kept) = open_tags.pop(), starts.pop()
-            if kept and tag == keep.tag:
-                source = pieces[first_piece : piece + (by_own_tag and len(open_tags) == depth)]
-                out.append(f"</{len(open_tags)} {escape(''.join(source))}>")
-            else:
-                out.append(f"</{len(open_tags)}>")
-
-    for piece in range(1, len(pieces), 2):
-        token, text = pieces[piece], pieces[piece + 1]
-        tag, rest, ends = known_tags.get(token) or known_tags.setdefault(token, _read_tag(token))
-        is_end = token[1] == "/"
-        for wanted, limits in ends:
-            if (depth := _innermost(open_tags, wanted, limits)) is not None:
-                end_from(depth, piece, is_end)
+def _read_token(token: str) -> tuple[str, str, str]:
+    """A token's tag name, attributes and text in tidy form, each "" if it has none."""
+    if match := _TIDY_TAG.fullmatch(token):
+        return match[1], match[2], ""
+    if match := _TAG.match(token):
+        values: dict[str, str] = {}
+        for name, *spellings in _ATTRIBUTE.findall(match[2]):
+            value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
+            values.setdefault(name.lower(), value)
+        attributes = "".join(f' {escape(name)}="{escape(value)}"' for name, value in values.items())
+        return escape(match[1].lower()), attributes, escape(unescape(match[3]))
+    return "", "", escape(unescape(token)) if token == "<" or token[0] == "&" else ""
+
+
+class _Place(dict):
+    """A place in a page, known by the elements open there. Maps a token to the next place and its tidy form.
+
+    A site's pages repeat a few structures endlessly, so nearly every token costs one look-up.
+    """
+
+    def __init__(self, kept_block: str | None, tag: str = "", parent: "_Place | None" = None, kept: bool = False):
+        self.kept_block, self.tag, self.parent, self.kept = kept_block, tag, parent, kept
+        self.depth = -1 if parent is None else parent.depth + 1
+        self._children: dict = {}
+        self._moves: dict = {}
+
+    def __missing__(self, token: str) -> tuple["_Place", str]:
+        tag, attributes, text = _read_token(token)
+        move = tag, self.kept_block is not None and self.kept_block in attributes
+        place, before, start, after = self._moves.get(move) or self._moves.setdefault(move, self._move(*move))
+        if self.kept or place.kept:
+            text = f"<={escape(token)}>{text}<=>"
+        step = self[token] = place, before + (start and f"{start}{attributes}>") + text + after
+        return step
+
+    def end_marks(self, outer_depth: int) -> str:
+        """The marks that end all open elements below that depth."""
+        return "".join(f"</{depth}>" for depth in range(self.depth, outer_depth, -1))
+
+    def _child(self, tag: str, kept: bool) -> "_Place":
+        return self._children.setdefault((tag, kept), _Place(self.kept_block, tag, self, kept or self.kept))
+
+    def _innermost(self, wanted, limits=()) -> "_Place | None":
+        place = self
+        while place is not None and place.tag not in wanted:
+            place = None if place.tag in limits else place.parent
+        return place
+
+    def _move(self, tag: str, starts_kept_block: bool) -> tuple["_Place", str, str, str]:
+        """Where a tag leads, with the markup before its start tag, the head of that, and the markup after."""
+        if not tag:
+            return self, "", "", ""
+        place, implied = self, ()
+        for wanted, limits in _ENDS.get(tag, [({tag[1:]}, _BLOCKS)] if tag[0] == "/" else []):
+            if (ended := place._innermost(wanted, limits)) is not None:
+                if tag[0] == "/":
+                    return ended.parent, self.end_marks(ended.depth), "", f"</{ended.depth} {tag[1:]}>"
+                place = ended.parent
         if level := _TABLE_LEVELS.get(tag):
-            if (parent := _innermost(open_tags, _TABLE_PARENTS[level])) is None:
-                tag, is_end = f"/{tag}", True  # outside a table it starts no element
-            else:
-                end_from(parent + 1, piece)
-                for implied in ("tbody", "tr")[_TABLE_LEVELS[open_tags[parent]] : level - 1]:
-                    start(implied, ">", piece)
-        if tag and is_end:
-            out.append(f"<{tag}>")
-        elif tag:
-            start(tag, rest, piece)
-            if tag in _VOID:
-                end_from(len(open_tags) - 1, piece, True)
-        if text:
-            out.append(escape(unescape(text)) if "&" in text or "<" in text else text)
-    end_from(0, len(pieces))
-    return "".join(out)
-
-
-def tidy_html(html: Column | str, keep_source: KeepSource | None = None) -> Column:
+            place = self._innermost(_TABLE_PARENTS[level])
+            implied = () if place is None else ("tbody", "tr")[_TABLE_LEVELS[place.tag] : level - 1]
+        if tag[0] == "/" or place is None:
+            return self, "", "", f"</{tag.removeprefix('/')}>"
+        before = self.end_marks(place.depth)
+        for name in implied:
+            place = place._child(name, False)
+            before += f"<{name} {place.depth}>"
+        element = place._child(tag, starts_kept_block)
+        start = f"<{tag} {element.depth}"
+        return (place, before, start, f"</{element.depth}>") if tag in _VOID else (element, before, start, "")
+
+
+def _tidy(html: str, place: _Place) -> str:
+    pieces = _TOKEN.split(html)
+    for index in range(1, len(pieces), 2):
+        place, pieces[index] = place[pieces[index]]
+    return f"{DOCUMENT_START}{''.join(pieces)}{place.end_marks(-1)}"
+
+
+def tidy_html(html: Column | str, keep_source_in: str | None = None) -> Column:
     """The page in tidy form; null for null.
 
+    Within the element whose id is ``keep_source_in``, each tag, comment and entity also leaves its
+    spelling, as ``<=spelling>its text<=>``.
+
     The call is marked nondeterministic only so that the optimizer never copies it into a filter,
     which would tidy every page twice. Filter pages before tidying them.
     """
+    kept_block = keep_source_in and f' id="{escape(keep_source_in)}"'
 
     def tidy_pages(pages: pa.Array) -> pa.Array:
-        known_tags: dict = {}
-        tidied = [None if page is None else _tidy(page, known_tags, keep_source) for page in pages.to_pylist()]
-        return pa.array(tidied, pa.string())
+        start = _Place(kept_block)
+        return pa.array([None if page is None else _tidy(page, start) for page in pages.to_pylist()], pa.string())
 
     return F.arrow_udf(tidy_pages, StringType()).asNondeterministic()(html)

@@ -1,7 +1,5 @@
 """Text cleaning. Null means absent and '' means present but empty; no function here mixes them up unasked."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,20 +11,31 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 
 def strip(text: Column | str) -> Column:
-    """Cut Unicode white space from both ends; ``trim`` cuts only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Cut Unicode white space from both ends.
+
+    Trimming a set of characters decodes the whole text, so that is kept for the few texts that do not
+    start and end in printable ASCII once their plain spaces are gone.
+    """
+
+    def finish(trimmed: Column) -> Column:
+        printable = F.ascii(trimmed).between(33, 126) & F.ascii(F.substring(trimmed, -1, 1)).between(33, 126)
+        return F.when(printable, trimmed).otherwise(F.btrim(trimmed, F.lit(WHITE_SPACE)))
+
+    return finish(F.trim(text))
 
 
 def remove_line_feeds(text: Column | str) -> Column:
     return F.replace(text, F.lit("\n"))
 
 
-def collapse_white_space(text: Column | str) -> Column:
-    """Turn each run of Unicode white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+def collapse_white_space(text: Column | str, also: str | None = None) -> Column:
+    """Turn each run of Unicode white space and of matches of ``also`` into one space, and trim the ends."""
+    gap = f"(?:{WHITE_SPACE_CLASS}|{also})" if also else WHITE_SPACE_CLASS
+    return F.trim(F.regexp_replace(text, f"{gap}(?:{gap}++|(?<! ))", " "))
 
 
 def words(text: Column | str) -> Column:
@@ -43,7 +52,8 @@ def null_as_empty(text: Column | str) -> Column:
 
 
 def empty_as_null(text: Column | str) -> Column:
-    return F.nullif(text, F.lit(""))
+    """Unlike ``nullif``, this computes the text only once inside a lambda as well."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def is_filled(text: Column | str) -> Column:
@@ -61,11 +71,6 @@ def first_match(text: Column | str, pattern: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), F.regexp_extract(text, pattern, 1))
 
 
-def digits_after(text: Column | str, label: str) -> Column:
-    """The ASCII digits directly after the first ``label``: '' if none follow, null without the label."""
-    return first_match(text, re.escape(label) + "([0-9]*)")
-
-
 def url_host(url: Column | str) -> Column:
     """The host as written, null without '://'. Unlike ``parse_url`` it accepts any characters."""
     return first_match(url, "://([^/:?#]*)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netledger.functions.html_tidy import KeepSource, tidy_html
+from netledger.functions.html_tidy import tidy_html
 
 
 def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
@@ -18,6 +18,6 @@ def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(cores, unique_column)
 
 
-def tidy_pages(pages: DataFrame, keep_source: KeepSource | None = None) -> DataFrame:
+def tidy_pages(pages: DataFrame, keep_source_in: str | None = None) -> DataFrame:
     """Add ``page``, the tidy form of ``html`` that the functions in ``functions.html`` search."""
-    return use_all_cores(pages, "page_id").withColumn("page", tidy_html(F.col("html"), keep_source))
+    return use_all_cores(pages, "page_id").withColumn("page", tidy_html(F.col("html"), keep_source_in))

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netledger.functions.html_tidy import KeepSource
 from netledger.functions.keys import dated_key
 from netledger.functions.text import NULL_TEXT
 from netledger.plans import registry_layout, routing_layout
@@ -48,6 +47,7 @@ class Dataset:
 
     ``scope`` holds the column values that mark its rows in a table shared with another dataset.
     ``header`` names its fields in CSV files, and ``archived_null`` is how archived files spell null.
+    ``keep_source_in`` is the id of a block that it reads as written instead of as text.
     """
 
     name: str
@@ -57,7 +57,7 @@ class Dataset:
     records: Callable[[Column], Column]
     scope: Mapping[str, str | int] = field(default_factory=dict)
     archived_null: str = ""
-    keep_source: KeepSource | None = None
+    keep_source_in: str | None = None
 
     def in_scope(self) -> Column:
         """Whether a row of the table belongs to this dataset."""
@@ -137,7 +137,7 @@ EXCHANGES = Dataset(
     table=EXCHANGE_PRESENCE,
     header=("Exchange", "Country_Code", "City", "IPV4", "IPV6"),
     records=routing_layout.exchange_records,
-    keep_source=routing_layout.ADDRESS_CELLS,
+    keep_source_in=routing_layout.EXCHANGE_BLOCK,
 )
 ROUTING_COUNTS = Dataset(
     name="routing_counts",

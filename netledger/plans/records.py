@@ -24,12 +24,12 @@ def extract_records(pages: DataFrame, datasets: tuple[Dataset, ...], keep_barren
 
     With ``keep_barren_pages``, a page without any record leaves one row whose ``dataset`` is null.
     """
-    keep_source = next((dataset.keep_source for dataset in datasets if dataset.keep_source), None)
+    keep_source_in = next((dataset.keep_source_in for dataset in datasets if dataset.keep_source_in), None)
     records = tagged_items({dataset.name: dataset.records(F.col("page")) for dataset in datasets}, "dataset", "cells")
     one_row_each = F.inline_outer(records) if keep_barren_pages else F.inline(records)
     key_width = per_dataset({dataset: len(dataset.table.key_fields) for dataset in datasets})
     return (
-        tidy_pages(pages, keep_source)
+        tidy_pages(pages, keep_source_in)
         .select("page_id", "asn", utc_date("fetched_at").alias("snapshot_date"), one_row_each)
         .withColumn("content_key", dated_key(F.slice("cells", 1, key_width)))
     )

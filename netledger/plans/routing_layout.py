@@ -11,19 +11,27 @@ from pyspark.sql import functions as F
 
 from netledger.functions.arrays import with_value
 from netledger.functions.dates import parse_written_date
-from netledger.functions.html import DIV, LINK, find, row_cells, source_markup, table_rows, text, texts, visible_text
-from netledger.functions.html_tidy import KeepSource
-from netledger.functions.text import digits_after, remove_line_feeds, strip, words
+from netledger.functions.html import (
+    DIV,
+    LINK,
+    find,
+    row_cells,
+    source_markup,
+    table_rows,
+    text,
+    texts,
+    visible_digits_after,
+)
+from netledger.functions.text import remove_line_feeds, strip, words
 
 # The ids, labels and cell markup of the site's pages.
-TABLE_BLOCKS = ("prefixes", "prefixes6", "peers", "peers6", "ix")
+EXCHANGE_BLOCK = "ix"
+TABLE_BLOCKS = ("prefixes", "prefixes6", "peers", "peers6", EXCHANGE_BLOCK)
 BLOCKS = {name: DIV.with_id(name) for name in (*TABLE_BLOCKS, "footer")}
 COUNT_LABELS = ("Prefixes Originated (v4): ", "Prefixes Originated (v6): ")
 ADDRESS_CELL_TAGS = '<td class="font-small">|</td>'
 ADDRESS_BREAK = "<br/?>"
 
-ADDRESS_CELLS = KeepSource("td", within_id="ix")
-
 
 def _table_records(page: Column, block: str, read_cells: Callable[[Column], Column]) -> Column:
     return F.transform(F.transform(table_rows(find(page, BLOCKS[block])), row_cells), read_cells)
@@ -31,7 +39,7 @@ def _table_records(page: Column, block: str, read_cells: Callable[[Column], Colu
 
 def prefix_records(page: Column, block: str) -> Column:
     def read_prefix(cells: Column) -> Column:
-        return F.array(text(find(F.get(cells, 0), LINK)), strip(text(F.get(cells, 1))))
+        return F.array(text(find(F.get(cells, 0), LINK)), with_value(text(F.get(cells, 1)), strip))
 
     return _table_records(page, block, read_prefix)
 
@@ -49,19 +57,19 @@ def _address_list(cell: Column) -> Column:
 
 
 def exchange_records(page: Column) -> Column:
-    """Needs a page that was tidied with ``ADDRESS_CELLS`` kept."""
+    """Needs a page that was tidied with the source of ``EXCHANGE_BLOCK`` kept."""
 
     def read_exchange(cells: Column) -> Column:
         place = texts(F.array(find(F.get(cells, 0), LINK), F.get(cells, 1), F.get(cells, 2)))
         addresses = F.transform(F.array(F.get(cells, 3), F.get(cells, 4)), _address_list)
         return F.transform(F.concat(place, addresses), lambda value: strip(remove_line_feeds(value)))
 
-    return _table_records(page, "ix", read_exchange)
+    return _table_records(page, EXCHANGE_BLOCK, read_exchange)
 
 
 def count_records(page: Column) -> Column:
     """The counts in the visible text and the date in the footer; no record if none of them is there."""
-    counts = with_value(visible_text(page), lambda shown: F.array([digits_after(shown, at) for at in COUNT_LABELS]))
+    counts = F.array([visible_digits_after(page, label) for label in COUNT_LABELS])
     written_date = F.array_join(F.slice(words(text(find(page, BLOCKS["footer"]))), 2, 3), " ")
     record = F.array_append(counts, with_value(written_date, parse_written_date).cast("string"))
     return F.filter(F.array(record), lambda cells: F.exists(cells, F.isnotnull))

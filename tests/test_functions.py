@@ -23,11 +23,6 @@ def test_strip_and_words_know_all_unicode_white_space(spark):
     assert_gives(spark, text.strip, {None: None, NBSP: "", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"})
 
 
-def test_digits_after_a_label(spark):
-    cases = {"n (v4): 12x n (v4): 3": "12", "n (v4): x n (v4): 3": "", "n v4: 1": None, None: None}
-    assert_gives(spark, lambda value: text.digits_after(value, "n (v4): "), cases)
-
-
 def test_content_key_runs_parts_together_unless_given_a_separator(spark):
     def md5(value):
         return hashlib.md5(value.encode()).hexdigest()
