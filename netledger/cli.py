@@ -5,8 +5,10 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from netledger.session import build_session
+from netledger.sinks.database import Database
 from netledger.streaming.landing import run_available
 
 JOB_PACKAGES = ("plans", "sources", "maintenance", "reports", "graph", "streaming", "models")
@@ -35,20 +37,31 @@ def find_streams() -> dict[str, Callable]:
     return _functions_needing("spark", "landing_dir", "output_dir")
 
 
+def find_imports() -> dict[str, Callable]:
+    """The jobs that turn a folder of saved files into an input table."""
+    return _functions_needing("spark", "files_dir", "output_dir")
+
+
+def _add_flag(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.name.endswith(("_dir", "_date")):
+        command.add_argument(flag, required=parameter.default is parameter.empty)
+    elif parameter.name == "database":
+        command.add_argument(flag, type=Database.from_file, help="a TOML file with the connection settings")
+    elif isinstance(parameter.default, int | float | str | Fraction):
+        command.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="netledger", description="Load and analyse the daily history of networks.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**find_jobs(), **find_streams()}.items():
+    for name, job in {**find_imports(), **find_jobs(), **find_streams()}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         parameters = inspect.signature(job).parameters
         for parameter in parameters.values():
-            flag = "--" + parameter.name.replace("_", "-")
-            if parameter.name.endswith(("_dir", "_date")):
-                command.add_argument(flag, required=parameter.default is parameter.empty)
-            elif isinstance(parameter.default, int | float | str):
-                command.add_argument(flag, type=type(parameter.default), default=parameter.default)
+            _add_flag(command, parameter)
         if "landing_dir" in parameters:
             command.add_argument("--every", help="keep running at this interval, like '1 minute', instead of stopping")
         else:

@@ -11,6 +11,11 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator. The optimizer copies a plain column's expression into each filter on it."""
+    return F.explode(F.array(value))
+
+
 def tagged_items(arrays: Mapping[str, Column], tag: str, item: str) -> Column:
     """One array of (``tag``, ``pos``, ``item``) structs from named arrays; a null array adds nothing."""
 

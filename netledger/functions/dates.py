@@ -1,5 +1,7 @@
 """Dates and times. Nothing here depends on the session's time zone, and unreadable text gives null."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ FILE_DATE_FORMAT = "dd_MMM_yyyy"
 YEAR = "(?!0000)[0-9]{4}"
 
 
+def as_run_date(run_date: datetime.date | str) -> datetime.date:
+    """A job's date parameter; unlike text in the data, one that is no date is an error."""
+    try:
+        return datetime.datetime.strptime(str(run_date), "%Y-%m-%d").date()
+    except ValueError:
+        raise ValueError(f"run_date must be a date like 2026-01-03, not {run_date!r}.") from None
+
+
 def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 

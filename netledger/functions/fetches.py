@@ -5,6 +5,8 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netledger.functions.dates import as_run_date
+
 
 def fetch_failed() -> Column:
     """There was no answer, or one other than 200."""
@@ -22,8 +24,5 @@ def landing_delay_micros() -> Column:
 
 def fetched_on(run_date: datetime.date | str) -> Column:
     """The page was fetched on that UTC day, stated as a range so that the scan can skip other days."""
-    try:
-        start = datetime.datetime.strptime(str(run_date), "%Y-%m-%d").replace(tzinfo=datetime.UTC)
-    except ValueError:
-        raise ValueError(f"run_date must be a date like 2026-01-03, not {run_date!r}.") from None
+    start = datetime.datetime.combine(as_run_date(run_date), datetime.time(), datetime.UTC)
     return (F.col("fetched_at") >= start) & (F.col("fetched_at") < start + datetime.timedelta(days=1))

@@ -27,7 +27,7 @@ def _snapshot_of_page(dataset: Dataset) -> Column:
     """The dataset's name and CSV lines, header first; the lines are null if the page lacks the block."""
     date = F.col("snapshot_date").cast("string")
     lines = F.transform(
-        dataset.records(F.col("page")), lambda cells: render_record(F.array_append(cells, date), dataset.archived_null)
+        dataset.page_records, lambda cells: render_record(F.array_append(cells, date), dataset.archived_null)
     )
     header = ",".join([*dataset.header, DATE_HEADER]) + LINE_END
     return F.struct(F.lit(dataset.name).alias("dataset"), F.array_prepend(lines, header).alias("lines"))

@@ -1,33 +1,44 @@
 """Predict which networks will start to peer next.
 
-A logistic regression scores a pair by the neighbours, exchanges and facilities that it shares, by
-a common country, and by both degrees. Sharing a large group, such as a global carrier's customers,
-says next to nothing and is no feature. No weight may be negative. So among all the networks with
-which one shares no small group, the best scores belong to the best connected, overall and in its
-own country: scoring those few gives the model's exact top places without scoring all pairs.
+Networks meet in groups: the neighbours of a third network, an exchange, a facility, a country, or
+simply everyone. A logistic regression learns how often a meeting leads to a link, from the group's
+kind and size and both networks' degrees, and a pair is as likely as its likeliest meeting.
+
+The partner's degree may not weigh against it, so in each group only the best-connected members can
+reach a network's top places. Scoring those gives the model's exact answer over groups of any size
+without pairing up their members.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import last_date
-from netledger.operators.ordering import top_per_group
-from netledger.operators.overlap import leading_rows
+from netledger.operators.ordering import leading_rows, top_per_group
+from netledger.operators.overlap import common_items, with_set_sizes
 from netledger.sources.tables import read_table
-from netledger.storage import Scratch, join_path, output_path, write_and_read
+from netledger.storage import Scratch, exists, join_path, output_path, write_and_read
 
-# The history is seen as it was this many days before its end: to train, to test, and to predict.
+# The history is viewed as it was this many days before its end: to train, to test, and to predict.
 TRAIN, TEST, PREDICT = 21, 7, 0
-LARGEST_TELLING_GROUP = 100
-GROUP_KINDS = ("neighbours", "exchanges", "facilities")
+
+LISTED_KINDS = ("neighbours", "exchanges", "facilities")
+
+# Each feature of a meeting, with the least weight that it may get. An infinite bound could not be saved.
+_ANY_WEIGHT = -1000.0
+FEATURES = {
+    **{f"if(kind = '{kind}', 1D, 0D)": _ANY_WEIGHT for kind in (*LISTED_KINDS, "country")},
+    "ln(group_size)": _ANY_WEIGHT,
+    "log1p(degree_a)": _ANY_WEIGHT,
+    "log1p(degree_b)": 0.0,
+}
 
 
 def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's groups by ``kind`` and ``item``, with the ``age`` in days of its first row in each."""
+    """Each network's listed groups by ``kind`` and ``item``, with the ``age`` in days of its first row in each."""
     peers = read_table(spark, data_dir, "peers")
     links = peers.where("peer <> '' AND peer <> asn")
     sources = [
@@ -36,77 +47,66 @@ def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "private_peering").selectExpr("asn AS a", "url AS item", "snapshot_date"),
     ]
     return (
-        union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(GROUP_KINDS, sources))
+        union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(LISTED_KINDS, sources))
         .where("item IS NOT NULL")
         .groupBy("a", "kind", "item")
         .agg(F.min("snapshot_date").alias("first_seen"))
-        .select("a", "kind", "item", F.datediff(last_date(peers), "first_seen").alias("age"))
+        .select("a", "kind", "item", F.greatest(F.datediff(last_date(peers), "first_seen"), F.lit(0)).alias("age"))
     )
 
 
-def candidate_pairs(memberships: DataFrame, networks: DataFrame, places: int, scratch: Scratch) -> DataFrame:
-    """Per ``view`` of the history, the unlinked pairs that can reach a watched network's top places.
+def _meetings(memberships: DataFrame, networks: DataFrame, places: int, scratch: Scratch) -> DataFrame:
+    """Per ``view``, each watched network ``a`` with the unlinked ``b`` that can place through one of its groups.
 
     ``label`` tells whether the pair became linked between that view and the next.
     """
-    known = memberships.withColumn("view", F.explode(F.lit([TRAIN, TEST, PREDICT]))).where("age >= view")
-    degrees = known.where("kind = 'neighbours'").groupBy("view", "a").agg(F.count("*").alias("degree"))
-    nodes = scratch.stage(degrees.join(networks.selectExpr("asn AS a", "country_code", "true AS watched"), "a", "left"))
+    views = F.explode(F.lit([TRAIN, TEST, PREDICT])).alias("view")
+    listed = memberships.select("*", views).where("age >= view").drop("age")
+    degrees = listed.where("kind = 'neighbours'").groupBy("view", "a").agg(F.count("*").alias("degree"))
+    watched = networks.selectExpr("asn AS a", "country_code", "true AS watched").select("*", views)
+    nodes = scratch.stage(degrees.join(watched, ["view", "a"], "full").fillna({"degree": 0}))
+    implied = nodes.selectExpr("*", "stack(2, 'country', country_code, 'everyone', '') AS (kind, item)")
+    members = lookup(listed, nodes, ["view", "a"]).unionByName(implied.where("item IS NOT NULL"))
 
     group = ["view", "kind", "item"]
-    sizes = known.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size").between(2, LARGEST_TELLING_GROUP))
-    members = lookup(known.drop("age"), sizes, group)
-    through_groups = members.join(members.selectExpr(*group, "a AS b"), group)
-
-    circles = nodes.withColumn("circle", F.expr("explode(array_compact(array('world', 'country ' || country_code)))"))
-    requests = circles.where("watched").selectExpr("view", "circle", "a", f"degree + {places + 1} AS wanted")
-    ranked = circles.selectExpr("view", "circle", "a AS b", "degree")
-    best_connected = leading_rows(requests, ranked, ["view", "circle"], [F.desc("degree"), "b"])
-
-    pairs = (
-        union_all([through_groups, best_connected.select("view", "a", "b")])
-        .where("a <> b")
-        .groupBy("view", "a", "b")
-        .agg(
-            *(F.expr(f"count_if(kind = '{kind}') AS n_shared_{kind}") for kind in GROUP_KINDS),
-            *(F.expr(f"sum(if(kind = '{kind}', 1 / size, 0)) AS closeness_{kind}") for kind in GROUP_KINDS),
-        )
-    )
-    links = memberships.where("kind = 'neighbours'").selectExpr("a", "item AS b", "age")
-    others = nodes.selectExpr("view", "a AS b", "degree AS degree_b", "country_code AS country_b")
-    features = [
-        *(f"sqrt(closeness_{kind})" for kind in GROUP_KINDS),
-        "if(country_code = country_b, 1, 0)",
-        "ln(degree)",
-        "ln(degree_b)",
-    ]
+    # Besides the places to fill, a network may have to pass over itself and all its neighbours.
+    wanted = f"degree + {places + 1} AS wanted"
+    requests = members.where("watched").selectExpr(*group, "a", "degree AS degree_a", wanted)
+    partners = members.selectExpr(*group, "a AS b", "degree AS degree_b")
     return (
-        lookup(lookup(pairs, nodes.where("watched"), ["view", "a"]), others, ["view", "b"])
-        .join(links, ["a", "b"], "left")
-        .where("age IS NULL OR age < view")
-        .selectExpr(
-            "view",
-            "a",
-            "b",
-            "degree_b",
-            *(f"n_shared_{kind}" for kind in GROUP_KINDS),
-            f"array({', '.join(features)}) AS features",
-            f"if(age >= if(view = {TRAIN}, {TEST}, {PREDICT}), 1, 0) AS label",
-        )
+        leading_rows(requests, partners, group, [F.desc("degree_b"), "b"], scratch)
+        .join(memberships.where("kind = 'neighbours'").selectExpr("a", "item AS b", "age"), ["a", "b"], "left")
+        .where("a <> b AND (age IS NULL OR age < view)")
+        .withColumn("label", F.expr(f"if(age >= if(view = {TRAIN}, {TEST}, {PREDICT}), 1, 0)"))
     )
 
 
-def _scored(pairs: DataFrame, model_path: str) -> DataFrame:
-    """Train on the oldest view, save the model, and score the others. With nothing to learn from, all scores are 0."""
-    vectors = pairs.withColumn("features", array_to_vector("features"))
-    training, later = vectors.where(F.col("view") == TRAIN), vectors.where(F.col("view") != TRAIN)
-    n_labels, width = pairs.where(F.col("view") == TRAIN).selectExpr("count(DISTINCT label)", "max(size(features))").first()
-    if n_labels < 2:
-        return later.withColumn("score", F.lit(0.0))
-    never_negative = Matrices.dense(1, width, [0.0] * width)
-    model = LogisticRegression(regParam=1e-5, tol=1e-4, lowerBoundsOnCoefficients=never_negative).fit(training)
-    model.save(model_path)
-    return model.transform(later).withColumn("score", vector_to_array("probability")[1])
+def _train(meetings: DataFrame, model_path: str, scratch: Scratch) -> None:
+    """Save a model, unless all meetings ended alike. Meetings with nearly equal features are one weighted example."""
+    features = F.expr(f"array({', '.join(f'rint(4 * {feature}) / 4' for feature in FEATURES)}) AS features")
+    examples = scratch.stage(meetings.groupBy(features, "label").count())
+    if examples.select("label").distinct().count() == 2:
+        least_weights = Matrices.dense(1, len(FEATURES), list(FEATURES.values()))
+        learner = LogisticRegression(
+            weightCol="count", regParam=1e-6, tol=1e-4, lowerBoundsOnCoefficients=least_weights
+        )
+        learner.fit(examples.withColumn("features", array_to_vector("features"))).save(model_path)
+
+
+def _chance(spark: SparkSession, model_path: str) -> Column:
+    """The saved model's chance that a meeting leads to a link, as a plain expression; 0 without a model."""
+    if not exists(spark, model_path):
+        return F.lit(0.0)
+    model = LogisticRegressionModel.load(model_path)
+    terms = (F.expr(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
+def _with_shared_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add how many neighbours, exchanges and facilities the two networks have in common."""
+    sets = memberships.selectExpr("a AS owner", "struct(kind, item) AS item")
+    counts = [F.count_if(F.col("item.kind") == kind).alias(f"n_shared_{kind}") for kind in LISTED_KINDS]
+    return union_all([pairs, common_items(with_set_sizes(pairs, sets), sets)]).groupBy(*pairs.columns).agg(*counts)
 
 
 def _evaluation(suggestions: DataFrame, memberships: DataFrame, networks: DataFrame) -> DataFrame:
@@ -120,7 +120,9 @@ def _evaluation(suggestions: DataFrame, memberships: DataFrame, networks: DataFr
     )
 
 
-def peer_link_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 10) -> DataFrame:
+def peer_link_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 10
+) -> DataFrame:
     """Each watched network's likeliest new neighbours, with the chance of a link within two weeks and the evidence.
 
     Saves the model, and how many of the last week's new links it foresaw without having learnt from them.
@@ -129,11 +131,15 @@ def peer_link_prediction(spark: SparkSession, data_dir: str, output_dir: str | N
     networks = read_table(spark, data_dir, "networks")
     with Scratch(spark) as scratch:
         memberships = scratch.stage(_memberships(spark, data_dir))
-        pairs = scratch.stage(candidate_pairs(memberships, networks, places, scratch))
-        scored = _scored(pairs, join_path(path, "model"))
-        best = top_per_group(scored, ["view", "a"], [F.desc("score"), F.desc("degree_b"), "b"], places)
-        evidence = [f"n_shared_{kind}" for kind in GROUP_KINDS]
-        named = best.selectExpr("view", "label", "a AS asn", "place", "b AS candidate", "score", *evidence)
-        suggestions = write_and_read(named, join_path(path, "predictions"))
-        _evaluation(suggestions, memberships, networks).write.json(join_path(path, "evaluation"))
-    return suggestions.where(F.col("view") == PREDICT).drop("view", "label")
+        meetings = _meetings(memberships, networks, places, scratch)
+        _train(meetings.where(F.col("view") == TRAIN), join_path(path, "model"), scratch)
+        pairs = (
+            meetings.where(F.col("view") != TRAIN)
+            .groupBy("view", "a", "b", "degree_b", "label")
+            .agg(F.max(_chance(spark, join_path(path, "model"))).alias("score"))
+        )
+        best = scratch.stage(top_per_group(pairs, ["view", "a"], [F.desc("score"), F.desc("degree_b"), "b"], places))
+        _evaluation(best, memberships, networks).write.json(join_path(path, "evaluation"))
+        current = best.where(F.col("view") == PREDICT).select("a", "place", "b", "score")
+        suggestions = _with_shared_counts(current, memberships).withColumnsRenamed({"a": "asn", "b": "candidate"})
+        return write_and_read(suggestions, join_path(path, "predictions"))

@@ -6,22 +6,28 @@ aggregations' partitioning, and no number of copies on either side can skew it.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netledger.operators.ordering import first_per_key
 
 
+def _distinct_keys(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored keys, partitioned as :func:`first_per_key` partitions the batch."""
+    return stored.select(*reversed(key)).distinct()
+
+
 def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows to insert: the first of each key in the batch, unless that key is stored."""
-    return first_per_key(batch, key, order).join(stored.select(*key).distinct(), list(key), "left_anti")
+    return first_per_key(batch, key, order).join(_distinct_keys(stored, key), list(key), "left_anti")
 
 
 def decide_inserts(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The first row of every key in the batch, with ``n_read`` rows behind it and whether it ``is_new``."""
-    stored_keys = stored.select(*key).distinct().withColumn("is_new", F.lit(False))
+    stored_keys = _distinct_keys(stored, key).withColumn("is_new", F.lit(False))
     offered = first_per_key(batch, key, order, n_read=F.count("*"), **totals)
     return offered.join(stored_keys, list(key), "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
 
@@ -31,3 +37,16 @@ def audit_inserts(decisions: DataFrame, by: Sequence[str], **totals: Column) ->
     counts = {**totals, "n_read": F.sum("n_read"), "n_inserted": F.count_if("is_new")}
     audit = decisions.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
     return audit.withColumn("n_duplicate", F.expr("n_read - n_inserted"))
+
+
+def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat within an Arrow batch, with no shuffle and no state.
+
+    A stream's ``dropDuplicates`` shuffles every row, so all copies of a hot record would reach one task.
+    """
+
+    def distinct_per_batch(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)

@@ -9,6 +9,7 @@ from netledger.operators.combine import lookup
 from netledger.storage import Scratch, stage
 
 ROWS_PER_CHUNK = 100_000
+FIRST_CHUNK_ROWS = 16
 
 # ``monotonically_increasing_id`` keeps the row's position in its partition in this many low bits.
 _POSITION_BITS = 33
@@ -17,11 +18,12 @@ _POSITION_BITS = 33
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The first whole row of each key by ``order``, with any aggregates over all of the key's rows.
 
-    It is an aggregation, so the copies of a hot key collapse before the shuffle.
+    It is an aggregation, so the copies of a hot key collapse before the shuffle. List the key from
+    coarse to fine: the aggregation sorts by the last column first, which then settles most comparisons.
     """
     others = [name for name in rows.columns if name not in key]
     first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    grouped = rows.groupBy(*key).agg(first, *(total.alias(name) for name, total in totals.items()))
+    grouped = rows.groupBy(*reversed(key)).agg(first, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*key, "_first.*", *totals)
 
 
@@ -52,6 +54,29 @@ def number_rows(
     return lookup(marked, shifts, [*group, "_range"]).select(*rows.columns, F.expr("_mark + _shift").alias(name))
 
 
+def leading_rows(
+    requests: DataFrame,
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Join each request to the first ``wanted`` rows of its group, and add the ``group_size``.
+
+    A group is cut into chunks that grow with the square root of the place. A small request meets
+    few rows however large its group is, and a huge one is spread over many tasks.
+    """
+
+    def chunk(place: Column) -> Column:
+        return F.floor(F.sqrt((place - 1) / FIRST_CHUNK_ROWS))
+
+    numbered = number_rows(rows, group, order, "_place", scratch).withColumn("_chunk", chunk(F.col("_place")))
+    sized = lookup(requests, numbered.groupBy(*group).agg(F.count("*").alias("group_size")), group)
+    chunks = F.sequence(F.lit(0).cast("long"), chunk(F.least("wanted", "group_size")))
+    met = lookup(sized.withColumn("_chunk", F.explode(chunks)), numbered, [*group, "_chunk"])
+    return met.where("_place <= wanted").drop("_place", "_chunk")
+
+
 def carry_forward(
     rows: DataFrame, group: str, position: str, column: str, rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:

@@ -4,14 +4,13 @@ Sets are given as memberships: distinct rows of ``owner`` and ``item``, both non
 several times, so pass a staged table. A pair of owners has the columns ``a`` and ``b``.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.operators.combine import lookup, tiled_join, union_all
-from netledger.operators.ordering import number_rows, top_per_group
+from netledger.operators.ordering import leading_rows, top_per_group
 from netledger.storage import stage
 
 # An item with more owners than this is crowded, and its owners are not paired with each other.
@@ -135,15 +134,6 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     )
 
 
-def leading_rows(requests: DataFrame, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Join each request to the first ``wanted`` rows of its group, at a cost that the group's size does not raise."""
-    numbered = number_rows(rows, group, order, "_place")
-    if group:
-        requests = lookup(requests, numbered.groupBy(*group).agg(F.count("*").alias("_rows")), group)
-    places = F.sequence(F.lit(1).cast("long"), F.least("wanted", "_rows") if group else "wanted")
-    return lookup(requests.withColumn("_place", F.explode(places)), numbered, [*group, "_place"]).drop("_place", "_rows")
-
-
 def _crowd_contenders(crowded: DataFrame, wants: DataFrame) -> DataFrame:
     """For each owner ``a``, the ``b`` that could rank among its first ``wanted`` on crowded items alone.
 
@@ -158,7 +148,7 @@ def _crowd_contenders(crowded: DataFrame, wants: DataFrame) -> DataFrame:
     both_ways = overlaps.selectExpr("stack(2, a, b, b, a) AS (leader, partner)", "n_shared")
     partners = stage(both_ways.unionByName(leaders.selectExpr("leader", "leader AS partner", "size AS n_shared")))
     requests = _as("a", owners.join(wants, "owner"))
-    best_groups = leading_rows(requests, partners, ["leader"], [F.desc("n_shared"), "partner"])
+    best_groups = leading_rows(requests, partners, ["leader"], [F.desc("n_shared"), "partner"]).drop("group_size")
     through_more = leading_rows(best_groups, owners.selectExpr("owner AS b", "leader AS partner"), ["partner"], ["b"])
     return through_one.select("a", "b").unionByName(through_more.select("a", "b"))
 

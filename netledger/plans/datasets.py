@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,11 @@ class Dataset:
     archived_null: str = ""
     keep_source_in: str | None = None
 
+    @cached_property
+    def page_records(self) -> Column:
+        """The records in the tidy ``page``. The expression is large, so a stream builds it once and not per batch."""
+        return self.records(F.col("page"))
+
     def in_scope(self) -> Column:
         """Whether a row of the table belongs to this dataset."""
         condition = F.lit(True)

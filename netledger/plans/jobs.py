@@ -2,7 +2,7 @@
 
 Each reads landed pages from ``data_dir`` and writes to the warehouse in ``output_dir``, by default a
 new one in the shared folder. Stored tables that the warehouse lacks start as copies of those in
-``data_dir``. Running a job again on the same warehouse inserts nothing.
+``data_dir``, or empty if that has none. Running a job again on the same warehouse inserts nothing.
 """
 
 import datetime
@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.functions.fetches import fetched_on
-from netledger.operators.combine import lookup, union_all
+from netledger.operators.combine import lookup
 from netledger.operators.loading import audit_inserts
 from netledger.plans import datasets as ds
-from netledger.plans.datasets import Dataset, by_site, by_table
+from netledger.plans.datasets import Dataset, by_site
 from netledger.plans.load import LoadResult, decide, load_pages
-from netledger.plans.records import IDENTITY, extract_records, stored_identities, table_rows_of
+from netledger.plans.records import IDENTITY, extract_records, read_identities, table_rows_of
 from netledger.plans.warehouse import Warehouse
 from netledger.sinks.dated_tables import dates_of
 from netledger.sources.tables import read_table
@@ -28,7 +28,7 @@ def _run_load(
 ) -> LoadResult:
     spark = warehouse.spark
     pages = {site: read_table(spark, data_dir, f"{site}_pages").where(page_filter) for site in by_site(datasets)}
-    return load_pages(pages, datasets, warehouse.adopt(data_dir, by_table(datasets)))
+    return load_pages(pages, datasets, warehouse, history_dir=data_dir)
 
 
 def snapshot_job(warehouse: Warehouse, data_dir: str, datasets: tuple[Dataset, ...]) -> DataFrame:
@@ -125,10 +125,7 @@ def row_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def row_outcome_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the outcome of every registry record to a report table, without loading anything."""
-    stored = union_all(
-        stored_identities(read_table(spark, data_dir, table.name), own)
-        for table, own in by_table(ds.REGISTRY_DATASETS).items()
-    )
+    stored = read_identities(spark, data_dir, ds.REGISTRY_DATASETS)
     with Scratch(spark) as scratch:
         pages = read_table(spark, data_dir, "registry_pages")
         records = scratch.stage(extract_records(pages, ds.REGISTRY_DATASETS).drop("cells"))

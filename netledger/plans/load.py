@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netledger.functions.dates import utc_date
 from netledger.operators.combine import union_all
 from netledger.operators.loading import decide_inserts
 from netledger.plans.datasets import Dataset, by_site, by_table
@@ -35,6 +36,16 @@ def decide(records: DataFrame, stored: DataFrame) -> DataFrame:
     return decide_inserts(records, stored, IDENTITY, PAGE_ORDER, n_pages=F.count_if(F.col("pos") == 0))
 
 
+def without_stored_cells(decisions: DataFrame) -> DataFrame:
+    """Blank the cells of records that will not be inserted, so that saving a rerun's decisions costs little."""
+    return decisions.withColumn("cells", F.when(F.col("is_new"), F.col("cells")))
+
+
+def fetch_dates(pages: DataFrame) -> list[datetime.date]:
+    """The dates under which the pages' records are stored, found without parsing any HTML."""
+    return dates_of(pages.select(utc_date("fetched_at").alias("snapshot_date")))
+
+
 def table_appends(new_records: DataFrame, datasets: tuple[Dataset, ...], warehouse: Warehouse) -> list[Callable]:
     """One action per table, which appends its share of the records."""
     return [
@@ -43,27 +54,39 @@ def table_appends(new_records: DataFrame, datasets: tuple[Dataset, ...], warehou
     ]
 
 
-def load_pages(pages: Mapping[str, DataFrame], datasets: tuple[Dataset, ...], warehouse: Warehouse) -> LoadResult:
+def load_pages(
+    pages: Mapping[str, DataFrame], datasets: tuple[Dataset, ...], warehouse: Warehouse, history_dir: str | None = None
+) -> LoadResult:
     """Load the datasets from each site's pages into the warehouse.
 
+    Tables that the warehouse lacks start as copies of those in ``history_dir``, or empty without it.
     The CSV snapshots of the pages' dates are replaced, so pass all pages of a date. Only those
     dates of the history are read. What is new is fixed in a staged table before any table grows,
     so a retried task never meets the load's own rows. A load that died is simply run again.
     """
     spark = warehouse.spark
     with Scratch(spark) as scratch:
-        extracted = scratch.stage(
-            union_all(
-                extract_records(pages[site], own, keep_barren_pages=True).withColumn("site", F.lit(site))
-                for site, own in by_site(datasets).items()
+
+        def extract() -> DataFrame:
+            return scratch.stage(
+                union_all(
+                    extract_records(pages[site], own, keep_barren_pages=True).withColumn("site", F.lit(site))
+                    for site, own in by_site(datasets).items()
+                )
             )
-        )
+
+        def open_history() -> tuple[DataFrame, list[datetime.date]]:
+            if history_dir:
+                warehouse.adopt(history_dir, by_table(datasets))
+            dates = fetch_dates(union_all(pages.values()))
+            return warehouse.identities(datasets, dates), dates
+
+        extracted, (stored, dates) = run_together(spark, [extract, open_history])
         records = extracted.where("dataset IS NOT NULL").drop("site")
         barren_pages = extracted.where("dataset IS NULL").select("site", "page_id", "asn", "snapshot_date")
 
         def insert() -> LoadResult:
-            dates = dates_of(records)
-            decisions = stage(decide(records, warehouse.identities(datasets, dates)))
+            decisions = stage(without_stored_cells(decide(records, stored)))
             run_together(spark, table_appends(decisions.where("is_new"), datasets, warehouse))
             return LoadResult(decisions, dates)
 

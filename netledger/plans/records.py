@@ -4,14 +4,16 @@ Records of all datasets share one shape, so a page is read once however many dat
 ``page_id, asn, snapshot_date, dataset, pos, cells, content_key``. Extraction needs no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.functions.arrays import tagged_items
 from netledger.functions.dates import utc_date
 from netledger.functions.keys import dated_key
+from netledger.operators.combine import union_all
 from netledger.operators.pages import tidy_pages
-from netledger.plans.datasets import Dataset, dataset_of_row, per_dataset
+from netledger.plans.datasets import Dataset, by_table, dataset_of_row, per_dataset
+from netledger.sources.tables import read_table
 
 # Two records are the same stored row if they agree in these.
 IDENTITY = ("dataset", "asn", "snapshot_date", "content_key")
@@ -25,7 +27,7 @@ def extract_records(pages: DataFrame, datasets: tuple[Dataset, ...], keep_barren
     With ``keep_barren_pages``, a page without any record leaves one row whose ``dataset`` is null.
     """
     keep_source_in = next((dataset.keep_source_in for dataset in datasets if dataset.keep_source_in), None)
-    records = tagged_items({dataset.name: dataset.records(F.col("page")) for dataset in datasets}, "dataset", "cells")
+    records = tagged_items({dataset.name: dataset.page_records for dataset in datasets}, "dataset", "cells")
     one_row_each = F.inline_outer(records) if keep_barren_pages else F.inline(records)
     key_width = per_dataset({dataset: len(dataset.table.key_fields) for dataset in datasets})
     return (
@@ -55,6 +57,13 @@ def stored_identities(rows: DataFrame, datasets: tuple[Dataset, ...]) -> DataFra
     return rows.withColumn("dataset", dataset_of_row(datasets)).where("dataset IS NOT NULL").select(*IDENTITY)
 
 
+def read_identities(spark: SparkSession, data_dir: str, datasets: tuple[Dataset, ...]) -> DataFrame:
+    """The ``IDENTITY`` of all the datasets' stored rows in a data folder, repeats included."""
+    return union_all(
+        stored_identities(read_table(spark, data_dir, table.name), own) for table, own in by_table(datasets).items()
+    )
+
+
 def snapshot_rows(records: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's records under their CSV header. A file holds many networks, so ``ASN`` leads."""
     cells = [f"cells[{index}] AS {name}" for index, name in enumerate(dataset.header)]

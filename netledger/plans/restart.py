@@ -32,7 +32,7 @@ def finish_stopped_load(warehouse: Warehouse, data_dir: str) -> DataFrame:
     spark = warehouse.spark
     pages = {"routing": read_table(spark, data_dir, "routing_pages")}
     before = _marked([read_table(spark, data_dir, table.name) for table in TABLES], "before")
-    load_pages(pages, DATASETS, warehouse.adopt(data_dir, TABLES))
+    load_pages(pages, DATASETS, warehouse, history_dir=data_dir)
     # Reading fixes the list of files, so this goes on showing the tables as they are at this point.
     finished = _marked([warehouse.read(table) for table in TABLES], "finished")
     load_pages(pages, DATASETS, warehouse)

@@ -22,7 +22,7 @@ from netledger.plans.records import stored_identities
 from netledger.session import run_together
 from netledger.sinks.dated_tables import DATE, Dates, append_by_date, partitioned_writer, read_dated
 from netledger.sources.tables import SCHEMAS, read_table, table_path
-from netledger.storage import Scratch, join_path, list_names, new_folder, touch, write_once
+from netledger.storage import Scratch, exists, join_path, list_names, new_folder, touch, write_once
 
 
 class Warehouse:
@@ -36,19 +36,19 @@ class Warehouse:
         return join_path(self.root, *names)
 
     def adopt(self, data_dir: str, tables: Iterable[StoredTable]) -> "Warehouse":
-        """Start each table that is not here yet as a copy, kept by date, of the one in ``data_dir``."""
-
-        def adopt_table(table: StoredTable) -> None:
-            def copy(folder: str) -> None:
-                partitioned_writer(read_table(self.spark, data_dir, table.name), DATE).parquet(folder)
+        """Start each table that is not here yet as a copy, kept by date, of the one in ``data_dir``, if there is one."""
+        run_together(self.spark, [partial(self._adopt_table, data_dir, table) for table in tables])
+        return self
 
-            path = table_path(self.root, table.name)
-            if not write_once(self.spark, path, copy):
-                if not all(name.startswith((f"{DATE}=", "_", ".")) for name in list_names(self.spark, path)):
-                    raise ValueError(f"{path} is not kept by date; load into another folder to get such a copy.")
+    def _adopt_table(self, data_dir: str, table: StoredTable) -> None:
+        def copy(folder: str) -> None:
+            partitioned_writer(read_table(self.spark, data_dir, table.name), DATE).parquet(folder)
 
-        run_together(self.spark, [partial(adopt_table, table) for table in tables])
-        return self
+        path = table_path(self.root, table.name)
+        if exists(self.spark, table_path(data_dir, table.name)) and write_once(self.spark, path, copy):
+            return
+        if not all(name.startswith((f"{DATE}=", "_", ".")) for name in list_names(self.spark, path)):
+            raise ValueError(f"{path} is not kept by date; load into another folder to get such a copy.")
 
     def read(self, table: StoredTable, dates: Dates = None) -> DataFrame:
         """The table's rows as they are now, of all dates or the given ones."""
@@ -62,12 +62,13 @@ class Warehouse:
         """Add rows in the table's column order. If it has a ``row_id``, that goes on rising in ``order``."""
         with Scratch(self.spark) as scratch:
             if "row_id" in table.columns:
-                last_used = self._reserve_row_ids(table, rows.count())
-                rows = number_rows(rows, [], order, "row_id", scratch).withColumn("row_id", F.col("row_id") + last_used)
+                number = partial(number_rows, rows, [], order, "row_id", scratch)
+                numbered, last_used = run_together(self.spark, [number, partial(self._reserve_row_ids, table, rows)])
+                rows = numbered.withColumn("row_id", F.col("row_id") + last_used)
             append_by_date(rows.selectExpr(table.columns), table_path(self.root, table.name))
 
-    def _reserve_row_ids(self, table: StoredTable, count: int) -> int:
-        """The id after which ``count`` ids are now reserved.
+    def _reserve_row_ids(self, table: StoredTable, rows: DataFrame) -> int:
+        """The id after which one id per row is now reserved.
 
         The end of each reservation is the name of a marker file, so only the first load scans the
         history for it, and a load that dies leaves a gap but never a repeat.
@@ -76,7 +77,7 @@ class Warehouse:
         last_used = max(map(int, list_names(self.spark, markers)), default=None)
         if last_used is None:
             last_used = self.read(table).agg(F.max("row_id")).first()[0] or 0
-        touch(self.spark, join_path(markers, str(last_used + count)))
+        touch(self.spark, join_path(markers, str(last_used + rows.count())))
         return last_used
 
     def report(self, name: str, rows: DataFrame, date_column: str = DATE) -> DataFrame:

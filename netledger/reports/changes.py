@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.functions.text import is_filled, null_as_empty, strip
-from netledger.operators.combine import lookup
+from netledger.functions.text import is_filled, null_as_empty, null_as_text, strip
+from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import by_date, compare_snapshots, snapshot_calendar
 from netledger.operators.ports import PORT_FIELDS, with_port_identity
+from netledger.plans.datasets import ALL_DATASETS, PREFIX_COUNTS, by_table, dataset_of_row
 from netledger.sources.tables import read_table
 from netledger.storage import output_path, write_and_read
 
@@ -60,3 +61,44 @@ def prefix_validity_intervals(spark: SparkSession, data_dir: str, output_dir: st
         )
     )
     return write_and_read(periods.drop("missed"), output_path(spark, output_dir, "prefix_periods"))
+
+
+def _list_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ``digest`` of each network's list per dataset and day that ignores order, repeats and padding."""
+    lists = tuple(dataset for dataset in ALL_DATASETS if dataset.table is not PREFIX_COUNTS)
+    rows = union_all(
+        read_table(spark, data_dir, table.name).select(
+            "asn",
+            dataset_of_row(own).alias("dataset"),
+            "snapshot_date",
+            F.xxhash64(*(null_as_text(strip(name)) for name in table.fields)).alias("row"),
+        )
+        for table, own in by_table(lists).items()
+    )
+    return (
+        rows.where("dataset IS NOT NULL")
+        .distinct()
+        .groupBy("asn", "dataset", "snapshot_date")
+        .agg(F.bit_xor("row").alias("digest"))
+    )
+
+
+def fetch_interval_advice(spark: SparkSession, data_dir: str, max_interval_days: int = 7) -> DataFrame:
+    """How often each network's lists really change, and the days between fetches that would keep up with that.
+
+    The advice is half the mean time between changes, counting one more change than was seen.
+    """
+    changed = F.col("digest") != F.lag("digest").over(by_date("asn", "dataset"))
+    advice = F.least(F.greatest(F.expr("days_observed DIV (2 * n_changes + 2)"), F.lit(1)), F.lit(max_interval_days))
+    return (
+        _list_digests(spark, data_dir)
+        .withColumn("changed", changed)
+        .groupBy("asn", "dataset")
+        .agg(
+            F.count("*").alias("n_snapshots"),
+            F.datediff(F.max("snapshot_date"), F.min("snapshot_date")).alias("days_observed"),
+            F.count_if("changed").alias("n_changes"),
+            F.expr("max(snapshot_date) FILTER (WHERE changed) AS last_change"),
+        )
+        .withColumn("interval_days", advice.cast("int"))
+    )

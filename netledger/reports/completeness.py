@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.operators.history import by_date, last_date, snapshot_calendar
-from netledger.sources.tables import SITES, read_table
+from netledger.functions.dates import utc_date
+from netledger.functions.fetches import is_complete
+from netledger.functions.text import strip
+from netledger.operators.combine import union_all
+from netledger.operators.history import by_date, count_readings, last_date, snapshot_calendar
+from netledger.plans.datasets import ALL_DATASETS, Dataset, by_table, dataset_of_row
+from netledger.sources.tables import SITES, read_site_pages, read_table
 
 
 def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,77 @@ def short_snapshot_alerts(
         .selectExpr(*sizes.columns, f"{median} AS usual_keys", "size(earlier) AS n_earlier")
         .where((F.col("n_earlier") >= min_earlier) & (F.col("n_keys") < F.col("usual_keys") * min_share))
     )
+
+
+def _field_counts(rows: DataFrame, datasets: tuple[Dataset, ...]) -> DataFrame:
+    """The rows, nulls and empty values of each field of one stored table, per dataset and day."""
+    counts = [
+        f"named_struct('field', '{name}', 'n_absent', count_if({name} IS NULL), 'n_empty', count_if({name} = ''))"
+        for name in datasets[0].table.fields
+    ]
+    return (
+        rows.groupBy(dataset_of_row(datasets).alias("dataset"), "snapshot_date")
+        .agg(F.count("*").alias("n_rows"), F.array(*map(F.expr, counts)).alias("fields"))
+        .where("dataset IS NOT NULL")
+        .select("dataset", "snapshot_date", "n_rows", F.inline("fields"))
+    )
+
+
+def field_fill_monitor(spark: SparkSession, data_dir: str, min_ratio: float = 0.9) -> DataFrame:
+    """The daily share of each dataset's stored rows in which each field has a value.
+
+    A field that the site renames inside a block that is still there loads as null and fails nothing.
+    ``dropped`` marks a share below ``min_ratio`` of the previous stored day's.
+    """
+    counts = union_all(
+        _field_counts(read_table(spark, data_dir, table.name), own) for table, own in by_table(ALL_DATASETS).items()
+    )
+    return (
+        counts.select("dataset", "field", "snapshot_date", "n_rows", "n_absent", "n_empty")
+        .withColumn("share", F.expr("(n_rows - n_absent - n_empty) / n_rows"))
+        .withColumn("previous_share", F.lag("share").over(by_date("dataset", "field")))
+        .withColumn("dropped", F.coalesce(F.col("share") < F.col("previous_share") * min_ratio, F.lit(False)))
+    )
+
+
+def prefix_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a network's stored prefixes are not as many as its routing page said there are.
+
+    The page states its totals apart from its lists, so they serve as a control sum for the load.
+    """
+    day = ["asn", "ip_version", "snapshot_date"]
+    stated = count_readings(read_table(spark, data_dir, "prefix_counts").where("site = 'routing'"))
+    listed = (
+        read_table(spark, data_dir, "prefixes")
+        .groupBy(*day)
+        .agg(F.count_distinct(F.nullif(F.lower(strip("prefix")), F.lit(""))).alias("n_stored"))
+    )
+    status = "CASE WHEN n_stored = 0 THEN 'missing' WHEN n_stored < reading THEN 'short' ELSE 'surplus' END"
+    return (
+        stated.join(listed, day, "left")
+        .fillna({"n_stored": 0})
+        .where("n_stored <> reading")
+        .selectExpr(*day, "reading AS n_stated", "n_stored", f"{status} AS status")
+    )
+
+
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day, the networks that have a whole page landed but no counts stored: the dates left to run."""
+    day = ["site", "snapshot_date"]
+    landed = (
+        read_site_pages(spark, data_dir)
+        .where((F.col("http_status") == 200) & is_complete("html"))
+        .groupBy("asn", "site", utc_date("fetched_at").alias("snapshot_date"))
+        .agg(F.count("*").alias("n_pages"), F.min("landed_at").alias("landed_at"))
+    )
+    loaded = read_table(spark, data_dir, "prefix_counts").select("asn", *day).distinct()
+    return (
+        landed.join(loaded.withColumn("loaded", F.lit(True)), ["asn", *day], "left")
+        .groupBy(*day)
+        .agg(
+            F.count("*").alias("n_networks"),
+            F.expr("count_if(loaded IS NULL) AS n_waiting"),
+            F.expr("sum(if(loaded, 0, n_pages)) AS n_waiting_pages"),
+            F.expr("min(if(loaded, NULL, landed_at)) AS waiting_since"),
+        )
+    )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from netledger.functions.dates import week_start
 from netledger.functions.text import empty_as_null, is_filled, strip
-from netledger.operators.combine import union_all
+from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import latest_snapshot
 from netledger.plans import datasets as ds
 from netledger.sinks.dated_tables import create_by_date
 from netledger.sources.tables import read_table
-from netledger.storage import output_path
+from netledger.storage import output_path, stage
 
 PROFILE_COUNTS = {
     "n_ports": ds.PORTS,
@@ -22,6 +22,13 @@ PROFILE_COUNTS = {
     "n_exchanges": ds.EXCHANGES,
 }
 
+# What a network can depend on -> the stored table and the column that names it.
+DEPENDENCIES = {
+    "exchange": ("public_peering", "exchange_name"),
+    "facility": ("private_peering", "facility"),
+    "neighbour": ("peers", "peer"),
+}
+
 
 def network_daily_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one wide row per network and day with the distinct rows of each dataset, as the base for reports."""
@@ -76,3 +83,19 @@ def ipv6_adoption_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(v6) / count(*) AS v6_share"),
         )
     )
+
+
+def outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each exchange, facility and neighbour: the networks that list it now, and those that list no other."""
+    listings = union_all(
+        latest_snapshot(read_table(spark, data_dir, table)).selectExpr(f"'{kind}' AS kind", f"{column} AS name", "asn")
+        for kind, (table, column) in DEPENDENCIES.items()
+    )
+    listings = stage(listings.where("name <> '' AND name <> asn").distinct())
+    only_ones = listings.groupBy("kind", "asn").count().where("count = 1")
+    return (
+        lookup(listings, only_ones, ["kind", "asn"], "left")
+        .groupBy("kind", "name")
+        .agg(F.count("*").alias("n_networks"), F.count("count").alias("n_cut_off"))
+        .withColumn("cut_off_share", F.expr("n_cut_off / n_networks"))
+    )

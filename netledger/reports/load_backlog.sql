@@ -1,0 +1,15 @@
+WITH landed AS (
+    SELECT site, asn, (fetched_at AT TIME ZONE 'UTC')::DATE AS snapshot_date, landed_at
+    FROM (SELECT 'registry' AS site, * FROM registry_pages UNION ALL SELECT 'routing', * FROM routing_pages)
+    WHERE http_status = 200 AND contains(lower(html), '</html>')
+), marked AS (
+    SELECT *, NOT EXISTS (
+        FROM prefix_counts c WHERE c.asn = p.asn AND c.site = p.site AND c.snapshot_date = p.snapshot_date
+    ) AS waiting
+    FROM landed p
+)
+SELECT site, snapshot_date, count(DISTINCT asn) AS n_networks, count(DISTINCT asn) FILTER (waiting) AS n_waiting,
+       count(*) FILTER (waiting) AS n_waiting_pages,
+       min(landed_at AT TIME ZONE 'UTC') FILTER (waiting) AS waiting_since
+FROM marked
+GROUP BY site, snapshot_date

@@ -48,7 +48,7 @@ def peer_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a network's current neighbours list it back, among those whose own list is known."""
     current = latest_snapshot(read_table(spark, data_dir, "peers")).where("peer <> '' AND peer <> asn")
-    listings = current.select("asn", "ip_version", "peer").distinct()
+    listings = stage(current.select("asn", "ip_version", "peer").distinct())
     listers = listings.selectExpr("asn AS peer", "ip_version", "true AS checkable").distinct()
     returned = listings.selectExpr("peer AS asn", "ip_version", "asn AS peer", "true AS mutual")
     return (

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from netledger.functions.dates import utc_date
 from netledger.functions.text import matches
 from netledger.operators.combine import lookup
-from netledger.operators.ordering import carry_forward, first_per_key
-from netledger.sinks.dated_tables import create_by_date
+from netledger.operators.ordering import carry_forward
+from netledger.plans.datasets import ALL_DATASETS
+from netledger.plans.records import read_identities
+from netledger.sinks.dated_tables import create_by_date, dates_of
 from netledger.sources.run_logs import log_entries, parse_log_lines
 from netledger.sources.tables import read_table
-from netledger.storage import output_path, stage
+from netledger.storage import Scratch, output_path, stage
 
 # The messages by which a run reports its progress.
 LOADING = "Loading "
@@ -20,54 +22,93 @@ ROW_DUPLICATE = "Row [0-9]+ duplicate"
 RUN_FINISHED = "Run finished"
 
 
-def _dataset_started() -> Column:
-    """The dataset whose load the entry announces, null for other entries."""
-    return F.when(F.col("message").startswith(LOADING), F.substr("message", F.lit(len(LOADING) + 1)))
+def _after(head: str) -> Column:
+    """The rest of a message that begins with ``head``, null for other messages."""
+    return F.when(F.col("message").startswith(head), F.substr("message", F.lit(len(head) + 1)))
 
 
 def run_log_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the logs as typed entries, each with the number of lines without a time that follow it."""
-    lines = parse_log_lines(read_table(spark, data_dir, "run_logs"))
-    marked = lines.withColumn("entry_line", F.when(F.col("logged_at").isNotNull(), F.col("line_no")))
-    attached = carry_forward(marked, "run_id", "line_no", "entry_line").where("entry_line IS NOT NULL")
-    entries = first_per_key(attached, ["run_id", "entry_line"], ["line_no"], n_extra_lines=F.count("*") - 1)
-    dated = entries.drop("entry_line").withColumn("log_date", utc_date("logged_at"))
-    return create_by_date(dated, output_path(spark, output_dir, "log_entries"), "log_date").drop("log_date")
+    line = ["run_id", "line_no"]
+    with Scratch(spark) as scratch:
+        lines = scratch.stage(parse_log_lines(read_table(spark, data_dir, "run_logs").distinct()))
+        marked = lines.selectExpr(*line, "if(logged_at IS NULL, NULL, line_no) AS entry_line")
+        extras = (
+            carry_forward(marked, "run_id", "line_no", "entry_line")
+            .where("entry_line < line_no")
+            .groupBy("run_id", F.col("entry_line").alias("line_no"))
+            .agg(F.count("*").alias("n_extra_lines"))
+        )
+        entries = lines.where("logged_at IS NOT NULL").join(extras, line, "left").fillna({"n_extra_lines": 0})
+        dated = entries.withColumn("log_date", utc_date("logged_at"))
+        return create_by_date(dated, output_path(spark, output_dir, "log_entries"), "log_date").drop("log_date")
 
 
-def run_log_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit of each dataset that a past run loaded: rows inserted and duplicate, time taken and speed."""
-    opening = F.struct("line_no", "asn", _dataset_started().alias("dataset"))
-    entries = log_entries(read_table(spark, data_dir, "run_logs")).select(
-        "run_id",
-        "line_no",
-        "message",
-        F.unix_seconds("logged_at").alias("second"),
-        F.when(F.col("message").startswith(LOADING), opening).alias("section"),
+def load_sections(lines: DataFrame) -> DataFrame:
+    """One row per stretch of a log that loads one dataset, with its counts, ``started_at`` and ``seconds``."""
+    entries = stage(
+        log_entries(lines.distinct()).select(
+            "run_id",
+            "line_no",
+            "asn",
+            "logged_at",
+            _after(LOADING).alias("dataset"),
+            _after(LOADED).alias("loaded"),
+            matches("message", ROW_INSERTED).alias("inserted"),
+            matches("message", ROW_DUPLICATE).alias("duplicate"),
+        )
     )
+    opening = F.struct("line_no", "asn", "dataset", F.col("logged_at").alias("started_at"))
+    marked = entries.withColumn("section", F.when(F.col("dataset").isNotNull(), opening))
     return (
-        carry_forward(entries, "run_id", "line_no", "section")
+        carry_forward(marked, "run_id", "line_no", "section")
         .where("section IS NOT NULL")
-        .select("run_id", "section.*", "message", "second")
-        .groupBy("run_id", "line_no", "asn", "dataset")
+        .select("run_id", "section.*", "logged_at", "loaded", "inserted", "duplicate")
+        .groupBy("run_id", "line_no", "asn", "dataset", "started_at")
         .agg(
-            F.count_if(matches("message", f"{ROW_INSERTED}|{ROW_DUPLICATE}")).alias("n_read"),
-            F.count_if(matches("message", ROW_INSERTED)).alias("n_inserted"),
-            F.count_if(matches("message", ROW_DUPLICATE)).alias("n_duplicate"),
-            F.bool_or(F.col("message") == F.concat(F.lit(LOADED), "dataset")).alias("finished"),
-            (F.max("second") - F.min("second")).alias("seconds"),
+            F.expr("count_if(inserted OR duplicate) AS n_read"),
+            F.count_if("inserted").alias("n_inserted"),
+            F.count_if("duplicate").alias("n_duplicate"),
+            F.expr("bool_or(loaded <=> dataset) AS finished"),
+            F.expr("unix_seconds(max(logged_at)) - unix_seconds(min(logged_at)) AS seconds"),
         )
-        .withColumn("rows_per_second", F.try_divide("n_read", "seconds"))
+    )
+
+
+def run_log_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of each dataset that a past run loaded: rows inserted and duplicate, time taken and speed."""
+    sections = load_sections(read_table(spark, data_dir, "run_logs"))
+    return sections.drop("started_at").withColumn("rows_per_second", F.try_divide("n_read", "seconds"))
+
+
+def run_log_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the logs report as inserted, per network, day and dataset, beside the rows that are stored.
+
+    Fewer stored rows mean that inserts were lost. More mean a second writer, or lost log lines.
+    """
+    load = ["asn", "snapshot_date", "dataset"]
+    sections = load_sections(read_table(spark, data_dir, "run_logs"))
+    logged = stage(
+        sections.withColumn("snapshot_date", utc_date("started_at"))
+        .groupBy(*load)
+        .agg(F.count("*").alias("n_loads"), F.sum("n_inserted").alias("n_logged"))
+    )
+    stored = read_identities(spark, data_dir, ALL_DATASETS).where(F.col("snapshot_date").isin(dates_of(logged)))
+    status = "CASE WHEN n_stored < n_logged THEN 'lost' WHEN n_stored > n_logged THEN 'unlogged' ELSE 'equal' END"
+    return (
+        logged.join(stored.groupBy(*load).agg(F.count("*").alias("n_stored")), load, "left")
+        .fillna({"n_stored": 0})
+        .withColumn("status", F.expr(status))
     )
 
 
 def _run_summaries(entries: DataFrame) -> DataFrame:
-    loading_line = F.when(_dataset_started().isNotNull(), F.col("line_no"))
+    loading_line = F.when(_after(LOADING).isNotNull(), F.col("line_no"))
     return (
         entries.groupBy("run_id")
         .agg(
             F.min_by(F.struct("asn", "site", F.col("logged_at").alias("started_at")), "line_no").alias("start"),
-            F.max_by(_dataset_started(), loading_line).alias("last_dataset"),
+            F.max_by(_after(LOADING), loading_line).alias("last_dataset"),
             F.max_by("message", "line_no").alias("last_message"),
             F.bool_or(F.col("log_level") == "ERROR").alias("had_error"),
             F.bool_or(F.col("message") == RUN_FINISHED).alias("finished"),

@@ -5,14 +5,34 @@ from pyspark.sql import functions as F
 
 from netledger.functions.csv_text import split_cells, split_records
 from netledger.functions.dates import parse_file_date, parse_iso_date
+from netledger.operators.ordering import number_rows
 from netledger.operators.pages import use_all_cores
 from netledger.plans.datasets import REGISTRY_DATASETS, per_dataset
-from netledger.sources.tables import read_table
-from netledger.storage import output_path, stage
+from netledger.sources.tables import read_table, read_whole_files, table_path
+from netledger.storage import Scratch, output_path, stage
 
 DATE_HEADER = "Date"
 
 
+def import_csv_files(spark: SparkSession, files_dir: str, output_dir: str) -> DataFrame:
+    """Make the archive table in ``output_dir`` from a folder of snapshots named ``<asn>_<anything>.csv``.
+
+    Ids rise with the time of writing, so a backfill keeps each day's first write. Returns the archive's index.
+    """
+    name = F.substring_index("path", "/", -1)
+    files = read_whole_files(spark, files_dir, "*.csv")
+    with Scratch(spark) as scratch:
+        ids = number_rows(files.drop("text"), [], ["modified_at", "path"], "file_id", scratch).drop("modified_at")
+        files.join(ids, "path").select(
+            "file_id",
+            F.substring_index(name, "_", 1).alias("asn"),
+            name.alias("file_name"),
+            F.col("modified_at").alias("written_at"),
+            F.col("text").alias("csv_text"),
+        ).write.parquet(table_path(output_dir, "snapshot_files"))
+    return read_table(spark, output_dir, "snapshot_files").drop("csv_text")
+
+
 def parse_archive(files: DataFrame) -> DataFrame:
     """One row per data record, with its ``verdict`` and, if that is 'ok', its date and cells.
 

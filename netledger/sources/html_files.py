@@ -1,28 +1,49 @@
-"""Turn a folder of saved pages, ``<yyyy-MM-dd>/<page_id>.html``, into a table."""
+"""Turn a folder of saved pages, ``<yyyy-MM-dd>/[<asn>_]<page_id>.html``, into a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.functions.dates import parse_iso_date
+from netledger.functions.dates import parse_iso_date, utc_midnight
+from netledger.functions.text import empty_as_null
+from netledger.operators.loading import absent_rows
 from netledger.sinks.dated_tables import create_by_date
+from netledger.sources.tables import read_table, read_whole_files, table_path
+from netledger.storage import Scratch, make_folder, stage
 
-_PAGE_PATH = r"/([^/]+)/(-?[0-9]+)\.html\z"
+_PAGE_PATH = r"/([^/]+)/(?:([^/]+)_)?(-?[0-9]+)\.html\z"
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, whole and unaltered. ``page_id`` and ``snapshot_date`` are null if the path does not give them.
-
-    The files are read as bytes, so nothing is split at line ends or decoded on the way.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html").load(folder)
-    return files.select(
-        F.regexp_extract("path", _PAGE_PATH, 2).try_cast("long").alias("page_id"),
+    """One row per file, whole and unaltered. What the path does not give is null."""
+    return read_whole_files(spark, folder, "*.html").select(
+        F.regexp_extract("path", _PAGE_PATH, 3).try_cast("long").alias("page_id"),
+        empty_as_null(F.regexp_extract("path", _PAGE_PATH, 2)).alias("asn"),
         parse_iso_date(F.regexp_extract("path", _PAGE_PATH, 1)).alias("snapshot_date"),
         F.col("path").alias("url"),
-        F.col("content").cast("string").alias("html"),
+        F.col("modified_at").alias("landed_at"),
+        F.col("text").alias("html"),
     )
 
 
+def import_saved_pages(spark: SparkSession, files_dir: str, output_dir: str, site: str = "registry") -> DataFrame:
+    """Add saved pages to the site's landed pages in ``output_dir``, where the loads and streams find them.
+
+    Pages whose id has landed before are skipped. Returns the ``url`` of each file that could not be
+    taken because its path does not give a date, a network and an id.
+    """
+    table = f"{site}_pages"
+    make_folder(spark, table_path(output_dir, table))
+    landed = read_table(spark, output_dir, table)
+    files = read_html_files(spark, files_dir)
+    well_named = F.expr("page_id IS NOT NULL AND asn IS NOT NULL AND snapshot_date IS NOT NULL")
+    pages = files.where(well_named).withColumns({"fetched_at": utc_midnight("snapshot_date"), "http_status": F.lit(200)})
+    with Scratch(spark) as scratch:
+        new_files = scratch.stage(absent_rows(pages.select("page_id", "url"), landed, ["page_id"], ["url"]))
+        new_pages = pages.join(new_files, "url", "left_semi").select(landed.columns)
+        new_pages.write.mode("append").parquet(table_path(output_dir, table))
+    return stage(files.where(~well_named).select("url"))
+
+
 def intake_html_files(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     """Store the folder's pages as a new table kept by date, and return each stored page's size and digest."""
     return create_by_date(read_html_files(spark, folder), table_path).selectExpr(

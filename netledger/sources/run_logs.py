@@ -6,6 +6,7 @@ An entry reads ``29/12/2025 07:08:30 PM- root         - INFO     - Row 2 duplica
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netledger.functions.arrays import computed_once
 from netledger.functions.dates import YEAR
 
 # The time that starts an entry, in UTC, and what separates the parts after it.
@@ -16,19 +17,19 @@ SEPARATOR = " - "
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, however often it was shipped. ``logged_at`` is null unless the line is an entry."""
+    """The parts of each line. ``logged_at`` is null unless the line is an entry; repeated lines stay."""
     time_text = F.regexp_extract("log_line", rf"\A({TIME_SHAPE}){AFTER_TIME}", 1)
+    after_time = F.substr("log_line", F.length("time_text") + len(AFTER_TIME) + 1)
     logged_at = F.try_to_timestamp(F.concat("time_text", F.lit(" Z")), F.lit(f"{TIME_FORMAT} X"))
     return (
-        lines.distinct()
-        .withColumn("time_text", time_text)
-        .withColumn("parts", F.split(F.substr("log_line", F.length("time_text") + len(AFTER_TIME) + 1), SEPARATOR, 3))
+        lines.withColumn("time_text", time_text)
+        .withColumn("parts", F.split(after_time, SEPARATOR, 3))
         .select(
             "run_id",
             "line_no",
             "asn",
             "site",
-            F.when(F.size("parts") == 3, logged_at).alias("logged_at"),
+            computed_once(F.when(F.size("parts") == 3, logged_at)).alias("logged_at"),
             F.trim(F.get("parts", 0)).alias("logger"),
             F.trim(F.get("parts", 1)).alias("log_level"),
             F.get("parts", 2).alias("message"),

@@ -65,3 +65,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_site_pages(spark: SparkSession, data_dir: str, sites: Iterable[str] = SITES) -> DataFrame:
     """The landed pages of the given sites, with the column ``site``."""
     return union_all(read_table(spark, data_dir, f"{site}_pages").withColumn("site", F.lit(site)) for site in sites)
+
+
+def read_whole_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``text`` of each matching file in or below the folder.
+
+    The files are read as bytes, so nothing is split at line ends or decoded on the way.
+    """
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_glob).load(folder)
+    return files.selectExpr("path", "modificationTime AS modified_at", "CAST(content AS string) AS text")

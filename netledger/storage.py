@@ -77,6 +77,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name, which must be free, so that all its files appear at once."""
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
+        raise OSError(f"Cannot publish {draft} as {path}.")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself created in this run."""
     file_system, location = _locate(spark, folder)
@@ -100,13 +108,11 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     The folder is written under a hidden name and renamed when it is whole, so an attempt that died
     leaves nothing at ``path``.
     """
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
+    if exists(spark, path):
         return False
     draft = join_path(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     write(draft)
-    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
-        raise OSError(f"Cannot publish {draft} as {path}.")
+    publish_folder(spark, draft, path)
     return True
 
 

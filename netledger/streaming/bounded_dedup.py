@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from netledger.functions.dates import utc_midnight
+from netledger.operators.loading import drop_nearby_repeats
 from netledger.plans.datasets import PREFIX_V4, PREFIX_V6, PREFIXES
 from netledger.plans.records import extract_table_rows
 from netledger.sources.tables import SCHEMAS
@@ -24,7 +25,8 @@ def follow_distinct_prefixes(
     """
     records = extract_table_rows(stream_table(spark, landing_dir, "routing_pages"), PREFIX_V4, PREFIX_V6)
     first_sightings = (
-        records.select(*KEY, *PREFIXES.fields, utc_midnight("snapshot_date").alias("day"))
+        drop_nearby_repeats(records.select(*KEY, *PREFIXES.fields))
+        .withColumn("day", utc_midnight("snapshot_date"))
         .withWatermark("day", f"{max_days_late + 1} days")
         .dropDuplicates([*KEY, "day"])
         .drop("day")

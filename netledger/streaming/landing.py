@@ -5,7 +5,7 @@ with its checkpoint set. Start it with any trigger, or call :func:`run_available
 """
 
 from collections.abc import Callable, Mapping
-from itertools import zip_longest
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from netledger.operators.combine import union_all
 from netledger.operators.ordering import range_batches
+from netledger.operators.pages import use_all_cores
+from netledger.session import run_together
 from netledger.sources.tables import SCHEMAS, SITES, read_table, table_path
-from netledger.storage import exists, join_path, make_folder
+from netledger.storage import exists, join_path, make_folder, publish_folder
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``landing_dir/<name>.parquet``, oldest first, under the table's schema."""
+    """The Parquet files that arrive in or below ``landing_dir/<name>.parquet``, under the table's schema."""
     path = table_path(landing_dir, name)
     make_folder(spark, path)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader).parquet(path)
 
 
@@ -56,9 +58,19 @@ def replay(
     landing_dir = join_path(output_dir, "landing", job.__name__)
     if exists(spark, landing_dir):
         raise ValueError(f"{landing_dir} has been replayed into before; a second replay would land every row twice.")
-    batches = [range_batches(read_table(spark, data_dir, name), column, deliveries) for name, column in tables.items()]
-    for delivery in zip_longest(*batches):
-        for name, rows in zip(tables, delivery):
-            if rows is not None:
-                rows.write.mode("append").parquet(table_path(landing_dir, name))
-        run_available(job(spark, landing_dir, output_dir))
+    batches = {
+        (name, str(number)): rows
+        for name, column in tables.items()
+        for number, rows in enumerate(range_batches(read_table(spark, data_dir, name), column, deliveries))
+    }
+    waiting = join_path(landing_dir, "_waiting")
+
+    def pack(name: str, number: str) -> None:
+        use_all_cores(batches[name, number], tables[name]).write.parquet(join_path(waiting, name, number))
+
+    run_together(spark, [partial(pack, *batch) for batch in batches])
+    for number in map(str, range(deliveries)):
+        if names := [name for name in tables if (name, number) in batches]:
+            for name in names:
+                publish_folder(spark, join_path(waiting, name, number), join_path(table_path(landing_dir, name), number))
+            run_available(job(spark, landing_dir, output_dir))

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from netledger.operators.loading import audit_inserts
 from netledger.plans.datasets import REGISTRY_DATASETS, ROUTING_DATASETS, Dataset, by_table
-from netledger.plans.load import decide, table_appends
+from netledger.plans.load import decide, fetch_dates, table_appends, without_stored_cells
 from netledger.plans.records import IDENTITY, PAGE_ORDER, extract_records
 from netledger.plans.warehouse import Warehouse
 from netledger.session import run_together
-from netledger.sinks.dated_tables import dates_of
 from netledger.sinks.merged_tables import BatchLog
 from netledger.storage import Scratch
 from netledger.streaming.landing import replay, stream_table, with_progress
@@ -39,25 +38,20 @@ class BatchLoader:
         self.audit = BatchLog(warehouse.spark, warehouse.path("batch_audit", self.site), AUDIT_SCHEMA)
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        spark = self.warehouse.spark
-        with Scratch(spark) as scratch:
+        stored = self.warehouse.identities(self.datasets, fetch_dates(pages))
 
-            def decide_batch() -> DataFrame:
-                records = scratch.stage(extract_records(pages, self.datasets))
-                decisions = decide(records, self._stored_beside(records))
-                return decisions.withColumn("cells", F.when(F.col("is_new"), F.col("cells")))
+        def decide_batch() -> DataFrame:
+            return without_stored_cells(decide(extract_records(pages, self.datasets), stored))
 
-            first_attempt = self.journal.write(batch_id, decide_batch)
-            decisions = self.journal.read(batch_id)
+        first_attempt = self.journal.write(batch_id, decide_batch)
+        decisions = self.journal.read(batch_id)
+        with Scratch(self.warehouse.spark) as scratch:
             missing = decisions.where("is_new")
             if not first_attempt:
-                missing = scratch.stage(missing.join(self._stored_beside(missing).distinct(), list(IDENTITY), "left_anti"))
-            run_together(spark, table_appends(missing, self.datasets, self.warehouse))
+                missing = scratch.stage(missing.join(stored.distinct(), list(IDENTITY), "left_anti"))
+            run_together(self.warehouse.spark, table_appends(missing, self.datasets, self.warehouse))
         self.audit.write(batch_id, partial(audit_inserts, decisions, AUDIT_GRAIN))
 
-    def _stored_beside(self, records: DataFrame) -> DataFrame:
-        return self.warehouse.identities(self.datasets, dates_of(records))
-
     def follow(self, landing_dir: str, max_bytes_per_batch: int | None = None) -> DataStreamWriter:
         pages = stream_table(self.warehouse.spark, landing_dir, f"{self.site}_pages", max_bytes_per_batch)
         return with_progress(pages.writeStream.foreachBatch(self), self.warehouse.root, f"{self.site}_load")

@@ -3,9 +3,10 @@
 import pytest
 
 from netledger import cli
+from netledger.plans.datasets import STORED_TABLES
 from netledger.sources.tables import read_table
 from netledger.streaming.fetch_monitors import health_table
-from tests.support.odd_rows import landed
+from tests.support.odd_rows import facility, landed, port, registry_page, table_block
 from tests.support.tables import assert_rows, day, write_tables
 
 
@@ -27,6 +28,31 @@ def test_job_takes_its_parameters_and_writes_its_result(spark, tmp_path):
     assert_rows(spark.read.parquet(result), [("IX", 1, "AS3", 3000, 2, 0.75)])
 
 
+def test_saved_pages_are_imported_loaded_and_published_from_scratch(spark, tmp_path):
+    saved, data, warehouse, result = (tmp_path / name for name in ("saved", "data", "warehouse", "result"))
+    pages = {
+        "registry": registry_page(ports=port(), facilities=facility()),
+        "routing": "".join(table_block(block, "<tr><td><a>x</a>") for block in ("prefixes", "peers6", "ix")),
+    }
+    for site, html in pages.items():
+        (saved / site / str(day(1))).mkdir(parents=True)
+        for name in ("AS1_7.html", "AS2_8.html", "stray.html"):
+            (saved / site / str(day(1)) / name).write_text(html)
+    for site in ("registry", "routing", "registry"):
+        cli.main(["import_saved_pages", f"--files-dir={saved / site}", f"--output-dir={data}", f"--site={site}"])
+    assert_rows(read_table(spark, str(data), "registry_pages").select("page_id", "asn"), [(7, "AS1"), (8, "AS2")])
+
+    settings = tmp_path / "database.toml"
+    settings.write_text(
+        f'url = "jdbc:derby:memory:{tmp_path.name};create=true"\ntext_type = "CLOB"\nconnections = 2\n'
+        'properties = {driver = "org.apache.derby.jdbc.EmbeddedDriver"}'
+    )
+    run_date = f"--run-date={day(1)}"
+    cli.main(["single_day_run", f"--data-dir={data}", f"--output-dir={warehouse}", run_date])
+    cli.main(["publish_history", f"--data-dir={warehouse}", f"--database={settings}", f"--result={result}", run_date])
+    assert_rows(spark.read.parquet(str(result)), [(table.name, day(1), 2) for table in STORED_TABLES])
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
     pages = read_table(spark, write_tables(tmp_path, routing_pages=[landed(1, "abc")]), "routing_pages")

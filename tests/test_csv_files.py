@@ -9,8 +9,9 @@ from netledger.maintenance import csv_files
 from netledger.plans.datasets import PUBLIC_PEERING
 from netledger.plans.warehouse import Warehouse
 from netledger.sources import csv_archive
+from netledger.sources.tables import read_table
 from tests.support import plain_pages as plain
-from tests.support.odd_rows import BOM, CSV_FILES, FIRST_ID, landed, port, registry_page
+from tests.support.odd_rows import BOM, CSV_FILES, FIRST_ID, REGISTRY_HTML, landed, port, registry_page
 from tests.support.tables import assert_rows, at, day, read_rows, rows_of, write_tables
 
 HEADERS = {
@@ -110,6 +111,19 @@ def test_export(spark, data_dir, tmp_path):
     assert written == {name: row[-1].encode() for name, row in expected.items()}
 
 
+def test_exported_files_give_the_keys_of_their_pages_when_imported(spark, tmp_path):
+    pages = [landed(number, html, at(1), f"AS{number}") for number, html in enumerate(REGISTRY_HTML)]
+    data_dir, archive = write_tables(tmp_path / "data", registry_pages=pages), str(tmp_path / "archive")
+    exported = csv_files.csv_snapshot_export(spark, data_dir, str(tmp_path))
+
+    index = csv_archive.import_csv_files(spark, str(tmp_path / "csv_export"), archive)
+
+    assert_rows(index.select("asn", "file_name"), rows_of(exported.select("asn", "file_name")))
+    ports = csv_files.archived_ports(csv_archive.parse_archive(read_table(spark, archive, "snapshot_files")))
+    on_pages = [record for record in plain.records(data_dir, "registry") if record.dataset == "public_peering"]
+    assert_rows(ports.select("asn", "pos", "content_key"), [(each.asn, each.pos, each.key) for each in on_pages])
+
+
 def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path):
     html, output = registry_page(ports=port()), tmp_path / "output with space"
     first = write_tables(tmp_path / "first", registry_pages=[landed(1, html, at(1)), landed(2, html, at(2))])

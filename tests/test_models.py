@@ -2,9 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import chain, permutations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
 from netledger.models import forecast, network_types, new_links, segments, selectors
 from netledger.models.features import FOOTPRINT
@@ -106,6 +108,37 @@ def test_link_prediction_foresees_new_links_and_suggests_no_old_one(spark, large
     assert saved_evaluation(spark, tmp_path / "link_prediction").recall > 0.15
 
 
+def test_link_prediction_equals_scoring_every_meeting(spark, data_dir, tmp_path):
+    result = new_links.peer_link_prediction(spark, data_dir, str(tmp_path), places=3)
+    model = LogisticRegressionModel.load(str(tmp_path / "link_prediction/model"))
+    watched = {row["asn"]: row["country_code"] for row in read_rows(data_dir, "networks")}
+    links = {frozenset((row["asn"], row["peer"])) for row in read_rows(data_dir, "peers") if row["peer"]}
+    groups = defaultdict(set, {asn: {("country", code)} if code else set() for asn, code in watched.items()})
+    for one, other in chain.from_iterable(permutations(link, 2) for link in links):
+        groups[one].add(("neighbours", other))
+    degree = {asn: sum(kind == "neighbours" for kind, _ in own) for asn, own in groups.items()}
+    listed = [("exchanges", "public_peering", "exchange_name"), ("facilities", "private_peering", "url")]
+    for kind, table, column in listed:
+        for row in read_rows(data_dir, table):
+            if row["asn"] in degree and row[column] is not None:
+                groups[row["asn"]].add((kind, row[column]))
+    sizes = Counter(chain(*groups.values(), [("everyone", "")] * len(groups)))
+
+    def chance(a, b, group):
+        kinds = [group[0] == kind for kind in (*new_links.LISTED_KINDS, "country")]
+        features = np.array([*kinds, math.log(sizes[group]), math.log1p(degree[a]), math.log1p(degree[b])])
+        return 1 / (1 + math.exp(-intercept - weights @ features))
+
+    weights, intercept, expected = model.coefficients.toArray(), model.intercept, []
+    for a in watched:
+        shared = {b: groups[a] & groups[b] for b in groups if b != a and frozenset((a, b)) not in links}
+        scores = {b: max(chance(a, b, group) for group in [*shared[b], ("everyone", "")]) for b in shared}
+        for place, b in enumerate(sorted(scores, key=lambda b: (-scores[b], -degree[b], b))[:3], 1):
+            counts = Counter(kind for kind, _ in shared[b])
+            expected.append((a, place, b, scores[b], *(counts[kind] for kind in new_links.LISTED_KINDS)))
+    assert_rows(result, expected)
+
+
 def test_selectors_are_proposed_for_renamed_blocks_and_swapped_columns(spark, tmp_path):
     old = registry_page(ports=port(speed="10G"))
     data_dir = write_tables(

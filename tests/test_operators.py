@@ -74,6 +74,20 @@ def test_number_rows_within_groups_that_span_tasks(spark):
     assert numbered.count() == 200_000 and numbered.exceptAll(by_window).isEmpty()
 
 
+def test_leading_rows_across_chunks(spark):
+    rows = spark.range(400).selectExpr("id DIV 300 AS team", "id")
+    wishes = [(team, wanted) for team in (0, 1, 2) for wanted in (1, 16, 17, 64, 65, 299, 10**12)]
+    members = {0: range(299, -1, -1), 1: range(399, 299, -1), 2: []}
+    result = ordering.leading_rows(spark.createDataFrame(wishes, ["team", "wanted"]), rows, ["team"], [F.desc("id")])
+    expected = [(team, n, len(members[team]), member) for team, n in wishes for member in members[team][:n]]
+    assert_rows(result, expected)
+
+
+def test_nearby_repeats_go_without_a_shuffle(spark):
+    rows = spark.range(600, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "'same' AS value")
+    assert_rows(loading.drop_nearby_repeats(rows), [(key, "same") for key in (None, 1, 2)] * 2)
+
+
 def test_carry_forward_across_chunks(spark):
     choose, last, expected = random.Random(5), defaultdict(lambda: None), []
     rows = [(choose.randrange(3), line, line if choose.random() < 0.1 else None) for line in range(-50, 250)]
