@@ -4,6 +4,8 @@ Spark has no 128-bit integer, so a block of addresses is held as its leading bit
 and '1'. A block's length is then the string's, and the blocks that contain it are the string's heads.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def is_address(address: Column | str, ip_version: Column) -> Column:
 
 def ipv4_number(address: Column | str) -> Column:
     """The unsigned 32-bit value of an IPv4 address, null for other text."""
-    value = F.aggregate(F.split(address, r"\."), F.lit(0).cast("long"), lambda high, low: high * 256 + low.cast("long"))
-    return F.when(matches(address, _IPV4), value)
+    octets = (F.split(address, r"\.")[place].cast("long") for place in range(4))
+    return F.when(matches(address, _IPV4), reduce(lambda high, low: high * 256 + low, octets))
 
 
 def _ipv6_hex(address: Column) -> Column:

@@ -12,17 +12,17 @@ LINE_END = "\r\n"
 
 def split_records(file_text: Column | str) -> Column:
     """The non-empty records, which end at CRLF or LF outside quotes; a byte order mark is dropped."""
-    record = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
-    return F.regexp_extract_all(F.regexp_replace(file_text, r"\A\uFEFF", ""), F.lit(record), 0)
+    return F.regexp_extract_all(file_text, F.lit(r'(?!\A﻿)(?:[^"\r\n]+|\r(?!\n)|"[^"]*"?)++'), 0)
 
 
 def split_cells(record: Column | str) -> Column:
     """A record's cells, unquoted and untrimmed; null if a quote stays open."""
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(r'\G((?:[^",]++|"[^"]*+")*+),'), 1)
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(r'\G((?:[^",]+|"[^"]*")*+),'), 1)
     unquoted = F.transform(
-        cells, lambda cell: F.replace(F.regexp_replace(cell, r'"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
+        cells, lambda cell: F.replace(F.regexp_replace(cell, r'"((?:[^"]+|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
     )
-    return F.when(F.regexp_count(record, F.lit('"')) % 2 == 0, unquoted)
+    has_no_quote, quotes_close = ~F.contains(record, F.lit('"')), F.regexp_count(record, F.lit('"')) % 2 == 0
+    return F.when(has_no_quote, F.split(record, ",")).when(quotes_close, unquoted)
 
 
 def render_record(cells: Column, null_text: str) -> Column:

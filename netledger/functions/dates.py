@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netledger.functions.text import matches
+from netledger.functions.text import empty_as_null, matches
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
@@ -60,7 +60,7 @@ def _parse(text: Column | str, shape: str, date_format: str) -> Column:
 
 def parse_iso_date(text: Column | str) -> Column:
     """A real date written exactly yyyy-MM-dd."""
-    return _parse(text, YEAR + "-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd")
+    return empty_as_null(F.regexp_extract(text, rf"\A{YEAR}-[0-9]{{2}}-[0-9]{{2}}\z", 0)).try_cast("date")
 
 
 def parse_written_date(text: Column | str) -> Column:

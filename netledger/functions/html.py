@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netledger.functions.html_tidy import ESCAPES, escape
+from netledger.functions.html_tidy import TAG_ESCAPES, TEXT_ESCAPES, escape
 from netledger.functions.text import WHITE_SPACE_CLASS, collapse_white_space, empty_as_null
 
 # Tags that leave no gap between words in visible text.
@@ -111,8 +111,8 @@ def text_elements(element: Column | str) -> Column:
     return F.regexp_extract_all(element, F.lit(r"(?><[a-z][^>]*>[^<]+)</\d[^>]*>"), 0)
 
 
-def _unescape(markup: Column) -> Column:
-    for character, entity in reversed(ESCAPES.items()):
+def _unescape(markup: Column, escapes: dict[str, str] = TAG_ESCAPES) -> Column:
+    for character, entity in reversed(escapes.items()):
         markup = F.replace(markup, F.lit(entity), F.lit(character))
     return markup
 
@@ -124,8 +124,8 @@ def _only_match(element: Column | str, pattern: str) -> Column:
 def text(element: Column | str, line_break: str = "") -> Column:
     """All text inside the element run together, untrimmed, with ``line_break`` in place of each ``br``."""
     if line_break:
-        element = F.replace(element, F.lit("<br "), F.lit(escape(line_break) + "<br "))
-    return _unescape(F.regexp_replace(element, _TAGS, ""))
+        element = F.replace(element, F.lit("<br "), F.lit(escape(line_break, TEXT_ESCAPES) + "<br "))
+    return _unescape(F.regexp_replace(element, _TAGS, ""), TEXT_ESCAPES)
 
 
 def texts(elements: Column, line_break: str = "") -> Column:
@@ -155,7 +155,7 @@ def source_markup(element: Column | str) -> Column:
 def visible_text(page: Column | str) -> Column:
     """What a reader sees: the text from the opening body tag on, or of the whole page without one."""
     unbroken = F.regexp_replace(F.regexp_replace(page, _BEFORE_BODY, ""), _GAPLESS_TAG, "")
-    return _unescape(collapse_white_space(unbroken, also="<[^>]*>"))
+    return _unescape(collapse_white_space(unbroken, also="<[^>]*>"), TEXT_ESCAPES)
 
 
 def visible_digits_after(page: Column | str, label: str) -> Column:
@@ -164,14 +164,8 @@ def visible_digits_after(page: Column | str, label: str) -> Column:
     Gives '' if none follow and null without the label. The search steps over the markup in and
     around the label and stops at the first match, so the text itself is never built.
     """
-    no_gap = f"(?:{_GAPLESS_TAG})*+"
-
-    def shown(character: str) -> str:
-        if character == " ":
-            return f"(?:{WHITE_SPACE_CLASS}|<[^>]*>)++(?=.)"
-        return f"(?:{character}|{ESCAPES[character]})" if character in '>"' else _literal(character)
-
-    shown_label = no_gap.join(map(shown, label))
+    no_gap, gap = f"(?:{_GAPLESS_TAG})*+", f"(?:{WHITE_SPACE_CLASS}|<[^>]*>)++(?=.)"
+    shown_label = no_gap.join(gap if letter == " " else re.escape(escape(letter, TEXT_ESCAPES)) for letter in label)
     up_to_label = f"(?:[^<&{re.escape(label[0])}]+|<[^>]*>|(?!{shown_label})(?:&[a-z]+;|.))*+"
     digits = _only_match(page, f"{_BEFORE_BODY}{up_to_label}{shown_label}((?:{no_gap}[0-9])*+)")
     return F.regexp_replace(digits, _TAGS, "")

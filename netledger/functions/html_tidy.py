@@ -8,7 +8,7 @@ expressions in :mod:`netledger.functions.html`.
 
 * a start tag carries its depth, and ``</depth>`` marks where its element ends, end tag or not;
 * names are lower case and attributes are in double quotes;
-* entities are decoded, leaving only ``&amp;``, ``&lt;``, ``&gt;`` and ``&quot;``;
+* entities are decoded, leaving only ``&amp;`` and ``&lt;``, and inside tags ``&gt;`` and ``&quot;``;
 * comments, scripts, styles and a tag cut off by the end of the page are gone.
 
 Elements end where a browser ends them. Unlike a browser, this does not move misplaced content out
@@ -29,7 +29,8 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DOCUMENT_START = "<!>"
-ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
+TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;"}
+TAG_ESCAPES = {**TEXT_ESCAPES, ">": "&gt;", '"': "&quot;"}
 
 _FLAGS = re.ASCII | re.DOTALL
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
@@ -69,9 +70,9 @@ _ENDS = {
 }
 
 
-def escape(text: str) -> str:
-    """Text as tidy markup spells it."""
-    for character, entity in ESCAPES.items():
+def escape(text: str, escapes: dict[str, str] = TAG_ESCAPES) -> str:
+    """Text as tidy markup spells it, by default inside a tag."""
+    for character, entity in escapes.items():
         text = text.replace(character, entity)
     return text
 
@@ -86,8 +87,8 @@ def _read_token(token: str) -> tuple[str, str, str]:
             value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
             values.setdefault(name.lower(), value)
         attributes = "".join(f' {escape(name)}="{escape(value)}"' for name, value in values.items())
-        return escape(match[1].lower()), attributes, escape(unescape(match[3]))
-    return "", "", escape(unescape(token)) if token == "<" or token[0] == "&" else ""
+        return escape(match[1].lower()), attributes, escape(unescape(match[3]), TEXT_ESCAPES)
+    return "", "", escape(unescape(token), TEXT_ESCAPES) if token == "<" or token[0] == "&" else ""
 
 
 class _Place(dict):

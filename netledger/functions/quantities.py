@@ -3,20 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netledger.functions.text import matches, strip
+from netledger.functions.text import WHITE_SPACE_CLASS, empty_as_null
 
 MBPS_PER_UNIT = {"M": 1, "G": 1_000, "T": 1_000_000}
 
 
+def _padded_part(text: Column | str, pattern: str) -> Column:
+    """Group 1 if the pattern matches all of the text but its padding, else null."""
+    return empty_as_null(F.regexp_extract(text, rf"\A{WHITE_SPACE_CLASS}*{pattern}{WHITE_SPACE_CLASS}*\z", 1))
+
+
 def prefix_count(text: Column | str) -> Column:
     """The value of 1-9 ASCII digits, padding aside."""
-    digits = strip(text)
-    return F.when(matches(digits, "[0-9]{1,9}"), digits.try_cast("int"))
+    return _padded_part(text, "([0-9]{1,9})").cast("int")
 
 
 def speed_mbps(text: Column | str) -> Column:
     """A port speed like '100M', '2.5G' or '1.2T' in whole Mbit/s, rounded down."""
-    speed = strip(text)
-    amount = F.regexp_extract(speed, r"\A([0-9]{1,6}(?:\.[0-9]{1,3})?)[MGT]\z", 1).try_cast("decimal(9,3)")
+    amount = _padded_part(text, r"([0-9]{1,6}(?:\.[0-9]{1,3})?)[MGT]").cast("decimal(9,3)")
     units = F.create_map(*(F.lit(item) for pair in MBPS_PER_UNIT.items() for item in pair))
-    return (amount * F.try_element_at(units, F.right(speed, F.lit(1)))).cast("long")
+    return (amount * F.try_element_at(units, F.regexp_extract(text, "[MGT]", 0))).cast("long")

@@ -19,7 +19,8 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each child under its parent's least parent."""
     grandparents = _least_parents(links).withColumnRenamed("child", "parent")
-    return lookup(links, grandparents, ["parent"], "left").selectExpr("child", "coalesce(least, parent) AS parent").distinct()
+    with_least = lookup(links, grandparents, ["parent"], "left")
+    return with_least.selectExpr("child", "coalesce(least, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

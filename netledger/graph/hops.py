@@ -11,7 +11,7 @@ from netledger.storage import join_path, new_folder, stage, write_and_read
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` within reach of the source nodes, with its ``hops`` and ``via``, its least neighbour one hop closer.
+    """Each ``node`` within reach of the sources, with its ``hops`` and ``via``, its least neighbour one hop closer.
 
     Each level is written once. A neighbour of a level is new unless it lies in that level or the one
     before, so a step never reads all the nodes seen so far.

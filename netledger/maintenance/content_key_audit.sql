@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT 'prefix_counts' AS table_name, snapshot_date, content_key, [ipv4_prefixes, ipv6_prefixes, last_updated] AS fields
+    SELECT 'prefix_counts' AS table_name, snapshot_date, content_key,
+           [ipv4_prefixes, ipv6_prefixes, last_updated] AS fields
     FROM prefix_counts
     UNION ALL
     SELECT 'public_peering' AS table_name, snapshot_date, content_key, [exchange_name, ipaddr4, ipaddr6] AS fields
@@ -14,7 +15,8 @@ WITH stored AS (
     SELECT 'peers' AS table_name, snapshot_date, content_key, [description, other_version, peer] AS fields
     FROM peers
     UNION ALL
-    SELECT 'exchange_presence' AS table_name, snapshot_date, content_key, [exchange_name, country_code, city, ipv4, ipv6] AS fields
+    SELECT 'exchange_presence' AS table_name, snapshot_date, content_key,
+           [exchange_name, country_code, city, ipv4, ipv6] AS fields
     FROM exchange_presence
 ), keyed AS (
     SELECT *, md5(snapshot_date::VARCHAR || array_to_string([coalesce(f, 'None') FOR f IN fields], '')) AS expected

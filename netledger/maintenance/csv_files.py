@@ -61,7 +61,9 @@ def csv_snapshot_export(
     hold. Exporting a date again therefore replaces that date and leaves the others.
     """
     pages = read_table(spark, data_dir, "registry_pages")
-    files = stage(render_snapshots(pages if run_date is None else pages.where(fetched_on(run_date)), (PORTS, FACILITIES)))
+    if run_date is not None:
+        pages = pages.where(fetched_on(run_date))
+    files = stage(render_snapshots(pages, (PORTS, FACILITIES)))
     root = output_path(spark, output_dir, "csv_export")
     replacing_writer(files.drop("csv_text"), "dataset", "snapshot_date").json(root)
     folder = F.format_string("dataset=%s/snapshot_date=%s", "dataset", F.col("snapshot_date").cast("string"))
@@ -95,7 +97,8 @@ def csv_backfill_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def csv_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each archived day of ports with the stored table, to find loads that were skipped or cut short."""
-    archived = archived_ports(stage(parse_archive(read_table(spark, data_dir, "snapshot_files"))))
+    ports = archived_ports(parse_archive(read_table(spark, data_dir, "snapshot_files")))
+    archived = stage(ports.select(*ROW_KEY, "file_id"))
     stored = read_table(spark, data_dir, "public_peering").where(F.col("snapshot_date").isin(dates_of(archived)))
     day = ["asn", "snapshot_date"]
     key_counts = (

@@ -51,25 +51,23 @@ def rekey_with_separator(
     Writes the rekeyed table, in which the first row of each new key stands for all, and the map from old keys to new.
     """
     parts = F.array("asn", F.col("snapshot_date").cast("string"), *map(strip, PUBLIC_PEERING.key_fields))
-    ports = read_table(spark, data_dir, "public_peering")
-    new_key, old_key = content_key(parts, separator).alias("new_key"), F.col("content_key").alias("old_key")
+    ports = read_table(spark, data_dir, "public_peering").withColumnRenamed("content_key", "old_key")
+    ports = ports.withColumn("new_key", content_key(parts, separator))
+    key_pair = ["asn", "snapshot_date", "old_key", "new_key"]
+    totals = {"n_rows": F.sum("n"), "n_old_keys": F.count_distinct("old_key")}
     with Scratch(spark) as scratch:
-        key_pairs = scratch.stage(
-            ports.groupBy("asn", "snapshot_date", old_key, new_key).agg(
-                F.min("row_id").alias("row_id"), F.count("*").alias("n")
-            )
-        )
-        totals = {"n_rows": F.sum("n"), "n_old_keys": F.count_distinct("old_key")}
-        merged = stage(first_per_key(key_pairs, ["new_key"], ["row_id"], **totals))
-        rekeyed = ports.drop("content_key").join(merged.selectExpr("row_id", "new_key AS content_key"), "row_id")
-        run_together(
-            spark,
-            [
-                lambda: create_by_date(rekeyed, output_path(spark, output_dir, "public_peering.parquet")),
-                lambda: key_pairs.drop("row_id", "n").write.parquet(output_path(spark, output_dir, "key_map")),
-            ],
-        )
-    return merged.select("new_key", "row_id", "asn", "snapshot_date", "old_key", *totals)
+        firsts = scratch.stage(first_per_key(ports, key_pair, ["row_id"], n=F.count("*")))
+
+        def write_table() -> DataFrame:
+            merged = stage(first_per_key(firsts, ["new_key"], ["row_id"], **totals))
+            rekeyed = merged.withColumnRenamed("new_key", "content_key").select(PUBLIC_PEERING.columns)
+            create_by_date(rekeyed, output_path(spark, output_dir, "public_peering.parquet"))
+            return merged.select("new_key", "row_id", "asn", "snapshot_date", "old_key", *totals)
+
+        def write_key_map() -> None:
+            firsts.select(key_pair).write.parquet(output_path(spark, output_dir, "key_map"))
+
+        return run_together(spark, [write_table, write_key_map])[0]
 
 
 def stored_duplicate_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

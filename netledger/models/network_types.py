@@ -60,7 +60,8 @@ def classify(examples: DataFrame, path: str) -> DataFrame:
         scored = model.transform(examples.withColumn("features", array_to_vector("features")))
         scored = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
     else:
-        scored = examples.withColumns({"prediction": F.lit(0), "confidence": F.lit(1 if labels else None).cast("double")})
+        confidence = F.lit(1 if labels else None).cast("double")
+        scored = examples.withColumns({"prediction": F.lit(0), "confidence": confidence})
     names = F.lit(labels).cast("array<string>")
     return scored.withColumns(
         {"predicted_type": F.get(names, F.col("prediction").cast("int")), "commonest_type": F.get(names, 0)}
@@ -77,7 +78,8 @@ def network_type_classifier(spark: SparkSession, data_dir: str, output_dir: str
         examples = scratch.stage(_examples(spark, data_dir))
         train_classifier(examples.where("NOT held_out AND net_type IS NOT NULL"), path)
         columns = ["asn", "held_out", "net_type", "predicted_type", "confidence"]
-        predictions = write_and_read(classify(examples, path).select(*columns, "commonest_type"), join_path(path, "predictions"))
+        scored = classify(examples, path).select(*columns, "commonest_type")
+        predictions = write_and_read(scored, join_path(path, "predictions"))
     predictions.where("held_out AND net_type IS NOT NULL").selectExpr(
         "count(*) AS n_held_out",
         "avg(CAST(predicted_type = net_type AS int)) AS accuracy",

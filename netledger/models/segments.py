@@ -41,7 +41,8 @@ def network_footprint_clusters(
     saved.write.parquet(output_path(spark, output_dir, "segment_centres"))
 
     def squared_distance(centre):
-        return F.aggregate(F.zip_with("point", centre, lambda own, other: own - other), F.lit(0.0), lambda total, gap: total + gap * gap)
+        gaps = F.zip_with("point", centre, lambda own, other: own - other)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
     return points.withColumn("distances", F.transform(centres, squared_distance)).selectExpr(
         *footprints.columns, "CAST(array_position(distances, array_min(distances)) - 1 AS int) AS segment"

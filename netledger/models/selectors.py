@@ -18,7 +18,7 @@ from netledger.plans import datasets as ds
 from netledger.plans.records import extract_records
 from netledger.session import run_together
 from netledger.sources.tables import read_site_pages, read_table
-from netledger.storage import stage
+from netledger.storage import Scratch, stage
 
 DATASETS = (ds.PORTS, ds.FACILITIES, ds.PREFIX_V4, ds.PREFIX_V6, ds.PEER_V4, ds.PEER_V6)
 PLACE = ("site", "block", "selector")
@@ -40,7 +40,8 @@ def page_values(pages: DataFrame) -> DataFrame:
     """
 
     def cell_slots(row: Column) -> Column:
-        return F.transform(html.row_cells(row), lambda cell, index: F.struct((index + 1).alias("nth"), cell.alias("slot")))
+        cells = html.row_cells(row)
+        return F.transform(cells, lambda cell, index: F.struct((index + 1).alias("nth"), cell.alias("slot")))
 
     in_tables = F.flatten(F.transform(html.table_rows("block_element"), cell_slots))
     whole_block = F.array(F.struct(F.lit(None).cast("int").alias("nth"), F.col("block_element").alias("slot")))
@@ -85,21 +86,7 @@ def _extracted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def selector_relearning(spark: SparkSession, data_dir: str, min_precision: float = 0.5) -> DataFrame:
-    """For each stored field and each block that shows it, the selector that finds its values best.
-
-    ``precision`` is the share of the selector's values, on pages of networks with a history, that
-    are stored values of the field. ``n_missed`` of those ``n_matched`` values escape today's
-    extraction. Where most do, the layout has changed, and ``status`` is 'proposed' instead of 'in_use'.
-    """
-    shown, stored, extracted = run_together(
-        spark,
-        [
-            lambda: stage(page_values(read_site_pages(spark, data_dir))),
-            lambda: stage(_stored_values(spark, data_dir)),
-            lambda: stage(_extracted_values(spark, data_dir)),
-        ],
-    )
+def _best_selectors(shown: DataFrame, stored: DataFrame, extracted: DataFrame, min_precision: float) -> DataFrame:
     checkable = lookup(shown.where(is_filled("value")), stored.select("site", "asn").distinct(), ["site", "asn"])
     matches = lookup(checkable, stored, ["site", "asn", "value"])
     scored = (
@@ -121,3 +108,22 @@ def selector_relearning(spark: SparkSession, data_dir: str, min_precision: float
         .withColumn("status", F.expr("if(2 * n_missed > n_matched, 'proposed', 'in_use')"))
         .select("field", *PLACE, "status", "n_values", "n_matched", "n_missed", "precision", "first_seen", "last_seen")
     )
+
+
+def selector_relearning(spark: SparkSession, data_dir: str, min_precision: float = 0.5) -> DataFrame:
+    """For each stored field and each block that shows it, the selector that finds its values best.
+
+    ``precision`` is the share of the selector's values, on pages of networks with a history, that
+    are stored values of the field. ``n_missed`` of those ``n_matched`` values escape today's
+    extraction. Where most do, the layout has changed, and ``status`` is 'proposed' instead of 'in_use'.
+    """
+    with Scratch(spark) as scratch:
+        values = run_together(
+            spark,
+            [
+                lambda: scratch.stage(page_values(read_site_pages(spark, data_dir))),
+                lambda: scratch.stage(_stored_values(spark, data_dir)),
+                lambda: scratch.stage(_extracted_values(spark, data_dir)),
+            ],
+        )
+        return stage(_best_selectors(*values, min_precision))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from netledger.functions.quantities import prefix_count
 from netledger.operators.combine import lookup
+from netledger.storage import stage
 
 
 def by_date(*series: str) -> WindowSpec:
@@ -23,8 +24,12 @@ def latest_dates(rows: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
-    """The rows on each network's own greatest date."""
-    return lookup(rows, latest_dates(rows), ["asn", "snapshot_date"], "left_semi")
+    """The rows on each network's own greatest date.
+
+    The dates are staged so that their true size is known before the join is planned. If they are
+    few enough to broadcast, the history is filtered where it is read and never shuffled.
+    """
+    return lookup(rows, stage(latest_dates(rows)), ["asn", "snapshot_date"], "left_semi")
 
 
 def last_date(rows: DataFrame) -> Column:

@@ -126,7 +126,9 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     distinct_sets = stage(lookup(memberships, owners.where("owner = leader").select("owner"), ["owner"]))
     leader_pairs = _similar_distinct_sets(distinct_sets, threshold).withColumnsRenamed({"a": "leader_a", "b": "leader"})
     by_other_leader = lookup(leader_pairs, _as("a", owners.drop("size"), "leader"), ["leader_a"])
-    by_own_leader = owners.selectExpr("owner AS a", "leader AS leader_a", "leader", "size AS n_shared", "size AS n_either")
+    by_own_leader = owners.selectExpr(
+        "owner AS a", "leader AS leader_a", "leader", "size AS n_shared", "size AS n_either"
+    )
     return (
         tiled_join(stage(by_other_leader.unionByName(by_own_leader)), _as("b", owners.drop("size")), "leader")
         .where("leader_a <> leader OR a < b")

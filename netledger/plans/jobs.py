@@ -37,7 +37,7 @@ def snapshot_job(warehouse: Warehouse, data_dir: str, datasets: tuple[Dataset, .
     grain = ["snapshot_date", "dataset"]
     stored = warehouse.identities(datasets, load.dates).groupBy(*grain).agg(F.count("*").alias("n_stored"))
     audit = audit_inserts(load.decisions, grain, n_pages=F.sum("n_pages")).join(stored, grain)
-    return warehouse.report("load_audit", audit)
+    return warehouse.report("load_audit", audit, load.dates)
 
 
 def registry_snapshot_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +104,8 @@ def single_day_run(
     warehouse = Warehouse(spark, output_dir)
     load = _run_load(warehouse, data_dir, ds.ALL_DATASETS, fetched_that_day)
     audit = audit_inserts(load.decisions, ["snapshot_date", "asn", "dataset"])
-    return warehouse.report("network_audit", audit.withColumnRenamed("snapshot_date", "run_date"), "run_date")
+    audit = audit.withColumnRenamed("snapshot_date", "run_date")
+    return warehouse.report("network_audit", audit, load.dates, "run_date")
 
 
 def row_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -129,5 +130,6 @@ def row_outcome_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     with Scratch(spark) as scratch:
         pages = read_table(spark, data_dir, "registry_pages")
         records = scratch.stage(extract_records(pages, ds.REGISTRY_DATASETS).drop("cells"))
-        same_dates = stored.where(F.col("snapshot_date").isin(dates_of(records)))
-        return Warehouse(spark, output_dir).report("row_outcomes", row_outcomes(records, same_dates))
+        dates = dates_of(records)
+        outcomes = row_outcomes(records, stored.where(F.col("snapshot_date").isin(dates)))
+        return Warehouse(spark, output_dir).report("row_outcomes", outcomes, dates)

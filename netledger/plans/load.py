@@ -68,12 +68,12 @@ def load_pages(
     with Scratch(spark) as scratch:
 
         def extract() -> DataFrame:
-            return scratch.stage(
-                union_all(
-                    extract_records(pages[site], own, keep_barren_pages=True).withColumn("site", F.lit(site))
-                    for site, own in by_site(datasets).items()
-                )
+            all_sites = union_all(
+                extract_records(pages[site], own, keep_barren_pages=True).withColumn("site", F.lit(site))
+                for site, own in by_site(datasets).items()
             )
+            # With each dataset in one stretch of a file, a reader of one skips the others.
+            return scratch.stage(all_sites.sortWithinPartitions("dataset"))
 
         def open_history() -> tuple[DataFrame, list[datetime.date]]:
             if history_dir:
@@ -93,5 +93,5 @@ def load_pages(
         def snapshot(dataset: Dataset) -> None:
             write_csv_snapshots(snapshot_rows(records, dataset), warehouse.path("snapshots", dataset.name))
 
-        set_aside = partial(warehouse.report, "pages_without_records", barren_pages)
+        set_aside = partial(warehouse.report, "pages_without_records", barren_pages, dates)
         return run_together(spark, [insert, set_aside, *(partial(snapshot, dataset) for dataset in datasets)])[0]

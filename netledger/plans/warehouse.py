@@ -36,7 +36,7 @@ class Warehouse:
         return join_path(self.root, *names)
 
     def adopt(self, data_dir: str, tables: Iterable[StoredTable]) -> "Warehouse":
-        """Start each table that is not here yet as a copy, kept by date, of the one in ``data_dir``, if there is one."""
+        """Start each table that is in ``data_dir`` but not here yet as a copy of it, kept by date."""
         run_together(self.spark, [partial(self._adopt_table, data_dir, table) for table in tables])
         return self
 
@@ -80,10 +80,10 @@ class Warehouse:
         touch(self.spark, join_path(markers, str(last_used + rows.count())))
         return last_used
 
-    def report(self, name: str, rows: DataFrame, date_column: str = DATE) -> DataFrame:
-        """Append rows to a report table under a new ``run_id``, and go on from what was written."""
+    def report(self, name: str, rows: DataFrame, dates: Dates, date_column: str = DATE) -> DataFrame:
+        """Append rows of these dates to a report table under a new ``run_id``, and go on from what was written."""
         run_id = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
         stamped = rows.withColumn("run_id", F.lit(run_id))
         append_by_date(stamped, self.path(name), date_column)
-        written = read_dated(self.spark, self.path(name), stamped.schema, date_column=date_column)
+        written = read_dated(self.spark, self.path(name), stamped.schema, dates, date_column)
         return written.where(F.col("run_id") == run_id).drop("run_id")

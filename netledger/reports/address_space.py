@@ -26,7 +26,10 @@ def multi_origin_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _current_blocks(spark, data_dir, "description")
         .groupBy("ip_version", "bits")
-        .agg(F.sort_array(F.collect_set("asn")).alias("origins"), F.count_distinct("description").alias("n_descriptions"))
+        .agg(
+            F.sort_array(F.collect_set("asn")).alias("origins"),
+            F.count_distinct("description").alias("n_descriptions"),
+        )
         .withColumn("n_origins", F.size("origins").cast("long"))
         .where("n_origins > 1")
         .select("ip_version", _spelt("bits").alias("prefix"), "n_origins", "origins", "n_descriptions")

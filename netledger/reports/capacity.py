@@ -44,7 +44,9 @@ def exchange_top_members(spark: SparkSession, data_dir: str, places: int = 10) -
         .groupBy("exchange_name", "asn")
         .agg(F.expr("coalesce(sum(mbps), 0) AS capacity_mbps"))
     )
-    totals = members.groupBy("exchange_name").agg(F.count("*").alias("n_members"), F.sum("capacity_mbps").alias("total"))
+    totals = members.groupBy("exchange_name").agg(
+        F.count("*").alias("n_members"), F.sum("capacity_mbps").alias("total")
+    )
     return (
         top_per_group(members, ["exchange_name"], [F.desc("capacity_mbps"), "asn"], places)
         .join(totals, "exchange_name")

@@ -20,7 +20,8 @@ def port_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         compare_snapshots(ports, ["asn"], PORT_FIELDS, first_write)
         .where("old.speed IS DISTINCT FROM new.speed")
-        .selectExpr("* EXCEPT (old, new)", f"{change_type} AS change_type", "old.speed AS old_speed", "new.speed AS new_speed")
+        .withColumn("change_type", F.expr(change_type))
+        .selectExpr("* EXCEPT (old, new)", "old.speed AS old_speed", "new.speed AS new_speed")
     )
 
 
@@ -41,7 +42,7 @@ def peer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefix_validity_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the prefix history as periods of consecutive snapshots that list a prefix; open ones have no ``valid_to``."""
+    """Store the history as periods of consecutive snapshots that list a prefix; open ones have no ``valid_to``."""
     prefixes = read_table(spark, data_dir, "prefixes")
     series = ["asn", "ip_version"]
     listings = prefixes.select(*series, "snapshot_date", F.lower(strip("prefix")).alias("prefix"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from netledger.functions.dates import utc_date
 from netledger.functions.fetches import is_complete
-from netledger.functions.text import strip
+from netledger.functions.text import empty_as_null, strip
 from netledger.operators.combine import union_all
 from netledger.operators.history import by_date, count_readings, last_date, snapshot_calendar
 from netledger.plans.datasets import ALL_DATASETS, Dataset, by_table, dataset_of_row
@@ -93,7 +93,7 @@ def prefix_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = (
         read_table(spark, data_dir, "prefixes")
         .groupBy(*day)
-        .agg(F.count_distinct(F.nullif(F.lower(strip("prefix")), F.lit(""))).alias("n_stored"))
+        .agg(F.count_distinct(empty_as_null(F.lower(strip("prefix")))).alias("n_stored"))
     )
     status = "CASE WHEN n_stored = 0 THEN 'missing' WHEN n_stored < reading THEN 'short' ELSE 'surplus' END"
     return (

@@ -18,7 +18,8 @@ def exchange_address_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For networks on both sites: which of their latest exchange addresses each site lists."""
     ports = read_table(spark, data_dir, "public_peering")
     presence = read_table(spark, data_dir, "exchange_presence")
-    dates = latest_dates(ports).toDF("asn", "registry_date").join(latest_dates(presence).toDF("asn", "routing_date"), "asn")
+    routing_dates = latest_dates(presence).toDF("asn", "routing_date")
+    dates = latest_dates(ports).toDF("asn", "registry_date").join(routing_dates, "asn")
 
     def on_date(rows: DataFrame, date: str) -> DataFrame:
         return lookup(rows, dates.withColumn("snapshot_date", F.col(date)), ["asn", "snapshot_date"])
@@ -26,7 +27,9 @@ def exchange_address_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     port_addresses = per_ip_version(F.lower(strip("ipaddr4")), F.lower(strip("ipaddr6")), "address")
     registry = on_date(ports, "registry_date").select(*dates.columns, port_addresses).where(is_filled("address"))
     routing = listed_addresses(on_date(presence, "routing_date"), *dates.columns)
-    status = "CASE WHEN every(in_registry) THEN 'registry_only' WHEN any(in_registry) THEN 'both' ELSE 'routing_only' END"
+    status = """CASE WHEN every(in_registry) THEN 'registry_only'
+                     WHEN any(in_registry) THEN 'both'
+                     ELSE 'routing_only' END"""
     return (
         union_all([registry.withColumn("in_registry", F.lit(True)), routing.withColumn("in_registry", F.lit(False))])
         .groupBy(*registry.columns)

@@ -14,7 +14,8 @@ WITH listed AS (
     FROM exchange_presence
 ), trimmed AS (
     SELECT DISTINCT asn, dataset, snapshot_date,
-           [coalesce(regexp_replace(cell, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), 'None') FOR cell IN cells] AS item
+           [coalesce(regexp_replace(cell, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), 'None') FOR cell IN cells]
+               AS item
     FROM listed
 ), snapshots AS (
     SELECT asn, dataset, snapshot_date, list(item ORDER BY item) AS items FROM trimmed GROUP BY ALL

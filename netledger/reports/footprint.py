@@ -61,7 +61,7 @@ def facility_footprint_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("facility").alias("n_facilities"),
             F.count_distinct("asn", "facility").alias("n_presences"),
         )
-        .selectExpr("CASE WHEN country IS NULL THEN 'all' WHEN city IS NULL THEN 'country' ELSE 'city' END AS grain", "*")
+        .selectExpr("if(country IS NULL, 'all', if(city IS NULL, 'country', 'city')) AS grain", "*")
         .fillna("", ["country", "city"])
     )
 

@@ -54,7 +54,11 @@ def peer_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup(listings.join(returned, listings.columns, "left"), listers, ["peer", "ip_version"], "left")
         .groupBy("asn", "ip_version")
-        .agg(F.count("*").alias("n_peers"), F.count("checkable").alias("n_checkable"), F.count("mutual").alias("n_mutual"))
+        .agg(
+            F.count("*").alias("n_peers"),
+            F.count("checkable").alias("n_checkable"),
+            F.count("mutual").alias("n_mutual"),
+        )
         .withColumn("mutual_share", F.try_divide("n_mutual", "n_checkable"))
     )
 

@@ -47,11 +47,11 @@ def page_field_extraction(
 
 def page_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that a reader sees on each page, ready for pattern searches, and its number of words."""
-    spaces = F.expr("octet_length(visible_text) - octet_length(replace(visible_text, ' '))")
+    n_words = F.when(F.col("visible_text") == "", 0).otherwise(F.array_size(F.split("visible_text", " ")))
     return (
         tidy_pages(read_table(spark, data_dir, "pages"))
         .select("page_id", visible_text("page").alias("visible_text"))
-        .withColumn("n_words", F.when(F.col("visible_text") == "", 0).otherwise(spaces + 1).cast("long"))
+        .withColumn("n_words", n_words.cast("long"))
     )
 
 

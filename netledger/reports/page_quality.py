@@ -68,7 +68,8 @@ def layout_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = read_site_pages(spark, data_dir).where("http_status = 200 AND html <> ''")
     daily = (
         tidy_pages(answered)
-        .select("site", utc_date("fetched_at").alias("snapshot_date"), F.explode(_blocks_found()).alias("block", "found"))
+        .withColumn("snapshot_date", utc_date("fetched_at"))
+        .select("site", "snapshot_date", F.explode(_blocks_found()).alias("block", "found"))
         .groupBy("site", "block", "snapshot_date")
         .agg(F.count("*").alias("n_pages"), F.count_if("found").alias("n_found"))
     )

@@ -14,14 +14,15 @@ from netledger.sources.tables import read_table
 
 def public_peering_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ports with trimmed addresses, the speed in Mbit/s and the exchange's id."""
-    return read_table(spark, data_dir, "public_peering").select(
+    ports = read_table(spark, data_dir, "public_peering").withColumn("ipaddr4", empty_as_null(strip("ipaddr4")))
+    return ports.select(
         "row_id",
         "asn",
         "snapshot_date",
         empty_as_null(strip("exchange_name")).alias("exchange_name"),
         F.regexp_extract("url", r"/ix/([0-9]{1,18})\z", 1).try_cast("long").alias("exchange_id"),
-        empty_as_null(strip("ipaddr4")).alias("ipaddr4"),
-        addresses.ipv4_number(strip("ipaddr4")).alias("ipv4_number"),
+        "ipaddr4",
+        addresses.ipv4_number("ipaddr4").alias("ipv4_number"),
         empty_as_null(F.lower(strip("ipaddr6"))).alias("ipaddr6"),
         speed_mbps("speed").alias("speed_mbps"),
     )

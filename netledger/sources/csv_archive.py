@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netledger.functions.arrays import computed_once
 from netledger.functions.csv_text import split_cells, split_records
 from netledger.functions.dates import parse_file_date, parse_iso_date
 from netledger.operators.ordering import number_rows
@@ -44,6 +45,8 @@ def parse_archive(files: DataFrame) -> DataFrame:
         *(F.when(F.sort_array("header") == F.lit(sorted(names)), dataset.name) for dataset, names in headers.items())
     )
     data_records = F.when(F.col("dataset").isNotNull(), F.slice("lines", 2, F.size("lines")))
+    one_row_per_record = F.posexplode_outer(data_records).alias("pos", "record")
+    has_header_width = F.array_size("as_written") == F.array_size("places")
     null_text = per_dataset({dataset: dataset.archived_null for dataset in REGISTRY_DATASETS})
     in_schema_order = F.transform("places", lambda place: F.element_at("as_written", place.cast("int")))
     verdict = F.expr(
@@ -57,15 +60,15 @@ def parse_archive(files: DataFrame) -> DataFrame:
     cells = F.transform(F.slice("ordered", 2, F.size("ordered")), lambda cell: F.when(cell != null_text, cell))
     return (
         use_all_cores(files.select("file_id", "asn", "csv_text"), "file_id")
-        .withColumn("lines", split_records("csv_text"))
+        .withColumn("lines", computed_once(split_records("csv_text")))
         .withColumn("first_line", F.get("lines", 0))
-        .withColumn("header", split_cells("first_line"))
+        .withColumn("header", computed_once(split_cells("first_line")))
         .withColumn("dataset", dataset)
         .withColumn("places", F.transform(per_dataset(headers), lambda name: F.array_position("header", name)))
-        .select("file_id", "asn", "first_line", "dataset", "places", F.posexplode_outer(data_records).alias("pos", "record"))
+        .select("file_id", "asn", "first_line", "dataset", "places", one_row_per_record)
         .withColumn("as_written", split_cells("record"))
-        .withColumn("ordered", F.when(F.array_size("as_written") == F.array_size("places"), in_schema_order))
-        .withColumn("snapshot_date", parse_iso_date(F.get("ordered", 0)))
+        .withColumn("ordered", computed_once(F.when(has_header_width, in_schema_order)))
+        .withColumn("snapshot_date", computed_once(parse_iso_date(F.get("ordered", 0))))
         .select(
             "file_id",
             "asn",
@@ -110,6 +113,10 @@ def snapshot_file_catalog(spark: SparkSession, data_dir: str, output_dir: str |
         files.where("snapshot_date IS NOT NULL")
         .select("asn", "dataset", "snapshot_date", write.alias("write"), F.sha2("csv_text", 256).alias("digest"))
         .groupBy("asn", "dataset", "snapshot_date")
-        .agg(F.max("write").alias("last"), F.count("*").alias("n_writes"), F.count_distinct("digest").alias("n_versions"))
+        .agg(
+            F.max("write").alias("last"),
+            F.count("*").alias("n_writes"),
+            F.count_distinct("digest").alias("n_versions"),
+        )
         .select("asn", "dataset", "snapshot_date", "last.file_id", "last.n_bytes", "n_writes", "n_versions")
     )

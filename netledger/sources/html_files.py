@@ -36,7 +36,8 @@ def import_saved_pages(spark: SparkSession, files_dir: str, output_dir: str, sit
     landed = read_table(spark, output_dir, table)
     files = read_html_files(spark, files_dir)
     well_named = F.expr("page_id IS NOT NULL AND asn IS NOT NULL AND snapshot_date IS NOT NULL")
-    pages = files.where(well_named).withColumns({"fetched_at": utc_midnight("snapshot_date"), "http_status": F.lit(200)})
+    fetch = {"fetched_at": utc_midnight("snapshot_date"), "http_status": F.lit(200)}
+    pages = files.where(well_named).withColumns(fetch)
     with Scratch(spark) as scratch:
         new_files = scratch.stage(absent_rows(pages.select("page_id", "url"), landed, ["page_id"], ["url"]))
         new_pages = pages.join(new_files, "url", "left_semi").select(landed.columns)

@@ -8,32 +8,27 @@ from pyspark.sql import functions as F
 
 from netledger.functions.arrays import computed_once
 from netledger.functions.dates import YEAR
+from netledger.functions.text import empty_as_null
 
-# The time that starts an entry, in UTC, and what separates the parts after it.
+# The time that starts an entry, in UTC, and a whole entry: time, logger, level and message.
 TIME_FORMAT = "dd/MM/yyyy hh:mm:ss a"
 TIME_SHAPE = f"[0-9]{{2}}/[0-9]{{2}}/{YEAR} (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M"
-AFTER_TIME = "- "
-SEPARATOR = " - "
+ENTRY = rf"(?s)\A({TIME_SHAPE})- (.*?) - (.*?) - (.*)"
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """The parts of each line. ``logged_at`` is null unless the line is an entry; repeated lines stay."""
-    time_text = F.regexp_extract("log_line", rf"\A({TIME_SHAPE}){AFTER_TIME}", 1)
-    after_time = F.substr("log_line", F.length("time_text") + len(AFTER_TIME) + 1)
-    logged_at = F.try_to_timestamp(F.concat("time_text", F.lit(" Z")), F.lit(f"{TIME_FORMAT} X"))
-    return (
-        lines.withColumn("time_text", time_text)
-        .withColumn("parts", F.split(after_time, SEPARATOR, 3))
-        .select(
-            "run_id",
-            "line_no",
-            "asn",
-            "site",
-            computed_once(F.when(F.size("parts") == 3, logged_at)).alias("logged_at"),
-            F.trim(F.get("parts", 0)).alias("logger"),
-            F.trim(F.get("parts", 1)).alias("log_level"),
-            F.get("parts", 2).alias("message"),
-        )
+    time, logger, level, message = (F.regexp_extract("log_line", ENTRY, part) for part in range(1, 5))
+    logged_at = F.try_to_timestamp(F.concat(empty_as_null(time), F.lit(" Z")), F.lit(f"{TIME_FORMAT} X"))
+    return lines.select(
+        "run_id",
+        "line_no",
+        "asn",
+        "site",
+        computed_once(logged_at).alias("logged_at"),
+        F.trim(logger).alias("logger"),
+        F.trim(level).alias("log_level"),
+        message.alias("message"),
     )
 
 

@@ -43,13 +43,16 @@ def follow_fetch_health(spark: SparkSession, landing_dir: str, output_dir: str)
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("site", "hour_start", "snapshot_date").agg(*(F.sum(name).alias(name) for name in HEALTH_COUNTS))
+        totals = (F.sum(name).alias(name) for name in HEALTH_COUNTS)
+        return rows.groupBy("site", "hour_start", "snapshot_date").agg(*totals)
 
     writer = fetches.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(batch_id, batch, add_up))
     return with_progress(writer, output_dir, "fetch_health")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay both sites' pages through the hourly fetch figures, and return those."""
     output_dir = output_dir or new_folder(spark, "fetch_health")
     replay(spark, data_dir, BOTH_SITES, output_dir, follow_fetch_health, deliveries)
@@ -89,7 +92,9 @@ def follow_site_pairing(spark: SparkSession, landing_dir: str, output_dir: str)
     return with_progress(writer, output_dir, "site_pairing")
 
 
-def stream_site_pairing(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_site_pairing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay both sites' pages, and return for each network's day which sites delivered a good page."""
     output_dir = output_dir or new_folder(spark, "site_pairing")
     replay(spark, data_dir, BOTH_SITES, output_dir, follow_site_pairing, deliveries)
@@ -98,7 +103,8 @@ def stream_site_pairing(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def session_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """Sessions cut at midnight, so that a late page rewrites one date; :func:`merge_sessions` joins the pieces."""
-    schema = "asn string, first_fetch timestamp, last_fetch timestamp, n_pages bigint, n_failed bigint, snapshot_date date"
+    span = "first_fetch timestamp, last_fetch timestamp, n_pages bigint, n_failed bigint"
+    schema = f"asn string, {span}, snapshot_date date"
     return UpsertTable(spark, join_path(output_dir, "refetch_sessions"), schema)
 
 

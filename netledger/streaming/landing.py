@@ -19,17 +19,19 @@ from netledger.sources.tables import SCHEMAS, SITES, read_table, table_path
 from netledger.storage import exists, join_path, make_folder, publish_folder
 
 
-def stream_table(spark: SparkSession, landing_dir: str, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, landing_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that arrive in or below ``landing_dir/<name>.parquet``, under the table's schema."""
     path = table_path(landing_dir, name)
     make_folder(spark, path)
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader).parquet(path)
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(path)
 
 
 def stream_site_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Both sites' pages as one stream, with the column ``site``."""
-    return union_all(stream_table(spark, landing_dir, f"{site}_pages").withColumn("site", F.lit(site)) for site in SITES)
+    return union_all(
+        stream_table(spark, landing_dir, f"{site}_pages").withColumn("site", F.lit(site)) for site in SITES
+    )
 
 
 def with_progress(writer: DataStreamWriter, output_dir: str, name: str) -> DataStreamWriter:
@@ -72,5 +74,6 @@ def replay(
     for number in map(str, range(deliveries)):
         if names := [name for name in tables if (name, number) in batches]:
             for name in names:
-                publish_folder(spark, join_path(waiting, name, number), join_path(table_path(landing_dir, name), number))
+                landed = join_path(table_path(landing_dir, name), number)
+                publish_folder(spark, join_path(waiting, name, number), landed)
             run_available(job(spark, landing_dir, output_dir))

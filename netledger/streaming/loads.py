@@ -16,6 +16,9 @@ from netledger.sinks.merged_tables import BatchLog
 from netledger.storage import Scratch
 from netledger.streaming.landing import replay, stream_table, with_progress
 
+# A backlog is loaded in batches of at most this many bytes of files, so that a failure loses little work.
+MAX_BATCH_BYTES = 2**40
+
 AUDIT_GRAIN = ("asn", "snapshot_date", "dataset")
 AUDIT_COUNTS = ("n_read", "n_inserted", "n_duplicate")
 AUDIT_SCHEMA = "asn string, snapshot_date date, dataset string, n_read bigint, n_inserted bigint, n_duplicate bigint"
@@ -52,19 +55,23 @@ class BatchLoader:
             run_together(self.warehouse.spark, table_appends(missing, self.datasets, self.warehouse))
         self.audit.write(batch_id, partial(audit_inserts, decisions, AUDIT_GRAIN))
 
-    def follow(self, landing_dir: str, max_bytes_per_batch: int | None = None) -> DataStreamWriter:
-        pages = stream_table(self.warehouse.spark, landing_dir, f"{self.site}_pages", max_bytes_per_batch)
+    def follow(self, landing_dir: str, max_batch_bytes: int) -> DataStreamWriter:
+        pages = stream_table(self.warehouse.spark, landing_dir, f"{self.site}_pages", max_batch_bytes)
         return with_progress(pages.writeStream.foreachBatch(self), self.warehouse.root, f"{self.site}_load")
 
 
-def follow_registry_pages(spark: SparkSession, landing_dir: str, output_dir: str) -> DataStreamWriter:
+def follow_registry_pages(
+    spark: SparkSession, landing_dir: str, output_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataStreamWriter:
     """Load landing registry pages into the warehouse in ``output_dir``."""
-    return BatchLoader(Warehouse(spark, output_dir), REGISTRY_DATASETS).follow(landing_dir)
+    return BatchLoader(Warehouse(spark, output_dir), REGISTRY_DATASETS).follow(landing_dir, max_batch_bytes)
 
 
-def follow_routing_pages(spark: SparkSession, landing_dir: str, output_dir: str) -> DataStreamWriter:
+def follow_routing_pages(
+    spark: SparkSession, landing_dir: str, output_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataStreamWriter:
     """Load landing routing pages into the warehouse in ``output_dir``."""
-    return BatchLoader(Warehouse(spark, output_dir), ROUTING_DATASETS).follow(landing_dir)
+    return BatchLoader(Warehouse(spark, output_dir), ROUTING_DATASETS).follow(landing_dir, max_batch_bytes)
 
 
 def stream_registry_load(

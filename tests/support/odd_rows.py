@@ -14,7 +14,8 @@ def port(link='<a href="/ix/1">IX</a>', ipv4="192.0.2.1", ipv6="2001:db8::1", sp
     return (
         f'<div class="row item"><div class="col-4">{link}<div class="asn">1</div></div>'
         f'<div class="col-5"><div data-edit-name="ipaddr4">{ipv4}</div><div data-edit-name=ipaddr6>{ipv6}</div></div>'
-        f'<div class="narrow col"><div class="value speed">{speed}</div><div data-edit-type=bool><img></div></div></div>'
+        f'<div class="narrow col"><div class="value speed">{speed}</div>'
+        "<div data-edit-type=bool><img></div></div></div>"
     )
 
 
@@ -99,16 +100,23 @@ ROUTING_HTML = [
 GENERIC_PAGES = [
     (None, "<nav><a href=/a>no url</a></nav>"),
     ("site.example/path", "<nav><a href=/a>no scheme</a></nav><title></title>track()"),
-    ("http://Site.example:80?x", "<NAV><p><a>no href</a><p><a href='/&auml;?a&amp;b'> A\n&amp; B&nbsp;</a></NAV><a>out</a>"),
+    (
+        "http://Site.example:80?x",
+        "<NAV><p><a>no href</a><p><a href='/&auml;?a&amp;b'> A\n&amp; B&nbsp;</a></NAV><a>out</a>",
+    ),
     ("https://site.example", None),
     ("https://site.example", ""),
     ("https://site.example", "a<span>b</span><em>c</em><!-- x -->d<style>p{}</style>&lt;p&gt;&amp;amp;<script>track(7"),
-    ("https://site.example", '<h1>open<div class="big ad"> <b>ad</b> </div><footer>one</footer><nav></nav><nav><a>x</a>'),
+    (
+        "https://site.example",
+        '<h1>open<div class="big ad"> <b>ad</b> </div><footer>one</footer><nav></nav><nav><a>x</a>',
+    ),
 ]
 
 PREFIXES = {
     4: [
-        *("0.0.0.0/0", "10.0.0.0/008", "10.0.0.0/33", "10.0.0.1/8", "010.0.0.0/8", "10.0.0/8", "256.0.0.0/8", "10.0.0.0"),
+        *("0.0.0.0/0", "10.0.0.0/008", "10.0.0.0/33", "10.0.0.1/8"),
+        *("010.0.0.0/8", "10.0.0/8", "256.0.0.0/8", "10.0.0.0"),
         *("10.0.0.0/", "10.0.0.0/8/8", "10.0.0.0/0008", f"{NBSP}10.0.0.0/9\n", "10.0.0.0\n/9", "::/0", "", None, "/"),
     ],
     6: [
@@ -121,12 +129,18 @@ PREFIXES = {
 
 PORT_HEADER = "Exchange,Ipaddr4,Ipaddr6,Speed,Url,Date\r\n"
 CSV_FILES = [
-    ("AS1_public_peering_03_Dec_2025.csv", PORT_HEADER + 'IX, 1 ,,None,"None",2025-12-03\r\n\r\n"a""b,\r\nc","",x,y,z,2025-12-03'),
+    (
+        "AS1_public_peering_03_Dec_2025.csv",
+        PORT_HEADER + 'IX, 1 ,,None,"None",2025-12-03\r\n\r\n"a""b,\r\nc","",x,y,z,2025-12-03',
+    ),
     ("AS1_public_peering_03_Dec_2025.csv", PORT_HEADER + "IX, 1 ,,2G,u,2025-12-03\nIX,a,b,c,d,2025-02-30\n \nx,y\n"),
     ("AS1_public_peering_03_Dec_2025.csv", None),
     ("AS1_public_peering_3_Dec_2025.csv", PORT_HEADER + 'IX,a,b,c,d,2025-12-3\r\nIX,a,b,c,d,"2025-12-03\r\n'),
     ("AS1_public_peering_31_Nov_2025.csv", PORT_HEADER),
-    ("AS1_private_peering_03_DEC_2025.csv", BOM + '\nDate,"Url",City,Country,Facility\n2025-12-03,None,,"""",F\n,,,,\n'),
+    (
+        "AS1_private_peering_03_DEC_2025.csv",
+        BOM + '\nDate,"Url",City,Country,Facility\n2025-12-03,None,,"""",F\n,,,,\n',
+    ),
     ("AS2_registry_counts_03_Dec_2025.csv", "Date,IPv4_Prefixes,IPv4_Prefixes,Last_Updated\r\n2025-12-03,1,2,x\r\n"),
     ("AS1_registry_counts_03_Dec_2025.csv\n", ""),
 ]
@@ -167,8 +181,21 @@ _PORTS = [
     (9, "long " * 16, "256.0.0.1", None, "", None, "k7"),
     (9, "longer " * 30, "1.2.3", None, "1234567M", None, "k8"),
 ]
-_ROUTING_NAMES = ["FIBRE\N{COMBINING ACUTE ACCENT} IXP", "\N{GLOBE WITH MERIDIANS}", None, "", "long " * 16 + "er", "onger " + "longer " * 29]
-_COUNTS = [("007", "1,500", "2025-02-30"), (f"8{NBSP}", "", " 2026-01-05 "), ("1234567890", None, "2025-1-5"), ("-1", "0", "")]
+_ROUTING_NAMES = [
+    "FIBRE\N{COMBINING ACUTE ACCENT} IXP",
+    "\N{GLOBE WITH MERIDIANS}",
+    None,
+    "",
+    "long " * 16 + "er",
+    "onger " + "longer " * 29,
+]
+_COUNTS = [
+    ("007", "1,500", "2025-02-30"),
+    (f"8{NBSP}", "", " 2026-01-05 "),
+    ("1234567890", None, "2025-1-5"),
+    ("-1", "0", ""),
+]
+_ADDRESS_CELLS = "<td\n>192.0.2.1,,192.0.2.1 ,a<b", "2001:DB8::1,1:2:3:4:5:6:7:8,::,:"
 _CHAIN = [f"AS9{(link * 7) % 12:02d}" for link in range(12)]
 
 
@@ -203,7 +230,8 @@ def odd_rows() -> dict[str, list[tuple]]:
         ],
         "prefixes": [
             *(("AS1", version, day(9), text, None, "key") for version, texts in PREFIXES.items() for text in texts),
-            *(("AS2", 4, day(9), text, "d", "key") for text in ("0.0.0.0/1", "128.0.0.0/2", "192.0.0.0/2", "10.0.0.0/8")),
+            *(("AS2", 4, day(9), text, "d", "key") for text in ("0.0.0.0/1", "128.0.0.0/2", "192.0.0.0/2")),
+            ("AS2", 4, day(9), "10.0.0.0/8", "d", "key"),
             ("AS3", 6, day(1), "0:0::1/128", "d", "key"),
             ("AS4", 6, day(1), "::0001/128", "d", "key"),
             ("AS4", 6, day(2), None, "d", "key"),
@@ -216,7 +244,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             *((one, 6, day(3), "Link", "", other, "key") for one, other in zip(_CHAIN, _CHAIN[1:])),
         ],
         "exchange_presence": [
-            ("AS1", day(4), name, None, None, "<td\n>192.0.2.1,,192.0.2.1 ,a<b", "2001:DB8::1,1:2:3:4:5:6:7:8,::,:", "key")
+            ("AS1", day(4), name, None, None, *_ADDRESS_CELLS, "key")
             for name in _ROUTING_NAMES
         ],
         "snapshot_files": _with_ids(("AS1", name, at(3), text) for name, text in CSV_FILES),

@@ -141,7 +141,8 @@ def _link(column):
 
 def registry_records(page):
     def labelled(label, field):
-        fields = [row.first("div", having("data-edit-name", field)) for row in page.profile_rows() if label in row.text()]
+        rows = [row for row in page.profile_rows() if label in row.text()]
+        fields = [row.first("div", having("data-edit-name", field)) for row in rows]
         return nth(list(filter(None, fields)), 0).text()
 
     updated = labelled("Last Updated", "updated")

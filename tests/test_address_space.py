@@ -14,7 +14,8 @@ from tests.support.tables import assert_rows, day, latest_rows, read_rows, write
 
 def parse(version, text):
     """The verdict and, for a valid prefix, its block."""
-    parts = re.fullmatch({4: "([0-9.]+)", 6: "([0-9a-fA-F:]+)"}.get(version, "(?!)") + "/([0-9]{1,3})", (text or "").strip())
+    address = {4: "([0-9.]+)", 6: "([0-9a-fA-F:]+)"}.get(version, "(?!)")
+    parts = re.fullmatch(address + "/([0-9]{1,3})", (text or "").strip())
     try:
         interface = ipaddress.ip_interface(f"{parts[1]}/{int(parts[2])}" if parts else "")
     except ValueError:
@@ -42,7 +43,8 @@ def dense_blocks(tmp_path_factory):
             parts = [part for depth in range(2, 7) for part in base.subnets(depth)]
             blocks += [(f"AS{number}", part) for part in choose.sample(parts, 2 * number + 1)]
     for pattern in range(256):
-        blocks.append(("AS97", ipaddress.ip_network(":".join("a0" if pattern >> group & 1 else "0" for group in range(8)))))
+        groups = ["a0" if pattern >> group & 1 else "0" for group in range(8)]
+        blocks.append(("AS97", ipaddress.ip_network(":".join(groups))))
     hole = ipaddress.ip_network("2001:db8::5/128")
     all_but_one = list(ipaddress.ip_network("::/0").address_exclude(hole))
     blocks += [("AS98", block) for block in all_but_one] + [("AS99", block) for block in [*all_but_one, hole]]
@@ -57,7 +59,8 @@ def tables(request):
 
 def test_typed(spark, tables):
     expected = []
-    for (version, text), n_rows in Counter((row["ip_version"], row["prefix"]) for row in read_rows(tables, "prefixes")).items():
+    spellings = Counter((row["ip_version"], row["prefix"]) for row in read_rows(tables, "prefixes"))
+    for (version, text), n_rows in spellings.items():
         verdict, block = parse(version, text)
         details = (str(block), block.prefixlen, block[0].packed.hex(), block[-1].packed.hex()) if block else [None] * 4
         if text is not None:

@@ -40,7 +40,8 @@ def archived_records(data_dir):
                 if len(row) != len(header) or (row is rows[-1] and text.count('"') % 2):
                     yield file, pos, dataset, "bad_width", None, None
                 elif date := _exact_date(cells["Date"]):
-                    yield file, pos, dataset, "ok", date, [None if cells[name] == null else cells[name] for name in names]
+                    values = [None if cells[name] == null else cells[name] for name in names]
+                    yield file, pos, dataset, "ok", date, values
                 else:
                     yield file, pos, dataset, "bad_date", None, None
 

@@ -32,7 +32,8 @@ def test_distinct_prefixes(spark, data_dir, tmp_path):
 
 
 def test_page_quantiles(spark, data_dir, tmp_path):
-    many = [landed(100_000 + number, None, at(33), landed_at=at(33, seconds=number**2 % 9973)) for number in range(20_000)]
+    delays = [number**2 % 9973 for number in range(20_000)]
+    many = [landed(page, None, at(33), landed_at=at(33, seconds=delay)) for page, delay in enumerate(delays, 100_000)]
     data_dir = write_tables(tmp_path, on_top_of=data_dir, routing_pages=many)
     groups = defaultdict(list)
     for site in ("registry", "routing"):

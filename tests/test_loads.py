@@ -4,11 +4,15 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from netledger.functions.fetches import is_complete
 from netledger.plans import datasets as ds
 from netledger.plans import jobs
+from netledger.plans.records import extract_records
 from netledger.plans.warehouse import Warehouse
 from netledger.sinks.csv_snapshots import read_csv_snapshots
+from netledger.sources.tables import read_table
 from tests.support import plain_pages as plain
 from tests.support.odd_rows import facility, landed, port, registry_page, table_block
 from tests.support.tables import assert_rows, at, day, read_rows, rows_of, write_tables
@@ -91,6 +95,19 @@ def test_table_load_returns_the_inserted_rows(spark, data_dir, job):
     assert_rows(job(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("site", SITE_JOBS)
+def test_rows_that_earlier_runs_stored_come_out_of_their_pages_again(spark, large_data_dir, site):
+    datasets = ds.by_site(ds.ALL_DATASETS)[site]
+    whole_pages = read_table(spark, large_data_dir, f"{site}_pages").where(is_complete("html"))
+    extracted = set(rows_of(extract_records(whole_pages, datasets).select("dataset", "asn", "snapshot_date", "cells")))
+    days_with_a_page = {record[:3] for record in extracted}
+    for dataset in datasets:
+        rows = read_table(spark, large_data_dir, dataset.table.name).where(dataset.in_scope())
+        stored = rows_of(rows.select(F.lit(dataset.name), "asn", "snapshot_date", F.array(*dataset.table.fields)))
+        comparable = {row for row in stored if row[:3] in days_with_a_page}
+        assert comparable and comparable <= extracted
+
+
 def test_single_day_run_defaults_to_the_last_stored_day(spark, data_dir):
     run_date = max(row["snapshot_date"] for row in read_rows(data_dir, "prefix_counts"))
 
@@ -123,7 +140,8 @@ def test_rerun_inserts_nothing_and_the_next_day_everything(spark, tmp_path):
     stored = [(41, "AS2", day(0), None, None, None, "5G", None, "key")]
     root = str(tmp_path / "warehouse")
 
-    jobs.registry_snapshot_job(spark, write_tables(tmp_path / "first", registry_pages=first, public_peering=stored), root)
+    first_dir = write_tables(tmp_path / "first", registry_pages=first, public_peering=stored)
+    jobs.registry_snapshot_job(spark, first_dir, root)
     audit = jobs.registry_snapshot_job(spark, write_tables(tmp_path / "later", registry_pages=later), root)
 
     ports = audit.where("dataset = 'public_peering'").drop("dataset")

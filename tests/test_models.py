@@ -40,10 +40,14 @@ def test_classifier_learns_nothing_from_held_out_labels(spark, tmp_path, label,
     assert_rows(network_types.network_type_classifier(spark, data_dir), expected)
 
 
+def distinct_values_per_network(rows, column):
+    return Counter(asn for asn, value in {(row["asn"], row[column]) for row in rows} if value is not None)
+
+
 def test_segments_are_tighter_than_size_quartiles(spark, large_data_dir, tmp_path):
     rows = sorted(rows_of(segments.network_footprint_clusters(spark, large_data_dir, str(tmp_path))))
     counts = [
-        Counter(asn for asn, value in {(row["asn"], row[column]) for row in read_rows(large_data_dir, table)} if value is not None)
+        distinct_values_per_network(read_rows(large_data_dir, table), column)
         for table, column in FOOTPRINT.values()
     ]
     watched = sorted(row["asn"] for row in read_rows(large_data_dir, "networks"))
@@ -141,9 +145,10 @@ def test_link_prediction_equals_scoring_every_meeting(spark, data_dir, tmp_path)
 
 def test_selectors_are_proposed_for_renamed_blocks_and_swapped_columns(spark, tmp_path):
     old = registry_page(ports=port(speed="10G"))
+    renamed = old.replace("list-exchanges", "ports").replace("value speed", "rate")
     data_dir = write_tables(
         tmp_path,
-        registry_pages=[landed(1, old), landed(2, old.replace("list-exchanges", "ports").replace("value speed", "rate"))],
+        registry_pages=[landed(1, old), landed(2, renamed)],
         routing_pages=[landed(1, table_block("prefixes", "<tr><td>Net<td><a>192.0.2.0/24</a>")), landed(2, None)],
         public_peering=[(1, "AS1", day(1), None, None, None, " 10G ", "https://registry.example/ix/1", "key")],
         prefixes=[("AS1", 4, day(1), "192.0.2.0/24", "Net", "key")],

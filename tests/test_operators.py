@@ -19,7 +19,9 @@ from tests.support.tables import assert_rows, day, rows_of
 def sets():
     """Sets in which a few items are owned by most, one owner has nearly everything, and some are equal."""
     choose = random.Random(3)
-    owned = {f"o{owner}": {f"i{item}" for item in range(40) if choose.random() < 1.5 / (item + 2)} for owner in range(90)}
+    owned = {
+        f"o{owner}": {f"i{item}" for item in range(40) if choose.random() < 1.5 / (item + 2)} for owner in range(90)
+    }
     owned["giant"] = {f"i{item}" for item in range(1, 200)}
     owned |= {f"copy{number}": {"i0", "i1", "i5", "i30", "i31"} for number in range(12)}
     owned |= {"near": {"i0", "i1", "i5", "i30", "i31", "i32"}, "alone": {"own"}}

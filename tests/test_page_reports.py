@@ -70,7 +70,8 @@ def test_extra_fields(spark, data_dir):
     expected = []
     for row, page in parsed_pages(data_dir, "registry_pages"):
         for pos, (first, _, third) in enumerate(page.list_rows("list-exchanges")):
-            texts = first.first("div", of_class("asn")).text(), third.first("div", having("data-edit-type", "bool")).text()
+            flag = third.first("div", having("data-edit-type", "bool"))
+            texts = first.first("div", of_class("asn")).text(), flag.text()
             expected.append((row["page_id"], "public_peering", pos, first.first("a").attributes.get("href"), *texts))
         for pos, (first, _, _) in enumerate(page.list_rows("list-facilities")):
             texts = first.first("div", only_text).text(), None
@@ -80,7 +81,13 @@ def test_extra_fields(spark, data_dir):
 
 def test_table_cells(spark, data_dir):
     expected = [
-        (row["page_id"], block, pos, [td.text(",").strip() for td in tr.all("td")], tr.first("a").attributes.get("href"))
+        (
+            row["page_id"],
+            block,
+            pos,
+            [td.text(",").strip() for td in tr.all("td")],
+            tr.first("a").attributes.get("href"),
+        )
         for row, page in parsed_pages(data_dir, "routing_pages")
         for block in BLOCKS["routing"][:-1]
         for pos, tr in enumerate(page.table_rows(block))
@@ -151,6 +158,7 @@ def test_suppressed_speeds(spark, data_dir):
     for key, records in _records_by_key(data_dir, "public_peering").items():
         speed, source = kept.get(key, (strip(records[0].cells[3]), "page"))
         offers = [(record, strip(record.cells[3])) for record in records]
-        expected += [(record.page_id, record.pos, *key, speed, offer, source) for record, offer in offers if offer != speed]
+        lost = [(record, offer) for record, offer in offers if offer != speed]
+        expected += [(record.page_id, record.pos, *key, speed, offer, source) for record, offer in lost]
     assert expected
     assert_rows(load_losses.suppressed_speed_changes(spark, data_dir), expected)

@@ -28,7 +28,8 @@ def test_a_large_scan_is_parsed_once_without_a_shuffle_and_skips_other_days(spar
 
 
 def test_lookup_splits_a_hot_key_between_two_aggregations_on_that_key(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value")
+    ids = spark.range(60_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS value")
     small_partitions = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
