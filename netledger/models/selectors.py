@@ -46,11 +46,12 @@ def page_values(pages: DataFrame) -> DataFrame:
     in_tables = F.flatten(F.transform(html.table_rows("block_element"), cell_slots))
     whole_block = F.array(F.struct(F.lit(None).cast("int").alias("nth"), F.col("block_element").alias("slot")))
     slots = F.when(html.has("block_element", html.Selector("tbody")), in_tables).otherwise(whole_block)
+    # A cell counts as an element too, and comes first.
     elements = F.array_union(F.array(F.when(F.col("nth").isNotNull(), F.col("slot"))), html.text_elements("slot"))
     path = F.concat_ws(
         " ",
         F.concat(F.lit("td:nth-child("), F.col("nth").cast("string"), F.lit(")")),
-        F.when(F.col("element") != F.col("slot"), html.css_selector("element")),
+        F.when(F.col("index") > 0, html.css_selector("element")),
     )
     readings = F.create_map(F.lit(""), html.text("element"), F.lit("::attr(href)"), html.attribute("element", "href"))
     page = ["site", "page_id", "asn", "snapshot_date"]
@@ -60,7 +61,7 @@ def page_values(pages: DataFrame) -> DataFrame:
         .select(*page, F.explode(html.find_all("page", html.DIV.with_attribute("id"))).alias("block_element"))
         .withColumn("block", F.concat(F.lit("div#"), html.attribute("block_element", "id")))
         .select(*page, "block", F.inline(slots))
-        .withColumn("element", F.explode(F.array_compact(elements)))
+        .select(*page, "block", "nth", F.posexplode(elements).alias("index", "element"))
         .select(*page, "block", path.alias("path"), F.explode(readings).alias("reading", "value"))
         .where("value IS NOT NULL")
         .select(*page, "block", F.concat("path", "reading").alias("selector"), _comparable("value"))

@@ -1,6 +1,6 @@
 """Order within groups, without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from netledger.operators.combine import lookup
 from netledger.storage import Scratch, stage
 
 ROWS_PER_CHUNK = 100_000
+ROWS_PER_TASK = 250_000
 FIRST_CHUNK_ROWS = 16
 
 # ``monotonically_increasing_id`` keeps the row's position in its partition in this many low bits.
@@ -54,6 +55,21 @@ def number_rows(
     return lookup(marked, shifts, [*group, "_range"]).select(*rows.columns, F.expr("_mark + _shift").alias(name))
 
 
+def with_rising_ids(
+    rows: DataFrame, order: Sequence[str], name: str, reserve: Callable[[int], int], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add unique ids that rise in ``order``, which must have no ties, so that a retried task gives the same ids.
+
+    Each range of the order numbers its rows in a block of its own, which takes a single shuffle but
+    leaves gaps. ``reserve`` is told how many ids that needs and gives the last one already in use.
+    """
+    count = rows.count()
+    tasks, block_size = count // rows_per_task + 1, min(count, 2**_POSITION_BITS)
+    first_id = F.lit(reserve(tasks * block_size) + 1) + F.spark_partition_id().cast("long") * block_size
+    position = F.monotonically_increasing_id() % 2**_POSITION_BITS
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn(name, first_id + position)
+
+
 def leading_rows(
     requests: DataFrame,
     rows: DataFrame,

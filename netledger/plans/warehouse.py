@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.operators.combine import union_all
-from netledger.operators.ordering import number_rows
+from netledger.operators.ordering import with_rising_ids
 from netledger.plans.datasets import Dataset, StoredTable, by_table
 from netledger.plans.records import stored_identities
 from netledger.session import run_together
-from netledger.sinks.dated_tables import DATE, Dates, append_by_date, partitioned_writer, read_dated
+from netledger.sinks.dated_tables import DATE, Dates, append_by_date, append_clustered, partitioned_writer, read_dated
 from netledger.sources.tables import SCHEMAS, read_table, table_path
-from netledger.storage import Scratch, exists, join_path, list_names, new_folder, touch, write_once
+from netledger.storage import exists, join_path, list_names, new_folder, touch, write_once
 
 
 class Warehouse:
-    """Stored tables and what loads write beside them. One load at a time may write to a table."""
+    """Stored tables and what loads write beside them. Each dataset takes one load at a time."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -59,16 +59,16 @@ class Warehouse:
         return union_all(stored_identities(self.read(table, dates), own) for table, own in by_table(datasets).items())
 
     def append(self, table: StoredTable, rows: DataFrame, order: Sequence[str]) -> None:
-        """Add rows in the table's column order. If it has a ``row_id``, that goes on rising in ``order``."""
-        with Scratch(self.spark) as scratch:
-            if "row_id" in table.columns:
-                number = partial(number_rows, rows, [], order, "row_id", scratch)
-                numbered, last_used = run_together(self.spark, [number, partial(self._reserve_row_ids, table, rows)])
-                rows = numbered.withColumn("row_id", F.col("row_id") + last_used)
-            append_by_date(rows.selectExpr(table.columns), table_path(self.root, table.name))
+        """Add rows in the table's column order. A ``row_id`` goes on rising by date and ``order``, with gaps."""
+        path = table_path(self.root, table.name)
+        if "row_id" in table.columns:
+            numbered = with_rising_ids(rows, [DATE, *order], "row_id", partial(self._reserve_row_ids, table))
+            append_clustered(numbered.selectExpr(table.columns), path)
+        else:
+            append_by_date(rows.selectExpr(table.columns), path)
 
-    def _reserve_row_ids(self, table: StoredTable, rows: DataFrame) -> int:
-        """The id after which one id per row is now reserved.
+    def _reserve_row_ids(self, table: StoredTable, count: int) -> int:
+        """The id after which ``count`` ids are now reserved.
 
         The end of each reservation is the name of a marker file, so only the first load scans the
         history for it, and a load that dies leaves a gap but never a repeat.
@@ -77,7 +77,7 @@ class Warehouse:
         last_used = max(map(int, list_names(self.spark, markers)), default=None)
         if last_used is None:
             last_used = self.read(table).agg(F.max("row_id")).first()[0] or 0
-        touch(self.spark, join_path(markers, str(last_used + rows.count())))
+        touch(self.spark, join_path(markers, str(last_used + count)))
         return last_used
 
     def report(self, name: str, rows: DataFrame, dates: Dates, date_column: str = DATE) -> DataFrame:

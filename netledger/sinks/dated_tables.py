@@ -1,13 +1,12 @@
-"""Parquet tables kept in one folder per date. Each table takes one writer at a time."""
+"""Parquet tables kept in one folder per date."""
 
 import datetime
-import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from netledger.storage import join_path, list_names
+from netledger.storage import add_files, join_path, list_names
 
 DATE = "snapshot_date"
 
@@ -21,14 +20,13 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
 
 
 def append_by_date(rows: DataFrame, path: str, date_column: str = DATE) -> None:
-    """Add rows to a table; readers see whole files or nothing.
+    """Add rows to a table; readers see whole files or nothing."""
+    append_clustered(rows.hint("rebalance", date_column), path, date_column)
 
-    A killed job leaves its finished tasks' files in a hidden folder named by its attempt number,
-    and the next job with that number would publish them along with its own. A number of its own
-    keeps each append from doing so.
-    """
-    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-    partitioned_writer(rows, date_column).options(**attempt).mode("append").parquet(path)
+
+def append_clustered(rows: DataFrame, path: str, date_column: str = DATE) -> None:
+    """Add rows whose tasks already hold few dates each, without another shuffle."""
+    add_files(rows.sparkSession, path, rows.write.partitionBy(date_column).parquet)
 
 
 def replacing_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:

@@ -77,12 +77,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def _rename(file_system, source, target) -> None:
+    if not file_system.rename(source, target):
+        raise OSError(f"Cannot publish {source} as {target}.")
+
+
 def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished folder its final name, which must be free, so that all its files appear at once."""
     file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(path)
     file_system.mkdirs(target.getParent())
-    if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
-        raise OSError(f"Cannot publish {draft} as {path}.")
+    _rename(file_system, _locate(spark, draft)[1], target)
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
@@ -102,6 +108,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, new_folder(rows.sparkSession, "staged"))
 
 
+def _new_draft(folder: str) -> str:
+    """A path in the folder that readers skip and no other writer uses."""
+    return join_path(folder, f"_draft-{uuid.uuid4().hex}")
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
     """Have ``write`` fill the folder ``path`` unless it exists, and tell whether this call did.
 
@@ -110,12 +121,30 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     """
     if exists(spark, path):
         return False
-    draft = join_path(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    draft = _new_draft(posixpath.dirname(path))
     write(draft)
     publish_folder(spark, draft, path)
     return True
 
 
+def add_files(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a draft with subfolders of files, then move those into the same subfolders of ``path``.
+
+    Spark's own appends share one working folder per table. There, a job that finishes discards the
+    files of another that still runs, and publishes those of one that was killed.
+    """
+    draft = _new_draft(path)
+    write(draft)
+    file_system, table = _locate(spark, path)
+    for subfolder in file_system.listStatus(_locate(spark, draft)[1]):
+        if subfolder.isDirectory():
+            target = table.suffix(f"/{subfolder.getPath().getName()}")
+            file_system.mkdirs(target)
+            for file in (status.getPath() for status in file_system.listStatus(subfolder.getPath())):
+                _rename(file_system, file, target.suffix(f"/{file.getName()}"))
+    remove_own(spark, draft)
+
+
 class Scratch:
     """Tables staged for the length of a ``with`` block, in folders of its own that it removes afterwards."""
 

@@ -76,6 +76,20 @@ def test_number_rows_within_groups_that_span_tasks(spark):
     assert numbered.count() == 200_000 and numbered.exceptAll(by_window).isEmpty()
 
 
+def test_rising_ids_stay_within_their_reservation_across_tasks(spark):
+    reserved = []
+
+    def reserve(count):
+        reserved.append(count)
+        return 70
+
+    rows = spark.range(500).selectExpr("md5(CAST(id AS string)) AS name")
+    numbered = ordering.with_rising_ids(rows, ["name"], "row_id", reserve, rows_per_task=90)
+    ids = [row_id for _, row_id in sorted(rows_of(numbered))]
+    assert ids == sorted(set(ids)) and len(ids) == 500
+    assert ids[0] == 71 and 70 + 500 < ids[-1] <= 70 + reserved[0]
+
+
 def test_leading_rows_across_chunks(spark):
     rows = spark.range(400).selectExpr("id DIV 300 AS team", "id")
     wishes = [(team, wanted) for team in (0, 1, 2) for wanted in (1, 16, 17, 64, 65, 299, 10**12)]

@@ -1,6 +1,7 @@
 """Writes that stop midway, the shared folder, and whole files."""
 
 import hashlib
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,8 @@ from netledger.plans.datasets import PREFIX_V4
 from netledger.plans.load import load_pages
 from netledger.plans.restart import TABLES, finish_stopped_load
 from netledger.plans.warehouse import Warehouse
-from netledger.sinks.dated_tables import append_by_date, read_dated
+from netledger.session import run_together
+from netledger.sinks.dated_tables import append_by_date, append_clustered, read_dated
 from netledger.sinks.text_files import write_text_files
 from netledger.sources.html_files import intake_html_files
 from netledger.sources.tables import read_table
@@ -61,6 +63,31 @@ def test_append_publishes_nothing_that_a_killed_or_failed_job_left(spark, tmp_pa
     assert_rows(read_dated(spark, path, rows.schema), [(0, day(1)), (1, day(1))])
 
 
+def test_an_append_that_overtakes_another_loses_none_of_its_rows(spark, tmp_path):
+    path, waiting, overtaken = str(tmp_path / "table"), tmp_path / "waiting", tmp_path / "overtaken"
+    rows = spark.range(2, numPartitions=2).withColumn("snapshot_date", F.lit(day(1)))
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 60
+        while not condition() and time.monotonic() < deadline:
+            time.sleep(0.05)
+
+    def hold_second_task(batches):
+        for batch in batches:
+            if batch["id"].to_pylist() == [1]:
+                waiting.touch()
+                wait_until(overtaken.exists)
+            yield batch
+
+    def overtake():
+        wait_until(lambda: waiting.exists() and any(tmp_path.rglob("task_*")))
+        append_clustered(rows, path)
+        overtaken.touch()
+
+    run_together(spark, [lambda: append_clustered(rows.mapInArrow(hold_second_task, rows.schema), path), overtake])
+    assert_rows(read_dated(spark, path, rows.schema), [(0, day(1)), (1, day(1))] * 2)
+
+
 def test_stopped_load_is_finished_without_repeats(spark, tmp_path):
     html = table_block("prefixes", "<tr><td><a>a</a><tr><td><a>b</a>") + table_block("peers6", "<tr><tr>")
     stored = [("AS1", 4, day(1), "c", None, "key")] * 2
