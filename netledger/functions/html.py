@@ -18,6 +18,7 @@ from netledger.functions.text import WHITE_SPACE_CLASS, collapse_white_space, em
 INLINE_TAGS = ("a", "b", "i", "span")
 
 _TAGS = "(?:<[^>]*>)++"
+# An end mark without an end tag, a kept spelling, or a start or end tag of an inline element.
 _GAPLESS_TAG = rf"<(?:/\d+>|(?:=|(?:/\d+ |/)?(?:{'|'.join(INLINE_TAGS)})(?=[ >]))[^>]*>)"
 _BEFORE_BODY = r"(?s)\A(?:.*?(?=<body ))?+"
 
@@ -71,7 +72,8 @@ class Selector:
     @property
     def element_pattern(self) -> str:
         """Matches a selected element from its start tag through its end mark."""
-        return self.start_pattern + r"(?<depth>\d++)(?:[^/]*/(?!(?<=</)\k<depth>[ >]))*+[^/]*/[^>]*>"
+        past_another_slash = r"[^/]*/(?!(?<=</)\k<depth>[ >])"
+        return rf"{self.start_pattern}(?<depth>\d++)(?:{past_another_slash})*+[^/]*/[^>]*>"
 
 
 DIV = Selector("div")

@@ -13,6 +13,8 @@ WHITE_SPACE = (
 )
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
+_PRINTABLE_ASCII = ord("!"), ord("~")
+
 
 def strip(text: Column | str) -> Column:
     """Cut Unicode white space from both ends.
@@ -20,12 +22,10 @@ def strip(text: Column | str) -> Column:
     Trimming a set of characters decodes the whole text, so that is kept for the few texts that do not
     start and end in printable ASCII once their plain spaces are gone.
     """
-
-    def finish(trimmed: Column) -> Column:
-        printable = F.ascii(trimmed).between(33, 126) & F.ascii(F.substring(trimmed, -1, 1)).between(33, 126)
-        return F.when(printable, trimmed).otherwise(F.btrim(trimmed, F.lit(WHITE_SPACE)))
-
-    return finish(F.trim(text))
+    trimmed = F.trim(text)
+    first, last = F.ascii(trimmed), F.ascii(F.substring(trimmed, -1, 1))
+    is_done = first.between(*_PRINTABLE_ASCII) & last.between(*_PRINTABLE_ASCII)
+    return F.when(is_done, trimmed).otherwise(F.btrim(trimmed, F.lit(WHITE_SPACE)))
 
 
 def remove_line_feeds(text: Column | str) -> Column:
@@ -35,6 +35,7 @@ def remove_line_feeds(text: Column | str) -> Column:
 def collapse_white_space(text: Column | str, also: str | None = None) -> Column:
     """Turn each run of Unicode white space and of matches of ``also`` into one space, and trim the ends."""
     gap = f"(?:{WHITE_SPACE_CLASS}|{also})" if also else WHITE_SPACE_CLASS
+    # A lone plain space is not matched, which spares a replacement per word.
     return F.trim(F.regexp_replace(text, f"{gap}(?:{gap}++|(?<! ))", " "))
 
 

@@ -5,6 +5,7 @@ import pytest
 from netledger.session import build_session
 from tests.support.odd_rows import odd_rows
 from tests.support.tables import write_tables
+from tests.support.tied_rows import tied_rows
 
 
 def pytest_addoption(parser):
@@ -27,9 +28,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
-    """The sample tables with odd rows added to each."""
+    """The sample tables with tied and odd rows added to each."""
     sample = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
-    return write_tables(tmp_path_factory.mktemp("tables"), on_top_of=sample, **odd_rows())
+    with_ties = write_tables(tmp_path_factory.mktemp("tables"), on_top_of=sample, **tied_rows())
+    return write_tables(tmp_path_factory.mktemp("tables"), on_top_of=with_ties, **odd_rows())
 
 
 @pytest.fixture(scope="session")
