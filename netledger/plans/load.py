@@ -1,8 +1,10 @@
 """The load: extract, snapshot, and insert the rows that are not stored yet."""
 
 import datetime
+from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,9 +18,12 @@ from netledger.plans.records import IDENTITY, PAGE_ORDER, extract_records, snaps
 from netledger.plans.warehouse import Warehouse
 from netledger.session import run_together
 from netledger.sinks.csv_snapshots import write_csv_snapshots
-from netledger.sinks.dated_tables import dates_of
+from netledger.sinks.dated_tables import DATE
 from netledger.storage import Scratch, stage
 
+# The networks and dates of this many pages take some tens of megabytes.
+MAX_BROADCAST_PAGES = 500_000
+
 
 class LoadResult(NamedTuple):
     """The output of :func:`decide` for a finished load, and the dates that it touched."""
@@ -41,9 +46,24 @@ def without_stored_cells(decisions: DataFrame) -> DataFrame:
     return decisions.withColumn("cells", F.when(F.col("is_new"), F.col("cells")))
 
 
-def fetch_dates(pages: DataFrame) -> list[datetime.date]:
-    """The dates under which the pages' records are stored, found without parsing any HTML."""
-    return dates_of(pages.select(utc_date("fetched_at").alias("snapshot_date")))
+def stored_beside(
+    pages: DataFrame, datasets: tuple[Dataset, ...], warehouse: Warehouse, max_broadcast: int = MAX_BROADCAST_PAGES
+) -> tuple[DataFrame, list[datetime.date]]:
+    """The stored identities that the pages' records could repeat, and the pages' dates.
+
+    A micro-batch or a few late pages concern only a few of a day's networks. For the dates with the
+    fewest pages, up to ``max_broadcast`` pages in all, the other networks' keys are dropped where
+    they are read. The keys of busier dates are all shuffled.
+    """
+    visits = pages.select("asn", utc_date("fetched_at").alias(DATE))
+    n_pages = dict(visits.groupBy(DATE).count().collect())
+    dates = sorted(n_pages, key=n_pages.get)
+    n_quiet = bisect_right(list(accumulate(map(n_pages.get, dates))), max_broadcast)
+    quiet_visits = F.broadcast(visits.where(F.col(DATE).isin(dates[:n_quiet])))
+    stored = warehouse.identities(datasets, dates[:n_quiet]).join(quiet_visits, visits.columns, "left_semi")
+    if busy_dates := dates[n_quiet:]:
+        stored = stored.unionByName(warehouse.identities(datasets, busy_dates))
+    return stored, dates
 
 
 def table_appends(new_records: DataFrame, datasets: tuple[Dataset, ...], warehouse: Warehouse) -> list[Callable]:
@@ -78,8 +98,7 @@ def load_pages(
         def open_history() -> tuple[DataFrame, list[datetime.date]]:
             if history_dir:
                 warehouse.adopt(history_dir, by_table(datasets))
-            dates = fetch_dates(union_all(pages.values()))
-            return warehouse.identities(datasets, dates), dates
+            return stored_beside(union_all(pages.values()), datasets, warehouse)
 
         extracted, (stored, dates) = run_together(spark, [extract, open_history])
         records = extracted.where("dataset IS NOT NULL").drop("site")

@@ -20,7 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Loops and micro-batches run the same stages again and again; these let them reuse the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
     # Pages run to hundreds of kilobytes each, so batches of them must be short.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",

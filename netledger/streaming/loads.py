@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from netledger.operators.loading import audit_inserts
 from netledger.plans.datasets import REGISTRY_DATASETS, ROUTING_DATASETS, Dataset, by_table
-from netledger.plans.load import decide, fetch_dates, table_appends, without_stored_cells
+from netledger.plans.load import decide, stored_beside, table_appends, without_stored_cells
 from netledger.plans.records import IDENTITY, PAGE_ORDER, extract_records
 from netledger.plans.warehouse import Warehouse
 from netledger.session import run_together
@@ -41,7 +41,7 @@ class BatchLoader:
         self.audit = BatchLog(warehouse.spark, warehouse.path("batch_audit", self.site), AUDIT_SCHEMA)
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        stored = self.warehouse.identities(self.datasets, fetch_dates(pages))
+        stored, _ = stored_beside(pages, self.datasets, self.warehouse)
 
         def decide_batch() -> DataFrame:
             return without_stored_cells(decide(extract_records(pages, self.datasets), stored))

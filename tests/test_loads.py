@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from netledger.functions.fetches import is_complete
 from netledger.plans import datasets as ds
 from netledger.plans import jobs
+from netledger.plans.load import stored_beside
 from netledger.plans.records import extract_records
 from netledger.plans.warehouse import Warehouse
 from netledger.sinks.csv_snapshots import read_csv_snapshots
@@ -174,6 +175,20 @@ def test_single_day_run_neither_reads_nor_changes_other_days(spark, tmp_path):
     assert all(map(Path.exists, first_day))
 
 
+@pytest.mark.parametrize(("max_broadcast", "whole_days"), [(0, [1, 2]), (2, [2]), (3, [])])
+def test_only_dates_with_few_pages_are_narrowed_to_their_networks(spark, tmp_path, max_broadcast, whole_days):
+    stored = [(asn, 4, day(number), None, None, "key") for asn in ("AS1", "AS2") for number in (1, 2, 3)]
+    pages = [landed(1, None, at(1)), landed(2, None, at(2)), landed(3, None, at(2))]
+    data_dir = write_tables(tmp_path, routing_pages=pages, prefixes=stored)
+    warehouse = Warehouse(spark).adopt(data_dir, [ds.PREFIXES])
+
+    keys, dates = stored_beside(read_table(spark, data_dir, "routing_pages"), (ds.PREFIX_V4,), warehouse, max_broadcast)
+
+    assert dates == [day(1), day(2)]
+    expected = [("AS1", day(1)), ("AS1", day(2)), *(("AS2", day(number)) for number in whole_days)]
+    assert_rows(keys.select("asn", "snapshot_date"), expected)
+
+
 @pytest.mark.parametrize("run_date", ["2026-02-30", "yesterday", "", 20260103, at(1)])
 def test_run_date_must_be_a_date(spark, tmp_path, run_date):
     with pytest.raises(ValueError, match="run_date"):

@@ -2,11 +2,13 @@
 
 import datetime
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from netledger.plans import datasets as ds
 from netledger.plans.warehouse import Warehouse
+from netledger.session import run_together
 from netledger.sinks.merged_tables import UpsertTable
 from netledger.sources.tables import read_table
 from netledger.streaming import bounded_dedup, fetch_monitors, loads
@@ -59,6 +61,21 @@ def test_batch_that_failed_between_tables_is_finished_on_restart(spark, tmp_path
     assert_rows(warehouse.identities(ds.REGISTRY_DATASETS, None).select("dataset"), [row[:1] for row in audit])
 
 
+def test_both_sites_load_into_one_warehouse_at_once(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    routing_page = "Prefixes Originated (v4): 2"
+    pages = {"registry_pages": [landed(1, registry_page())], "routing_pages": [landed(1, routing_page)]}
+    data_dir = write_tables(tmp_path / "data", **pages)
+    for table in pages:
+        read_table(spark, data_dir, table).write.parquet(f"{landing}/{table}.parquet")
+
+    jobs = [loads.follow_registry_pages, loads.follow_routing_pages]
+    run_together(spark, [partial(run_available, job(spark, landing, root)) for job in jobs])
+
+    counts = Warehouse(spark, root).read(ds.PREFIX_COUNTS)
+    assert_rows(counts.select("site", "ipv4_prefixes"), [("registry", None), ("routing", "2")])
+
+
 def test_bounded_dedup_emits_every_timely_key_once(spark, data_dir):
     timely_pages, newest = set(), at(0)
     for row in sorted(read_rows(data_dir, "routing_pages"), key=lambda row: row["page_id"]):
