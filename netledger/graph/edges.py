@@ -7,7 +7,7 @@ from netledger.sources.tables import read_table
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each row of a two-column frame as (``node``, ``neighbour``), once each way round."""
+    """Each row of a two-column frame as (``node``, ``neighbour``), once in each direction."""
     one, other = pairs.columns
     return pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)")
 

@@ -95,8 +95,8 @@ def single_day_run(
 ) -> DataFrame:
     """The scheduled run: load both sites' pages of one UTC day, and audit it per network.
 
-    Other days of the history are neither read nor changed. Without a ``run_date`` it repeats the
-    last stored day, which picks up the pages that landed after that day's run.
+    Once the warehouse has its tables, other days are neither read nor changed. Without a ``run_date``
+    it repeats the last day stored in ``data_dir``, which picks up the pages that landed after that run.
     """
     if run_date is None:
         run_date = read_table(spark, data_dir, "prefix_counts").agg(F.max("snapshot_date")).first()[0]

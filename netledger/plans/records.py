@@ -4,7 +4,10 @@ Records of all datasets share one shape, so a page is read once however many dat
 ``page_id, asn, snapshot_date, dataset, pos, cells, content_key``. Extraction needs no shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import lru_cache
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.functions.arrays import tagged_items
@@ -21,13 +24,19 @@ IDENTITY = ("dataset", "asn", "snapshot_date", "content_key")
 PAGE_ORDER = ("page_id", "pos")
 
 
+@lru_cache(maxsize=16)
+def _page_records(context: SparkContext, datasets: tuple[Dataset, ...]) -> Column:
+    """The records in the tidy ``page``. The expression is large, so it is built once per context and not per batch."""
+    return tagged_items({dataset.name: dataset.records(F.col("page")) for dataset in datasets}, "dataset", "cells")
+
+
 def extract_records(pages: DataFrame, datasets: tuple[Dataset, ...], keep_barren_pages: bool = False) -> DataFrame:
     """All records that one site's pages hold, dated by the UTC day of the fetch.
 
     With ``keep_barren_pages``, a page without any record leaves one row whose ``dataset`` is null.
     """
     keep_source_in = next((dataset.keep_source_in for dataset in datasets if dataset.keep_source_in), None)
-    records = tagged_items({dataset.name: dataset.page_records for dataset in datasets}, "dataset", "cells")
+    records = _page_records(pages.sparkSession.sparkContext, datasets)
     one_row_each = F.inline_outer(records) if keep_barren_pages else F.inline(records)
     key_width = per_dataset({dataset: len(dataset.table.key_fields) for dataset in datasets})
     return (
