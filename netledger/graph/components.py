@@ -35,15 +35,15 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("any(is_child) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, the least node that it can reach."""
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.stage(edges.where("node > neighbour").toDF("child", "parent"))
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Each ``node`` with its ``component``, the least node that it can reach; kept in ``scratch`` if that is given."""
+    with Scratch(edges.sparkSession) as steps:
+        links = steps.stage(edges.where("node > neighbour").toDF("child", "parent"))
         while not _are_stars(links):
-            links = scratch.stage(_small_star(_large_star(links)))
-            scratch.keep_only(links)
+            links = steps.stage(_small_star(_large_star(links)))
+            steps.keep_only(links)
         roots = links.select("parent", "parent").toDF("child", "parent").distinct()
-        return stage(links.union(roots).toDF("node", "component"))
+        return (scratch.stage if scratch else stage)(links.union(roots).toDF("node", "component"))
 
 
 def peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
