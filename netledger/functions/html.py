@@ -29,7 +29,10 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class Selector:
-    """A tag name and the conditions that its element must meet, like ``Selector("div").with_class("ad")``."""
+    """A tag name and the conditions that its element must meet, like ``Selector("div").with_class("ad")``.
+
+    Several names can be given as ``"ul|ol"``.
+    """
 
     tag: str
     conditions: str = ""
@@ -62,7 +65,8 @@ class Selector:
     @property
     def opening(self) -> str:
         """Matches the head of every start tag of this name, up to its depth."""
-        return f"<{_literal(self.tag.lower())} "
+        names = "|".join(map(_literal, self.tag.lower().split("|")))
+        return f"<(?:{names}) " if "|" in names else f"<{names} "
 
     @property
     def start_pattern(self) -> str:
@@ -78,6 +82,8 @@ class Selector:
 
 DIV = Selector("div")
 LINK = Selector("a")
+TABLE_BODY = Selector("tbody")
+TABLE_ROW = Selector("tr")
 
 
 def has(element: Column | str, selector: Selector) -> Column:
@@ -98,9 +104,30 @@ def find_all(element: Column | str, selector: Selector) -> Column:
     return F.regexp_extract_all(element, F.lit(pattern))
 
 
+def _up_to(selector: Selector, within: str) -> str:
+    """Steps to the next selected start tag, or else to the end mark of the depth captured as ``within``."""
+    return rf"(?:[^<]*+(?!{selector.start_pattern}|</\k<{within}>[ >])<)*+[^<]*+"
+
+
+def find_in_columns(element: Column | str, row: Selector, column: Selector, index: int, target: Selector) -> Column:
+    """For each row in page order, the first target within its column of that index from 0, or null.
+
+    The search runs forward from each row's start and copies only the target. Rows that lack their end
+    tag, and so each hold all later ones, therefore cost no more than others.
+    """
+    to_column = rf"(?:{_up_to(column, 'row')}{column.start_pattern}){{{index + 1}}}(?<column>\d++)"
+    pattern = rf"{row.start_pattern}(?<row>\d++)(?={to_column}{_up_to(target, 'column')}({target.element_pattern})|)"
+    return F.transform(F.regexp_extract_all(element, F.lit(pattern), 3), lambda found: F.when(found != "", found))
+
+
+def without(element: Column | str, selector: Selector) -> Column:
+    """The element with its selected descendants cut out."""
+    return F.regexp_replace(element, selector.element_pattern, "")
+
+
 def table_rows(element: Column | str) -> Column:
     """The rows of the first table body."""
-    return find_all(find(element, Selector("tbody")), Selector("tr"))
+    return find_all(find(element, TABLE_BODY), TABLE_ROW)
 
 
 def row_cells(row: Column | str) -> Column:
@@ -140,12 +167,15 @@ def attribute(element: Column | str, name: str) -> Column:
     return _unescape(_only_match(element, rf'\A[^>]*? {_literal(name.lower())}="([^"]*)'))
 
 
+def tag_name(element: Column | str) -> Column:
+    return F.regexp_extract(element, r"\A<(\S+)", 1)
+
+
 def css_selector(element: Column | str) -> Column:
     """A CSS selector for elements like this one, from its tag, classes and first ``data-`` attribute."""
     classes = F.regexp_replace(F.rtrim(attribute(element, "class")), r"\s*(\S+)", ".$1")
     data_attribute = _unescape(_only_match(element, r'\A[^>]*? (data-[^=]*="[^"]*")'))
-    tag = F.regexp_extract(element, r"\A<(\S+)", 1)
-    return F.concat_ws("", tag, classes, F.concat(F.lit("["), data_attribute, F.lit("]")))
+    return F.concat_ws("", tag_name(element), classes, F.concat(F.lit("["), data_attribute, F.lit("]")))
 
 
 def source_markup(element: Column | str) -> Column:

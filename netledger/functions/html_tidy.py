@@ -9,7 +9,7 @@ expressions in :mod:`netledger.functions.html`.
 * a start tag carries its depth, and ``</depth>`` marks where its element ends, end tag or not;
 * names are lower case and attributes are in double quotes;
 * entities are decoded, leaving only ``&amp;`` and ``&lt;``, and inside tags ``&gt;`` and ``&quot;``;
-* comments, scripts, styles and a tag cut off by the end of the page are gone.
+* comments, scripts, styles, the content of inline frames and a tag cut off by the end of the page are gone.
 
 Elements end where a browser ends them. Unlike a browser, this does not move misplaced content out
 of tables or reopen misnested formatting tags.
@@ -34,9 +34,8 @@ TAG_ESCAPES = {**TEXT_ESCAPES, ">": "&gt;", '"': "&quot;"}
 
 _FLAGS = re.ASCII | re.DOTALL
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_UNPARSED = "|".join(
-    rf"{tag}(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in ("script", "style", "title", "textarea")
-)
+_RAW_TEXT = ("script", "style", "title", "textarea", "iframe")
+_UNPARSED = "|".join(rf"{tag}(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in _RAW_TEXT)
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*+>?"
 _TOKEN = re.compile(rf"(<(?:/[a-z]++>|(?i:{_UNPARSED})|/?[a-zA-Z]{_ATTRIBUTES}>?|{_COMMENT}|)|&#?\w*+;?)", _FLAGS)
 _TIDY_TAG = re.compile(r'<(?!script|style)([a-z]++)((?: ([a-z-]++)="[^"<>&]*+"(?![^>]* \3=))*)>')
@@ -87,7 +86,8 @@ def _read_token(token: str) -> tuple[str, str, str]:
             value = _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
             values.setdefault(name.lower(), value)
         attributes = "".join(f' {escape(name)}="{escape(value)}"' for name, value in values.items())
-        return escape(match[1].lower()), attributes, escape(unescape(match[3]), TEXT_ESCAPES)
+        tag = escape(match[1].lower())
+        return tag, attributes, "" if tag == "iframe" else escape(unescape(match[3]), TEXT_ESCAPES)
     return "", "", escape(unescape(token), TEXT_ESCAPES) if token == "<" or token[0] == "&" else ""
 
 
@@ -125,6 +125,17 @@ class _Place(dict):
             place = None if place.tag in limits else place.parent
         return place
 
+    def _outside(self, link: "_Place") -> "_Place":
+        """This place once the link has ended. The blocks opened inside it stay open, at the depths they have."""
+        inner, place = [], self
+        while place is not link:
+            inner.append(place)
+            place = place.parent
+        place = link.parent._child("", link.kept)
+        for element in reversed(inner):
+            place = place._child(element.tag, element.kept)
+        return place
+
     def _move(self, tag: str, starts_kept_block: bool) -> tuple["_Place", str, str, str]:
         """Where a tag leads, with the markup before its start tag, the head of that, and the markup after."""
         if not tag:
@@ -135,6 +146,8 @@ class _Place(dict):
                 if tag[0] == "/":
                     return ended.parent, self.end_marks(ended.depth), "", f"</{ended.depth} {tag[1:]}>"
                 place = ended.parent
+        if tag == "/a" and (link := self._innermost({"a"}, _TABLE_LEVELS)) is not None:
+            return self._outside(link), "", "", f"</{link.depth} a>"
         if level := _TABLE_LEVELS.get(tag):
             place = self._innermost(_TABLE_PARENTS[level])
             implied = () if place is None else ("tbody", "tr")[_TABLE_LEVELS[place.tag] : level - 1]

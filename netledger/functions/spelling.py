@@ -1,13 +1,20 @@
 """Compare names that are spelt a little differently."""
 
+import json
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import combinations, product
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Texts left longer than this are keyed by their length, so that a text's keys stay few.
-LONGEST_SPELT_OUT = 64
+# Longer texts are keyed by their segments, since they have too many shortened forms.
+LONGEST_SPELT_OUT = 24
+# A key of a long text has this many segments.
+KEYED_SEGMENTS = 4
 
 
 def plain_form(name: Column | str) -> Column:
@@ -27,19 +34,52 @@ def _with_one_deleted(texts: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(texts, shortened)))
 
 
-def near_spelling_keys(text: Column | str, max_distance: int) -> Column:
-    """Join keys of which any two texts within that edit distance share at least one.
-
-    Two such texts become equal when up to ``max_distance`` characters are deleted from each, so the
-    keys stand for all that can be left. Unlike keys made of fragments, these do not bring together
-    names that merely have a word in common.
-    """
-    length = F.length(text)
+def _deletion_keys(text: Column, max_distance: int) -> Column:
+    """Two near texts become equal when up to ``max_distance`` characters are deleted from each."""
     remains = F.array(text)
     for _ in range(max_distance):
         remains = _with_one_deleted(remains)
-    keys = F.transform(
-        remains, lambda left: F.when(F.length(left) <= LONGEST_SPELT_OUT, F.xxhash64(left)).otherwise(F.length(left))
-    )
-    lengths = F.sequence(length - max_distance, length).cast("array<bigint>")
-    return F.when(length - max_distance > LONGEST_SPELT_OUT, lengths).otherwise(F.array_distinct(keys))
+    return F.transform(remains, lambda left: F.xxhash64(left))
+
+
+def _alignments(max_distance: int, max_shift: int) -> Iterator[list[int | None]]:
+    """Each way to leave out that many edited segments: how far the others have moved, and then how far the end has."""
+    segments = range(KEYED_SEGMENTS + max_distance)
+    growths = product(range(-max_shift, max_shift + 1), repeat=max_distance)
+    for edited, growth in product(combinations(segments, max_distance), growths):
+        if sum(map(abs, growth)) <= max_shift:
+            shifts = (sum(growth[: bisect_left(edited, segment)]) for segment in segments)
+            yield [*(None if segment in edited else shift for segment, shift in enumerate(shifts)), sum(growth)]
+
+
+def _segment_keys(text: Column, max_distance: int, max_shift: int) -> Column:
+    """Edits touch at most ``max_distance`` segments of a listed text, so a near one has all the others, moved a bit."""
+    n_segments = KEYED_SEGMENTS + max_distance
+
+    def key(alignment: Column) -> Column:
+        listed_length = F.length(text) - alignment[n_segments]
+
+        def segment(shift: Column, number: Column) -> Column:
+            start, end = (F.floor(listed_length * cut / n_segments).cast("int") for cut in (number, number + 1))
+            return F.coalesce(F.substr(text, start + shift + 1, end - start), F.lit(""))
+
+        return F.xxhash64(listed_length, F.transform(F.slice(alignment, 1, n_segments), segment))
+
+    alignments = F.from_json(F.lit(json.dumps(list(_alignments(max_distance, max_shift)))), "array<array<int>>")
+    return F.array_distinct(F.transform(alignments, key))
+
+
+def listed_spelling_keys(text: Column, max_distance: int) -> Column:
+    """Join keys of which every text within that edit distance has one among its :func:`sought_spelling_keys`.
+
+    A key stands for most of the text, so names that merely have a word in common do not meet.
+    """
+    is_short = F.length(text) <= LONGEST_SPELT_OUT
+    return F.when(is_short, _deletion_keys(text, max_distance)).otherwise(_segment_keys(text, max_distance, 0))
+
+
+def sought_spelling_keys(text: Column, max_distance: int) -> Column:
+    """The keys under which a text within that edit distance can be listed."""
+    of_short = F.when(F.length(text) - max_distance <= LONGEST_SPELT_OUT, _deletion_keys(text, max_distance))
+    of_long = F.when(F.length(text) + max_distance > LONGEST_SPELT_OUT, _segment_keys(text, max_distance, max_distance))
+    return F.flatten(F.array_compact(F.array(of_short, of_long)))

@@ -4,16 +4,19 @@ Modularity discounts the links that a node's degree alone would predict, so a ca
 with everyone does not pull the graph into one community, as it does under label propagation.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.graph.edges import current_edges
 from netledger.operators.combine import lookup
+from netledger.session import run_together
 from netledger.storage import Scratch, stage
 
 
 def _merges(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
-    """The clusters that join their best partner now, as ``node``, ``target`` and the ``gain`` in modularity.
+    """The clusters that join their best partner now, as ``node`` and ``target``.
 
     Only the lighter of two clusters moves, and only to one that stays, so clusters remain connected.
     """
@@ -31,7 +34,7 @@ def _merges(links: DataFrame, total_weight: int, resolution: float) -> DataFrame
         .groupBy("node")
         .agg(F.max(offer).alias("best"))
         .where("best.gain > 0 AND best.is_heavier")
-        .select("node", "best.target", "best.gain")
+        .select("node", "best.target")
     )
     return lookup(wishes, wishes.selectExpr("node AS target"), ["target"], "left_anti")
 
@@ -42,22 +45,23 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def modularity_clusters(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
+def modularity_clusters(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``node`` of the staged edges with its ``cluster``; a higher resolution gives smaller clusters.
 
-    The graph is contracted after every step, until a step adds less than ``min_gain`` to the modularity.
+    The graph is contracted after every step, until no merge would raise the modularity. The best
+    merge of all is among those of each step, so a step without merges proves that.
     """
-    total_weight = max(edges.count(), 1)
+    spark, total_weight = edges.sparkSession, max(edges.count(), 1)
     links = edges.withColumn("weight", F.lit(1))
     clusters = edges.selectExpr("node AS member", "node AS cluster").distinct()
-    with Scratch(edges.sparkSession) as scratch:
-        while True:
-            merges = scratch.stage(_merges(links, total_weight, resolution))
-            clusters = _follow(clusters, "cluster", merges)
-            if (merges.agg(F.sum("gain")).first()[0] or 0) <= min_gain:
-                return stage(clusters.selectExpr("member AS node", "cluster"))
+    with Scratch(spark) as scratch:
+        while not (merges := scratch.stage(_merges(links, total_weight, resolution))).isEmpty():
             contracted = _follow(_follow(links, "node", merges), "neighbour", merges)
-            links = scratch.stage(contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+            contracted = contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+            tables = contracted, _follow(clusters, "cluster", merges)
+            links, clusters = run_together(spark, [partial(scratch.stage, rows) for rows in tables])
+            scratch.keep_only(links, clusters)
+        return stage(clusters.selectExpr("member AS node", "cluster"))
 
 
 def peer_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
@@ -66,7 +70,8 @@ def peer_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0
     ``n_inside`` of a network's ``degree`` neighbours are in its community, and ``inside_share`` is
     that share for the community as a whole.
     """
-    edges = stage(current_edges(spark, data_dir))
+    with Scratch(spark) as scratch:
+        edges = stage(current_edges(spark, data_dir, scratch))
     clusters = modularity_clusters(edges, resolution)
     members = (
         lookup(lookup(edges, clusters, ["node"]), clusters.toDF("neighbour", "other_cluster"), ["neighbour"])

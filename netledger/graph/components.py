@@ -48,6 +48,7 @@ def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> Da
 
 def peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of networks that can reach each other, each named by its first network; small ones are islands."""
-    members = connected_components(current_edges(spark, data_dir))
+    with Scratch(spark) as scratch:
+        members = connected_components(current_edges(spark, data_dir, scratch))
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return lookup(members, sizes, ["component"]).selectExpr("node AS asn", "component", "component_size")

@@ -1,47 +1,59 @@
 """Core numbers by repeated h-index (Montresor et al. 2013).
 
 Every node starts with its degree as an upper bound and lowers it to the greatest k for which k of
-its neighbours still have a bound of k or more. When no bound falls any more, all are exact.
+its neighbours still have a bound of k or more. It needs another look only when one of those
+neighbours falls below k. When no node needs one, all bounds are exact.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netledger.graph.edges import current_edges
-from netledger.operators.combine import lookup
+from netledger.operators.combine import lookup, union_all
 from netledger.storage import Scratch, stage
 
-STEPS_PER_CHECK = 3
+# The names of this many nodes take some tens of megabytes.
+MAX_BROADCAST_NODES = 500_000
 
 
-def _lower_bounds(edges: DataFrame, bounds: DataFrame) -> DataFrame:
-    """One step. Neighbours are first counted per bound, and m edges allow only about sqrt(m) different bounds."""
-    at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("bound")))
-    return (
-        lookup(edges, bounds.selectExpr("node AS neighbour", "bound"), ["neighbour"])
-        .groupBy("node", "bound")
-        .agg(F.count("*").alias("n"))
+def _step(edges: DataFrame, bounds: DataFrame, n_stale: int) -> DataFrame:
+    """Recompute the bounds of the ``stale`` nodes, and mark as stale the neighbours that lose support by it.
+
+    Only the stale nodes' edges are shuffled. Neighbours are first counted per bound, and m edges allow
+    only about sqrt(m) different bounds.
+    """
+    stale = bounds.where("stale").selectExpr("node", "bound AS old")
+    own_edges = lookup(edges, F.broadcast(stale) if n_stale <= MAX_BROADCAST_NODES else stale, ["node"])
+    offers = lookup(own_edges, bounds.selectExpr("node AS neighbour", "bound"), ["neighbour"])
+    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bound")))
+    lowered = (
+        offers.groupBy("node", "old", "bound")
+        .count()
         .withColumn("supported", F.least("bound", at_least))
-        .groupBy("node")
-        .agg(F.sum("n").alias("degree"), F.max("supported").alias("bound"))
+        .groupBy("node", "old")
+        .agg(F.max("supported").alias("new"))
+        .where("new < old")
+        .drop("old")
     )
+    let_down = lookup(offers, lowered, ["node"]).where("new < bound AND bound <= old")
+    news = bounds.drop("stale"), lowered.toDF("node", "bound"), let_down.selectExpr("neighbour AS node", "true AS stale")
+    merged = F.max("degree").alias("degree"), F.min("bound").alias("bound"), F.expr("count(stale) > 0 AS stale")
+    return union_all(news).groupBy("node").agg(*merged)
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``degree`` and exact ``core_number``."""
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(edges)
-        bounds = edges.groupBy("node").agg(F.count("*").alias("bound"))
-        totals: list[int | None] = []
-        while len(totals) < 2 or totals[-1] != totals[-2]:
-            for _ in range(STEPS_PER_CHECK):
-                bounds = _lower_bounds(edges, bounds)
-            bounds = scratch.stage(bounds)
+        degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+        bounds, n_stale = scratch.stage_and_count(degrees.selectExpr("*", "degree AS bound", "true AS stale"), "stale")
+        while n_stale:
+            bounds, n_stale = scratch.stage_and_count(_step(edges, bounds, n_stale), "stale")
             scratch.keep_only(edges, bounds)
-            totals.append(bounds.agg(F.sum("bound")).first()[0])
         return stage(bounds.selectExpr("node", "degree", "CAST(bound AS int) AS core_number"))
 
 
 def peer_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep in the meshed core each network lies: the greatest k of a set in which all have k neighbours."""
-    return core_numbers(current_edges(spark, data_dir)).withColumnRenamed("node", "asn")
+    with Scratch(spark) as scratch:
+        return core_numbers(current_edges(spark, data_dir, scratch)).withColumnRenamed("node", "asn")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netledger.operators.history import latest_snapshot
 from netledger.sources.tables import read_table
+from netledger.storage import Scratch
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -12,10 +13,10 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)")
 
 
-def current_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_edges(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     """The links of each network's latest snapshot, whichever side lists them: distinct, and in both directions.
 
     Every algorithm in this package takes its edges in this form.
     """
-    listings = latest_snapshot(read_table(spark, data_dir, "peers")).where("peer <> '' AND peer <> asn")
+    listings = latest_snapshot(read_table(spark, data_dir, "peers"), scratch).where("peer <> '' AND peer <> asn")
     return both_directions(listings.select("asn", "peer")).distinct()

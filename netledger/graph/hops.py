@@ -7,34 +7,44 @@ from pyspark.sql import functions as F
 
 from netledger.graph.edges import current_edges
 from netledger.operators.combine import lookup
-from netledger.storage import join_path, new_folder, stage, write_and_read
+from netledger.storage import Scratch, join_path, new_folder, stage, write_and_read
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` within reach of the sources, with its ``hops`` and ``via``, its least neighbour one hop closer.
 
     Each level is written once. A neighbour of a level is new unless it lies in that level or the one
-    before, so a step never reads all the nodes seen so far.
+    before, so a step never reads all the nodes seen so far. Whenever the distance has doubled, the
+    edges into settled nodes are dropped, so that following a long chain does not rescan the core.
     """
     spark = edges.sparkSession
     levels = new_folder(spark, "levels")
     start = sources.selectExpr("node", "nullif(node, node) AS via")
     previous = frontier = write_and_read(start, join_path(levels, "hops=0"))
-    for hops in count(1):
-        if frontier.isEmpty():
-            return spark.read.schema(start.withColumn("hops", F.lit(0)).schema).parquet(levels)
-        reached = (
-            lookup(edges, frontier.selectExpr("node AS neighbour"), ["neighbour"], "left_semi")
-            .groupBy("node")
-            .agg(F.min("neighbour").alias("via"))
-        )
-        unseen = lookup(reached, frontier.union(previous), ["node"], "left_anti")
-        previous, frontier = frontier, write_and_read(unseen, join_path(levels, f"hops={hops}"))
+
+    def settled() -> DataFrame:
+        return spark.read.schema(start.withColumn("hops", F.lit(0)).schema).parquet(levels)
+
+    with Scratch(spark) as scratch:
+        for hops in count(1):
+            if frontier.isEmpty():
+                return settled()
+            if hops > 2 and hops.bit_count() == 1:
+                edges = scratch.stage(lookup(edges, settled().select("node"), ["node"], "left_anti"))
+                scratch.keep_only(edges)
+            reached = (
+                lookup(edges, frontier.selectExpr("node AS neighbour"), ["neighbour"], "left_semi")
+                .groupBy("node")
+                .agg(F.min("neighbour").alias("via"))
+            )
+            unseen = lookup(reached, frontier.union(previous), ["node"], "left_anti")
+            previous, frontier = frontier, write_and_read(unseen, join_path(levels, f"hops={hops}"))
 
 
 def peer_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's distance from the best-connected carrier and its next step there; null if there is no path."""
-    edges = stage(current_edges(spark, data_dir))
+    with Scratch(spark) as scratch:
+        edges = stage(current_edges(spark, data_dir, scratch))
     degrees = edges.groupBy("node").count()
     hub = degrees.orderBy(F.desc("count"), "node").limit(1)
     return degrees.join(shortest_hops(edges, hub), "node", "left").selectExpr("node AS asn", "hops", "via")

@@ -30,4 +30,5 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 def peer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each network is in the current neighbour graph; the scores add up to 1."""
-    return pagerank(current_edges(spark, data_dir)).withColumnRenamed("node", "asn")
+    with Scratch(spark) as scratch:
+        return pagerank(current_edges(spark, data_dir, scratch)).withColumnRenamed("node", "asn")

@@ -21,7 +21,7 @@ _TARGET = re.compile(
 _TERM = re.compile(
     rf"""[bfru@]{{0,2}}(?P<quote>\"\"\"|["'`])(?P<quoted>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)
       | \$[{{(](?P<variable>{_NAME})[}})]
-      | (?P<bare>(?:[^\s"'`,;(){{}}\[\]<>?&]|[?&](?!\w++=))++)(?![(\[])""",
+      | (?![\w+]++://[^\s/@]*+@)(?P<bare>(?:[^\s"'`,;(){{}}\[\]<>?&]|[?&](?!\w++=))++)(?![(\[])""",
     re.VERBOSE | re.ASCII,
 )
 _PLUS = re.compile(r"""[ \t]*+\+[ \t]*+|[ \t]\.[ \t]|(?<=["'])[ \t]++(?=["'])|(?=\$[{(])""")

@@ -18,7 +18,7 @@ from netledger.sinks.dated_tables import dates_of, replacing_writer
 from netledger.sinks.text_files import write_text_files
 from netledger.sources.csv_archive import DATE_HEADER, parse_archive, quarantine_rejects
 from netledger.sources.tables import read_table
-from netledger.storage import Scratch, output_path, stage
+from netledger.storage import Scratch, join_path, new_draft, output_path, publish_folder, remove_own, stage
 
 FILE_ORDER = ("file_id", "pos")
 
@@ -57,17 +57,23 @@ def csv_snapshot_export(
 ) -> DataFrame:
     """Write each network's port and facility snapshots as named CSV files, of all dates or of ``run_date``.
 
-    Each dataset and date has one folder, which starts over with a JSON list of the files it should
-    hold. Exporting a date again therefore replaces that date and leaves the others.
+    Each dataset and date has one folder, with the CSV files in ``files`` and a JSON list of them.
+    Exporting a date again replaces that date and leaves the others. The old files stay until all new
+    ones are written, so an export that fails on the way changes nothing.
     """
     pages = read_table(spark, data_dir, "registry_pages")
     if run_date is not None:
         pages = pages.where(fetched_on(run_date))
     files = stage(render_snapshots(pages, (PORTS, FACILITIES)))
     root = output_path(spark, output_dir, "csv_export")
+    draft = new_draft(root)
+    folder = F.format_string("dataset=%s/snapshot_date=%s/files", "dataset", F.col("snapshot_date").cast("string"))
+    write_text_files(files, draft, folder, F.col("file_name"), F.col("csv_text"))
+    folders = files.select(folder).distinct().collect()
     replacing_writer(files.drop("csv_text"), "dataset", "snapshot_date").json(root)
-    folder = F.format_string("dataset=%s/snapshot_date=%s", "dataset", F.col("snapshot_date").cast("string"))
-    write_text_files(files, root, folder, F.col("file_name"), F.col("csv_text"))
+    for (name,) in folders:
+        publish_folder(spark, join_path(draft, name), join_path(root, name))
+    remove_own(spark, draft)
     return files
 
 

@@ -1,7 +1,5 @@
 """One table of each port's latest state, kept up to date from daily snapshots."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,5 +48,5 @@ def current_ports_merge(
     """Build the port table from the whole history, newest dates first so that it is current after one batch."""
     table = VersionedTable(spark, output_path(spark, output_dir, "current_ports"), SCHEMA)
     for batch in reversed(range_batches(read_table(spark, data_dir, "public_peering"), "snapshot_date", batches)):
-        table.write(table.next_batch_id(), partial(merge_ports, table.read(), batch))
+        table.write(merge_ports(table.read(), batch))
     return table.read().drop("row_id")

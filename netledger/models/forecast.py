@@ -6,7 +6,7 @@ reading. It has no intercept and is shrunk towards zero, so without evidence it
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netledger.operators.history import count_readings, last_date
@@ -14,8 +14,6 @@ from netledger.sources.tables import read_table
 from netledger.storage import Scratch, join_path, output_path, write_and_read
 
 HORIZON_DAYS = 7
-# The model is trained on forecasts made this many days before the cutoff, for days up to the cutoff.
-REHEARSAL_DAYS = (7, 10, 14, 17)
 RECENT_READINGS = 5
 # Larger moves of the logarithm are one-off jumps, which must not steer the fit or be extrapolated.
 LARGEST_MOVE = 0.5
@@ -26,30 +24,31 @@ def _limited(move: str) -> str:
 
 
 def forecast_cases(readings: DataFrame) -> DataFrame:
-    """Each reading as seen from every ``origin`` up to a week before it, with features known at that origin.
+    """Each reading as seen from its ``origin``, the eve of its week, with features known at that origin.
 
-    ``day`` and ``origin`` count from the cutoff, so origin 0 is the forecast proper.
+    ``day`` and ``origin`` count from the cutoff, so origin 0 is the forecast proper and every earlier
+    week of the history is a rehearsal to learn from. A network has at most one reading a day.
     """
-    origins = F.lit([0, *(-days for days in REHEARSAL_DAYS)])
-    seen_from = readings.withColumns({"level": F.log1p("reading"), "origin": F.explode(origins)})
-    known = (
-        seen_from.where("day <= origin")
-        .groupBy("asn", "origin")
-        .agg(
-            F.max("day").alias("last_day"),
-            F.max_by("reading", "day").alias("last_known"),
-            F.expr("try_divide(regr_sxy(level, day), regr_sxx(level, day) + 100) AS slope"),
-            F.expr(f"slice(sort_array(collect_list((day, level)), false), 1, {RECENT_READINGS}).level AS recent"),
-        )
+    so_far = Window.partitionBy("asn").orderBy("day")
+    latest = so_far.rowsBetween(1 - RECENT_READINGS, 0)
+    knowledge = F.struct(
+        F.col("day").alias("last_day"),
+        F.col("reading").alias("last_known"),
+        (F.regr_sxy("level", "day").over(so_far) / (F.regr_sxx("level", "day").over(so_far) + 100)).alias("slope"),
+        F.reverse(F.collect_list("level").over(latest)).alias("recent"),
     )
+    earlier_weeks = Window.partitionBy("asn").orderBy("origin").rangeBetween(Window.unboundedPreceding, -1)
     features = [
         _limited("slope * (day - last_day)"),
         _limited("array_sort(recent)[CAST(size(recent) / 2 AS int)] - recent[0]"),
         _limited("(day - last_day) / 100"),
     ]
     return (
-        seen_from.where(f"day > origin AND day <= origin + {HORIZON_DAYS}")
-        .join(known, ["asn", "origin"])
+        readings.selectExpr("*", "log1p(reading) AS level", f"day - 1 - pmod(day - 1, {HORIZON_DAYS}) AS origin")
+        .withColumn("known", knowledge)
+        .withColumn("known", F.max("known").over(earlier_weeks))
+        .where("known IS NOT NULL")
+        .select("*", "known.*")
         .selectExpr(
             "origin",
             "asn",

@@ -10,6 +10,8 @@ from netledger.models.features import FOOTPRINT, with_distinct_counts
 from netledger.sources.tables import read_table
 from netledger.storage import Scratch, join_path, output_path, write_and_read
 
+MAX_TYPES = 100
+
 COUNTS = {
     **FOOTPRINT,
     "n_ports": ("public_peering", "ipaddr4"),
@@ -49,7 +51,10 @@ def train_classifier(labelled: DataFrame, path: str) -> None:
 
 
 def _in_model_order(label_counts: DataFrame) -> list[str]:
-    return [label for label, _ in sorted(label_counts.collect(), key=lambda row: (-row["count"], row["net_type"]))]
+    counts = label_counts.take(MAX_TYPES + 1)
+    if len(counts) > MAX_TYPES:
+        raise ValueError(f"The watch list has more than {MAX_TYPES} kinds of network; net_type should be a label.")
+    return [label for label, _ in sorted(counts, key=lambda row: (-row["count"], row["net_type"]))]
 
 
 def classify(examples: DataFrame, path: str) -> DataFrame:

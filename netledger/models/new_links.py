@@ -1,14 +1,18 @@
 """Predict which networks will start to peer next.
 
-Networks meet in groups: the neighbours of a third network, an exchange, a facility, a country, or
-simply everyone. A logistic regression learns how often a meeting leads to a link, from the group's
-kind and size and both networks' degrees, and a pair is as likely as its likeliest meeting.
+A logistic regression scores a pair by how many neighbours, exchanges and facilities the two share,
+whether they are in one country, and their degrees. It learns from every link that appeared in a past
+fortnight, against a weighted sample of the pairs that stayed apart.
 
-The partner's degree may not weigh against it, so in each group only the best-connected members can
-reach a network's top places. Scoring those gives the model's exact answer over groups of any size
-without pairing up their members.
+Neither sharing more nor the partner's degree may count against a pair. Among partners that share
+the same with a network, only the best-connected can therefore place, which gives the model's exact
+top places without pairing up the members of any large group.
 """
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -17,84 +21,125 @@ from pyspark.sql import functions as F
 
 from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import last_date
-from netledger.operators.ordering import leading_rows, top_per_group
-from netledger.operators.overlap import common_items, with_set_sizes
+from netledger.operators.ordering import leading_rows, number_rows, top_per_group
+from netledger.operators.overlap import (
+    CROWDED_ABOVE,
+    common_items,
+    equal_sets,
+    pairs_sharing_two,
+    with_popularity,
+    with_set_sizes,
+)
+from netledger.session import run_together
 from netledger.sources.tables import read_table
 from netledger.storage import Scratch, exists, join_path, output_path, write_and_read
 
 # The history is viewed as it was this many days before its end: to train, to test, and to predict.
 TRAIN, TEST, PREDICT = 21, 7, 0
 
-LISTED_KINDS = ("neighbours", "exchanges", "facilities")
+KINDS = ("neighbours", "exchanges", "facilities", "countries")
+SHARED = [f"n_shared_{kind}" for kind in KINDS]
+
+# Each feature of a pair, with the least weight that it may get. An infinite bound could not be saved.
+FEATURES = {**{f"log1p({count})": 0.0 for count in (*SHARED, "degree_b")}, "log1p(degree_a)": -1000.0}
+
+
+class _View(NamedTuple):
+    """The history as it was at one time.
+
+    ``nodes`` has each network as ``owner`` with its ``degree`` and whether it is ``watched``, and
+    ``groups`` each ``item`` that it had. ``links`` has all pairs ``a`` and ``b`` ever linked, both ways
+    round, with the ``age`` of the link in days.
+    """
+
+    days_ago: int
+    nodes: DataFrame
+    groups: DataFrame
+    links: DataFrame
+
+    def links_gained(self, until: int) -> DataFrame:
+        """The links of watched networks that appeared after this view, up to ``until`` days before the end."""
+        gained = self.links.where(F.col("age").between(until, self.days_ago - 1)).select("a", "b")
+        return lookup(gained, self.nodes.where("watched").selectExpr("owner AS a"), ["a"])
 
-# Each feature of a meeting, with the least weight that it may get. An infinite bound could not be saved.
-_ANY_WEIGHT = -1000.0
-FEATURES = {
-    **{f"if(kind = '{kind}', 1D, 0D)": _ANY_WEIGHT for kind in (*LISTED_KINDS, "country")},
-    "ln(group_size)": _ANY_WEIGHT,
-    "log1p(degree_a)": _ANY_WEIGHT,
-    "log1p(degree_b)": 0.0,
-}
+    def unlinked(self, pairs: DataFrame, days_ago: int) -> DataFrame:
+        return pairs.where("a <> b").join(self.links.where(F.col("age") >= days_ago), ["a", "b"], "left_anti")
 
+    def with_degrees(self, pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = lookup(pairs, self.nodes.selectExpr(f"owner AS {side}", f"degree AS degree_{side}"), [side])
+        return pairs
 
-def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's listed groups by ``kind`` and ``item``, with the ``age`` in days of its first row in each."""
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's listed groups by ``kind`` and ``name``, with the ``age`` in days of its first row in each."""
     peers = read_table(spark, data_dir, "peers")
     links = peers.where("peer <> '' AND peer <> asn")
     sources = [
-        links.selectExpr("stack(2, asn, peer, peer, asn) AS (a, item)", "snapshot_date"),
-        read_table(spark, data_dir, "public_peering").selectExpr("asn AS a", "exchange_name AS item", "snapshot_date"),
-        read_table(spark, data_dir, "private_peering").selectExpr("asn AS a", "url AS item", "snapshot_date"),
+        links.selectExpr("stack(2, asn, peer, peer, asn)", "snapshot_date"),
+        read_table(spark, data_dir, "public_peering").select("asn", "exchange_name", "snapshot_date"),
+        read_table(spark, data_dir, "private_peering").select("asn", "url", "snapshot_date"),
     ]
     return (
-        union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(LISTED_KINDS, sources))
-        .where("item IS NOT NULL")
-        .groupBy("a", "kind", "item")
-        .agg(F.min("snapshot_date").alias("first_seen"))
-        .select("a", "kind", "item", F.greatest(F.datediff(last_date(peers), "first_seen"), F.lit(0)).alias("age"))
+        union_all(rows.toDF("owner", "name", "day").withColumn("kind", F.lit(kind)) for kind, rows in zip(KINDS, sources))
+        .where("name IS NOT NULL")
+        .groupBy("owner", "kind", "name")
+        .agg(F.min("day").alias("first_seen"))
+        .select("owner", "kind", "name", F.greatest(F.datediff(last_date(peers), "first_seen"), F.lit(0)).alias("age"))
     )
 
 
-def _meetings(memberships: DataFrame, networks: DataFrame, places: int, scratch: Scratch) -> DataFrame:
-    """Per ``view``, each watched network ``a`` with the unlinked ``b`` that can place through one of its groups.
+def _view(listings: DataFrame, networks: DataFrame, scratch: Scratch, days_ago: int) -> _View:
+    listed = listings.where(F.col("age") >= days_ago)
+    degrees = listed.where("kind = 'neighbours'").groupBy("owner").agg(F.count("*").alias("degree"))
+    watched = networks.selectExpr("asn AS owner", "true AS watched")
+    nodes = scratch.stage(degrees.join(watched, "owner", "full").fillna({"degree": 0, "watched": False}))
+    countries = networks.selectExpr("asn AS owner", "'countries' AS kind", "country_code AS name")
+    groups = union_all([lookup(listed, nodes.select("owner"), ["owner"]), countries.where("name IS NOT NULL")])
+    groups = scratch.stage(with_popularity(groups.selectExpr("owner", "struct(kind, name) AS item")))
+    links = listings.where("kind = 'neighbours'").selectExpr("owner AS a", "name AS b", "age")
+    return _View(days_ago, nodes, groups, links)
 
-    ``label`` tells whether the pair became linked between that view and the next.
-    """
-    views = F.explode(F.lit([TRAIN, TEST, PREDICT])).alias("view")
-    listed = memberships.select("*", views).where("age >= view").drop("age")
-    degrees = listed.where("kind = 'neighbours'").groupBy("view", "a").agg(F.count("*").alias("degree"))
-    watched = networks.selectExpr("asn AS a", "country_code", "true AS watched").select("*", views)
-    nodes = scratch.stage(degrees.join(watched, ["view", "a"], "full").fillna({"degree": 0}))
-    implied = nodes.selectExpr("*", "stack(2, 'country', country_code, 'everyone', '') AS (kind, item)")
-    members = lookup(listed, nodes, ["view", "a"]).unionByName(implied.where("item IS NOT NULL"))
-
-    group = ["view", "kind", "item"]
-    # Besides the places to fill, a network may have to pass over itself and all its neighbours.
-    wanted = f"degree + {places + 1} AS wanted"
-    requests = members.where("watched").selectExpr(*group, "a", "degree AS degree_a", wanted)
-    partners = members.selectExpr(*group, "a AS b", "degree AS degree_b")
-    return (
-        leading_rows(requests, partners, group, [F.desc("degree_b"), "b"], scratch)
-        .join(memberships.where("kind = 'neighbours'").selectExpr("a", "item AS b", "age"), ["a", "b"], "left")
-        .where("a <> b AND (age IS NULL OR age < view)")
-        .withColumn("label", F.expr(f"if(age >= if(view = {TRAIN}, {TEST}, {PREDICT}), 1, 0)"))
+
+def _count_shared(rows: DataFrame, *pair: str) -> DataFrame:
+    """Reduce a row per pair and shared ``item`` to the ``SHARED`` counts; a null item only names a pair."""
+    return rows.groupBy(*pair).agg(*(F.count_if(F.col("item.kind") == kind).alias(n) for kind, n in zip(KINDS, SHARED)))
+
+
+def _with_shared_counts(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    return _count_shared(union_all([pairs, common_items(with_set_sizes(pairs, groups), groups)]), *pairs.columns)
+
+
+def _examples(view: _View, negatives_per_network: int, scratch: Scratch) -> DataFrame:
+    """Every new link, and for each watched network some partners drawn by degree and weighted to stand for all."""
+    once_per_link = view.groups.where("item.kind = 'neighbours'").selectExpr("owner AS b", "item.name")
+    tickets = union_all([view.nodes.selectExpr("owner AS b"), once_per_link])
+    n_tickets = max(tickets.count(), 1)
+    draws = view.nodes.where("watched").selectExpr("owner AS a", f"explode(sequence(1, {negatives_per_network})) AS n")
+    drawn = (
+        draws.select("a", (F.pmod(F.xxhash64("a", "n"), n_tickets) + 1).alias("ticket"))
+        .join(number_rows(tickets, [], ["b", "name"], "ticket", scratch), "ticket")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_draws"))
+    )
+    pairs = scratch.stage(view.with_degrees(union_all([view.links_gained(TEST), view.unlinked(drawn, TEST)])))
+    return _with_shared_counts(pairs, view.groups).selectExpr(
+        f"array({', '.join(FEATURES)}) AS features",
+        "if(n_draws IS NULL, 1, 0) AS label",
+        f"coalesce(n_draws * {n_tickets} / ({negatives_per_network} * (degree_b + 1)), 1) AS weight",
     )
 
 
-def _train(meetings: DataFrame, model_path: str, scratch: Scratch) -> None:
-    """Save a model, unless all meetings ended alike. Meetings with nearly equal features are one weighted example."""
-    features = F.expr(f"array({', '.join(f'rint(4 * {feature}) / 4' for feature in FEATURES)}) AS features")
-    examples = scratch.stage(meetings.groupBy(features, "label").count())
+def _train(examples: DataFrame, model_path: str) -> None:
+    """Save a model of the staged examples, unless they all ended alike."""
     if examples.select("label").distinct().count() == 2:
         least_weights = Matrices.dense(1, len(FEATURES), list(FEATURES.values()))
-        learner = LogisticRegression(
-            weightCol="count", regParam=1e-6, tol=1e-4, lowerBoundsOnCoefficients=least_weights
-        )
+        learner = LogisticRegression(weightCol="weight", regParam=1e-6, lowerBoundsOnCoefficients=least_weights)
         learner.fit(examples.withColumn("features", array_to_vector("features"))).save(model_path)
 
 
 def _chance(spark: SparkSession, model_path: str) -> Column:
-    """The saved model's chance that a meeting leads to a link, as a plain expression; 0 without a model."""
+    """The saved model's chance that a pair links, as a plain expression; 0 without a model."""
     if not exists(spark, model_path):
         return F.lit(0.0)
     model = LogisticRegressionModel.load(model_path)
@@ -102,44 +147,103 @@ def _chance(spark: SparkSession, model_path: str) -> Column:
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
-def _with_shared_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add how many neighbours, exchanges and facilities the two networks have in common."""
-    sets = memberships.selectExpr("a AS owner", "struct(kind, item) AS item")
-    counts = [F.count_if(F.col("item.kind") == kind).alias(f"n_shared_{kind}") for kind in LISTED_KINDS]
-    return union_all([pairs, common_items(with_set_sizes(pairs, sets), sets)]).groupBy(*pairs.columns).agg(*counts)
+def _requests(view: _View, places: int) -> DataFrame:
+    """How many partners each watched network needs to see: it may have to pass over itself and all its neighbours."""
+    return view.nodes.where("watched").selectExpr("owner", f"degree + {places + 1} AS wanted")
+
+
+def _best_connected(requests: DataFrame, members: DataFrame, group: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Each request with the ``wanted`` members of its group that have the highest degree, as ``b``."""
+    partners = members.selectExpr(*group, "owner AS b", "degree AS degree_b")
+    return leading_rows(requests, partners, group, [F.desc("degree_b"), "b"], scratch).drop("group_size")
+
+
+def _through_one_crowd(view: _View, crowds: DataFrame, places: int, scratch: Scratch) -> DataFrame:
+    """The partners that can place when they share one large group or none; everyone is in the group without a name."""
+    everyone = view.nodes.selectExpr("owner", "struct('' AS kind, '' AS name) AS item")
+    groups = crowds.select("owner", "item").union(everyone)
+    requests, members = (lookup(groups, facts, ["owner"]) for facts in (_requests(view, places), view.nodes))
+    return _best_connected(requests, members, ["item"], scratch).selectExpr("owner AS a", "b")
+
+
+def _through_several_crowds(view: _View, crowds: DataFrame, chance: Column, places: int, scratch: Scratch) -> DataFrame:
+    """The partners that can place by sharing several large groups. Networks in the same ones are ranked for as one."""
+    owners = scratch.stage(equal_sets(crowds).where("size >= 2").drop("size"))
+    if owners.isEmpty():
+        return owners.toDF("a", "b")
+    leaders = owners.where("owner = leader")
+    led = scratch.stage(lookup(crowds.select("owner", "item"), leaders.select("owner"), ["owner"]))
+    related = pairs_sharing_two(led, scratch).selectExpr("stack(2, a, b, b, a) AS (a, b)").union(leaders)
+    requests = owners.join(_requests(view, places), "owner")
+    most_wanted = requests.groupBy(F.col("leader").alias("a")).agg(F.max("wanted").alias("wanted"))
+    asking = lookup(_with_shared_counts(scratch.stage(related), led), most_wanted, ["a"])
+    offers = _best_connected(asking.withColumnRenamed("b", "leader"), owners.join(view.nodes, "owner"), ["leader"], scratch)
+    scored = offers.withColumn("degree_a", F.lit(0)).select(offers.a.alias("leader"), "b", "degree_b", chance.alias("score"))
+    return leading_rows(requests, scratch.stage(scored), ["leader"], _likeliest(), scratch).selectExpr("owner AS a", "b")
 
 
-def _evaluation(suggestions: DataFrame, memberships: DataFrame, networks: DataFrame) -> DataFrame:
-    """The suggestions of a week ago against all links that watched networks have gained since."""
-    gained = memberships.where(f"kind = 'neighbours' AND age < {TEST}").join(networks.selectExpr("asn AS a"), "a")
-    return union_all([suggestions.where(F.col("view") == TEST).select("label"), gained.select("age")]).selectExpr(
-        "count(label) AS n_suggested",
-        "count(age) AS n_new_links",
-        "count_if(label = 1) AS n_foreseen",
-        "try_divide(count_if(label = 1), count(age)) AS recall",
+def _likeliest() -> list[Column | str]:
+    return [F.desc("score"), F.desc("degree_b"), "b"]
+
+
+def _contenders(view: _View, chance: Column, places: int, crowded_above: int, scratch: Scratch) -> DataFrame:
+    """All unlinked pairs that can be among a watched network's top places, by the model or by degree, with a ``score``.
+
+    The members of a small group meet directly, which costs at most ``crowded_above`` rows per membership.
+    """
+    small, crowds = (view.groups.where((F.col("n_owners") > crowded_above) == is_large) for is_large in (False, True))
+    watched = lookup(small, view.nodes.where("watched"), ["owner"]).selectExpr("owner AS a", "item")
+    met = watched.join(small.selectExpr("owner AS b", "item"), "item")
+    leading = _through_one_crowd(view, crowds, places, scratch)
+    overlapping = _through_several_crowds(view, crowds, chance, places, scratch)
+    pairs = scratch.stage(view.unlinked(_count_shared(union_all([met, leading, overlapping]), "a", "b"), view.days_ago))
+    in_crowds = _count_shared(common_items(with_set_sizes(pairs.select("a", "b"), crowds), crowds), "a", "b")
+    totals = pairs.unionByName(in_crowds).groupBy("a", "b").agg(*(F.sum(count).alias(count) for count in SHARED))
+    return view.with_degrees(totals).withColumn("score", chance)
+
+
+def _evaluation(contenders: DataFrame, view: _View, places: int) -> DataFrame:
+    """How many of the links gained since the view the model foresaw, and how many a ranking by degree alone did."""
+    orders = {"by_model": _likeliest(), "by_degree": _likeliest()[1:]}
+    lists = [top_per_group(contenders, ["a"], order, places).selectExpr("a", "b", f"1 AS {by}") for by, order in orders.items()]
+    marks = union_all([*lists, view.links_gained(PREDICT).withColumn("gained", F.lit(1))])
+    return marks.groupBy("a", "b").agg(*(F.max(mark).alias(mark) for mark in (*orders, "gained"))).selectExpr(
+        "count(by_model) AS n_suggested",
+        "count(gained) AS n_new_links",
+        "count(gained, by_model) AS n_foreseen",
+        "try_divide(count(gained, by_model), count(gained)) AS recall",
+        "try_divide(count(gained, by_degree), count(gained)) AS degree_only_recall",
     )
 
 
 def peer_link_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    places: int = 10,
+    negatives_per_network: int = 50,
+    crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """Each watched network's likeliest new neighbours, with the chance of a link within two weeks and the evidence.
 
-    Saves the model, and how many of the last week's new links it foresaw without having learnt from them.
+    Training draws at most ``negatives_per_network`` unlinked partners for each watched network. The
+    result is the same for any ``crowded_above``. Saves the model, and how many of the last week's new
+    links it foresaw without having learnt from them, beside a ranking by degree alone.
     """
     path = output_path(spark, output_dir, "link_prediction")
-    networks = read_table(spark, data_dir, "networks")
     with Scratch(spark) as scratch:
-        memberships = scratch.stage(_memberships(spark, data_dir))
-        meetings = _meetings(memberships, networks, places, scratch)
-        _train(meetings.where(F.col("view") == TRAIN), join_path(path, "model"), scratch)
-        pairs = (
-            meetings.where(F.col("view") != TRAIN)
-            .groupBy("view", "a", "b", "degree_b", "label")
-            .agg(F.max(_chance(spark, join_path(path, "model"))).alias("score"))
-        )
-        best = scratch.stage(top_per_group(pairs, ["view", "a"], [F.desc("score"), F.desc("degree_b"), "b"], places))
-        _evaluation(best, memberships, networks).write.json(join_path(path, "evaluation"))
-        current = best.where(F.col("view") == PREDICT).select("a", "place", "b", "score")
-        suggestions = _with_shared_counts(current, memberships).withColumnsRenamed({"a": "asn", "b": "candidate"})
-        return write_and_read(suggestions, join_path(path, "predictions"))
+        view = partial(_view, scratch.stage(_listings(spark, data_dir)), read_table(spark, data_dir, "networks"), scratch)
+        past, last_week, today = run_together(spark, [partial(view, days_ago) for days_ago in (TRAIN, TEST, PREDICT)])
+        _train(scratch.stage(_examples(past, negatives_per_network, scratch)), join_path(path, "model"))
+        chance = _chance(spark, join_path(path, "model"))
+
+        def evaluate() -> None:
+            contenders = scratch.stage(_contenders(last_week, chance, places, crowded_above, scratch))
+            _evaluation(contenders, last_week, places).write.json(join_path(path, "evaluation"))
+
+        def predict() -> DataFrame:
+            best = top_per_group(_contenders(today, chance, places, crowded_above, scratch), ["a"], _likeliest(), places)
+            suggestions = best.selectExpr("a AS asn", "place", "b AS candidate", "score", *SHARED)
+            return write_and_read(suggestions, join_path(path, "predictions"))
+
+        return run_together(spark, [predict, evaluate])[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netledger.models.features import FOOTPRINT, with_distinct_counts
 from netledger.session import run_together
-from netledger.storage import output_path, stage
+from netledger.storage import Scratch, output_path, stage
 
 # k-means settles in a local optimum, so the best of several starts is kept.
 STARTS = 4
@@ -17,12 +17,13 @@ STARTS = 4
 
 def fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
     """Up to that many k-means centres of the column ``point``, from the smallest footprint to the largest."""
-    weighted = stage(points.groupBy("point").count().sortWithinPartitions("point"))
-    if weighted.count() <= segments:
-        return sorted((row["point"] for row in weighted.collect()), key=sum)
-    examples = weighted.withColumn("features", array_to_vector("point"))
-    starts = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=1e-3) for seed in range(STARTS)]
-    models = run_together(points.sparkSession, [partial(start.fit, examples) for start in starts])
+    with Scratch(points.sparkSession) as scratch:
+        weighted = scratch.stage(points.groupBy("point").count().sortWithinPartitions("point"))
+        if weighted.count() <= segments:
+            return sorted((row["point"] for row in weighted.collect()), key=sum)
+        examples = weighted.withColumn("features", array_to_vector("point"))
+        starts = [KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=1e-3) for seed in range(STARTS)]
+        models = run_together(points.sparkSession, [partial(start.fit, examples) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 

@@ -23,6 +23,10 @@ from netledger.storage import Scratch, stage
 DATASETS = (ds.PORTS, ds.FACILITIES, ds.PREFIX_V4, ds.PREFIX_V6, ds.PEER_V4, ds.PEER_V6)
 PLACE = ("site", "block", "selector")
 
+# A container is named by its id, or by its class unless it is a div: those classes mostly mark rows and cells.
+_CLASSED_TAGS = "article|aside|dl|footer|form|header|main|nav|ol|section|table|ul"
+NAMED_CONTAINER = html.Selector(f"div|{_CLASSED_TAGS}", '(?=[^>]*? id="|(?<!<div )[^>]*? class=")')
+
 
 def _comparable(value: Column | str) -> Column:
     """A value without what loads add or keep: padding, line feeds and the host before a link."""
@@ -33,8 +37,21 @@ def _field_names(table: ds.StoredTable) -> list[str]:
     return [f"{table.name}.{field}" for field in table.fields]
 
 
+def _blocks(page: Column) -> Column:
+    """Each named container as ``block``, and the rest as 'body', with the ``content`` that is in no inner one."""
+
+    def own_part(name: Column, element: Column) -> Column:
+        return F.struct(name.alias("block"), html.without(element, NAMED_CONTAINER).alias("content"))
+
+    def named(element: Column) -> Column:
+        by_id = F.concat(html.tag_name(element), F.lit("#"), html.attribute(element, "id"))
+        return own_part(F.coalesce(by_id, html.css_selector(element)), element)
+
+    return F.array_append(F.transform(html.find_all(page, NAMED_CONTAINER), named), own_part(F.lit("body"), page))
+
+
 def page_values(pages: DataFrame) -> DataFrame:
-    """Every text and link target inside a div with an id, with that ``block`` and a ``selector`` within it.
+    """Every text and link target of the pages, with its nearest named ``block`` and a ``selector`` within that.
 
     Table cells have no names, so there the selector starts with the cell's position.
     """
@@ -43,9 +60,10 @@ def page_values(pages: DataFrame) -> DataFrame:
         cells = html.row_cells(row)
         return F.transform(cells, lambda cell, index: F.struct((index + 1).alias("nth"), cell.alias("slot")))
 
-    in_tables = F.flatten(F.transform(html.table_rows("block_element"), cell_slots))
-    whole_block = F.array(F.struct(F.lit(None).cast("int").alias("nth"), F.col("block_element").alias("slot")))
-    slots = F.when(html.has("block_element", html.Selector("tbody")), in_tables).otherwise(whole_block)
+    bodies = html.find_all("content", html.TABLE_BODY)
+    rows = F.flatten(F.transform(bodies, lambda body: html.find_all(body, html.TABLE_ROW)))
+    rest = F.struct(F.lit(None).cast("int").alias("nth"), html.without("content", html.TABLE_BODY).alias("slot"))
+    slots = F.array_append(F.flatten(F.transform(rows, cell_slots)), rest)
     # A cell counts as an element too, and comes first.
     elements = F.array_union(F.array(F.when(F.col("nth").isNotNull(), F.col("slot"))), html.text_elements("slot"))
     path = F.concat_ws(
@@ -58,8 +76,7 @@ def page_values(pages: DataFrame) -> DataFrame:
     return (
         tidy_pages(pages)
         .withColumn("snapshot_date", utc_date("fetched_at"))
-        .select(*page, F.explode(html.find_all("page", html.DIV.with_attribute("id"))).alias("block_element"))
-        .withColumn("block", F.concat(F.lit("div#"), html.attribute("block_element", "id")))
+        .select(*page, F.inline(_blocks(F.col("page"))))
         .select(*page, "block", F.inline(slots))
         .select(*page, "block", "nth", F.posexplode(elements).alias("index", "element"))
         .select(*page, "block", path.alias("path"), F.explode(readings).alias("reading", "value"))
@@ -68,9 +85,9 @@ def page_values(pages: DataFrame) -> DataFrame:
     )
 
 
-def _stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_values(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     return union_all(
-        latest_snapshot(read_table(spark, data_dir, table.name))
+        latest_snapshot(read_table(spark, data_dir, table.name), scratch)
         .select("asn", F.explode(F.map_from_arrays(F.lit(_field_names(table)), F.array(*table.fields))))
         .select(F.lit(own[0].site).alias("site"), "asn", F.col("key").alias("field"), _comparable("value"))
         for table, own in ds.by_table(DATASETS).items()
@@ -123,7 +140,7 @@ def selector_relearning(spark: SparkSession, data_dir: str, min_precision: float
             spark,
             [
                 lambda: scratch.stage(page_values(read_site_pages(spark, data_dir))),
-                lambda: scratch.stage(_stored_values(spark, data_dir)),
+                lambda: scratch.stage(_stored_values(spark, data_dir, scratch)),
                 lambda: scratch.stage(_extracted_values(spark, data_dir)),
             ],
         )

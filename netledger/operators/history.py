@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netledger.functions.quantities import prefix_count
 from netledger.operators.combine import lookup
-from netledger.storage import stage
+from netledger.storage import Scratch, stage
 
 
 def by_date(*series: str) -> WindowSpec:
@@ -23,13 +23,14 @@ def latest_dates(rows: DataFrame) -> DataFrame:
     return rows.groupBy("asn").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
-def latest_snapshot(rows: DataFrame) -> DataFrame:
+def latest_snapshot(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The rows on each network's own greatest date.
 
     The dates are staged so that their true size is known before the join is planned. If they are
     few enough to broadcast, the history is filtered where it is read and never shuffled.
     """
-    return lookup(rows, stage(latest_dates(rows)), ["asn", "snapshot_date"], "left_semi")
+    dates = (scratch.stage if scratch else stage)(latest_dates(rows))
+    return lookup(rows, dates, ["asn", "snapshot_date"], "left_semi")
 
 
 def last_date(rows: DataFrame) -> Column:

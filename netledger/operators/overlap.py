@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netledger.operators.combine import lookup, tiled_join, union_all
-from netledger.operators.ordering import leading_rows, top_per_group
-from netledger.storage import stage
+from netledger.operators.ordering import leading_rows, number_rows, top_per_group
+from netledger.storage import Scratch, stage
 
 # An item with more owners than this is crowded, and its owners are not paired with each other.
 CROWDED_ABOVE = 256
+# Larger sets are not keyed by pairs of items, which would be too many.
+MAX_PAIRED_SIZE = 128
 
 
 def _as(side: str, rows: DataFrame, *columns: str) -> DataFrame:
@@ -53,7 +55,7 @@ def equal_sets(memberships: DataFrame) -> DataFrame:
     return lookup(digests, leaders, digest).select("owner", "size", "leader")
 
 
-def pairs_sharing_two(memberships: DataFrame) -> DataFrame:
+def pairs_sharing_two(memberships: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """All pairs, ``a`` before ``b``, with two or more items in common, and their ``n_shared``.
 
     Each owner's most popular item is held back. Two owners with two items in common still meet on
@@ -62,7 +64,8 @@ def pairs_sharing_two(memberships: DataFrame) -> DataFrame:
     """
     ranked = with_popularity(memberships).select("owner", "item", F.struct("n_owners", "item").alias("rank"))
     held_back = ranked.groupBy("owner").agg(F.max("rank").alias("held"))
-    offered = stage(lookup(ranked, held_back, ["owner"]).where("rank < held").drop("rank"))
+    offered = lookup(ranked, held_back, ["owner"]).where("rank < held").drop("rank")
+    offered = (scratch.stage if scratch else stage)(offered)
     met = (
         tiled_join(_as("a", offered, "held"), _as("b", offered, "held"), "item")
         .where("a < b")
@@ -76,36 +79,45 @@ def pairs_sharing_two(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_items(ranked: DataFrame, min_shared: Fraction) -> DataFrame:
-    """Each set's rarest items: so many that a set which shares that part of it must share one of them."""
-    enough_left = F.expr("size - n_rarer") * min_shared.denominator >= F.col("size") * min_shared.numerator
-    return ranked.where(enough_left).select("owner", "item", "size")
+def _prefix_keys(ranked: DataFrame, min_shared: Fraction, alone: Column, in_pairs: Column) -> DataFrame:
+    """Join keys from each set's prefix: its rarest items, one of which any set that shares that part of it must have.
 
+    Such a set also has a second item of the prefix lengthened by one. The items that are keyed
+    ``in_pairs`` give a key for each later item of that, and those keyed ``alone`` one of their own.
+    """
+
+    def in_prefix(longer_by: int) -> Column:
+        return (F.expr("size - place + 1") + longer_by) * min_shared.denominator >= F.col("size") * min_shared.numerator
+
+    prefix = ranked.where(in_prefix(0))
+    seconds = ranked.where(in_prefix(1) & in_pairs).selectExpr("owner", "item AS second", "place AS second_place")
+    pairs = prefix.where(in_pairs).join(seconds, "owner").where("place < second_place")
+    return union_all([prefix.where(alone), pairs]).select("owner", "size", F.xxhash64("item", "second").alias("key"))
 
-def _similar_distinct_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
-    """Prefix filtering (Bayardo et al. 2007, Xiao et al. 2008), with items ordered from rare to popular.
 
-    An item's place in its set is read off a histogram of popularities, so no set is sorted whole.
+def _similar_distinct_sets(memberships: DataFrame, threshold: Fraction, crowded_above: int) -> DataFrame:
+    """Prefix filtering (Bayardo et al. 2007, Wang et al. 2012), with items in a strict order from rare to popular.
+
+    ``memberships`` also has each set's ``size``. Two small sets whose rarest common item is crowded
+    meet on their two rarest common items, so sets of popular items only are not all paired up.
     """
-    counted = with_popularity(memberships)
-    whole_set = Window.partitionBy("owner")
-    places = (
-        counted.groupBy("owner", "n_owners")
-        .agg(F.count("*").alias("n"))
-        .withColumn("size", F.sum("n").over(whole_set))
-        .withColumn("n_rarer", F.sum("n").over(whole_set.orderBy("n_owners")) - F.col("n"))
-    )
-    ranked = stage(lookup(counted, places, ["owner", "n_owners"]))
-    smaller = _as("a", _rarest_items(ranked, 2 * threshold / (1 + threshold)), "size")
-    larger = _as("b", _rarest_items(ranked, threshold), "size")
+    size, of_smaller = F.col("size"), 2 * threshold / (1 + threshold)
+    crowded, needs_two = F.col("n_owners") > crowded_above, size * of_smaller.numerator > of_smaller.denominator
+    paired = crowded & needs_two & (size <= MAX_PAIRED_SIZE)
+    may_meet_paired = crowded & (size <= MAX_PAIRED_SIZE // threshold)
+    with Scratch(memberships.sparkSession) as scratch:
+        ranked = number_rows(with_popularity(memberships), ["owner"], ["n_owners", "item"], "place", scratch)
+        ranked = scratch.stage(ranked)
+        smaller = _as("a", stage(_prefix_keys(ranked, of_smaller, ~paired, paired)), "size")
+        larger = _as("b", stage(_prefix_keys(ranked, threshold, F.lit(True), may_meet_paired)), "size")
 
     def reaches_threshold(part: str, whole: str) -> str:
         return f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
 
     candidates = (
-        tiled_join(smaller, larger, "item")
+        tiled_join(smaller, larger, "key")
         .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND {reaches_threshold('size_a', 'size_b')}")
-        .drop("item")
+        .drop("key")
         .distinct()
     )
     return (
@@ -117,14 +129,17 @@ def _similar_distinct_sets(memberships: DataFrame, threshold: Fraction) -> DataF
     )
 
 
-def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    memberships: DataFrame, threshold: Fraction, min_size: int = 1, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
     """All pairs, ``a`` before ``b``, whose ``jaccard`` similarity reaches the threshold, with ``n_shared``.
 
     Equal sets are searched as one and multiplied out only into the result.
     """
     owners = stage(equal_sets(memberships).where(F.col("size") >= min_size))
-    distinct_sets = stage(lookup(memberships, owners.where("owner = leader").select("owner"), ["owner"]))
-    leader_pairs = _similar_distinct_sets(distinct_sets, threshold).withColumnsRenamed({"a": "leader_a", "b": "leader"})
+    distinct_sets = stage(lookup(memberships, owners.where("owner = leader").drop("leader"), ["owner"]))
+    leader_pairs = _similar_distinct_sets(distinct_sets, threshold, crowded_above)
+    leader_pairs = leader_pairs.withColumnsRenamed({"a": "leader_a", "b": "leader"})
     by_other_leader = lookup(leader_pairs, _as("a", owners.drop("size"), "leader"), ["leader_a"])
     by_own_leader = owners.selectExpr(
         "owner AS a", "leader AS leader_a", "leader", "size AS n_shared", "size AS n_either"

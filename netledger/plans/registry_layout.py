@@ -4,14 +4,12 @@ Each ``*_records`` function turns a tidy page into an array of records, a record
 cells in its table's field order. A page without the block gives null.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from netledger.functions.arrays import with_value
 from netledger.functions.dates import date_part
-from netledger.functions.html import DIV, LINK, Selector, attribute, find, find_all, has, text, texts
+from netledger.functions.html import DIV, LINK, Selector, attribute, find, find_all, find_in_columns, has, text, texts
 from netledger.functions.text import absolute_url, remove_line_feeds
 
 HOST = "registry.example"
@@ -37,19 +35,21 @@ def profile_rows(page: Column) -> Column:
     return find_all(find(page, BLOCKS["view_fields"]), PROFILE_ROW)
 
 
-def list_records(page: Column, block: str, read_columns: Callable[[Column], Column]) -> Column:
-    """Apply ``read_columns`` to the array of columns of each row in a list block."""
-    rows = find_all(find(page, BLOCKS[block]), LIST_ROW)
-    return F.transform(F.transform(rows, lambda row: find_all(row, COLUMN)), read_columns)
+def list_records(page: Column, block: str, *fields: tuple[int, Selector]) -> Column:
+    """For each row of a list block an array with an element per field, given as a column from 0 and a selector."""
+
+    def per_field(element: Column) -> Column:
+        return F.array(*(find_in_columns(element, LIST_ROW, COLUMN, *field) for field in fields))
 
+    def per_row(found: Column) -> Column:
+        return F.transform(found[0], lambda _, row: F.transform(found, lambda elements: elements[row]))
 
-def in_column(columns: Column, index: int, selector: Selector) -> Column:
-    """The first selected element in the column with that index from 0."""
-    return find(F.get(columns, index), selector)
+    return with_value(with_value(find(page, BLOCKS[block]), per_field), per_row)
 
 
-def _link_url(columns: Column) -> Column:
-    return absolute_url(F.lit(HOST), attribute(in_column(columns, 0, LINK), "href"))
+def _texts_and_url(elements: Column) -> Column:
+    """The elements' texts, then the address that the first of them links to."""
+    return F.array_append(texts(elements), absolute_url(F.lit(HOST), attribute(elements[0], "href")))
 
 
 def _labelled_value(rows: Column, label: str, field: Selector) -> Column:
@@ -68,26 +68,11 @@ def count_records(page: Column) -> Column:
 
 def port_records(page: Column) -> Column:
     """Padding stays, since it is part of the stored keys; only line feeds go."""
-
-    def read_port(columns: Column) -> Column:
-        elements = F.array(
-            in_column(columns, 0, LINK),
-            in_column(columns, 1, named_field("ipaddr4")),
-            in_column(columns, 1, named_field("ipaddr6")),
-            in_column(columns, 2, DIV.with_class("speed")),
-        )
-        return F.transform(F.array_append(texts(elements), _link_url(columns)), remove_line_feeds)
-
-    return list_records(page, "list-exchanges", read_port)
+    addresses = (1, named_field("ipaddr4")), (1, named_field("ipaddr6"))
+    rows = list_records(page, "list-exchanges", (0, LINK), *addresses, (2, DIV.with_class("speed")))
+    return F.transform(rows, lambda elements: F.transform(_texts_and_url(elements), remove_line_feeds))
 
 
 def facility_records(page: Column) -> Column:
-    def read_facility(columns: Column) -> Column:
-        elements = F.array(
-            in_column(columns, 0, LINK),
-            in_column(columns, 1, DIV.with_class("country")),
-            in_column(columns, 1, DIV.with_class("city")),
-        )
-        return F.array_append(texts(elements), _link_url(columns))
-
-    return list_records(page, "list-facilities", read_facility)
+    place = (1, DIV.with_class("country")), (1, DIV.with_class("city"))
+    return F.transform(list_records(page, "list-facilities", (0, LINK), *place), _texts_and_url)

@@ -45,8 +45,12 @@ class Warehouse:
             partitioned_writer(read_table(self.spark, data_dir, table.name), DATE).parquet(folder)
 
         path = table_path(self.root, table.name)
-        if exists(self.spark, table_path(data_dir, table.name)) and write_once(self.spark, path, copy):
-            return
+        if not (exists(self.spark, table_path(data_dir, table.name)) and write_once(self.spark, path, copy)):
+            self.require_dated(table)
+
+    def require_dated(self, table: StoredTable) -> None:
+        """Refuse a table that exists in another layout than one folder per date."""
+        path = table_path(self.root, table.name)
         if not all(name.startswith((f"{DATE}=", "_", ".")) for name in list_names(self.spark, path)):
             raise ValueError(f"{path} is not kept by date; load into another folder to get such a copy.")
 
@@ -58,14 +62,16 @@ class Warehouse:
         """Dataset, network, date and key of the datasets' stored rows, repeats included."""
         return union_all(stored_identities(self.read(table, dates), own) for table, own in by_table(datasets).items())
 
-    def append(self, table: StoredTable, rows: DataFrame, order: Sequence[str]) -> None:
-        """Add rows in the table's column order. A ``row_id`` goes on rising by date and ``order``, with gaps."""
-        path = table_path(self.root, table.name)
+    def as_stored(self, table: StoredTable, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """New rows in the table's column order. A ``row_id`` goes on rising by date and ``order``, with gaps."""
         if "row_id" in table.columns:
-            numbered = with_rising_ids(rows, [DATE, *order], "row_id", partial(self._reserve_row_ids, table))
-            append_clustered(numbered.selectExpr(table.columns), path)
-        else:
-            append_by_date(rows.selectExpr(table.columns), path)
+            rows = with_rising_ids(rows, [DATE, *order], "row_id", partial(self._reserve_row_ids, table))
+        return rows.selectExpr(table.columns)
+
+    def append(self, table: StoredTable, rows: DataFrame, order: Sequence[str]) -> None:
+        """Add rows. Numbering them already brings each date's together, which spares a shuffle."""
+        append = append_clustered if "row_id" in table.columns else append_by_date
+        append(self.as_stored(table, rows, order), table_path(self.root, table.name))
 
     def _reserve_row_ids(self, table: StoredTable, count: int) -> int:
         """The id after which ``count`` ids are now reserved.

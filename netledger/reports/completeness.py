@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from netledger.functions.dates import utc_date
 from netledger.functions.fetches import is_complete
 from netledger.functions.text import empty_as_null, strip
-from netledger.operators.combine import union_all
+from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import by_date, count_readings, last_date, snapshot_calendar
-from netledger.plans.datasets import ALL_DATASETS, Dataset, by_table, dataset_of_row
-from netledger.sources.tables import SITES, read_site_pages, read_table
+from netledger.plans.datasets import ALL_DATASETS, Dataset, by_site, by_table, dataset_of_row
+from netledger.plans.records import extract_records, read_identities
+from netledger.sinks.dated_tables import dates_of
+from netledger.sources.tables import SITES, read_table
+from netledger.storage import Scratch, stage
 
 
 def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,40 +90,60 @@ def prefix_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a network's stored prefixes are not as many as its routing page said there are.
 
     The page states its totals apart from its lists, so they serve as a control sum for the load.
+    ``n_stored`` includes the ``n_unnamed`` records whose row had no prefix text. Those never make a
+    surplus, since another fetch of that day may have stored the same rows with their text.
     """
     day = ["asn", "ip_version", "snapshot_date"]
     stated = count_readings(read_table(spark, data_dir, "prefix_counts").where("site = 'routing'"))
     listed = (
         read_table(spark, data_dir, "prefixes")
+        .withColumn("name", empty_as_null(F.lower(strip("prefix"))))
+        .selectExpr(*day, "name", "if(name IS NULL, struct(prefix, description), NULL) AS unnamed")
+        .distinct()
         .groupBy(*day)
-        .agg(F.count_distinct(empty_as_null(F.lower(strip("prefix")))).alias("n_stored"))
+        .agg(F.count("*").alias("n_stored"), F.count("unnamed").alias("n_unnamed"))
     )
     status = "CASE WHEN n_stored = 0 THEN 'missing' WHEN n_stored < reading THEN 'short' ELSE 'surplus' END"
     return (
         stated.join(listed, day, "left")
-        .fillna({"n_stored": 0})
-        .where("n_stored <> reading")
-        .selectExpr(*day, "reading AS n_stated", "n_stored", f"{status} AS status")
+        .fillna(0, ["n_stored", "n_unnamed"])
+        .where("reading NOT BETWEEN n_stored - n_unnamed AND n_stored")
+        .selectExpr(*day, "reading AS n_stated", "n_stored", "n_unnamed", f"{status} AS status")
     )
 
 
-def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site and day, the networks that have a whole page landed but no counts stored: the dates left to run."""
-    day = ["site", "snapshot_date"]
-    landed = (
-        read_site_pages(spark, data_dir)
+def _site_backlog(spark: SparkSession, data_dir: str, datasets: tuple[Dataset, ...], scratch: Scratch) -> DataFrame:
+    """A row for each network and day with a whole page: loaded, or with the ``n_pages`` that wait ``since``."""
+    site, visit = datasets[0].site, ["asn", "snapshot_date"]
+    pages = (
+        read_table(spark, data_dir, f"{site}_pages")
         .where((F.col("http_status") == 200) & is_complete("html"))
-        .groupBy("asn", "site", utc_date("fetched_at").alias("snapshot_date"))
-        .agg(F.count("*").alias("n_pages"), F.min("landed_at").alias("landed_at"))
+        .withColumn("snapshot_date", utc_date("fetched_at"))
     )
-    loaded = read_table(spark, data_dir, "prefix_counts").select("asn", *day).distinct()
-    return (
-        landed.join(loaded.withColumn("loaded", F.lit(True)), ["asn", *day], "left")
-        .groupBy(*day)
-        .agg(
+    stored = read_identities(spark, data_dir, datasets).select(*visit).distinct().withColumn("loaded", F.lit(True))
+    landed = scratch.stage(lookup(pages.select("page_id", "landed_at", *visit), stored, visit, "left"))
+    unloaded = landed.where("loaded IS NULL")
+    to_read = pages.where(F.col("snapshot_date").isin(dates_of(unloaded))).join(unloaded, "page_id", "left_semi")
+    waiting = (
+        unloaded.join(extract_records(scratch.stage(to_read), datasets).where("pos = 0"), "page_id", "left_semi")
+        .groupBy(*visit)
+        .agg(F.count("*").alias("n_pages"), F.min("landed_at").alias("since"))
+    )
+    return union_all([landed.where("loaded").select(*visit).distinct(), waiting]).withColumn("site", F.lit(site))
+
+
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day, the networks that have a whole page landed but nothing stored: the dates left to run.
+
+    A row in any of the site's datasets shows that a network's day was loaded. Only the pages of the
+    other days are parsed, and those that hold no record are left out, since no load would store anything.
+    """
+    with Scratch(spark) as scratch:
+        visits = union_all(_site_backlog(spark, data_dir, own, scratch) for own in by_site(ALL_DATASETS).values())
+        days = visits.groupBy("site", "snapshot_date").agg(
             F.count("*").alias("n_networks"),
-            F.expr("count_if(loaded IS NULL) AS n_waiting"),
-            F.expr("sum(if(loaded, 0, n_pages)) AS n_waiting_pages"),
-            F.expr("min(if(loaded, NULL, landed_at)) AS waiting_since"),
+            F.count("n_pages").alias("n_waiting"),
+            F.expr("coalesce(sum(n_pages), 0) AS n_waiting_pages"),
+            F.min("since").alias("waiting_since"),
         )
-    )
+        return stage(days)

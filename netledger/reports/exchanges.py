@@ -1,17 +1,19 @@
 """Exchanges as the two sites see them, and how they overlap."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netledger.functions.spelling import near_spelling_keys, plain_form
+from netledger.functions.spelling import listed_spelling_keys, plain_form, sought_spelling_keys
 from netledger.functions.text import is_filled, strip
-from netledger.operators.combine import lookup, union_all
+from netledger.operators.combine import lookup, tiled_join, union_all
 from netledger.operators.history import latest_dates, latest_snapshot, per_ip_version
 from netledger.operators.ordering import top_per_group
 from netledger.operators.overlap import common_items, pairs_sharing_two, with_set_sizes
 from netledger.reports.typed_views import listed_addresses
 from netledger.sources.tables import read_table
-from netledger.storage import stage
+from netledger.storage import Scratch, stage
 
 
 def exchange_address_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +54,16 @@ def exchange_name_match(spark: SparkSession, data_dir: str, max_distance: int =
     memberships = stage(listings.distinct())
     names = stage(memberships.select("owner").distinct().withColumn("plain", plain_form("owner.name")))
 
-    def keyed(site: str, side: str) -> DataFrame:
-        return names.where((F.col("owner.site") == site) & is_filled("plain")).select(
-            F.col("owner").alias(side),
-            F.col("plain").alias(f"plain_{side}"),
-            F.explode(near_spelling_keys("plain", max_distance)).alias("key"),
-        )
+    def keyed(site: str, side: str, keys: Callable[[Column, int], Column]) -> DataFrame:
+        own = names.where((F.col("owner.site") == site) & is_filled("plain"))
+        key = F.explode(keys(F.col("plain"), max_distance)).alias("key")
+        return stage(own.select(F.col("owner").alias(side), F.col("plain").alias(f"plain_{side}"), key))
 
     near = (
-        keyed("routing", "a")
-        .join(keyed("registry", "b").hint("merge"), "key")
-        .drop("key")
-        .distinct()
+        tiled_join(keyed("routing", "a", sought_spelling_keys), keyed("registry", "b", listed_spelling_keys), "key")
         .select("a", "b", F.levenshtein("plain_a", "plain_b", max_distance).alias("distance"))
         .where("distance >= 0")
+        .distinct()
     )
     candidates = (
         common_items(with_set_sizes(near, memberships), memberships)
@@ -89,3 +87,35 @@ def exchange_member_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_shared",
         "n_shared / (size_a + size_b - n_shared) AS jaccard",
     )
+
+
+def _most_often_listed(ports: DataFrame) -> str | None:
+    days = ports.groupBy("asn").agg(F.count_distinct("snapshot_date").alias("n_dates"))
+    return next((row.asn for row in days.orderBy(F.desc("n_dates"), "asn").take(1)), None)
+
+
+def exchange_joining_plan(spark: SparkSession, data_dir: str, asn: str = "", steps: int = 10) -> DataFrame:
+    """The exchanges that a network should join next, each reaching the most networks that it cannot meet yet.
+
+    The plan is for ``asn``, by default the network with most days of ports, and ends early once no
+    exchange adds anyone. Each step works only on the memberships of the networks still out of reach.
+    """
+    ports = read_table(spark, data_dir, "public_peering")
+    asn, plan = asn or _most_often_listed(ports), []
+    with Scratch(spark) as scratch:
+        current = latest_snapshot(ports, scratch).where("exchange_name IS NOT NULL")
+        members = scratch.stage(current.select("exchange_name", "asn").distinct())
+        own, others = members.where(members.asn == asn), members.where(members.asn != asn)
+        reached = lookup(others, own.select("exchange_name"), ["exchange_name"]).select("asn").distinct()
+        n_reached = reached.count()
+        while len(plan) < steps:
+            others = scratch.stage(lookup(others, reached, ["asn"], "left_anti"))
+            scratch.keep_only(members, others)
+            if not (best := others.groupBy("exchange_name").count().orderBy(F.desc("count"), "exchange_name").first()):
+                break
+            n_reached += best["count"]
+            plan.append((len(plan) + 1, asn, *best, n_reached))
+            reached = others.where(others.exchange_name == best.exchange_name).select("asn")
+        chosen = spark.createDataFrame(plan, "step int, asn string, exchange_name string, n_new long, n_reached long")
+        sized = chosen.join(members.groupBy("exchange_name").agg(F.count("*").alias("n_members")), "exchange_name")
+        return stage(sized.select("step", "asn", "exchange_name", "n_members", "n_new", "n_reached"))

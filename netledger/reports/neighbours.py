@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netledger.functions.text import is_filled
-from netledger.operators.combine import lookup
+from netledger.graph.edges import current_edges
+from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import latest_snapshot
-from netledger.operators.overlap import similar_sets, top_overlaps
+from netledger.operators.overlap import common_items, similar_sets, top_overlaps, with_set_sizes
 from netledger.sources.tables import read_table
-from netledger.storage import stage
+from netledger.storage import Scratch, stage
+
+# Where two networks can meet -> the stored table that lists those places.
+VENUES = {"exchange": "public_peering", "facility": "private_peering"}
 
 
 def peer_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +85,30 @@ def approx_similar_networks(
     current = latest_snapshot(read_table(spark, data_dir, "peers")).where(is_filled("peer"))
     memberships = stage(current.selectExpr("asn AS owner", "peer AS item").distinct())
     return similar_sets(memberships, min_jaccard, min_peers).withColumnsRenamed({"a": "asn_a", "b": "asn_b"})
+
+
+def peer_link_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every current link, the exchanges and facilities that both its networks list in the registry.
+
+    ``venue`` sums that up, and is 'unknown' if either network lists no place at all. Only the places of
+    the network with fewer are looked up, so a carrier that is everywhere costs no more than others.
+    """
+    with Scratch(spark) as scratch:
+        links = stage(current_edges(spark, data_dir, scratch).where("node < neighbour").toDF("a", "b"))
+        listings = union_all(
+            latest_snapshot(read_table(spark, data_dir, table), scratch)
+            .where("url IS NOT NULL")
+            .selectExpr("asn AS owner", f"struct('{kind}' AS kind, url) AS item")
+            for kind, table in VENUES.items()
+        )
+        places = stage(listings.distinct())
+    known = with_set_sizes(links, places)
+    urls = (f"sort_array(collect_list(item.url) FILTER (WHERE item.kind = '{kind}')) AS {kind}_urls" for kind in VENUES)
+    venue = """CASE WHEN count(size_a) = 0 THEN 'unknown'
+                    WHEN min(item.kind) < max(item.kind) THEN 'both'
+                    ELSE coalesce(min(item.kind) || '_only', 'neither') END AS venue"""
+    return (
+        union_all([links, known, common_items(known, places)])
+        .groupBy(F.col("a").alias("asn_a"), F.col("b").alias("asn_b"))
+        .agg(*map(F.expr, (*urls, venue)))
+    )

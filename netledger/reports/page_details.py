@@ -10,7 +10,7 @@ from netledger.operators.ordering import first_per_key
 from netledger.operators.pages import tidy_pages
 from netledger.plans import routing_layout
 from netledger.plans.datasets import FACILITIES, PORTS
-from netledger.plans.registry_layout import FIELD_ATTRIBUTE, in_column, list_records, named_field, profile_rows
+from netledger.plans.registry_layout import FIELD_ATTRIBUTE, list_records, named_field, profile_rows
 from netledger.sources.tables import read_table
 
 
@@ -33,28 +33,24 @@ def registry_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(fields, ["page_id", "field"], ["pos"], n_rows=F.count("*"))
 
 
-def _extras(columns: Column, local_number: Selector, is_rs_peer: Column) -> Column:
-    return F.struct(
-        attribute(in_column(columns, 0, LINK), "href").alias("href"),
-        text(in_column(columns, 0, local_number)).alias("local_asn"),
-        is_rs_peer.alias("is_rs_peer"),
+def _extras(block: str, *fields: tuple[int, Selector]) -> Column:
+    """Each row's link target, and the texts of its local number and, if given, its route server flag."""
+    return F.transform(
+        list_records(F.col("page"), block, (0, LINK), *fields),
+        lambda elements: F.struct(
+            attribute(elements[0], "href").alias("href"),
+            text(elements[1]).alias("local_asn"),
+            text(F.get(elements, 2)).alias("is_rs_peer"),
+        ),
     )
 
 
-def _port_extras(columns: Column) -> Column:
-    route_server_flag = in_column(columns, 2, DIV.with_attribute("data-edit-type", "bool"))
-    return _extras(columns, DIV.with_class("asn"), text(route_server_flag))
-
-
-def _facility_extras(columns: Column) -> Column:
-    return _extras(columns, DIV.with_only_text(), F.lit(None).cast("string"))
-
-
 def registry_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link target, local network number and route server flag of every port and facility record."""
+    route_server_flag = 2, DIV.with_attribute("data-edit-type", "bool")
     extras = {
-        PORTS.name: list_records(F.col("page"), "list-exchanges", _port_extras),
-        FACILITIES.name: list_records(F.col("page"), "list-facilities", _facility_extras),
+        PORTS.name: _extras("list-exchanges", (0, DIV.with_class("asn")), route_server_flag),
+        FACILITIES.name: _extras("list-facilities", (0, DIV.with_only_text())),
     }
     return (
         tidy_pages(read_table(spark, data_dir, "registry_pages"))

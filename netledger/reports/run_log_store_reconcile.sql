@@ -8,9 +8,13 @@ WITH lines AS (
     SELECT run_id, line_no, asn, try_strptime(part.stamp, '%d/%m/%Y %I:%M:%S %p') AS logged_at, part.message AS message
     FROM lines
     WHERE logged_at IS NOT NULL
-), sections AS (
-    SELECT run_id, line_no, asn, logged_at::DATE AS snapshot_date, message[9:] AS dataset
+), run_dates AS (
+    SELECT run_id, first(logged_at ORDER BY NOT starts_with(message, 'Fetch '), line_no)::DATE AS snapshot_date
     FROM entries
+    GROUP BY run_id
+), sections AS (
+    SELECT run_id, line_no, asn, snapshot_date, message[9:] AS dataset
+    FROM entries JOIN run_dates USING (run_id)
     WHERE starts_with(message, 'Loading ')
 ), logged AS (
     SELECT s.asn, s.snapshot_date, s.dataset, count(DISTINCT (s.run_id, s.line_no)) AS n_loads,

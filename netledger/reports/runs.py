@@ -15,6 +15,7 @@ from netledger.sources.tables import read_table
 from netledger.storage import Scratch, output_path, stage
 
 # The messages by which a run reports its progress.
+FETCH = "Fetch "
 LOADING = "Loading "
 LOADED = "Loaded "
 ROW_INSERTED = "Row [0-9]+ inserted"
@@ -44,27 +45,30 @@ def run_log_parse(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return create_by_date(dated, output_path(spark, output_dir, "log_entries"), "log_date").drop("log_date")
 
 
-def load_sections(lines: DataFrame) -> DataFrame:
-    """One row per stretch of a log that loads one dataset, with its counts, ``started_at`` and ``seconds``."""
-    entries = stage(
-        log_entries(lines.distinct()).select(
-            "run_id",
-            "line_no",
-            "asn",
-            "logged_at",
-            _after(LOADING).alias("dataset"),
-            _after(LOADED).alias("loaded"),
-            matches("message", ROW_INSERTED).alias("inserted"),
-            matches("message", ROW_DUPLICATE).alias("duplicate"),
-        )
+def progress_entries(lines: DataFrame) -> DataFrame:
+    """Each distinct entry with what its message says about the run's progress."""
+    return log_entries(lines.distinct()).select(
+        "run_id",
+        "line_no",
+        "asn",
+        "logged_at",
+        F.col("message").startswith(FETCH).alias("is_fetch"),
+        _after(LOADING).alias("dataset"),
+        _after(LOADED).alias("loaded"),
+        matches("message", ROW_INSERTED).alias("inserted"),
+        matches("message", ROW_DUPLICATE).alias("duplicate"),
     )
-    opening = F.struct("line_no", "asn", "dataset", F.col("logged_at").alias("started_at"))
+
+
+def load_sections(entries: DataFrame) -> DataFrame:
+    """One row per stretch of the staged progress entries that loads one dataset, with its counts and ``seconds``."""
+    opening = F.struct("line_no", "asn", "dataset")
     marked = entries.withColumn("section", F.when(F.col("dataset").isNotNull(), opening))
     return (
         carry_forward(marked, "run_id", "line_no", "section")
         .where("section IS NOT NULL")
         .select("run_id", "section.*", "logged_at", "loaded", "inserted", "duplicate")
-        .groupBy("run_id", "line_no", "asn", "dataset", "started_at")
+        .groupBy("run_id", "line_no", "asn", "dataset")
         .agg(
             F.expr("count_if(inserted OR duplicate) AS n_read"),
             F.count_if("inserted").alias("n_inserted"),
@@ -77,22 +81,27 @@ def load_sections(lines: DataFrame) -> DataFrame:
 
 def run_log_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of each dataset that a past run loaded: rows inserted and duplicate, time taken and speed."""
-    sections = load_sections(read_table(spark, data_dir, "run_logs"))
-    return sections.drop("started_at").withColumn("rows_per_second", F.try_divide("n_read", "seconds"))
+    sections = load_sections(stage(progress_entries(read_table(spark, data_dir, "run_logs"))))
+    return sections.withColumn("rows_per_second", F.try_divide("n_read", "seconds"))
 
 
 def run_log_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the logs report as inserted, per network, day and dataset, beside the rows that are stored.
 
-    Fewer stored rows mean that inserts were lost. More mean a second writer, or lost log lines.
+    Fewer stored rows mean that inserts were lost. More mean a second writer, or lost log lines. A run
+    stores all its rows under the day of its fetch, even past midnight; if it logged no fetch, the day
+    of its first entry is taken.
     """
     load = ["asn", "snapshot_date", "dataset"]
-    sections = load_sections(read_table(spark, data_dir, "run_logs"))
-    logged = stage(
-        sections.withColumn("snapshot_date", utc_date("started_at"))
-        .groupBy(*load)
-        .agg(F.count("*").alias("n_loads"), F.sum("n_inserted").alias("n_logged"))
-    )
+    with Scratch(spark) as scratch:
+        entries = scratch.stage(progress_entries(read_table(spark, data_dir, "run_logs")))
+        fetched_at = F.expr("min_by(logged_at, struct(NOT is_fetch, line_no))")
+        run_dates = entries.groupBy("run_id").agg(utc_date(fetched_at).alias("snapshot_date"))
+        logged = stage(
+            lookup(load_sections(entries), run_dates, ["run_id"])
+            .groupBy(*load)
+            .agg(F.count("*").alias("n_loads"), F.sum("n_inserted").alias("n_logged"))
+        )
     stored = read_identities(spark, data_dir, ALL_DATASETS).where(F.col("snapshot_date").isin(dates_of(logged)))
     status = "CASE WHEN n_stored < n_logged THEN 'lost' WHEN n_stored > n_logged THEN 'unlogged' ELSE 'equal' END"
     return (

@@ -1,15 +1,18 @@
 """Parquet tables kept in one folder per date."""
 
 import datetime
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from netledger.storage import add_files, join_path, list_names
+from netledger.storage import add_files, join_path, list_names, remove_own, touch, write_once
 
 DATE = "snapshot_date"
 
+_REWRITE, _FINISHED = "_rewrite-", "finished"
+
 # Some dates of a table, or None for all of them.
 Dates = Iterable[datetime.date] | None
 
@@ -29,13 +32,36 @@ def append_clustered(rows: DataFrame, path: str, date_column: str = DATE) -> Non
     add_files(rows.sparkSession, path, rows.write.partitionBy(date_column).parquet)
 
 
+def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+
+
 def replacing_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the folders for which it has rows and leaves all others."""
-    return partitioned_writer(rows, *columns).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    return _replacing(partitioned_writer(rows, *columns))
 
 
-def replace_dates(rows: DataFrame, path: str, date_column: str = DATE) -> None:
-    replacing_writer(rows, date_column).parquet(path)
+def rewrite_dates(rows: DataFrame, path: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Replace the dates for which there are rows, which may come from the table itself.
+
+    Replacing a folder is not atomic, so the rows are first saved whole in a hidden copy from which
+    :func:`finish_rewrites` can go on after a crash. ``arrange`` deals the rows out to the writing tasks.
+    """
+    spark, copy = rows.sparkSession, join_path(path, f"{_REWRITE}{uuid.uuid4().hex}")
+    write_once(spark, copy, lambda draft: rows.write.parquet(join_path(draft, "rows")))
+    saved = spark.read.schema(rows.schema).parquet(join_path(copy, "rows"))
+    _replacing(arrange(saved).write.partitionBy(DATE) if arrange else partitioned_writer(saved, DATE)).parquet(path)
+    touch(spark, join_path(copy, _FINISHED))
+    remove_own(spark, join_path(copy, "rows"))
+    remove_own(spark, copy)
+
+
+def finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Complete a :func:`rewrite_dates` that died. Its copy is marked as finished and can then be deleted by hand."""
+    for copy in (join_path(path, name) for name in list_names(spark, path) if name.startswith(_REWRITE)):
+        if list_names(spark, copy) == ["rows"]:
+            replacing_writer(spark.read.parquet(join_path(copy, "rows")), DATE).parquet(path)
+            touch(spark, join_path(copy, _FINISHED))
 
 
 def create_by_date(rows: DataFrame, path: str, date_column: str = DATE) -> DataFrame:

@@ -1,14 +1,22 @@
-"""Parquet tables that numbered batches write to, safely even if a batch is run again."""
+"""Parquet tables that numbered batches write to, safely even if a batch is run again.
 
-from collections.abc import Callable
+State is kept in two slots that are overwritten in turn. A marker file, written last, tells which
+batch a slot holds. So the latest version stays whole while the next is written, and however many
+runs come and go there are never more than two.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netledger.operators.combine import union_all
-from netledger.sinks.dated_tables import DATE, Dates, dates_of, read_dated, replace_dates
-from netledger.storage import join_path, list_names, remove_own, write_once
+from netledger.sinks.dated_tables import DATE, replacing_writer
+from netledger.sources.tables import column_names
+from netledger.storage import join_path, list_names, matching_paths, touch, write_once
 
 _BATCH_FOLDER = "batch-"
+_MARKER = "_batch-"
 
 
 class BatchLog:
@@ -35,52 +43,72 @@ class BatchLog:
         return write_once(self.spark, self.folder(batch_id), lambda folder: compute().write.parquet(folder))
 
 
-class VersionedTable:
-    """A table of current state that each batch writes anew, so readers never see half a merge.
+class _Slots:
+    """The two slots of a folder, as they are now."""
 
-    Versions that this object wrote are removed once it has written two newer ones.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        markers = (path.split("/")[-2:] for path in matching_paths(spark, folder, f"slot=*/{_MARKER}*"))
+        versions = [(int(marker.removeprefix(_MARKER)), int(slot.removeprefix("slot="))) for slot, marker in markers]
+        self.batch_id, slot = max(versions, default=(-1, 1))
+        self.current = [join_path(folder, f"slot={slot}")] if versions else []
+        self.spare_slot = 1 - slot
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._versions = BatchLog(spark, path, schema)
-        self._own_ids: list[int] = []
+    @property
+    def spare(self) -> str:
+        return join_path(self._folder, f"slot={self.spare_slot}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest version, or the latest before that batch; empty if there is none."""
-        earlier = [batch_id for batch_id in self._versions.batch_ids() if before is None or batch_id < before]
-        return self._versions.read(*earlier[-1:])
+    def mark_spare(self, batch_id: int) -> None:
+        touch(self._spark, join_path(self.spare, f"{_MARKER}{batch_id}"))
 
-    def next_batch_id(self) -> int:
-        return max(self._versions.batch_ids(), default=-1) + 1
 
-    def write(self, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The batch's version, which is computed and stored unless an earlier attempt stored it."""
-        if self._versions.write(batch_id, compute):
-            self._own_ids.append(batch_id)
-            if len(self._own_ids) > 2:
-                remove_own(self._versions.spark, self._versions.folder(self._own_ids.pop(0)))
-        return self._versions.read(batch_id)
+class VersionedTable:
+    """A table of current state that is written anew as a whole, so readers never see half a merge."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def read(self) -> DataFrame:
+        """The latest version; empty if there is none."""
+        return self.spark.read.schema(self.schema).parquet(*_Slots(self.spark, self.path).current)
+
+    def write(self, rows: DataFrame) -> None:
+        """Store the next version, which may be computed from the latest."""
+        slots = _Slots(self.spark, self.path)
+        rows.write.parquet(slots.spare, "overwrite")
+        slots.mark_spare(slots.batch_id + 1)
 
 
 class UpsertTable:
-    """A table kept by date, of which a batch rewrites only the dates that it touches.
+    """A table kept in parts, by date or another column of few values; a batch writes only those that it touches.
 
-    The merged dates are stored under the batch's number before they replace the old ones. A batch
-    that is run again publishes that same result, so it neither counts twice nor misses a date that
-    the first attempt had half replaced.
+    Each part knows the last batch that it holds. A batch that is run again skips the parts that the
+    first attempt finished, so it neither counts twice nor misses one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str = DATE):
-        self.spark, self.path, self.schema, self.date_column = spark, path, schema, date_column
-        self._merges = VersionedTable(spark, f"{path}_merges", schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, part_column: str = DATE):
+        self.spark, self.path, self.schema, self.part_column = spark, path, schema, part_column
 
-    def read(self, dates: Dates = None) -> DataFrame:
-        return read_dated(self.spark, self.path, self.schema, dates, self.date_column)
+    def _read(self, parts: Iterable[_Slots]) -> DataFrame:
+        folders = [folder for slots in parts for folder in slots.current]
+        reader = self.spark.read.schema(self.schema)
+        rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        return rows.select(column_names(self.schema))
 
-    def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the dates in ``changes`` by ``merge`` of their stored rows and the changes together."""
-
-        def merged() -> DataFrame:
-            return merge(union_all([self.read(dates_of(changes, self.date_column)), changes]))
+    def read(self) -> DataFrame:
+        names = (name for name in list_names(self.spark, self.path) if name.startswith(f"{self.part_column}="))
+        return self._read(_Slots(self.spark, join_path(self.path, name)) for name in names)
 
-        replace_dates(self._merges.write(batch_id, merged), self.path, self.date_column)
+    def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the parts in ``changes`` by ``merge`` of their stored rows and the changes. It must empty no part."""
+        part = F.col(self.part_column)
+        touched = {
+            value: _Slots(self.spark, join_path(self.path, f"{self.part_column}={value}"))
+            for (value,) in changes.select(part).distinct().collect()
+        }
+        if due := {value: slots for value, slots in touched.items() if slots.batch_id < batch_id}:
+            merged = merge(union_all([self._read(due.values()), changes.where(part.isin(*due))]))
+            slot = part.isin([value for value, slots in due.items() if slots.spare_slot]).cast("int")
+            replacing_writer(merged.withColumn("slot", slot), self.part_column, "slot").parquet(self.path)
+            for slots in due.values():
+                slots.mark_spare(batch_id)

@@ -5,7 +5,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 
-from netledger.storage import qualified
+from netledger.storage import arrow_uri
 
 
 def write_text_files(rows: DataFrame, root: str, subfolder: Column, name: Column, content: Column) -> None:
@@ -14,7 +14,7 @@ def write_text_files(rows: DataFrame, root: str, subfolder: Column, name: Column
     A file is written under a hidden name and then moved into place, so a task that is retried or
     run twice leaves the same whole files. Names are percent-encoded and so stay in their folder.
     """
-    root_uri = qualified(rows.sparkSession, root).replace("s3a://", "s3://", 1)
+    root_uri = arrow_uri(rows.sparkSession, root)
 
     def write_batches(batches):
         from pyarrow.fs import FileSystem

@@ -9,29 +9,33 @@ from netledger.functions.dates import parse_file_date, parse_iso_date
 from netledger.operators.ordering import number_rows
 from netledger.operators.pages import use_all_cores
 from netledger.plans.datasets import REGISTRY_DATASETS, per_dataset
-from netledger.sources.tables import read_table, read_whole_files, table_path
-from netledger.storage import Scratch, output_path, stage
+from netledger.sources.tables import read_table, table_path
+from netledger.sources.whole_files import list_files, with_file_text
+from netledger.storage import Scratch, make_folder, output_path, stage
 
 DATE_HEADER = "Date"
 
 
-def import_csv_files(spark: SparkSession, files_dir: str, output_dir: str) -> DataFrame:
-    """Make the archive table in ``output_dir`` from a folder of snapshots named ``<asn>_<anything>.csv``.
+def import_csv_files(spark: SparkSession, files_dir: str, output_dir: str, name_ending: str = "") -> DataFrame:
+    """Add the files in and below a folder to the archive table in ``output_dir``, and return the archive.
 
-    Ids rise with the time of writing, so a backfill keeps each day's first write. Returns the archive's index.
+    Every file is taken whole, even an empty one, unless a ``name_ending`` is given that it lacks. Its
+    network is its name up to the first '_'. A file that the archive has under the same name and time is
+    not read again. Ids rise with the time of writing, so a backfill keeps each day's first write.
     """
-    name = F.substring_index("path", "/", -1)
-    files = read_whole_files(spark, files_dir, "*.csv")
+    path = table_path(output_dir, "snapshot_files")
+    make_folder(spark, path)
+    archive = read_table(spark, output_dir, "snapshot_files")
+    last_id = archive.agg(F.max("file_id")).first()[0] or 0
     with Scratch(spark) as scratch:
-        ids = number_rows(files.drop("text"), [], ["modified_at", "path"], "file_id", scratch).drop("modified_at")
-        files.join(ids, "path").select(
-            "file_id",
-            F.substring_index(name, "_", 1).alias("asn"),
-            name.alias("file_name"),
-            F.col("modified_at").alias("written_at"),
-            F.col("text").alias("csv_text"),
-        ).write.parquet(table_path(output_dir, "snapshot_files"))
-    return read_table(spark, output_dir, "snapshot_files").drop("csv_text")
+        files = list_files(spark, files_dir, scratch).toDF("path", "file_name", "written_at")
+        unseen = files.where(files.file_name.endswith(name_ending)).join(archive, files.columns[1:], "left_anti")
+        numbered = number_rows(unseen, [], ["written_at", "path"], "number", scratch)
+        rows = with_file_text(numbered, files_dir).selectExpr(
+            f"{last_id} + number AS file_id", "substring_index(file_name, '_', 1) AS asn", "*", "text AS csv_text"
+        )
+        rows.select(archive.columns).write.mode("append").parquet(path)
+    return read_table(spark, output_dir, "snapshot_files")
 
 
 def parse_archive(files: DataFrame) -> DataFrame:
@@ -83,9 +87,12 @@ def parse_archive(files: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(parsed: DataFrame, path: str) -> None:
-    """Append the unknown files and bad records of a parsed archive to a quarantine, with the reason."""
-    rejects = parsed.where("verdict NOT IN ('ok', 'header_only')").withColumnRenamed("verdict", "reason")
-    rejects.select("file_id", "asn", "pos", "dataset", "reason", "record").write.mode("append").parquet(path)
+    """Add the unknown files and bad records of a parsed archive to a quarantine, with the reason, unless it has them."""
+    spark = parsed.sparkSession
+    rejects = parsed.where("verdict NOT IN ('ok', 'header_only')")
+    rejects = rejects.selectExpr("file_id", "asn", "pos", "dataset", "verdict AS reason", "record")
+    make_folder(spark, path)
+    rejects.subtract(spark.read.schema(rejects.schema).parquet(path)).write.mode("append").parquet(path)
 
 
 def csv_snapshot_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

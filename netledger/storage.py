@@ -8,10 +8,15 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RENAMES_AT_ONCE = 16
 
 _choosing_folder = threading.Lock()
 
@@ -53,6 +58,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as Arrow's file systems take it, for tasks that open files themselves."""
+    return qualified(spark, path).replace("s3a://", "s3://", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -66,6 +76,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below the folder that match a glob pattern, hidden ones included."""
+    file_system, location = _locate(spark, join_path(folder, pattern))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -108,7 +124,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, new_folder(rows.sparkSession, "staged"))
 
 
-def _new_draft(folder: str) -> str:
+def new_draft(folder: str) -> str:
     """A path in the folder that readers skip and no other writer uses."""
     return join_path(folder, f"_draft-{uuid.uuid4().hex}")
 
@@ -121,27 +137,46 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     """
     if exists(spark, path):
         return False
-    draft = _new_draft(posixpath.dirname(path))
+    draft = new_draft(posixpath.dirname(path))
     write(draft)
     publish_folder(spark, draft, path)
     return True
 
 
+def _publish_subfolder(spark: SparkSession, draft: str, path: str, name: str) -> list[tuple[str, str]]:
+    """Publish the draft's subfolder whole if ``path`` has none of that name, or else give the moves of its files."""
+    file_system, target = _locate(spark, join_path(path, name))
+    source = join_path(draft, name)
+    if not file_system.exists(target):
+        # If another writer makes the target first, the folder lands inside it. Its name keeps it hidden there.
+        hidden = new_draft(draft)
+        _rename(file_system, _locate(spark, source)[1], _locate(spark, hidden)[1])
+        _rename(file_system, _locate(spark, hidden)[1], target)
+        landed_inside = target.suffix(f"/{posixpath.basename(hidden)}")
+        if not file_system.exists(landed_inside):
+            return []
+        _rename(file_system, landed_inside, _locate(spark, source)[1])
+    return [(join_path(source, file), join_path(path, name, file)) for file in list_names(spark, source)]
+
+
+def _move_file(spark: SparkSession, move: tuple[str, str]) -> None:
+    _rename(*_locate(spark, move[0]), _locate(spark, move[1])[1])
+
+
 def add_files(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a draft with subfolders of files, then move those into the same subfolders of ``path``.
 
+    A new subfolder appears by one rename, however many files it has. Files for the others move side by side.
+
     Spark's own appends share one working folder per table. There, a job that finishes discards the
     files of another that still runs, and publishes those of one that was killed.
     """
-    draft = _new_draft(path)
+    draft = new_draft(path)
     write(draft)
-    file_system, table = _locate(spark, path)
-    for subfolder in file_system.listStatus(_locate(spark, draft)[1]):
-        if subfolder.isDirectory():
-            target = table.suffix(f"/{subfolder.getPath().getName()}")
-            file_system.mkdirs(target)
-            for file in (status.getPath() for status in file_system.listStatus(subfolder.getPath())):
-                _rename(file_system, file, target.suffix(f"/{file.getName()}"))
+    subfolders = [name for name in list_names(spark, draft) if not name.startswith("_")]
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        moves = chain.from_iterable(pool.map(partial(_publish_subfolder, spark, draft, path), subfolders))
+        list(pool.map(partial(_move_file, spark), moves))
     remove_own(spark, draft)
 
 
@@ -163,6 +198,11 @@ class Scratch:
         self._tables[folder] = write_and_read(rows, folder)
         return self._tables[folder]
 
+    def stage_and_count(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Stage the rows, and count those that meet the condition while they are written."""
+        counted = Observation()
+        return self.stage(rows.observe(counted, F.expr(f"count_if({condition}) AS n"))), counted.get.get("n", 0)
+
     def keep_only(self, *needed: DataFrame) -> None:
         """Remove all other tables staged here, as a loop does with its earlier steps."""
         for folder, table in list(self._tables.items()):

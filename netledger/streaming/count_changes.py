@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from netledger.operators.history import by_date, count_readings
-from netledger.sinks.merged_tables import BatchLog, VersionedTable
-from netledger.storage import join_path, new_folder
+from netledger.sinks.merged_tables import BatchLog, UpsertTable
+from netledger.storage import Scratch, join_path, new_folder
 from netledger.streaming.landing import replay, stream_table, with_progress
 
 SERIES = ("asn", "site", "ip_version")
+# The last readings are kept in this many parts by network. A stream's saved state depends on the number.
+STATE_BUCKETS = 16
 _DATED_SERIES = "asn string, site string, ip_version int, snapshot_date date"
 
 
@@ -29,7 +31,7 @@ def _changes(readings: DataFrame) -> DataFrame:
 
 
 def _last_readings(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*SERIES).agg(
+    return readings.groupBy(*SERIES, "bucket").agg(
         F.max("snapshot_date").alias("snapshot_date"), F.max_by("reading", "snapshot_date").alias("reading")
     )
 
@@ -38,15 +40,21 @@ def follow_count_changes(spark: SparkSession, landing_dir: str, output_dir: str)
     """Append an event for each reading that differs from its series' last one. Dates must land whole and in order.
 
     The last readings live in a table rather than in per-key state, because a stream cannot aggregate
-    ahead of such state: all rows of a much-repeated series would travel to one task.
+    ahead of such state: all rows of a much-repeated series would travel to one task. A batch is reduced
+    to its readings once, and reads and writes only the parts of that table that hold its networks.
     """
     events = event_table(spark, output_dir)
-    memory = VersionedTable(spark, join_path(output_dir, "last_readings"), f"{_DATED_SERIES}, reading int")
+    state = f"{_DATED_SERIES}, reading int, bucket int"
+    memory = UpsertTable(spark, join_path(output_dir, "last_readings"), state, "bucket")
 
     def compare_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = memory.read(before=batch_id).unionByName(count_readings(batch))
-        events.write(batch_id, lambda: _changes(readings))
-        memory.write(batch_id, lambda: _last_readings(readings))
+        def log_and_remember(readings: DataFrame) -> DataFrame:
+            events.write(batch_id, lambda: _changes(readings))
+            return _last_readings(readings)
+
+        with Scratch(spark) as scratch:
+            new_readings = count_readings(batch).withColumn("bucket", F.pmod(F.hash("asn"), STATE_BUCKETS))
+            memory.upsert(batch_id, scratch.stage(new_readings), log_and_remember)
 
     counts = stream_table(spark, landing_dir, "prefix_counts")
     return with_progress(counts.writeStream.foreachBatch(compare_batch), output_dir, "count_changes")

@@ -12,6 +12,12 @@ def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder in TEST_DATA_DIR that jobs are checked on")
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, on which no result may depend."""
@@ -29,7 +35,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     """The sample tables with tied and odd rows added to each."""
-    sample = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+    sample = _sample_folder(request.config.getoption("--sample"))
     with_ties = write_tables(tmp_path_factory.mktemp("tables"), on_top_of=sample, **tied_rows())
     return write_tables(tmp_path_factory.mktemp("tables"), on_top_of=with_ties, **odd_rows())
 
@@ -37,4 +43,4 @@ def data_dir(request, tmp_path_factory):
 @pytest.fixture(scope="session")
 def large_data_dir():
     """Tables with enough networks to judge a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")

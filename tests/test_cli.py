@@ -50,7 +50,8 @@ def test_saved_pages_are_imported_loaded_and_published_from_scratch(spark, tmp_p
     run_date = f"--run-date={day(1)}"
     cli.main(["single_day_run", f"--data-dir={data}", f"--output-dir={warehouse}", run_date])
     cli.main(["publish_history", f"--data-dir={warehouse}", f"--database={settings}", f"--result={result}", run_date])
-    assert_rows(spark.read.parquet(str(result)), [(table.name, day(1), 2) for table in STORED_TABLES])
+    published = spark.read.parquet(str(result)).groupBy("table_name", "snapshot_date").count()
+    assert_rows(published, [(table.name, day(1), 2) for table in STORED_TABLES])
 
 
 def test_stream_catches_up_and_stops(spark, tmp_path):

@@ -3,8 +3,11 @@
 import csv
 import datetime
 import io
+import os
 from collections import defaultdict
 
+import pytest
+
 from netledger.maintenance import csv_files
 from netledger.plans.datasets import PUBLIC_PEERING
 from netledger.plans.warehouse import Warehouse
@@ -79,6 +82,8 @@ def test_backfill_inserts_absent_rows_once(spark, data_dir, tmp_path):
     assert_rows(csv_files.csv_backfill_load(spark, data_dir, str(tmp_path)), [])
     row_ids = rows_of(Warehouse(spark, str(tmp_path)).read(PUBLIC_PEERING).select("row_id"))
     assert len(set(row_ids)) == len(row_ids) == len(read_rows(data_dir, "public_peering")) + len(expected)
+    rejects = rows_of(spark.read.parquet(str(tmp_path / "csv_quarantine")))
+    assert len(rejects) == len(set(rejects)) > 0
 
 
 def test_reconcile(spark, data_dir):
@@ -108,7 +113,7 @@ def test_export(spark, data_dir, tmp_path):
                 name = f"{row['asn']}_{dataset}_{date:%d_%b_%Y}.csv"
                 expected[name] = row["asn"], dataset, date, row["page_id"], name, len(records), text.getvalue()
     assert_rows(csv_files.csv_snapshot_export(spark, data_dir, str(tmp_path)), expected.values())
-    written = {path.name: path.read_bytes() for path in tmp_path.glob("csv_export/*/*/*.csv")}
+    written = {path.name: path.read_bytes() for path in tmp_path.glob("csv_export/*/*/files/*.csv")}
     assert written == {name: row[-1].encode() for name, row in expected.items()}
 
 
@@ -117,7 +122,7 @@ def test_exported_files_give_the_keys_of_their_pages_when_imported(spark, tmp_pa
     data_dir, archive = write_tables(tmp_path / "data", registry_pages=pages), str(tmp_path / "archive")
     exported = csv_files.csv_snapshot_export(spark, data_dir, str(tmp_path))
 
-    index = csv_archive.import_csv_files(spark, str(tmp_path / "csv_export"), archive)
+    index = csv_archive.import_csv_files(spark, str(tmp_path / "csv_export"), archive, name_ending=".csv")
 
     assert_rows(index.select("asn", "file_name"), rows_of(exported.select("asn", "file_name")))
     ports = csv_files.archived_ports(csv_archive.parse_archive(read_table(spark, archive, "snapshot_files")))
@@ -133,7 +138,38 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path):
     csv_files.csv_snapshot_export(spark, again, str(output), run_date=day(2))
     names = {day(1): "AS1_{}_01_Dec_2025.csv", day(2): "..%2FAS2_{}_02_Dec_2025.csv"}
     assert set(output.rglob("*.csv")) == {
-        output / f"csv_export/dataset={dataset}/snapshot_date={date}" / name.format(dataset)
+        output / f"csv_export/dataset={dataset}/snapshot_date={date}/files" / name.format(dataset)
         for dataset in ("public_peering", "private_peering")
         for date, name in names.items()
     }
+
+
+def test_a_failed_export_keeps_the_old_files(spark, tmp_path, monkeypatch):
+    def die(*_):
+        raise OSError("failure made up for the test")
+
+    data_dir = write_tables(tmp_path / "data", registry_pages=[landed(1, registry_page(ports=port()))])
+    csv_files.csv_snapshot_export(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(csv_files, "write_text_files", die)
+    with pytest.raises(OSError):
+        csv_files.csv_snapshot_export(spark, data_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("csv_export/dataset=*/**/*.csv"))) == 2
+
+
+def test_import_takes_every_file_whole_and_only_once(spark, tmp_path):
+    folder, archive = tmp_path / "saved files", str(tmp_path / "archive")
+
+    def save(name, text, written_at):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, (written_at.timestamp(),) * 2)
+        return (folder / name).name.partition("_")[0], (folder / name).name, written_at, text
+
+    texts = {"AS1_a.csv": f"{BOM}a\r\n\n b ", "old/AS1_b.CSV": "", "_x.gz": "x", ".hidden": "x", "Copy of 50% a:é*": "\0"}
+    expected = [save(name, text, at(1)) for name, text in texts.items()]
+    assert_rows(csv_archive.import_csv_files(spark, str(folder), archive).drop("file_id"), expected)
+
+    expected.append(save("AS1_a.csv", "written again", at(2)))
+    again = csv_archive.import_csv_files(spark, str(folder), archive)
+    assert_rows(again.drop("file_id"), expected)
+    assert_rows(again.select("file_id"), zip(range(1, 7)))

@@ -102,3 +102,36 @@ def test_communities_are_found_under_a_carrier_that_peers_with_all(spark, tmp_pa
     links = [pair for region in regions for pair in combinations([*region, "carrier"], 2)]
     result = communities.peer_communities(spark, graph_tables(tmp_path, links)).where("asn <> 'carrier'")
     assert_rows(result.select("asn", "community"), [(node, region[0]) for region in regions for node in region])
+
+
+def test_large_cliques_come_out_whole(spark, tmp_path):
+    cliques = [[f"{name}{number:03d}" for number in range(300)] for name in "ABCD"]
+    data_dir = graph_tables(tmp_path, [pair for clique in cliques for pair in combinations(clique, 2)])
+    result = communities.peer_communities(spark, data_dir).select("community", "community_size").distinct()
+    assert_rows(result, [(clique[0], 300) for clique in cliques])
+
+
+CORE, CHAIN = [f"core{number:02d}" for number in range(40)], [f"chain{number}" for number in range(9)]
+CHAIN_BESIDE_CORE = [*combinations(CORE, 2), *pairwise([CORE[0], *CHAIN])]
+
+
+def test_peeling_a_chain_does_not_recompute_the_core(spark, tmp_path, monkeypatch):
+    recomputed, step = [], cores._step
+    monkeypatch.setattr(cores, "_step", lambda edges, bounds, n: recomputed.append(n) or step(edges, bounds, n))
+    result = cores.peer_core_numbers(spark, graph_tables(tmp_path, CHAIN_BESIDE_CORE)).drop("degree")
+    assert_rows(result, [(node, 39) for node in CORE] + [(node, 1) for node in CHAIN])
+    assert recomputed == [49] + [1] * 7
+
+
+def test_following_a_chain_does_not_rescan_the_core(spark, tmp_path, monkeypatch):
+    scanned, lookup = [], hops.lookup
+
+    def counting_lookup(rows, facts, on, how):
+        if how == "left_semi":
+            scanned.append(rows.count())
+        return lookup(rows, facts, on, how)
+
+    monkeypatch.setattr(hops, "lookup", counting_lookup)
+    result = hops.peer_hops_from_hub(spark, graph_tables(tmp_path, CHAIN_BESIDE_CORE)).where("asn LIKE 'chain%'")
+    assert_rows(result.drop("via"), [(node, number) for number, node in enumerate(CHAIN, 1)])
+    assert max(scanned[3:]) < 2 * len(CHAIN)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netledger.maintenance import current_ports, keys
-from netledger.maintenance.publish import embedded_database, publish
+from netledger.maintenance.publish import embedded_database, publish, publish_history
 from netledger.operators.ordering import range_batches
 from netledger.plans.datasets import PEERS, PRIVATE_PEERING
 from netledger.sinks.database import KeyedTable
@@ -80,3 +80,24 @@ def test_published_ip_versions_stay_apart(spark, tmp_path):
     peers = read_table(spark, write_tables(tmp_path, peers=rows), "peers")
     expected = [("AS1", version, day(1), "None", "", "AS2", "key") for version in (4, 6)]
     assert_rows(publish(peers, PEERS, embedded_database(spark)), expected)
+
+
+def test_whole_history_is_published_once_with_an_audit(spark, tmp_path):
+    text = " 'é\n" * 20_000
+    data_dir = write_tables(
+        tmp_path,
+        prefix_counts=[("AS1", site, day(1), "1", None, "", "k") for site in ("registry", "routing")],
+        prefixes=[("AS1", 4, day(1), "a", "x", "k"), ("AS1", 4, day(1), None, text, "k"), ("AS1", 6, day(2), "b", "", "k ")],
+        public_peering=[(2, "AS1", day(1), "A", "", "", "", "", "k"), (1, "AS1", day(1), "B", "", "", "1G", None, "k")],
+    )
+    expected = [
+        *(("prefix_counts", site, "AS1", day(1), "k", ["1", "None", ""]) for site in ("registry", "routing")),
+        ("prefixes", "4", "AS1", day(1), "k", ["None", text]),
+        ("prefixes", "6", "AS1", day(2), "k ", ["b", ""]),
+        ("public_peering", "", "AS1", day(1), "k", ["B", "", "", "1G", "None"]),
+    ]
+    database = embedded_database(spark)
+    assert_rows(publish_history(spark, data_dir, str(tmp_path), database), expected)
+    assert_rows(publish_history(spark, data_dir, str(tmp_path), database, day(2)), expected[3:4])
+    audit = spark.read.parquet(str(tmp_path / "publish_audit")).where("table_name = 'prefixes'")
+    assert_rows(audit.select("delivery", "n_inserted", "n_duplicate"), [(1, 1, 1), (2, 1, 2), (1, 0, 1)])

@@ -103,21 +103,39 @@ def test_forecast_does_not_see_the_week_that_it_predicts(spark, tmp_path):
     assert predicted == sorted(predicted) and predicted[0] > 169
 
 
-def test_link_prediction_foresees_new_links_and_suggests_no_old_one(spark, large_data_dir, tmp_path):
+def test_forecast_learns_from_every_week_of_the_history(spark):
+    readings = spark.range(-69, 8).selectExpr("'AS1' AS asn", "id AS snapshot_date", "id AS day", "100 + id AS reading")
+    cases = forecast.forecast_cases(readings).select("snapshot_date", "origin", "last_known")
+    assert_rows(cases, [(origin + ahead, origin, 100 + origin) for origin in range(-63, 1, 7) for ahead in range(1, 8)])
+
+
+def test_link_prediction_beats_ranking_by_degree_and_suggests_no_old_link(spark, large_data_dir, tmp_path):
     rows = new_links.peer_link_prediction(spark, large_data_dir, str(tmp_path)).collect()
-    linked = {frozenset((row["asn"], row["peer"])) for row in read_rows(large_data_dir, "peers")}
-    assert all(row.asn != row.candidate and frozenset((row.asn, row.candidate)) not in linked for row in rows)
+    peers, known, now = read_rows(large_data_dir, "peers"), defaultdict(set), defaultdict(set)
+    end = max(row["snapshot_date"] for row in peers)
+    for row in peers:
+        for one, other in permutations({row["asn"], row["peer"] or row["asn"]}, 2):
+            now[one].add(other)
+            if (end - row["snapshot_date"]).days >= new_links.TEST:
+                known[one].add(other)
+    by_degree = sorted(known, key=lambda asn: (-len(known[asn]), asn))
+    foreseen = [
+        other in [asn for asn in by_degree if asn != one and asn not in known[one]][:10]
+        for one in (row["asn"] for row in read_rows(large_data_dir, "networks"))
+        for other in now[one] - known[one]
+    ]
+
+    assert all(row.asn != row.candidate and row.candidate not in now[row.asn] for row in rows)
     assert set(Counter(row.asn for row in rows).values()) == {10}
-    # Ten blind guesses among some two thousand networks would foresee one link in two hundred.
-    assert saved_evaluation(spark, tmp_path / "link_prediction").recall > 0.15
+    saved = saved_evaluation(spark, tmp_path / "link_prediction")
+    assert saved.degree_only_recall == pytest.approx(np.mean(foreseen))
+    assert saved.recall > np.mean(foreseen) > 0.15
 
 
-def test_link_prediction_equals_scoring_every_meeting(spark, data_dir, tmp_path):
-    result = new_links.peer_link_prediction(spark, data_dir, str(tmp_path), places=3)
-    model = LogisticRegressionModel.load(str(tmp_path / "link_prediction/model"))
+def test_link_prediction_equals_scoring_every_pair_with_one_model(spark, data_dir, tmp_path):
     watched = {row["asn"]: row["country_code"] for row in read_rows(data_dir, "networks")}
     links = {frozenset((row["asn"], row["peer"])) for row in read_rows(data_dir, "peers") if row["peer"]}
-    groups = defaultdict(set, {asn: {("country", code)} if code else set() for asn, code in watched.items()})
+    groups = defaultdict(set, {asn: {("countries", code)} if code else set() for asn, code in watched.items()})
     for one, other in chain.from_iterable(permutations(link, 2) for link in links):
         groups[one].add(("neighbours", other))
     degree = {asn: sum(kind == "neighbours" for kind, _ in own) for asn, own in groups.items()}
@@ -126,21 +144,21 @@ def test_link_prediction_equals_scoring_every_meeting(spark, data_dir, tmp_path)
         for row in read_rows(data_dir, table):
             if row["asn"] in degree and row[column] is not None:
                 groups[row["asn"]].add((kind, row[column]))
-    sizes = Counter(chain(*groups.values(), [("everyone", "")] * len(groups)))
-
-    def chance(a, b, group):
-        kinds = [group[0] == kind for kind in (*new_links.LISTED_KINDS, "country")]
-        features = np.array([*kinds, math.log(sizes[group]), math.log1p(degree[a]), math.log1p(degree[b])])
-        return 1 / (1 + math.exp(-intercept - weights @ features))
 
+    result = new_links.peer_link_prediction(spark, data_dir, str(tmp_path), places=3, crowded_above=8)
+    model = LogisticRegressionModel.load(str(tmp_path / "link_prediction/model"))
     weights, intercept, expected = model.coefficients.toArray(), model.intercept, []
+
+    def scored(a, b):
+        counts = [sum(kind == own for own, _ in groups[a] & groups[b]) for kind in new_links.KINDS]
+        return b, 1 / (1 + math.exp(-intercept - weights @ np.log1p([*counts, degree[b], degree[a]]))), *counts
+
     for a in watched:
-        shared = {b: groups[a] & groups[b] for b in groups if b != a and frozenset((a, b)) not in links}
-        scores = {b: max(chance(a, b, group) for group in [*shared[b], ("everyone", "")]) for b in shared}
-        for place, b in enumerate(sorted(scores, key=lambda b: (-scores[b], -degree[b], b))[:3], 1):
-            counts = Counter(kind for kind, _ in shared[b])
-            expected.append((a, place, b, scores[b], *(counts[kind] for kind in new_links.LISTED_KINDS)))
-    assert_rows(result, expected)
+        pairs = [scored(a, b) for b in groups if b != a and frozenset((a, b)) not in links]
+        pairs.sort(key=lambda pair: (-pair[1], -degree[pair[0]], pair[0]))
+        expected += [(a, place, *pair) for place, pair in enumerate(pairs[:10], 1)]
+    assert_rows(result, [row for row in expected if row[1] <= 3])
+    assert_rows(new_links.peer_link_prediction(spark, data_dir), expected)
 
 
 def test_selectors_are_proposed_for_renamed_blocks_and_swapped_columns(spark, tmp_path):
@@ -164,3 +182,18 @@ def test_selectors_are_proposed_for_renamed_blocks_and_swapped_columns(spark, tm
             ("prefixes.prefix", "div#prefixes", "td:nth-child(2) a", "proposed"),
         ],
     )
+
+
+def test_selectors_are_found_anywhere_on_the_page(spark, tmp_path):
+    layouts = [
+        f'<section class="ports">{port(speed="10G")}</section>',
+        port(speed="10G"),
+        '<div id="ports"><table><tbody><tr><th>Ports</tbody><tbody><tr><td>IX<td>10G</table></div>',
+    ]
+    pages = [landed(page_id, f"<body>{layout}</body>") for page_id, layout in enumerate(layouts)]
+    stored = [(1, "AS1", day(1), None, None, None, "10G", None, "key")]
+    proposals = selectors.selector_relearning(spark, write_tables(tmp_path, registry_pages=pages, public_peering=stored))
+    assert_rows(
+        proposals.where("status = 'proposed'").select("block", "selector"),
+        [("section.ports", "div.value.speed"), ("body", "div.value.speed"), ("div#ports", "td:nth-child(2)")],
+    )

@@ -1,13 +1,16 @@
 """Matching exchange names, against comparing every pair."""
 
+import random
 import re
 import unicodedata
 from collections import defaultdict
 
 import duckdb
 
+from netledger.operators.combine import tiled_join
+from netledger.reports import exchanges
 from netledger.reports.exchanges import exchange_name_match
-from tests.support.tables import assert_rows, read_rows
+from tests.support.tables import assert_rows, day, read_rows, write_tables
 
 
 def networks_by_name(data_dir, table):
@@ -34,3 +37,25 @@ def test_name_match(spark, data_dir):
         expected.append((name, best, distance, -minus_shared) if distance <= 2 else (name, None, None, None))
     assert {distance for _, _, distance, _ in expected} == {0, 1, 2, None}
     assert_rows(exchange_name_match(spark, data_dir), expected)
+
+
+def test_thousands_of_long_names_meet_only_their_misspellings(spark, tmp_path, monkeypatch):
+    choose, meetings = random.Random(1), []
+
+    def misspelt(name):
+        for _ in range(2):
+            place = choose.randrange(len(name) + 1)
+            name = name[:place] + choose.choice(["", "z"]) + name[place + choose.randrange(2) :]
+        return name
+
+    lengths = [72] * 2000 + list(range(12, 22)) * 50
+    names = ["exchange" + "".join(choose.choices("abcdefghij", k=length)) for length in lengths]
+    spellings = {misspelt(name): name for name in names}
+    data_dir = write_tables(
+        tmp_path,
+        public_peering=[(row_id, "AS1", day(1), name, None, None, None, None, "key") for row_id, name in enumerate(names)],
+        exchange_presence=[("AS1", day(1), name, None, None, None, None, "key") for name in spellings],
+    )
+    monkeypatch.setattr(exchanges, "tiled_join", lambda *sides: meetings.append(tiled_join(*sides)) or meetings[-1])
+    assert_rows(exchange_name_match(spark, data_dir).select("routing_name", "registry_name"), spellings.items())
+    assert meetings[0].select("a", "b").distinct().count() == len(names)

@@ -38,12 +38,13 @@ def test_pairs_sharing_two(memberships, sets):
     assert_rows(overlap.pairs_sharing_two(memberships), expected)
 
 
+@pytest.mark.parametrize(("min_size", "crowded_above"), [(3, 1000), (1, 6)])
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10)])
-def test_similar_sets(memberships, sets, threshold):
-    large = [owner for owner in sets if len(sets[owner]) >= 3]
+def test_similar_sets(memberships, sets, threshold, min_size, crowded_above):
+    large = [owner for owner in sets if len(sets[owner]) >= min_size]
     sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)]
     expected = [(a, b, both, both / either) for a, b, both, either in sizes if Fraction(both, either) >= threshold]
-    assert_rows(overlap.similar_sets(memberships, threshold, min_size=3), expected)
+    assert_rows(overlap.similar_sets(memberships, threshold, min_size, crowded_above), expected)
 
 
 @pytest.mark.parametrize("crowded_above", [0, 12, 1000])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from netledger.functions.fetches import fetched_on
 from netledger.operators import loading, overlap
-from netledger.operators.combine import lookup
+from netledger.operators.combine import lookup, tiled_join
 from netledger.operators.ordering import top_per_group
 from netledger.plans.datasets import ROUTING_DATASETS
 from netledger.plans.records import extract_records
@@ -61,3 +61,12 @@ def test_an_item_that_everyone_owns_is_not_paired_up(spark):
     assert overlap.pairs_sharing_two(memberships).count() == owners / 2
     assert overlap.similar_sets(memberships, Fraction(7, 10)).count() == owners / 2
     assert overlap.top_overlaps(memberships, nobody, 2).count() == 2 * owners
+
+
+def test_sets_of_popular_items_only_meet_few_others(spark, monkeypatch):
+    """Each item has some 400 owners, and single items would bring together over 500,000 pairs."""
+    items = "explode(array_distinct(transform(sequence(1, 6), n -> pmod(xxhash64(id, n), 60)))) AS item"
+    memberships, meetings = stage(spark.range(4000).selectExpr("id AS owner", items)), []
+    monkeypatch.setattr(overlap, "tiled_join", lambda *sides: meetings.append(tiled_join(*sides)) or meetings[-1])
+    overlap.similar_sets(memberships, Fraction(7, 10))
+    assert meetings[0].count() < 100_000

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from netledger import storage
+from netledger.graph.components import peer_components
+from netledger.graph.hops import peer_hops_from_hub
+from netledger.models.segments import network_footprint_clusters
 from netledger.plans.datasets import PREFIX_V4
 from netledger.plans.load import load_pages
 from netledger.plans.restart import TABLES, finish_stopped_load
@@ -32,6 +35,14 @@ def test_staged_tables_go_to_the_configured_folder_and_scratch_removes_only_its_
     assert set(shared.iterdir()) == before and kept.count() == 3
 
 
+@pytest.mark.parametrize("job", [peer_components, peer_hops_from_hub, network_footprint_clusters])
+def test_a_job_leaves_only_the_staged_tables_that_its_result_reads(spark, data_dir, job):
+    shared = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    files = " ".join(job(spark, data_dir).inputFiles())
+    assert all(path.name in files for path in set(shared.iterdir()) - before if path.name.startswith(("staged", "scratch")))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
@@ -88,6 +99,24 @@ def test_an_append_that_overtakes_another_loses_none_of_its_rows(spark, tmp_path
     assert_rows(read_dated(spark, path, rows.schema), [(0, day(1)), (1, day(1))] * 2)
 
 
+@pytest.mark.parametrize("overtaken", [False, True])
+def test_a_new_date_appears_by_one_rename_unless_another_writer_makes_it_first(spark, tmp_path, monkeypatch, overtaken):
+    path, rename, published = str(tmp_path / "table"), storage._rename, []
+    rows = spark.range(6, numPartitions=6).withColumn("snapshot_date", F.lit(day(1)))
+
+    def watched_rename(file_system, source, target):
+        if "_draft" not in target.toString():
+            if overtaken and not published:
+                spark.range(6, 7).write.parquet(target.toString())
+            published.append(target.toString())
+        rename(file_system, source, target)
+
+    monkeypatch.setattr(storage, "_rename", watched_rename)
+    append_clustered(rows, path)
+    assert len(published) == (7 if overtaken else 1)
+    assert_rows(read_dated(spark, path, rows.schema), [(number, day(1)) for number in range(6 + overtaken)])
+
+
 def test_stopped_load_is_finished_without_repeats(spark, tmp_path):
     html = table_block("prefixes", "<tr><td><a>a</a><tr><td><a>b</a>") + table_block("peers6", "<tr><tr>")
     stored = [("AS1", 4, day(1), "c", None, "key")] * 2

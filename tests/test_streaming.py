@@ -9,9 +9,10 @@ import pytest
 from netledger.plans import datasets as ds
 from netledger.plans.warehouse import Warehouse
 from netledger.session import run_together
+from netledger.sinks import merged_tables
 from netledger.sinks.merged_tables import UpsertTable
 from netledger.sources.tables import read_table
-from netledger.streaming import bounded_dedup, fetch_monitors, loads
+from netledger.streaming import bounded_dedup, count_changes, fetch_monitors, loads
 from netledger.streaming.landing import run_available
 from tests.support import plain_pages as plain
 from tests.support.odd_rows import facility, landed, port, registry_page, table_block
@@ -122,10 +123,44 @@ def test_upsert_counts_a_repeated_batch_once_and_leaves_other_dates(spark, tmp_p
         table.upsert(batch_id, changes, lambda both: both.groupBy("snapshot_date").sum("n").toDF(*both.columns))
 
     add(0, (day(1), 1), (day(2), 1))
-    untouched = set(tmp_path.glob(f"totals/snapshot_date={day(1)}/*"))
+    untouched = set(tmp_path.glob(f"totals/snapshot_date={day(1)}/*/*"))
     for batch_id in (1, 1, 2):
         add(batch_id, (day(2), 10))
 
     assert_rows(table.read(), [(day(1), 1), (day(2), 21)])
-    assert set(tmp_path.glob(f"totals/snapshot_date={day(1)}/*")) == untouched
-    assert sorted(path.name for path in tmp_path.glob("totals_merges/*")) == ["batch-1", "batch-2"]
+    assert set(tmp_path.glob(f"totals/snapshot_date={day(1)}/*/*")) == untouched
+    versions = tmp_path.glob(f"totals/snapshot_date={day(2)}/*/_batch-*")
+    assert sorted(path.name for path in versions) == ["_batch-1", "_batch-2"]
+
+
+def test_scheduled_runs_keep_two_versions_and_rewrite_only_what_they_touch(spark, tmp_path, monkeypatch):
+    landing, output, mark = str(tmp_path / "landing"), tmp_path / "output", merged_tables.touch
+
+    def deliver(number, networks):
+        rows = [(f"AS{asn}", "routing", day(number), str(number), None, None, "key") for asn in range(networks)]
+        delivery = read_table(spark, write_tables(tmp_path / str(number), prefix_counts=rows), "prefix_counts")
+        delivery.write.parquet(f"{landing}/prefix_counts.parquet/{number}")
+
+    def run():
+        run_available(count_changes.follow_count_changes(spark, landing, str(output)))
+
+    def mark_one_and_die(*arguments):
+        mark(*arguments)
+        raise OSError("failure made up for the test")
+
+    deliver(1, networks=40)
+    run()
+    deliver(2, networks=40)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        patch.setattr(merged_tables, "touch", mark_one_and_die)
+        run()
+    run()
+    before = set(output.glob("last_readings/*/*/*.parquet"))
+    for number in (3, 4, 5):
+        deliver(number, networks=1)
+        run()
+
+    assert len({path.parent.parent for path in set(output.glob("last_readings/*/*/*.parquet")) - before}) == 1
+    assert all(len(list(bucket.glob("*/_batch-*"))) == 2 for bucket in output.glob("last_readings/bucket=*"))
+    expected = [(f"AS{asn}", 1, 2) for asn in range(40)] + [("AS0", old, old + 1) for old in (2, 3, 4)]
+    assert_rows(count_changes.event_table(spark, str(output)).read_all()["asn", "old_count", "new_count"], expected)
