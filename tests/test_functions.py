@@ -2,7 +2,7 @@
 
 import datetime
 import hashlib
-from itertools import combinations
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,5 +72,6 @@ def test_near_spellings_share_a_key_at_any_length(spark):
     for length in (1, 5, *range(spelling.LONGEST_SPELT_OUT - 2, spelling.LONGEST_SPELT_OUT + 4)):
         name = ("abcdefghijk" * 7)[:length]
         one_edit_away = [name, name[1:], "x" + name, name + "y", name[:-1] + "z", "w" + name[1:]]
-        keys = evaluate(spark, lambda value: spelling.near_spelling_keys(value, 2), one_edit_away)
-        assert all(set(one) & set(other) for one, other in combinations(keys, 2))
+        listed = evaluate(spark, lambda value: spelling.listed_spelling_keys(value, 2), one_edit_away)
+        sought = evaluate(spark, lambda value: spelling.sought_spelling_keys(value, 2), one_edit_away)
+        assert all(set(one) & set(other) for one, other in product(listed, sought))
