@@ -35,8 +35,10 @@ def _step(edges: DataFrame, bounds: DataFrame, n_stale: int) -> DataFrame:
         .where("new < old")
         .drop("old")
     )
-    let_down = lookup(offers, lowered, ["node"]).where("new < bound AND bound <= old")
-    news = bounds.drop("stale"), lowered.toDF("node", "bound"), let_down.selectExpr("neighbour AS node", "true AS stale")
+    # A neighbour that falls in this very step still counted on the old bound, so its new one is what matters.
+    both_ends = lookup(lookup(offers, lowered, ["node"]), lowered.toDF("neighbour", "fell_to"), ["neighbour"], "left")
+    let_down = both_ends.where("coalesce(fell_to, bound) BETWEEN new + 1 AND old").selectExpr("neighbour AS node")
+    news = bounds.drop("stale"), lowered.toDF("node", "bound"), let_down.withColumn("stale", F.lit(True))
     merged = F.max("degree").alias("degree"), F.min("bound").alias("bound"), F.expr("count(stale) > 0 AS stale")
     return union_all(news).groupBy("node").agg(*merged)
 
