@@ -4,6 +4,7 @@ Sets are given as memberships: distinct rows of ``owner`` and ``item``, both non
 several times, so pass a staged table. A pair of owners has the columns ``a`` and ``b``.
 """
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from netledger.storage import Scratch, stage
 
 # An item with more owners than this is crowded, and its owners are not paired with each other.
 CROWDED_ABOVE = 256
-# Larger sets are not keyed by pairs of items, which would be too many.
-MAX_PAIRED_SIZE = 128
+# For keys of two and of three items, the largest set that gets them; a larger one would have too many.
+MAX_KEYED_SIZES = {2: 128, 3: 16}
 
 
 def _as(side: str, rows: DataFrame, *columns: str) -> DataFrame:
@@ -79,37 +80,45 @@ def pairs_sharing_two(memberships: DataFrame, scratch: Scratch | None = None) ->
     )
 
 
-def _prefix_keys(ranked: DataFrame, min_shared: Fraction, alone: Column, in_pairs: Column) -> DataFrame:
+def _prefix_keys(ranked: DataFrame, min_shared: Fraction, widths: Mapping[int, Column]) -> DataFrame:
     """Join keys from each set's prefix: its rarest items, one of which any set that shares that part of it must have.
 
-    Such a set also has a second item of the prefix lengthened by one. The items that are keyed
-    ``in_pairs`` give a key for each later item of that, and those keyed ``alone`` one of their own.
+    Such a set also has a second item of the prefix lengthened by one, and so on. ``widths`` tells for
+    each number of items in a key which items open such keys.
     """
 
     def in_prefix(longer_by: int) -> Column:
         return (F.expr("size - place + 1") + longer_by) * min_shared.denominator >= F.col("size") * min_shared.numerator
 
-    prefix = ranked.where(in_prefix(0))
-    seconds = ranked.where(in_prefix(1) & in_pairs).selectExpr("owner", "item AS second", "place AS second_place")
-    pairs = prefix.where(in_pairs).join(seconds, "owner").where("place < second_place")
-    return union_all([prefix.where(alone), pairs]).select("owner", "size", F.xxhash64("item", "second").alias("key"))
+    def keys(width: int, items: DataFrame) -> DataFrame:
+        runs = items.where(in_prefix(0)).selectExpr("owner", "size", "place AS last_place", "xxhash64(item) AS key")
+        for longer_by in range(1, width):
+            later = items.where(in_prefix(longer_by)).select("owner", "item", "place")
+            longer = runs.join(later, "owner").where("last_place < place")
+            runs = longer.selectExpr("owner", "size", "place AS last_place", "xxhash64(key, item) AS key")
+        return runs.drop("last_place")
+
+    return union_all(keys(width, ranked.where(opens)) for width, opens in widths.items())
 
 
 def _similar_distinct_sets(memberships: DataFrame, threshold: Fraction, crowded_above: int) -> DataFrame:
     """Prefix filtering (Bayardo et al. 2007, Wang et al. 2012), with items in a strict order from rare to popular.
 
     ``memberships`` also has each set's ``size``. Two small sets whose rarest common item is crowded
-    meet on their two rarest common items, so sets of popular items only are not all paired up.
+    meet on their two or three rarest common items, so sets of popular items only are not all paired up.
     """
-    size, of_smaller = F.col("size"), 2 * threshold / (1 + threshold)
-    crowded, needs_two = F.col("n_owners") > crowded_above, size * of_smaller.numerator > of_smaller.denominator
-    paired = crowded & needs_two & (size <= MAX_PAIRED_SIZE)
-    may_meet_paired = crowded & (size <= MAX_PAIRED_SIZE // threshold)
+    size, of_smaller, crowded = F.col("size"), 2 * threshold / (1 + threshold), F.col("n_owners") > crowded_above
+    own_width, may_meet = F.lit(1), {1: F.lit(True)}
+    for width, max_size in MAX_KEYED_SIZES.items():
+        shares_so_many = size * of_smaller.numerator > (width - 1) * of_smaller.denominator
+        own_width = F.when(crowded & shares_so_many & (size <= max_size), width).otherwise(own_width)
+        may_meet[width] = crowded & (size <= max_size // threshold)
+    own = {width: own_width == width for width in may_meet}
     with Scratch(memberships.sparkSession) as scratch:
         ranked = number_rows(with_popularity(memberships), ["owner"], ["n_owners", "item"], "place", scratch)
         ranked = scratch.stage(ranked)
-        smaller = _as("a", stage(_prefix_keys(ranked, of_smaller, ~paired, paired)), "size")
-        larger = _as("b", stage(_prefix_keys(ranked, threshold, F.lit(True), may_meet_paired)), "size")
+        smaller = _as("a", stage(_prefix_keys(ranked, of_smaller, own)), "size")
+        larger = _as("b", stage(_prefix_keys(ranked, threshold, may_meet)), "size")
 
     def reaches_threshold(part: str, whole: str) -> str:
         return f"({part}) * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
