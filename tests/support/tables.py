@@ -62,6 +62,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _comparable(value):
+    if isinstance(value, dict):
+        return _comparable(list(value.values()))
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))
     if isinstance(value, datetime.datetime) and value.tzinfo:
