@@ -2,7 +2,8 @@
 
 The restored text is scored by a noisy-or over learnt cues, which are words and word stems: each cue
 makes a text toxic with a probability of its own. One insult in a long text therefore counts as much
-as in a short one. Scoring reads each whole text once and needs no shuffle.
+as in a short one. A word or stem that is dense in a text gives a second cue, for those that harmless
+texts also use now and then. Scoring reads each whole text once and needs no shuffle.
 """
 
 from typing import NamedTuple
@@ -17,30 +18,45 @@ from pyspark.sql import functions as F
 from netledger.llm.batches import as_lists, map_batches, map_texts
 from netledger.llm.deobfuscation import fit_character_model, text_restorer
 from netledger.llm.learning import labelled_sample
-from netledger.llm.words import ALPHANUMERIC, Shingles, Words
+from netledger.llm.words import ALPHANUMERIC, Words
 from netledger.storage import Scratch
 
 MAX_SCORE = 0.5
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
+# A word or stem is dense in a text that has it at least once in so many words.
+_DENSE_WORDS = 180
 # Each cue is taken to have been seen in this many more harmless texts, so that chance cues fade.
-_DOUBT = 1.0
+_DOUBT = 3.0
 _EM_STEPS = 200
 
 
-def _features(texts: pa.Array) -> Shingles:
-    """The hashes of each text's words and stems. A whole word differs from a stem of the same letters."""
+def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's row and a feature; with ``wanted``, only for the words and stems of those.
+
+    A feature is the hash of a word, or of a stem that some longer word has, and then a bit for density.
+    """
     words = Words(texts, ALPHANUMERIC)
-    hashes = np.column_stack([~words.hashes(), *map(words.hashes, _STEM_BYTES)])
-    return Shingles(hashes.ravel(), words.counts * hashes.shape[1])
+    rows, whole = np.repeat(np.arange(len(texts)), words.counts), words.hashes()
+
+    def occurrences(hashes: np.ndarray) -> pa.Table:
+        forms, kept = hashes.view(np.int64) >> 1, hashes != whole
+        if wanted is not None:
+            kept &= pc.is_in(forms, pa.array(wanted >> 1)).to_numpy(zero_copy_only=False)
+        return pa.table({"row": rows[kept], "form": forms[kept]})
+
+    found = pa.concat_tables(map(occurrences, [~whole, *map(words.hashes, _STEM_BYTES)]))
+    counted = found.group_by(["row", "form"], use_threads=False).aggregate([([], "count_all")])
+    owners, forms, counts = (counted[name].to_numpy() for name in ("row", "form", "count_all"))
+    dense = counts * _DENSE_WORDS >= words.counts[owners]
+    return np.append(owners, owners[dense]), np.append(forms << 1, forms[dense] << 1 | 1)
 
 
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's row and the index of a cue that it has, sorted."""
-    features = _features(texts)
-    indexes = pc.index_in(features.hashes.view(np.int64), pa.array(cues)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(indexes >= 0)
-    return np.divmod(np.unique(features.locate(found)[0] * len(cues) + indexes[found]), max(len(cues), 1))
+    rows, features = _features(texts, cues)
+    indexes = pc.index_in(features, pa.array(cues)).fill_null(-1).to_numpy()
+    return np.divmod(np.sort((rows * len(cues) + indexes)[indexes >= 0]), max(len(cues), 1))
 
 
 def _restored(texts: pa.Array, character_costs: Broadcast) -> pa.Array:
@@ -77,10 +93,10 @@ def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> t
     """The features that point most clearly to toxic texts, and the number of texts that have each."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        sets = _features(batch["text"]).distinct()
-        features, codes, counts = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-        toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), sets.counts)
-        return {"cue": features.view(np.int64), "n": counts, "n_toxic": np.bincount(codes[toxic], None, len(features))}
+        rows, found = _features(batch["text"])
+        features, codes, counts = np.unique(found, return_inverse=True, return_counts=True)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+        return {"cue": features, "n": counts, "n_toxic": np.bincount(codes[toxic], None, len(features))}
 
     counts = map_batches(examples, count, "cue long, n long, n_toxic long")
     totals = counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
@@ -119,7 +135,7 @@ def fit_toxicity_model(
     for _ in range(_EM_STEPS):
         blame = 1 / _noisy_or(rows, strengths[found], leak, n_toxic)
         strengths = strengths * np.bincount(found, blame[rows], len(cues)) / (n_having + _DOUBT)
-        leak *= blame.sum() / (n_examples + _DOUBT)
+        leak *= blame.sum() / (n_examples + 1)
     return model._replace(cues=cues, strengths=strengths, leak=leak)
 
 
