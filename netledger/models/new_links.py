@@ -1,8 +1,9 @@
 """Predict which networks will start to peer next.
 
 A logistic regression scores a pair by how many neighbours, exchanges and facilities the two share,
-whether they are in one country, and their degrees. It learns from every link that appeared in a past
-fortnight, against a weighted sample of the pairs that stayed apart.
+whether they are in one country, and their degrees. Sharing a large carrier says little, so shared
+neighbours also count by the inverse of their degree (resource allocation, Zhou et al. 2009). It learns
+from every link that appeared in a past fortnight, against a weighted sample of the pairs that stayed apart.
 
 Neither sharing more nor the partner's degree may count against a pair. Among partners that share
 the same with a network, only the best-connected can therefore place, which gives the model's exact
@@ -39,17 +40,22 @@ TRAIN, TEST, PREDICT = 21, 7, 0
 
 KINDS = ("neighbours", "exchanges", "facilities", "countries")
 SHARED = [f"n_shared_{kind}" for kind in KINDS]
+# A network allocates this many whole parts among its neighbours, so that sums are exact and ties stay ties.
+ALLOCATED_PARTS = 10**9
 
 # Each feature of a pair, with the least weight that it may get. An infinite bound could not be saved.
-FEATURES = {**{f"log1p({count})": 0.0 for count in (*SHARED, "degree_b")}, "log1p(degree_a)": -1000.0}
+FEATURES = {
+    **{f"log1p({count})": 0.0 for count in (*SHARED, f"10 * allocation / {ALLOCATED_PARTS}", "degree_b")},
+    "log1p(degree_a)": -1000.0,
+}
 
 
 class _View(NamedTuple):
     """The history as it was at one time.
 
     ``nodes`` has each network as ``owner`` with its ``degree`` and whether it is ``watched``, and
-    ``groups`` each ``item`` that it had. ``links`` has all pairs ``a`` and ``b`` ever linked, both ways
-    round, with the ``age`` of the link in days.
+    ``groups`` each ``item`` that it had, by ``kind``, ``name`` and ``size``. ``links`` has all pairs ``a``
+    and ``b`` ever linked, both ways round, with the ``age`` of the link in days.
     """
 
     days_ago: int
@@ -96,14 +102,17 @@ def _view(listings: DataFrame, networks: DataFrame, scratch: Scratch, days_ago:
     nodes = scratch.stage(degrees.join(watched, "owner", "full").fillna({"degree": 0, "watched": False}))
     countries = networks.selectExpr("asn AS owner", "'countries' AS kind", "country_code AS name")
     groups = union_all([lookup(listed, nodes.select("owner"), ["owner"]), countries.where("name IS NOT NULL")])
-    groups = scratch.stage(with_popularity(groups.selectExpr("owner", "struct(kind, name) AS item")))
+    groups = with_popularity(groups.selectExpr("owner", "struct(kind, name) AS item"))
+    groups = scratch.stage(groups.withColumn("item", F.col("item").withField("size", F.col("n_owners"))))
     links = listings.where("kind = 'neighbours'").selectExpr("owner AS a", "name AS b", "age")
     return _View(days_ago, nodes, groups, links)
 
 
 def _count_shared(rows: DataFrame, *pair: str) -> DataFrame:
-    """Reduce a row per pair and shared ``item`` to the ``SHARED`` counts; a null item only names a pair."""
-    return rows.groupBy(*pair).agg(*(F.count_if(F.col("item.kind") == kind).alias(n) for kind, n in zip(KINDS, SHARED)))
+    """Reduce a row per pair and shared ``item`` to ``SHARED`` and ``allocation``; a null item only names a pair."""
+    counts = (F.count_if(F.col("item.kind") == kind).alias(count) for kind, count in zip(KINDS, SHARED))
+    allocation = F.expr(f"sum(if(item.kind = 'neighbours', {ALLOCATED_PARTS} div item.size, 0)) AS allocation")
+    return rows.groupBy(*pair).agg(*counts, allocation)
 
 
 def _with_shared_counts(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -160,7 +169,7 @@ def _best_connected(requests: DataFrame, members: DataFrame, group: Sequence[str
 
 def _through_one_crowd(view: _View, crowds: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     """The partners that can place when they share one large group or none; everyone is in the group without a name."""
-    everyone = view.nodes.selectExpr("owner", "struct('' AS kind, '' AS name) AS item")
+    everyone = view.nodes.selectExpr("owner", "struct('' AS kind, '' AS name, 0L AS size) AS item")
     groups = crowds.select("owner", "item").union(everyone)
     requests, members = (lookup(groups, facts, ["owner"]) for facts in (_requests(view, places), view.nodes))
     return _best_connected(requests, members, ["item"], scratch).selectExpr("owner AS a", "b")
@@ -198,7 +207,8 @@ def _contenders(view: _View, chance: Column, places: int, crowded_above: int, sc
     overlapping = _through_several_crowds(view, crowds, chance, places, scratch)
     pairs = scratch.stage(view.unlinked(_count_shared(union_all([met, leading, overlapping]), "a", "b"), view.days_ago))
     in_crowds = _count_shared(common_items(with_set_sizes(pairs.select("a", "b"), crowds), crowds), "a", "b")
-    totals = pairs.unionByName(in_crowds).groupBy("a", "b").agg(*(F.sum(count).alias(count) for count in SHARED))
+    sums = (F.sum(name).alias(name) for name in (*SHARED, "allocation"))
+    totals = pairs.unionByName(in_crowds).groupBy("a", "b").agg(*sums)
     return view.with_degrees(totals).withColumn("score", chance)
 
 

@@ -151,7 +151,10 @@ def test_link_prediction_equals_scoring_every_pair_with_one_model(spark, data_di
 
     def scored(a, b):
         counts = [sum(kind == own for own, _ in groups[a] & groups[b]) for kind in new_links.KINDS]
-        return b, 1 / (1 + math.exp(-intercept - weights @ np.log1p([*counts, degree[b], degree[a]]))), *counts
+        parts = new_links.ALLOCATED_PARTS
+        allocation = sum(parts // degree[name] for kind, name in groups[a] & groups[b] if kind == "neighbours")
+        features = np.log1p([*counts, 10 * allocation / parts, degree[b], degree[a]])
+        return b, 1 / (1 + math.exp(-intercept - weights @ features)), *counts
 
     for a in watched:
         pairs = [scored(a, b) for b in groups if b != a and frozenset((a, b)) not in links]
