@@ -173,6 +173,15 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the least id of each class, with all its columns. Of repeated rows one stays."""
-    copies = near_duplicate_classes(documents, similarity).where("NOT kept").select("doc_id")
-    return documents.join(copies, documents.doc_id == copies.doc_id, "left_anti").dropDuplicates(["doc_id", "text"])
+    """The document with the least id of each class, with all its columns. Of rows equal in id and text one stays.
+
+    Only the texts of ids that repeat are compared for that.
+    """
+    per_id = near_duplicate_classes(documents, similarity).groupBy("doc_id")
+    verdicts = per_id.agg(F.count("*").alias("n_rows"), F.every("kept").alias("kept"))
+    exceptions = stage(verdicts.where("n_rows > 1 OR NOT kept"))
+    same_id, repeated = documents.doc_id.eqNullSafe(exceptions.doc_id), exceptions.where("kept")
+    singles = documents.join(exceptions, same_id, "left_anti")
+    if repeated.isEmpty():
+        return singles
+    return singles.union(documents.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))

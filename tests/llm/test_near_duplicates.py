@@ -93,5 +93,10 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert kept.columns == documents.columns and ids_of(kept) == [-2, 7, 8, 9, None]
 
 
+def test_rows_that_share_an_id_or_lack_one_stay_once_per_text(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (None, "d"), (2, None), (2, None), (3, "e")]
+    assert_rows(drop_near_duplicates(documents_of(spark, rows)).select("doc_id", "text"), set(rows))
+
+
 def test_no_documents_give_no_classes(spark):
     assert_rows(near_duplicate_classes(documents_of(spark, [])), [])
