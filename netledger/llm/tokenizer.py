@@ -5,6 +5,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -36,7 +37,9 @@ class Tokenizer(NamedTuple):
         ranks = file.read_bytes()
         return cls(f"{file.stem}@{hashlib.sha256(ranks + pattern.encode()).hexdigest()[:12]}", ranks, pattern)
 
+    @lru_cache(maxsize=2)
     def encoding(self) -> tiktoken.Encoding:
+        """The vocabulary's encoder, which a worker builds once for all its tasks."""
         entries = (line.split() for line in self.ranks.splitlines() if line.strip())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         return tiktoken.Encoding(self.version, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
@@ -45,7 +48,7 @@ class Tokenizer(NamedTuple):
         """The number of tokens in the whole text; 0 for null. Special tokens' spellings are ordinary text."""
 
         def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self.encoding().encode_to_numpy
+            encode = self.encoding().encode_ordinary
             for texts in batches:
                 pieces = (_PIECE.findall(text.as_py() or "") for text in texts)
                 yield pa.array([sum(len(encode(piece)) for piece in text) for text in pieces], pa.int64())
