@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netledger.functions.html_tidy import tidy_html
+from netledger.session import limit_arrow_batches
 
 
 def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
@@ -20,4 +21,5 @@ def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
 
 def tidy_pages(pages: DataFrame, keep_source_in: str | None = None) -> DataFrame:
     """Add ``page``, the tidy form of ``html`` that the functions in ``functions.html`` search."""
+    limit_arrow_batches(pages.sparkSession)
     return use_all_cores(pages, "page_id").withColumn("page", tidy_html(F.col("html"), keep_source_in))
