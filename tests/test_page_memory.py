@@ -4,6 +4,7 @@ import pytest
 
 from netledger.functions import html_tidy
 from netledger.maintenance.rebuild import history_rebuild
+from netledger.models.selectors import selector_relearning
 from netledger.operators.pages import tidy_pages
 from netledger.reports.page_quality import judge_pages
 from netledger.sources.tables import read_site_pages
@@ -57,3 +58,8 @@ def test_history_is_rebuilt_in_little_memory(spark, many_pages):
     datasets = ("registry_counts", "private_peering", "prefix_v4", "routing_counts")
     expected = [(f"AS{n}", dataset, 1) for n in PAGE_IDS for dataset in datasets]
     assert_rows(history_rebuild(spark, many_pages).select("asn", "dataset", "n_added"), expected)
+
+
+def test_selectors_are_learnt_in_little_memory(spark, many_pages):
+    learnt = selector_relearning(spark, many_pages).select("field", "n_matched", "n_missed")
+    assert_rows(learnt, [("private_peering.facility", len(PAGE_IDS), 0)])
