@@ -6,6 +6,7 @@ from netledger.functions import html_tidy
 from netledger.maintenance.rebuild import history_rebuild
 from netledger.models.selectors import selector_relearning
 from netledger.operators.pages import tidy_pages
+from netledger.plans import jobs
 from netledger.reports.page_quality import judge_pages
 from netledger.sources.tables import read_site_pages
 from tests.support.odd_rows import facility, landed, registry_page, table_block
@@ -63,3 +64,8 @@ def test_history_is_rebuilt_in_little_memory(spark, many_pages):
 def test_selectors_are_learnt_in_little_memory(spark, many_pages):
     learnt = selector_relearning(spark, many_pages).select("field", "n_matched", "n_missed")
     assert_rows(learnt, [("private_peering.facility", len(PAGE_IDS), 0)])
+
+
+def test_routing_job_runs_in_little_memory(spark, many_pages):
+    audit = jobs.routing_snapshot_job(spark, many_pages).select("dataset", "n_inserted")
+    assert_rows(audit, [(dataset, len(PAGE_IDS)) for dataset in ("prefix_v4", "routing_counts")])
