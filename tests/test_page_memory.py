@@ -69,3 +69,8 @@ def test_selectors_are_learnt_in_little_memory(spark, many_pages):
 def test_routing_job_runs_in_little_memory(spark, many_pages):
     audit = jobs.routing_snapshot_job(spark, many_pages).select("dataset", "n_inserted")
     assert_rows(audit, [(dataset, len(PAGE_IDS)) for dataset in ("prefix_v4", "routing_counts")])
+
+
+def test_routing_counts_are_loaded_in_little_memory(spark, many_pages):
+    inserted = jobs.routing_counts_load(spark, many_pages).select("page_id", "ipv4_prefixes")
+    assert_rows(inserted, [(n, "1") for n in PAGE_IDS])
