@@ -74,3 +74,8 @@ def test_routing_job_runs_in_little_memory(spark, many_pages):
 def test_routing_counts_are_loaded_in_little_memory(spark, many_pages):
     inserted = jobs.routing_counts_load(spark, many_pages).select("page_id", "ipv4_prefixes")
     assert_rows(inserted, [(n, "1") for n in PAGE_IDS])
+
+
+def test_facilities_are_loaded_in_little_memory(spark, many_pages):
+    inserted = jobs.private_peering_load(spark, many_pages).select("page_id", "facility")
+    assert_rows(inserted, [(n, "Hall") for n in PAGE_IDS])
