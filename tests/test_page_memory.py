@@ -9,6 +9,7 @@ from netledger.operators.pages import tidy_pages
 from netledger.plans import jobs
 from netledger.reports.page_quality import judge_pages
 from netledger.sources.tables import read_site_pages
+from netledger.streaming.bounded_dedup import stream_bounded_dedup
 from tests.support.odd_rows import facility, landed, registry_page, table_block
 from tests.support.tables import assert_rows, day, write_tables
 
@@ -79,3 +80,8 @@ def test_routing_counts_are_loaded_in_little_memory(spark, many_pages):
 def test_facilities_are_loaded_in_little_memory(spark, many_pages):
     inserted = jobs.private_peering_load(spark, many_pages).select("page_id", "facility")
     assert_rows(inserted, [(n, "Hall") for n in PAGE_IDS])
+
+
+def test_page_stream_is_parsed_in_little_memory(spark, many_pages):
+    emitted = stream_bounded_dedup(spark, many_pages).select("asn", "prefix")
+    assert_rows(emitted, [(f"AS{n}", "192.0.2.0/24") for n in PAGE_IDS])
