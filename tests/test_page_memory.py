@@ -7,6 +7,7 @@ from netledger.maintenance.rebuild import history_rebuild
 from netledger.models.selectors import selector_relearning
 from netledger.operators.pages import tidy_pages
 from netledger.plans import jobs
+from netledger.reports.page_content import page_link_records
 from netledger.reports.page_quality import judge_pages
 from netledger.sources.tables import read_site_pages
 from netledger.streaming.bounded_dedup import stream_bounded_dedup
@@ -85,3 +86,8 @@ def test_facilities_are_loaded_in_little_memory(spark, many_pages):
 def test_page_stream_is_parsed_in_little_memory(spark, many_pages):
     emitted = stream_bounded_dedup(spark, many_pages).select("asn", "prefix")
     assert_rows(emitted, [(f"AS{n}", "192.0.2.0/24") for n in PAGE_IDS])
+
+
+def test_links_stay_with_their_pages_across_portions(spark, many_pages):
+    links = page_link_records(spark, many_pages).select("page_id", "label")
+    assert_rows(links, [(n, f"é{n}") for n in PAGE_IDS if n % 7])
