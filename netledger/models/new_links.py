@@ -10,7 +10,6 @@ the same with a network, only the best-connected can therefore place, which give
 top places without pairing up the members of any large group.
 """
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -22,15 +21,8 @@ from pyspark.sql import functions as F
 
 from netledger.operators.combine import lookup, union_all
 from netledger.operators.history import last_date
-from netledger.operators.ordering import leading_rows, number_rows, top_per_group
-from netledger.operators.overlap import (
-    CROWDED_ABOVE,
-    common_items,
-    equal_sets,
-    pairs_sharing_two,
-    with_popularity,
-    with_set_sizes,
-)
+from netledger.operators.ordering import ROWS_PER_TASK, leading_rows, number_rows, top_per_group
+from netledger.operators.overlap import CROWDED_ABOVE, pairs_sharing_two, with_popularity
 from netledger.session import run_together
 from netledger.sources.tables import read_table
 from netledger.storage import Scratch, exists, join_path, output_path, write_and_read
@@ -49,13 +41,25 @@ FEATURES = {
     "log1p(degree_a)": -1000.0,
 }
 
+# A crowd is a large group. A network in at most this many is filed under every combination of them.
+MAX_COMBINED_CROWDS = 10
+# A network's pairs are counted in one more part for every so many groups that it is in.
+GROUPS_PER_PART = 500
+
+# What a shared group adds to each total of a pair, read from the group's ``code``.
+_SHARES = {
+    **{count: f"if(code % {len(KINDS)} = {index}, 1, 0)" for index, count in enumerate(SHARED)},
+    "allocation": f"code div {len(KINDS)} % {ALLOCATED_PARTS + 1}",
+}
+
 
 class _View(NamedTuple):
     """The history as it was at one time.
 
-    ``nodes`` has each network as ``owner`` with its ``degree`` and whether it is ``watched``, and
-    ``groups`` each ``item`` that it had, by ``kind``, ``name`` and ``size``. ``links`` has all pairs ``a``
-    and ``b`` ever linked, both ways round, with the ``age`` of the link in days.
+    ``nodes`` has each network as ``owner`` with its ``degree``, whether it is ``watched``, its ``n_groups``
+    and the sorted codes of its ``crowds``. ``groups`` has each ``item`` that it had, by ``kind``, ``name``
+    and ``size``, and whether that is ``crowded``. ``links`` has all pairs ``a`` and ``b`` ever linked,
+    both ways round, with the ``age`` of the link in days.
     """
 
     days_ago: int
@@ -71,10 +75,10 @@ class _View(NamedTuple):
     def unlinked(self, pairs: DataFrame, days_ago: int) -> DataFrame:
         return pairs.where("a <> b").join(self.links.where(F.col("age") >= days_ago), ["a", "b"], "left_anti")
 
-    def with_degrees(self, pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = lookup(pairs, self.nodes.selectExpr(f"owner AS {side}", f"degree AS degree_{side}"), [side])
-        return pairs
+    def side(self, name: str) -> DataFrame:
+        """The networks that can be one side of a pair: the watched ones as ``a``, or all as ``b``."""
+        facts = (f"{fact} AS {fact}_{name}" for fact in ("degree", "n_groups", "crowds"))
+        return (self.nodes.where("watched") if name == "a" else self.nodes).selectExpr(f"owner AS {name}", *facts)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,23 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _view(listings: DataFrame, networks: DataFrame, scratch: Scratch, days_ago: int) -> _View:
+def _code(number: Column | int = 0) -> Column:
+    """The ``item`` as one integer that holds its ``_SHARES``. A ``number`` tells it from others with the same."""
+    kind = F.array_position(F.lit(list(KINDS)), F.col("item.kind")) - 1
+    allocation = F.expr(f"if(item.kind = 'neighbours', {ALLOCATED_PARTS} div item.size, 0)")
+    return ((allocation + number * (ALLOCATED_PARTS + 1)) * len(KINDS) + kind).alias("code")
+
+
+def _with_crowds(nodes: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``n_groups`` and ``crowds``. Crowds are few, so they fit in a row even where a hub's groups would not."""
+    numbered = number_rows(groups.where("crowded").select("item").distinct(), [], ["item"], "number", scratch)
+    coded = lookup(groups, numbered.select("item", _code(F.col("number"))), ["item"], "left")
+    own = coded.groupBy("owner").agg(F.count("*").alias("n_groups"), F.expr("sort_array(collect_set(code)) AS crowds"))
+    filled = ("coalesce(n_groups, 0) AS n_groups", "coalesce(crowds, array()) AS crowds")
+    return nodes.join(own, "owner", "left").selectExpr(*nodes.columns, *filled)
+
+
+def _view(listings: DataFrame, networks: DataFrame, crowded_above: int, scratch: Scratch, days_ago: int) -> _View:
     listed = listings.where(F.col("age") >= days_ago)
     degrees = listed.where("kind = 'neighbours'").groupBy("owner").agg(F.count("*").alias("degree"))
     watched = networks.selectExpr("asn AS owner", "true AS watched")
@@ -103,20 +123,50 @@ def _view(listings: DataFrame, networks: DataFrame, scratch: Scratch, days_ago:
     countries = networks.selectExpr("asn AS owner", "'countries' AS kind", "country_code AS name")
     groups = union_all([lookup(listed, nodes.select("owner"), ["owner"]), countries.where("name IS NOT NULL")])
     groups = with_popularity(groups.selectExpr("owner", "struct(kind, name) AS item"))
-    groups = scratch.stage(groups.withColumn("item", F.col("item").withField("size", F.col("n_owners"))))
+    item = F.col("item").withField("size", F.col("n_owners")).alias("item")
+    groups = scratch.stage(groups.select("owner", item, (F.col("n_owners") > crowded_above).alias("crowded")))
     links = listings.where("kind = 'neighbours'").selectExpr("owner AS a", "name AS b", "age")
-    return _View(days_ago, nodes, groups, links)
+    return _View(days_ago, scratch.stage(_with_crowds(nodes, groups, scratch)), groups, links)
+
+
+def _shared_crowds() -> Column:
+    return F.array_intersect("crowds_a", "crowds_b").alias("crowds")
+
+
+def _crowd_totals() -> dict[str, Column]:
+    """The part of ``SHARED`` and ``allocation`` that comes from a pair's shared ``crowds``."""
+    return {name: F.expr(f"aggregate(crowds, 0L, (total, code) -> total + {share})") for name, share in _SHARES.items()}
 
 
-def _count_shared(rows: DataFrame, *pair: str) -> DataFrame:
-    """Reduce a row per pair and shared ``item`` to ``SHARED`` and ``allocation``; a null item only names a pair."""
-    counts = (F.count_if(F.col("item.kind") == kind).alias(count) for kind, count in zip(KINDS, SHARED))
-    allocation = F.expr(f"sum(if(item.kind = 'neighbours', {ALLOCATED_PARTS} div item.size, 0)) AS allocation")
-    return rows.groupBy(*pair).agg(*counts, allocation)
+def _evidence(view: _View, pairs: DataFrame) -> DataFrame:
+    """The degrees, ``SHARED`` and ``allocation`` of the given pairs and of all that meet in a small group.
 
+    Only pairs whose ``a`` is watched count. Further columns of the given pairs are null for the others.
 
-def _with_shared_counts(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    return _count_shared(union_all([pairs, common_items(with_set_sizes(pairs, groups), groups)]), *pairs.columns)
+    Meetings far outnumber all other rows, so they take along what is known of both sides and are
+    shuffled only once. A network's pairs end up together, where its best can be picked without
+    moving the rest again; those of a hub are spread over several parts.
+    """
+    marks = [name for name in pairs.columns if name not in ("a", "b")]
+    small, members = view.groups.where("NOT crowded"), {}
+    for side in "ab":
+        members[side] = lookup(small.selectExpr(f"owner AS {side}", "item"), view.side(side), [side])
+        pairs = lookup(pairs, view.side(side), [side])
+    met = members["a"].withColumn("code", _code()).join(members["b"], "item")
+    most_meetings = small.agg(F.sum("item.size")).first()[0] or 0
+    tasks = max(most_meetings // ROWS_PER_TASK, pairs.sparkSession.sparkContext.defaultParallelism)
+    part = F.expr(f"pmod(xxhash64(b), n_groups_a div {GROUPS_PER_PART} + 1) AS part")
+    totals = (F.expr(f"coalesce(sum({share}), 0) AS {name}") for name, share in _SHARES.items())
+    return (
+        union_all([met, pairs])
+        .where("a <> b")
+        .select("a", part, "b", "degree_a", "degree_b", _shared_crowds(), "code", *marks)
+        .repartition(tasks, "a", "part")
+        .groupBy("a", "part", "b", "degree_a", "degree_b", "crowds")
+        .agg(*totals, *(F.max(mark).alias(mark) for mark in marks))
+        .withColumns({name: F.col(name) + total for name, total in _crowd_totals().items()})
+        .drop("part", "crowds")
+    )
 
 
 def _examples(view: _View, negatives_per_network: int, scratch: Scratch) -> DataFrame:
@@ -131,8 +181,8 @@ def _examples(view: _View, negatives_per_network: int, scratch: Scratch) -> Data
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_draws"))
     )
-    pairs = scratch.stage(view.with_degrees(union_all([view.links_gained(TEST), view.unlinked(drawn, TEST)])))
-    return _with_shared_counts(pairs, view.groups).selectExpr(
+    pairs = union_all([view.links_gained(TEST), view.unlinked(drawn, TEST)]).withColumn("chosen", F.lit(True))
+    return _evidence(view, pairs).where("chosen").selectExpr(
         f"array({', '.join(FEATURES)}) AS features",
         "if(n_draws IS NULL, 1, 0) AS label",
         f"coalesce(n_draws * {n_tickets} / ({negatives_per_network} * (degree_b + 1)), 1) AS weight",
@@ -147,77 +197,101 @@ def _train(examples: DataFrame, model_path: str) -> None:
         learner.fit(examples.withColumn("features", array_to_vector("features"))).save(model_path)
 
 
-def _chance(spark: SparkSession, model_path: str) -> Column:
-    """The saved model's chance that a pair links, as a plain expression; 0 without a model."""
+def _log_odds(spark: SparkSession, model_path: str) -> Column:
+    """The saved model's log odds that a pair links, as a plain expression; without a model there is no chance."""
     if not exists(spark, model_path):
-        return F.lit(0.0)
+        return F.lit(float("-inf"))
     model = LogisticRegressionModel.load(model_path)
     terms = (F.expr(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return sum(terms, model.intercept)
 
 
-def _requests(view: _View, places: int) -> DataFrame:
-    """How many partners each watched network needs to see: it may have to pass over itself and all its neighbours."""
-    return view.nodes.where("watched").selectExpr("owner", f"degree + {places + 1} AS wanted")
+def _wanted(places: int) -> Column:
+    """How many partners a watched network needs to see: it may have to pass over itself and all its neighbours."""
+    return F.when(F.col("watched"), F.col("degree") + places + 1)
 
 
-def _best_connected(requests: DataFrame, members: DataFrame, group: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Each request with the ``wanted`` members of its group that have the highest degree, as ``b``."""
-    partners = members.selectExpr(*group, "owner AS b", "degree AS degree_b")
-    return leading_rows(requests, partners, group, [F.desc("degree_b"), "b"], scratch).drop("group_size")
+def _combinations() -> Column:
+    """Each combination of its ``crowds`` that a network is filed under. Of very many: none, each one, and all."""
+    none = "array(CAST(array() AS array<bigint>))"
+    every = f"aggregate(crowds, {none}, (made, code) -> made || transform(made, codes -> array_append(codes, code)))"
+    few = f"{none} || transform(crowds, code -> array(code)) || array(crowds)"
+    return F.explode(F.expr(f"if(size(crowds) <= {MAX_COMBINED_CROWDS}, {every}, {few})"))
 
 
-def _through_one_crowd(view: _View, crowds: DataFrame, places: int, scratch: Scratch) -> DataFrame:
-    """The partners that can place when they share one large group or none; everyone is in the group without a name."""
-    everyone = view.nodes.selectExpr("owner", "struct('' AS kind, '' AS name, 0L AS size) AS item")
-    groups = crowds.select("owner", "item").union(everyone)
-    requests, members = (lookup(groups, facts, ["owner"]) for facts in (_requests(view, places), view.nodes))
-    return _best_connected(requests, members, ["item"], scratch).selectExpr("owner AS a", "b")
+def _best_connected(requests: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each request with the ``wanted`` members of its ``combination`` that have the highest degree, as ``b``."""
+    partners = members.selectExpr("combination", "owner AS b", "degree AS degree_b", "crowds AS crowds_b")
+    return leading_rows(requests, partners, ["combination"], [F.desc("degree_b"), "b"], scratch).drop("group_size")
 
 
-def _through_several_crowds(view: _View, crowds: DataFrame, chance: Column, places: int, scratch: Scratch) -> DataFrame:
-    """The partners that can place by sharing several large groups. Networks in the same ones are ranked for as one."""
-    owners = scratch.stage(equal_sets(crowds).where("size >= 2").drop("size"))
-    if owners.isEmpty():
-        return owners.toDF("a", "b")
-    leaders = owners.where("owner = leader")
-    led = scratch.stage(lookup(crowds.select("owner", "item"), leaders.select("owner"), ["owner"]))
-    related = pairs_sharing_two(led, scratch).selectExpr("stack(2, a, b, b, a) AS (a, b)").union(leaders)
-    requests = owners.join(_requests(view, places), "owner")
-    most_wanted = requests.groupBy(F.col("leader").alias("a")).agg(F.max("wanted").alias("wanted"))
-    asking = lookup(_with_shared_counts(scratch.stage(related), led), most_wanted, ["a"])
-    offers = _best_connected(asking.withColumnRenamed("b", "leader"), owners.join(view.nodes, "owner"), ["leader"], scratch)
-    scored = offers.withColumn("degree_a", F.lit(0)).select(offers.a.alias("leader"), "b", "degree_b", chance.alias("score"))
-    return leading_rows(requests, scratch.stage(scored), ["leader"], _likeliest(), scratch).selectExpr("owner AS a", "b")
+def _combinations_to_search(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each class that wants partners, with every ``combination`` under which it may find some.
+
+    Where one of two classes has too many crowds to combine and they share several, each looks under all the other's.
+    """
+    asking = classes.where("wanted IS NOT NULL")
+    own = asking.withColumn("combination", _combinations())
+    uncombined = classes.where(F.size("crowds") > MAX_COMBINED_CROWDS).selectExpr("leader AS owner")
+    if uncombined.isEmpty():
+        return own
+    related = pairs_sharing_two(classes.selectExpr("leader AS owner", "explode(crowds) AS item"), scratch, uncombined)
+    related = scratch.stage(related.selectExpr("stack(2, a, b, b, a) AS (leader, other)").distinct())
+    others = lookup(related, classes.selectExpr("leader AS other", "crowds AS combination"), ["other"])
+    return own.unionByName(lookup(others.drop("other"), asking, ["leader"]))
+
+
+def _through_crowds(view: _View, log_odds: Column, places: int, scratch: Scratch) -> DataFrame:
+    """The partners that can place by sharing only crowds, or nothing. Networks in the same crowds form one class.
+
+    Everyone filed under the combination that a partner shares with a class shares at least as much, so
+    the partner can place only if it is among the best-connected there.
+    """
+    nodes = view.nodes.withColumn("wanted", _wanted(places))
+    classes = nodes.groupBy("crowds").agg(F.min("owner").alias("leader"), F.max("wanted").alias("wanted"))
+    classes = scratch.stage(classes)
+    searches = _combinations_to_search(classes, scratch).withColumnRenamed("crowds", "crowds_a")
+    offers = (
+        _best_connected(searches, nodes.withColumn("combination", _combinations()), scratch)
+        .select("leader", "b", "degree_b", "combination", _shared_crowds())
+        .where("size(crowds) <= size(combination)")
+        .withColumns({**_crowd_totals(), "degree_a": F.lit(0)})
+        .select("leader", "b", "degree_b", log_odds.alias("score"))
+        .distinct()
+    )
+    requests = lookup(nodes.where("watched"), classes.drop("wanted"), ["crowds"])
+    best = leading_rows(requests, scratch.stage(offers), ["leader"], _likeliest(), scratch)
+    return best.selectExpr("owner AS a", "b")
 
 
 def _likeliest() -> list[Column | str]:
     return [F.desc("score"), F.desc("degree_b"), "b"]
 
 
-def _contenders(view: _View, chance: Column, places: int, crowded_above: int, scratch: Scratch) -> DataFrame:
-    """All unlinked pairs that can be among a watched network's top places, by the model or by degree, with a ``score``.
+def _top_by_model(view: _View, log_odds: Column, places: int, scratch: Scratch) -> DataFrame:
+    """Each watched network's likeliest unlinked partners, with their ``place``, ``score`` and evidence."""
+    links = view.links.where(F.col("age") >= view.days_ago).selectExpr("a", "b", "true AS linked")
+    pairs = _evidence(view, union_all([_through_crowds(view, log_odds, places, scratch), links]))
+    scored = pairs.where("linked IS NULL").withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    return top_per_group(scored, ["a"], _likeliest(), places)
 
-    The members of a small group meet directly, which costs at most ``crowded_above`` rows per membership.
-    """
-    small, crowds = (view.groups.where((F.col("n_owners") > crowded_above) == is_large) for is_large in (False, True))
-    watched = lookup(small, view.nodes.where("watched"), ["owner"]).selectExpr("owner AS a", "item")
-    met = watched.join(small.selectExpr("owner AS b", "item"), "item")
-    leading = _through_one_crowd(view, crowds, places, scratch)
-    overlapping = _through_several_crowds(view, crowds, chance, places, scratch)
-    pairs = scratch.stage(view.unlinked(_count_shared(union_all([met, leading, overlapping]), "a", "b"), view.days_ago))
-    in_crowds = _count_shared(common_items(with_set_sizes(pairs.select("a", "b"), crowds), crowds), "a", "b")
-    sums = (F.sum(name).alias(name) for name in (*SHARED, "allocation"))
-    totals = pairs.unionByName(in_crowds).groupBy("a", "b").agg(*sums)
-    return view.with_degrees(totals).withColumn("score", chance)
-
-
-def _evaluation(contenders: DataFrame, view: _View, places: int) -> DataFrame:
+
+def _top_by_degree(view: _View, places: int, scratch: Scratch) -> DataFrame:
+    """Each watched network's best-connected unlinked partners. Everyone is in the combination of no crowds."""
+    everyone = view.nodes.withColumns({"combination": F.slice("crowds", 1, 0), "wanted": _wanted(places)})
+    offers = _best_connected(everyone.where("watched"), everyone, scratch).selectExpr("owner AS a", "b", "degree_b")
+    return top_per_group(view.unlinked(offers, view.days_ago), ["a"], _likeliest()[1:], places)
+
+
+def _evaluation(view: _View, log_odds: Column, places: int, scratch: Scratch) -> DataFrame:
     """How many of the links gained since the view the model foresaw, and how many a ranking by degree alone did."""
-    orders = {"by_model": _likeliest(), "by_degree": _likeliest()[1:]}
-    lists = [top_per_group(contenders, ["a"], order, places).selectExpr("a", "b", f"1 AS {by}") for by, order in orders.items()]
+    tops = {
+        "by_model": _top_by_model(view, log_odds, places, scratch),
+        "by_degree": _top_by_degree(view, places, scratch),
+    }
+    lists = [top.selectExpr("a", "b", f"1 AS {by}") for by, top in tops.items()]
     marks = union_all([*lists, view.links_gained(PREDICT).withColumn("gained", F.lit(1))])
-    return marks.groupBy("a", "b").agg(*(F.max(mark).alias(mark) for mark in (*orders, "gained"))).selectExpr(
+    return marks.groupBy("a", "b").agg(*(F.max(mark).alias(mark) for mark in (*tops, "gained"))).selectExpr(
         "count(by_model) AS n_suggested",
         "count(gained) AS n_new_links",
         "count(gained, by_model) AS n_foreseen",
@@ -242,17 +316,17 @@ def peer_link_prediction(
     """
     path = output_path(spark, output_dir, "link_prediction")
     with Scratch(spark) as scratch:
-        view = partial(_view, scratch.stage(_listings(spark, data_dir)), read_table(spark, data_dir, "networks"), scratch)
+        listings, networks = scratch.stage(_listings(spark, data_dir)), read_table(spark, data_dir, "networks")
+        view = partial(_view, listings, networks, crowded_above, scratch)
         past, last_week, today = run_together(spark, [partial(view, days_ago) for days_ago in (TRAIN, TEST, PREDICT)])
         _train(scratch.stage(_examples(past, negatives_per_network, scratch)), join_path(path, "model"))
-        chance = _chance(spark, join_path(path, "model"))
+        log_odds = _log_odds(spark, join_path(path, "model"))
 
         def evaluate() -> None:
-            contenders = scratch.stage(_contenders(last_week, chance, places, crowded_above, scratch))
-            _evaluation(contenders, last_week, places).write.json(join_path(path, "evaluation"))
+            _evaluation(last_week, log_odds, places, scratch).write.json(join_path(path, "evaluation"))
 
         def predict() -> DataFrame:
-            best = top_per_group(_contenders(today, chance, places, crowded_above, scratch), ["a"], _likeliest(), places)
+            best = _top_by_model(today, log_odds, places, scratch)
             suggestions = best.selectExpr("a AS asn", "place", "b AS candidate", "score", *SHARED)
             return write_and_read(suggestions, join_path(path, "predictions"))
 

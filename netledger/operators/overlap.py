@@ -56,20 +56,25 @@ def equal_sets(memberships: DataFrame) -> DataFrame:
     return lookup(digests, leaders, digest).select("owner", "size", "leader")
 
 
-def pairs_sharing_two(memberships: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def pairs_sharing_two(
+    memberships: DataFrame, scratch: Scratch | None = None, owners: DataFrame | None = None
+) -> DataFrame:
     """All pairs, ``a`` before ``b``, with two or more items in common, and their ``n_shared``.
 
     Each owner's most popular item is held back. Two owners with two items in common still meet on
     the less popular one, while an item that nearly everyone owns yields no pairs at all. Of a
     pair's two held-back items only the less popular can be shared, which one look-up settles.
+
+    Given some ``owners``, only their pairs are made: each of them is ``a`` to all its partners ``b``.
     """
     ranked = with_popularity(memberships).select("owner", "item", F.struct("n_owners", "item").alias("rank"))
     held_back = ranked.groupBy("owner").agg(F.max("rank").alias("held"))
     offered = lookup(ranked, held_back, ["owner"]).where("rank < held").drop("rank")
     offered = (scratch.stage if scratch else stage)(offered)
+    asking = offered if owners is None else lookup(offered, owners, ["owner"], "left_semi")
     met = (
-        tiled_join(_as("a", offered, "held"), _as("b", offered, "held"), "item")
-        .where("a < b")
+        tiled_join(_as("a", asking, "held"), _as("b", offered, "held"), "item")
+        .where("a < b" if owners is None else "a <> b")
         .groupBy("a", "b", F.expr("least(held_a, held_b).item AS item"), F.expr("if(held_a < held_b, b, a) AS owner"))
         .agg(F.count("*").alias("n_met"))
     )

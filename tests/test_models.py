@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from netledger.models import forecast, network_types, new_links, segments, selectors
 from netledger.models.features import FOOTPRINT
+from netledger.storage import Scratch
 from tests.support.odd_rows import landed, port, registry_page, table_block
 from tests.support.tables import assert_rows, day, read_rows, rows_of, write_tables
 
@@ -164,6 +165,28 @@ def test_link_prediction_equals_scoring_every_pair_with_one_model(spark, data_di
     assert_rows(new_links.peer_link_prediction(spark, data_dir), expected)
 
 
+def test_link_prediction_writes_no_table_of_all_pairs_that_share_something(spark, tmp_path, monkeypatch):
+    """Small facilities bring together 100,000 pairs here, and the large exchanges nearly all of the million."""
+    networks, stage, sizes = range(1000), Scratch.stage, []
+    ports = [(f"AS{n}", day(1), f"IX{bit}") for n in networks for bit in range(10) if n >> bit & 1]
+    data_dir = write_tables(
+        tmp_path,
+        networks=[(f"AS{n}", None, None, None) for n in networks],
+        peers=[("AS0", 4, day(1), None, None, "AS1", "key")],
+        public_peering=[(row_id, *row, None, None, None, None, "key") for row_id, row in enumerate(ports)],
+        private_peering=[(n, f"AS{n}", day(1), None, None, None, f"/fac/{n % 10}", "key") for n in networks],
+    )
+
+    def stage_and_measure(scratch, rows):
+        staged = stage(scratch, rows)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(Scratch, "stage", stage_and_measure)
+    assert new_links.peer_link_prediction(spark, data_dir, places=1).count() == len(networks)
+    assert max(sizes) < 80_000
+
+
 def test_selectors_are_proposed_for_renamed_blocks_and_swapped_columns(spark, tmp_path):
     old = registry_page(ports=port(speed="10G"))
     renamed = old.replace("list-exchanges", "ports").replace("value speed", "rate")

@@ -38,6 +38,13 @@ def test_pairs_sharing_two(memberships, sets):
     assert_rows(overlap.pairs_sharing_two(memberships), expected)
 
 
+def test_pairs_sharing_two_of_some_owners(spark, memberships, sets):
+    some = list(sets)[::3]
+    expected = [(a, b, n) for a in some for b in sets if a != b and (n := len(sets[a] & sets[b])) >= 2]
+    owners = spark.createDataFrame([(owner,) for owner in some], ["owner"])
+    assert_rows(overlap.pairs_sharing_two(memberships, owners=owners), expected)
+
+
 @pytest.mark.parametrize(("min_size", "crowded_above"), [(3, 1000), (1, 6)])
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10)])
 def test_similar_sets(memberships, sets, threshold, min_size, crowded_above):
