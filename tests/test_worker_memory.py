@@ -49,3 +49,8 @@ def test_facility_load_gives_memory_back(spark, many_batches):
 def test_routing_job_gives_memory_back(spark, many_batches):
     audit = jobs.routing_snapshot_job(spark, many_batches).select("dataset", "n_inserted")
     assert_rows(audit, [(dataset, len(PAGE_IDS)) for dataset in ("prefix_v4", "routing_counts")])
+
+
+def test_routing_counts_load_gives_memory_back(spark, many_batches):
+    inserted = jobs.routing_counts_load(spark, many_batches).select("page_id", "ipv4_prefixes")
+    assert_rows(inserted, [(n, "1") for n in PAGE_IDS])
