@@ -4,12 +4,14 @@ Both sides are reduced to one row per key before they meet. The join then reuses
 aggregations' partitioning, and no number of copies on either side can skew it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netledger.functions.worker_memory import batch_by_batch
 from netledger.operators.ordering import first_per_key
 
 
@@ -45,8 +47,10 @@ def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
     A stream's ``dropDuplicates`` shuffles every row, so all copies of a hot record would reach one task.
     """
 
-    def distinct_per_batch(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def distinct_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        # Arrow's own grouping and its conversions to and from numpy would load pandas into every worker.
+        codes = [np.from_dlpack(column.dictionary_encode("encode").indices) for column in batch.columns]
+        firsts = np.sort(np.unique(np.column_stack(codes), axis=0, return_index=True)[1]).astype(np.int64)
+        yield batch.take(pa.Array.from_buffers(pa.int64(), len(firsts), [None, pa.py_buffer(firsts)]))
 
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
+    return rows.mapInArrow(lambda batches: batch_by_batch(distinct_rows, batches), rows.schema)

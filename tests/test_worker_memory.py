@@ -1,12 +1,19 @@
 """Workers give back the memory of the batches that they have finished. The pages are made up for the tests."""
 
 import mmap
+import subprocess
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from netledger.functions import html_tidy
+from netledger.operators.loading import drop_nearby_repeats
 from netledger.plans import jobs
+from netledger.streaming.bounded_dedup import stream_bounded_dedup
 from tests.support.columns import settings
 from tests.support.odd_rows import facility, landed, registry_page, table_block
 from tests.support.tables import assert_rows, write_tables
@@ -54,3 +61,20 @@ def test_routing_job_gives_memory_back(spark, many_batches):
 def test_routing_counts_load_gives_memory_back(spark, many_batches):
     inserted = jobs.routing_counts_load(spark, many_batches).select("page_id", "ipv4_prefixes")
     assert_rows(inserted, [(n, "1") for n in PAGE_IDS])
+
+
+def test_page_stream_gives_memory_back(spark, many_batches):
+    emitted = stream_bounded_dedup(spark, many_batches).select("asn", "prefix")
+    assert_rows(emitted, [(f"AS{n}", "192.0.2.0/24") for n in PAGE_IDS])
+
+
+def test_a_new_worker_drops_repeats_without_loading_pandas():
+    drop_repeats = drop_nearby_repeats(SimpleNamespace(schema=None, mapInArrow=lambda function, schema: function))
+    batch = pa.record_batch({"text": ["", None, "", None, "", None], "number": [0, 0, None, None, 0, None]})
+    worker = (
+        "import pickle, sys; function, batches = pickle.load(sys.stdin.buffer); "
+        "print([row for batch in function(batches) for row in batch.to_pylist()], 'pandas' in sys.modules)"
+    )
+    task = cloudpickle.dumps((drop_repeats, [batch[:0], batch]))
+    printed = subprocess.check_output([sys.executable, "-P", "-c", worker], input=task)
+    assert printed.decode().strip() == f"{batch[:4].to_pylist()} False"
