@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from netledger.functions import html_tidy
 from netledger.operators.loading import drop_nearby_repeats
 from netledger.plans import jobs
+from netledger.reports.page_content import page_link_records
 from netledger.streaming.bounded_dedup import stream_bounded_dedup
 from tests.support.columns import settings
 from tests.support.odd_rows import facility, landed, registry_page, table_block
@@ -78,3 +79,8 @@ def test_a_new_worker_drops_repeats_without_loading_pandas():
     task = cloudpickle.dumps((drop_repeats, [batch[:0], batch]))
     printed = subprocess.check_output([sys.executable, "-P", "-c", worker], input=task)
     assert printed.decode().strip() == f"{batch[:4].to_pylist()} False"
+
+
+def test_link_extraction_gives_memory_back(spark, many_batches):
+    links = page_link_records(spark, many_batches).select("page_id", "label")
+    assert_rows(links, [(n, str(n)) for n in PAGE_IDS])
