history_rebuild: read the pages and the old rows once

Symptom: A rebuild scanned all page HTML twice, and scanned and shuffled each stored table twice just to tell the rows it keeps from those it replaces.
Evidence: On 0.08 GB it read 15,142,822 rows in 131 scans and 150 stages and shuffled 882 MB; the largest task held 72.6 MB.
Fix: Mark rows in the pass that already reads them: records carry whether their page arrived whole, one join marks the stored rows to drop, and the report takes those from the rewrite's safety copy.
Effect: at 1 GB of input CPU 1994 -> 1488 s, shuffle 7.26 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.10 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 253 -> 228 MB; at 6 GB of input CPU 9313 -> 6999 s, shuffle 50.87 -> 41.86 GB, spill 0.00 -> 0.00 GB, read 29.83 -> 25.71 GB, longest task 137 -> 126 s, peak JVM execution memory of a task 612 -> 537 MB; with hot keys, at 1 GB of input CPU 2514 -> 1540 s, shuffle 7.28 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.96 GB, longest task 55 -> 43 s, peak JVM execution memory of a task 228 -> 201 MB.

@@ -1,8 +1,9 @@
 """Correct the stored history from the kept pages. Loads only insert, so without this a wrong row stays for ever."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netledger.functions.fetches import fetch_failed, is_complete
@@ -12,7 +13,7 @@ from netledger.plans.datasets import ALL_DATASETS, STORED_TABLES, Dataset, by_si
 from netledger.plans.records import IDENTITY, PAGE_ORDER, extract_records, table_rows_of
 from netledger.plans.warehouse import Warehouse
 from netledger.session import run_together
-from netledger.sinks.dated_tables import dates_of, finish_rewrites, rewrite_dates
+from netledger.sinks.dated_tables import DROPPED, dates_of, finish_rewrites, rewrite_dates
 from netledger.sources.tables import read_table, table_path
 from netledger.storage import Scratch, stage
 
@@ -20,10 +21,27 @@ SNAPSHOT = ["asn", "snapshot_date", "dataset"]
 
 
 def _extract(pages: DataFrame, datasets: tuple[Dataset, ...], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """All records of one site's pages, and the snapshots that have a record from a page that arrived whole."""
-    records = scratch.stage(extract_records(pages, datasets).sortWithinPartitions("dataset"))
-    whole_pages = pages.where(~fetch_failed() & is_complete("html")).select("page_id")
-    return records, scratch.stage(records.where("pos = 0").join(whole_pages, "page_id").select(SNAPSHOT).distinct())
+    """All records of one site's pages, and the snapshots that have a record from a page that arrived whole.
+
+    A page is known by its id, so one that landed several times arrived whole if any of its copies did.
+    """
+    is_whole = F.col("page_id").isNotNull() & ~fetch_failed() & is_complete("html")
+    marked = pages.withColumn("is_whole", is_whole)
+    extracted = extract_records(marked, datasets, keep_barren_pages=True, page_columns=["is_whole"])
+    extracted = scratch.stage_by(extracted, "dataset", "is_whole")
+    covered = (
+        extracted.where("pos = 0 OR pos IS NULL")
+        .withColumn("any_whole", F.bool_or("is_whole").over(Window.partitionBy("page_id")))
+        .where("any_whole AND dataset IS NOT NULL")
+        .select(SNAPSHOT)
+        .distinct()
+    )
+    return extracted.dropna(subset=SNAPSHOT), scratch.stage_by(covered, "dataset")
+
+
+def _covered_records(records: DataFrame, covered: DataFrame) -> DataFrame:
+    """The records of covered snapshots. A whole page covers its own, so only those of other pages are looked up."""
+    return records.where("is_whole").unionByName(lookup(records.where("NOT is_whole"), covered, SNAPSHOT))
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,26 +61,35 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _rebuild_table(
-    warehouse: Warehouse, datasets: tuple[Dataset, ...], records: DataFrame, covered: DataFrame, scratch: Scratch
+    warehouse: Warehouse,
+    datasets: tuple[Dataset, ...],
+    extracted: Mapping[str, tuple[DataFrame, DataFrame]],
+    scratch: Scratch,
 ) -> DataFrame:
     table, path = datasets[0].table, table_path(warehouse.root, datasets[0].table.name)
     finish_rewrites(warehouse.spark, path)
     is_own = F.col("dataset").isin([dataset.name for dataset in datasets])
-    covered = covered.where(is_own)
+    own_sites = [extracted[site] for site in by_site(datasets)]
+    records, covered = (union_all(frames).where(is_own) for frames in zip(*own_sites))
     dates = dates_of(covered)
 
-    def stored(how: str) -> DataFrame:
-        rows = warehouse.read(table, dates).withColumn("dataset", dataset_of_row(datasets))
-        return lookup(rows, covered, SNAPSHOT, how)
+    def with_dataset(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("dataset", dataset_of_row(datasets))
 
-    def covered_rows() -> DataFrame:
-        return stored("left_semi").select(*SNAPSHOT, "content_key", F.array(*table.fields).alias("cells"))
+    def report(saved: DataFrame) -> DataFrame:
+        before = with_dataset(saved.where(DROPPED))
+        after = lookup(with_dataset(warehouse.read(table, dates)), covered, SNAPSHOT, "left_semi")
+        compared = [*SNAPSHOT, "content_key", F.array(*table.fields).alias("cells")]
+        return stage(_differences(before.select(compared), after.select(compared)))
 
-    before = scratch.stage(covered_rows())
-    firsts = scratch.stage(first_per_key(lookup(records.where(is_own), covered, SNAPSHOT), IDENTITY, PAGE_ORDER))
-    fresh = warehouse.as_stored(table, table_rows_of(firsts, datasets), PAGE_ORDER)
-    rewrite_dates(stored("left_anti").select(table.columns).union(fresh), path)
-    return scratch.stage(_differences(before, covered_rows()))
+    firsts = first_per_key(_covered_records(records, covered).drop("is_whole"), IDENTITY, PAGE_ORDER)
+    if "row_id" in table.columns:
+        # Numbering reads its rows several times.
+        firsts = scratch.stage(firsts)
+    fresh = warehouse.as_stored(table, table_rows_of(firsts, datasets), PAGE_ORDER).withColumn(DROPPED, F.lit(False))
+    stored = with_dataset(warehouse.read(table, dates))
+    marked = lookup(stored, covered.withColumn(DROPPED, F.lit(True)), SNAPSHOT, "left").fillna(False, DROPPED)
+    return rewrite_dates(marked.select(fresh.columns).union(fresh), path, report=report)
 
 
 def history_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,10 +102,10 @@ def history_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     warehouse = Warehouse(spark, output_dir).adopt(data_dir, STORED_TABLES)
     with Scratch(spark) as scratch:
-        extractions = [
-            partial(_extract, read_table(spark, data_dir, f"{site}_pages"), own, scratch)
+        extractions = {
+            site: partial(_extract, read_table(spark, data_dir, f"{site}_pages"), own, scratch)
             for site, own in by_site(ALL_DATASETS).items()
-        ]
-        records, covered = map(union_all, zip(*run_together(spark, extractions)))
-        rebuild = partial(_rebuild_table, warehouse, records=records, covered=covered, scratch=scratch)
-        return stage(union_all(run_together(spark, [partial(rebuild, own) for own in by_table(ALL_DATASETS).values()])))
+        }
+        extracted = dict(zip(extractions, run_together(spark, extractions.values())))
+        rebuild = partial(_rebuild_table, warehouse, extracted=extracted, scratch=scratch)
+        return union_all(run_together(spark, [partial(rebuild, own) for own in by_table(ALL_DATASETS).values()]))

@@ -4,6 +4,7 @@ Records of all datasets share one shape, so a page is read once however many dat
 ``page_id, asn, snapshot_date, dataset, pos, cells, content_key``. Extraction needs no shuffle.
 """
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -30,10 +31,13 @@ def _page_records(context: SparkContext, datasets: tuple[Dataset, ...]) -> Colum
     return tagged_items({dataset.name: dataset.records(F.col("page")) for dataset in datasets}, "dataset", "cells")
 
 
-def extract_records(pages: DataFrame, datasets: tuple[Dataset, ...], keep_barren_pages: bool = False) -> DataFrame:
+def extract_records(
+    pages: DataFrame, datasets: tuple[Dataset, ...], keep_barren_pages: bool = False, page_columns: Sequence[str] = ()
+) -> DataFrame:
     """All records that one site's pages hold, dated by the UTC day of the fetch.
 
     With ``keep_barren_pages``, a page without any record leaves one row whose ``dataset`` is null.
+    Each row also gets the ``page_columns`` of its page.
     """
     keep_source_in = next((dataset.keep_source_in for dataset in datasets if dataset.keep_source_in), None)
     records = _page_records(pages.sparkSession.sparkContext, datasets)
@@ -41,7 +45,7 @@ def extract_records(pages: DataFrame, datasets: tuple[Dataset, ...], keep_barren
     key_width = per_dataset({dataset: len(dataset.table.key_fields) for dataset in datasets})
     return (
         tidy_pages(pages, keep_source_in)
-        .select("page_id", "asn", utc_date("fetched_at").alias("snapshot_date"), one_row_each)
+        .select("page_id", "asn", utc_date("fetched_at").alias("snapshot_date"), *page_columns, one_row_each)
         .withColumn("content_key", dated_key(F.slice("cells", 1, key_width)))
     )
 

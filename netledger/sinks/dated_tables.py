@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from netledger.storage import add_files, join_path, list_names, remove_own, touch, write_once
 
 DATE = "snapshot_date"
+DROPPED = "is_dropped"
 
 _REWRITE, _FINISHED = "_rewrite-", "finished"
 
@@ -41,26 +42,43 @@ def replacing_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return _replacing(partitioned_writer(rows, *columns))
 
 
-def rewrite_dates(rows: DataFrame, path: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+def _remaining(saved: DataFrame) -> DataFrame:
+    """The rows of a rewrite's copy that go into the table."""
+    return saved.where(f"NOT {DROPPED}").drop(DROPPED) if DROPPED in saved.columns else saved
+
+
+def rewrite_dates(
+    rows: DataFrame,
+    path: str,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    report: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame | None:
     """Replace the dates for which there are rows, which may come from the table itself.
 
     Replacing a folder is not atomic, so the rows are first saved whole in a hidden copy from which
     :func:`finish_rewrites` can go on after a crash. ``arrange`` deals the rows out to the writing tasks.
+
+    Rows marked true in an optional column ``DROPPED`` go only into the copy. ``report`` gets the
+    copy once the dates are replaced; its result is returned and must no longer read the copy.
     """
     spark, copy = rows.sparkSession, join_path(path, f"{_REWRITE}{uuid.uuid4().hex}")
     write_once(spark, copy, lambda draft: rows.write.parquet(join_path(draft, "rows")))
     saved = spark.read.schema(rows.schema).parquet(join_path(copy, "rows"))
-    _replacing(arrange(saved).write.partitionBy(DATE) if arrange else partitioned_writer(saved, DATE)).parquet(path)
+    kept = _remaining(saved)
+    _replacing(arrange(kept).write.partitionBy(DATE) if arrange else partitioned_writer(kept, DATE)).parquet(path)
     touch(spark, join_path(copy, _FINISHED))
-    remove_own(spark, join_path(copy, "rows"))
-    remove_own(spark, copy)
+    try:
+        return report(saved) if report else None
+    finally:
+        remove_own(spark, join_path(copy, "rows"))
+        remove_own(spark, copy)
 
 
 def finish_rewrites(spark: SparkSession, path: str) -> None:
     """Complete a :func:`rewrite_dates` that died. Its copy is marked as finished and can then be deleted by hand."""
     for copy in (join_path(path, name) for name in list_names(spark, path) if name.startswith(_REWRITE)):
         if list_names(spark, copy) == ["rows"]:
-            replacing_writer(spark.read.parquet(join_path(copy, "rows")), DATE).parquet(path)
+            replacing_writer(_remaining(spark.read.parquet(join_path(copy, "rows"))), DATE).parquet(path)
             touch(spark, join_path(copy, _FINISHED))
 
 

@@ -198,6 +198,13 @@ class Scratch:
         self._tables[folder] = write_and_read(rows, folder)
         return self._tables[folder]
 
+    def stage_by(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Stage the rows in a folder per value of columns with few values, so that a filter on them reads no others."""
+        folder = new_folder(self._spark, "scratch")
+        rows.write.partitionBy(*columns).parquet(folder)
+        self._tables[folder] = self._spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+        return self._tables[folder]
+
     def stage_and_count(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
         """Stage the rows, and count those that meet the condition while they are written."""
         counted = Observation()

@@ -13,6 +13,7 @@ from netledger.sinks import dated_tables
 from netledger.sources.tables import read_table
 from tests.support import plain_pages as plain
 from tests.support.odd_rows import landed, table_block
+from tests.support.reads import rows_read
 from tests.support.tables import assert_rows, at, day, read_rows, rows_of, write_tables
 
 
@@ -63,6 +64,54 @@ def test_a_rebuild_that_died_while_replacing_a_date_loses_nothing(spark, tmp_pat
     assert_rows(Warehouse(spark, str(warehouse)).read(PREFIXES), [("AS1", 4, day(1), "new", None, key), *others])
 
 
+def test_rebuild_reads_pages_and_old_rows_once(spark, tmp_path):
+    n_pages, n_stored = 500, 1000
+    html = table_block("prefixes", "<tr><td><a>new</a>") + "</html>"
+    pages = [landed(page_id, html, at(1)) for page_id in range(n_pages)]
+    stored = [("AS2", 4, day(1), "kept", None, str(number)) for number in range(n_stored)]
+    data_dir = write_tables(tmp_path, routing_pages=pages, prefixes=stored)
+    root = Warehouse(spark).adopt(data_dir, [PREFIXES]).root
+    # Each page once and its record twice; each stored row as it was, in the hidden copy and as written.
+    needed = 3 * n_pages + 3 * n_stored
+    assert needed <= rows_read(spark, lambda: history_rebuild(spark, data_dir, root)) < needed + 100
+
+
+def test_rebuild_knows_whole_pages_by_id_and_skips_null_keys(spark, tmp_path):
+    def page(page_id, asn, prefix, end="</html>", fetched_at=at(1), status=200):
+        return page_id, asn, "url", fetched_at, at(1), status, table_block("prefixes", f"<tr><td><a>{prefix}</a>") + end
+
+    # Cut-off pages and missing or repeated keys, made up for the test.
+    pages = [page(1, "AS1", "a", end="</HTML>"), page(1, "AS1", "a"), page(2, "AS1", "b", end="")]
+    pages += [page(3, "AS2", "a", end=""), landed(3, "</html>"), page(None, "AS1", "c"), page(None, "AS3", "a")]
+    pages += [page(4, None, "a"), page(5, "AS3", "a", fetched_at=None), page(6, "AS3", "a", status=None)]
+    pages += [page(7, "AS3", "a", end=""), landed(8, None), landed(9, "")]
+    kept = [(asn, 4, day(1), "kept", None, "k") for asn in (None, "AS3", "AS3")]
+    kept += [("AS1", None, day(1), "kept", None, "k"), ("AS1", 4, None, "kept", None, "k")]
+    stored = [*kept, *[("AS1", 4, day(1), None, None, None)] * 2]
+    data_dir = write_tables(tmp_path, routing_pages=pages, registry_pages=[landed(7, "</html>")], prefixes=stored)
+    warehouse = Warehouse(spark)
+
+    report = history_rebuild(spark, data_dir, warehouse.root)
+
+    assert_rows(report, [("AS1", day(1), "prefix_v4", 2, 3, 3, 1, 0), ("AS2", day(1), "prefix_v4", 0, 1, 1, 0, 0)])
+    fresh = [("AS1", "a"), ("AS1", "b"), ("AS1", "c"), ("AS2", "a")]
+    fresh = [(asn, 4, day(1), prefix, None, plain.md5_key(day(1), prefix, None)) for asn, prefix in fresh]
+    assert_rows(warehouse.read(PREFIXES), kept + fresh)
+
+
+def test_finishing_a_rewrite_does_not_bring_dropped_rows_back(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "name string, snapshot_date date"
+    rows = [("old", day(1), True), ("new", day(1), False)]
+
+    def die(_):
+        raise OSError("failure made up for the test")
+
+    with pytest.raises(OSError):
+        dated_tables.rewrite_dates(spark.createDataFrame(rows, f"{schema}, {dated_tables.DROPPED} boolean"), path, die)
+    dated_tables.finish_rewrites(spark, path)
+    assert_rows(spark.read.parquet(path), [("new", day(1))])
+
+
 def test_compaction_meets_its_bounds_and_changes_no_row(spark, tmp_path):
     target_bytes, path = 100_000, tmp_path / "peers.parquet"
     dates = [day(1)] * 12_000 + [day(2)] * 40 + [day(3)]
