@@ -74,8 +74,22 @@ def table_appends(new_records: DataFrame, datasets: tuple[Dataset, ...], warehou
     ]
 
 
+def stage_records(pages: Mapping[str, DataFrame], datasets: tuple[Dataset, ...], scratch: Scratch) -> DataFrame:
+    """Parse each site's pages and stage their records by dataset. A page without any leaves a row without a dataset."""
+    all_sites = union_all(
+        extract_records(pages[site], own, keep_barren_pages=True).withColumn("site", F.lit(site))
+        for site, own in by_site(datasets).items()
+    )
+    return scratch.stage_by(all_sites, "dataset")
+
+
 def load_pages(
-    pages: Mapping[str, DataFrame], datasets: tuple[Dataset, ...], warehouse: Warehouse, history_dir: str | None = None
+    pages: Mapping[str, DataFrame],
+    datasets: tuple[Dataset, ...],
+    warehouse: Warehouse,
+    history_dir: str | None = None,
+    staged_records: DataFrame | None = None,
+    write_snapshots: bool = True,
 ) -> LoadResult:
     """Load the datasets from each site's pages into the warehouse.
 
@@ -83,17 +97,15 @@ def load_pages(
     The CSV snapshots of the pages' dates are replaced, so pass all pages of a date. Only those
     dates of the history are read. What is new is fixed in a staged table before any table grows,
     so a retried task never meets the load's own rows. A load that died is simply run again.
+
+    To load the same pages several times, pass their :func:`stage_records` so that they are parsed
+    once. After one such load has ended, the others would write the same snapshots and can skip that.
     """
     spark = warehouse.spark
     with Scratch(spark) as scratch:
 
         def extract() -> DataFrame:
-            all_sites = union_all(
-                extract_records(pages[site], own, keep_barren_pages=True).withColumn("site", F.lit(site))
-                for site, own in by_site(datasets).items()
-            )
-            # With each dataset in one stretch of a file, a reader of one skips the others.
-            return scratch.stage(all_sites.sortWithinPartitions("dataset"))
+            return stage_records(pages, datasets, scratch) if staged_records is None else staged_records
 
         def open_history() -> tuple[DataFrame, list[datetime.date]]:
             if history_dir:
@@ -113,4 +125,5 @@ def load_pages(
             write_csv_snapshots(snapshot_rows(records, dataset), warehouse.path("snapshots", dataset.name))
 
         set_aside = partial(warehouse.report, "pages_without_records", barren_pages, dates)
-        return run_together(spark, [insert, set_aside, *(partial(snapshot, dataset) for dataset in datasets)])[0]
+        snapshots = [partial(snapshot, dataset) for dataset in datasets] if write_snapshots else []
+        return run_together(spark, [insert, set_aside, *snapshots])[0]

@@ -1,51 +1,64 @@
 """Finish a load of prefixes and neighbours that stopped midway."""
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netledger.operators.combine import union_all
 from netledger.plans.datasets import PEER_V4, PEER_V6, PEERS, PREFIX_V4, PREFIX_V6, PREFIXES
-from netledger.plans.load import load_pages
+from netledger.plans.load import load_pages, stage_records
 from netledger.plans.warehouse import Warehouse
 from netledger.sources.tables import read_table
+from netledger.storage import Scratch
 
 DATASETS = (PREFIX_V4, PREFIX_V6, PEER_V4, PEER_V6)
 TABLES = (PREFIXES, PEERS)
 
 
-def _marked(tables: list[DataFrame], moment: str) -> DataFrame:
+def _marked(tables: list[DataFrame], moment: Column) -> DataFrame:
     return union_all(
         rows.select("ip_version", "snapshot_date", "asn", "content_key").withColumns(
-            {"table_name": F.lit(table.name), "moment": F.lit(moment)}
+            {"table_name": F.lit(table.name), "moment": moment}
         )
         for table, rows in zip(TABLES, tables)
     )
 
 
+def _file_names(tables: list[DataFrame]) -> set[str]:
+    """The names of the tables' files. Each write has names of its own."""
+    return {posixpath.basename(path) for rows in tables for path in rows.inputFiles()}
+
+
 def finish_stopped_load(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Complete the load, prove it complete by loading once more, and account for every stored date.
 
     Nothing is cleaned up first: the rows that the stopped load published count as stored, and its
     unpublished files are never read. ``n_before`` counts the rows in ``data_dir``, ``n_added`` those
     that all attempts added, and ``n_added_last`` those of the proving run, which must be none.
+    The pages are parsed once; the proving run offers all their records to the tables as they then are.
     """
     spark = warehouse.spark
     pages = {"routing": read_table(spark, data_dir, "routing_pages")}
-    before = _marked([read_table(spark, data_dir, table.name) for table in TABLES], "before")
-    load_pages(pages, DATASETS, warehouse, history_dir=data_dir)
-    # Reading fixes the list of files, so this goes on showing the tables as they are at this point.
-    finished = _marked([warehouse.read(table) for table in TABLES], "finished")
-    load_pages(pages, DATASETS, warehouse)
-    final = _marked([warehouse.read(table) for table in TABLES], "final")
+    before = _marked([read_table(spark, data_dir, table.name) for table in TABLES], F.lit("before"))
+    with Scratch(spark) as scratch:
+        records = stage_records(pages, DATASETS, scratch)
+        load_pages(pages, DATASETS, warehouse, history_dir=data_dir, staged_records=records)
+        finished_files = _file_names([warehouse.read(table) for table in TABLES])
+        load_pages(pages, DATASETS, warehouse, staged_records=records, write_snapshots=False)
+    written = [warehouse.read(table) for table in TABLES]
+    # A load only adds files, so the rows of the proving run are those in the files that it added.
+    is_last = F.col("_metadata.file_name").isin(sorted(_file_names(written) - finished_files))
+    final = _marked(written, F.when(is_last, "last").otherwise("finished"))
 
     key = ("asn", "content_key")
     return (
-        union_all([final, before.drop(*key), finished.drop(*key)])
+        union_all([final, before.drop(*key)])
         .groupBy("table_name", "ip_version", "snapshot_date")
         .agg(
             F.expr("count_if(moment = 'before') AS n_before"),
-            F.expr("count_if(moment = 'final') - count_if(moment = 'before') AS n_added"),
+            F.expr("count_if(moment <> 'before') - count_if(moment = 'before') AS n_added"),
             F.count_distinct(*key).alias("n_keys"),
-            F.expr("count_if(moment = 'final') - count_if(moment = 'finished') AS n_added_last"),
+            F.expr("count_if(moment = 'last') AS n_added_last"),
         )
     )
