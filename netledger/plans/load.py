@@ -2,7 +2,7 @@
 
 import datetime
 from bisect import bisect_right
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -32,13 +32,13 @@ class LoadResult(NamedTuple):
     dates: list[datetime.date]
 
 
-def decide(records: DataFrame, stored: DataFrame) -> DataFrame:
+def decide(records: DataFrame, stored: DataFrame, key: Sequence[str] = IDENTITY) -> DataFrame:
     """The first record of each identity, with ``is_new``, ``n_read`` and ``n_pages``.
 
     A page has exactly one record at position 0 in each dataset that it feeds, so ``n_pages`` counts
-    those and adds up over a dataset without a distinct count.
+    those and adds up over a dataset without a distinct count. ``key`` may list the identity in another order.
     """
-    return decide_inserts(records, stored, IDENTITY, PAGE_ORDER, n_pages=F.count_if(F.col("pos") == 0))
+    return decide_inserts(records, stored, key, PAGE_ORDER, n_pages=F.count_if(F.col("pos") == 0))
 
 
 def without_stored_cells(decisions: DataFrame) -> DataFrame:

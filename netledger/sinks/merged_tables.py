@@ -5,7 +5,7 @@ batch a slot holds. So the latest version stays whole while the next is written,
 runs come and go there are never more than two.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,13 @@ class BatchLog:
     def read_all(self) -> DataFrame:
         return self.read(*self.batch_ids())
 
-    def write(self, batch_id: int, compute: Callable[[], DataFrame]) -> bool:
+    def write(self, batch_id: int, compute: Callable[[], DataFrame], options: Mapping[str, str] | None = None) -> bool:
         """Compute and store the batch's rows unless an earlier attempt did, and tell whether this call did."""
-        return write_once(self.spark, self.folder(batch_id), lambda folder: compute().write.parquet(folder))
+
+        def store(folder: str) -> None:
+            compute().write.options(**(options or {})).parquet(folder)
+
+        return write_once(self.spark, self.folder(batch_id), store)
 
 
 class _Slots:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from netledger.operators.loading import audit_inserts
-from netledger.plans.datasets import REGISTRY_DATASETS, ROUTING_DATASETS, Dataset, by_table
+from netledger.plans.datasets import REGISTRY_DATASETS, ROUTING_DATASETS, ROW_KEY, Dataset, by_table
 from netledger.plans.load import decide, stored_beside, table_appends, without_stored_cells
 from netledger.plans.records import IDENTITY, PAGE_ORDER, extract_records
 from netledger.plans.warehouse import Warehouse
@@ -26,6 +26,17 @@ JOURNAL_SCHEMA = (
     "dataset string, asn string, snapshot_date date, content_key string, page_id bigint, pos int, "
     "cells array<string>, n_read bigint, is_new boolean"
 )
+# Readers skip whole Parquet pages. At the default of 20,000 rows, a small batch's file has all datasets in one.
+JOURNAL_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+
+
+def decide_by_dataset(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """A batch's decisions with each dataset in one stretch of a file, so that a table's append skips the others.
+
+    Deciding sorts by the last column of its key first. With ``dataset`` there, this order takes no further sort.
+    """
+    decisions = decide(records, stored, key=(*ROW_KEY, "dataset"))
+    return without_stored_cells(decisions).sortWithinPartitions("dataset")
 
 
 class BatchLoader:
@@ -41,14 +52,16 @@ class BatchLoader:
         self.audit = BatchLog(warehouse.spark, warehouse.path("batch_audit", self.site), AUDIT_SCHEMA)
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        stored, _ = stored_beside(pages, self.datasets, self.warehouse)
+        with Scratch(self.warehouse.spark) as scratch:
+            # Spark cannot prune a micro-batch's columns, so each use of it reads all its HTML.
+            fetches = scratch.stage(pages.select("asn", "fetched_at"))
+            stored, _ = stored_beside(fetches, self.datasets, self.warehouse)
 
-        def decide_batch() -> DataFrame:
-            return without_stored_cells(decide(extract_records(pages, self.datasets), stored))
+            def decide_batch() -> DataFrame:
+                return decide_by_dataset(extract_records(pages, self.datasets), stored)
 
-        first_attempt = self.journal.write(batch_id, decide_batch)
-        decisions = self.journal.read(batch_id)
-        with Scratch(self.warehouse.spark) as scratch:
+            first_attempt = self.journal.write(batch_id, decide_batch, JOURNAL_OPTIONS)
+            decisions = self.journal.read(batch_id)
             missing = decisions.where("is_new")
             if not first_attempt:
                 missing = scratch.stage(missing.join(stored.distinct(), list(IDENTITY), "left_anti"))
